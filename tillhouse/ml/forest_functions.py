@@ -1,0 +1,84 @@
+"""A saved random forest as Spark functions: one that scores from SQL, and one that explains its scores."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tillhouse.functions.sql_text import identifier
+from tillhouse.functions.user_defined import define_sql_function, ship_with_tasks
+from tillhouse.ml import trees
+from tillhouse.ml.models import load_preprocessor
+from tillhouse.sources.storage import Folder
+from tillhouse.workspace import materialize
+
+
+def _load_forest(spark: SparkSession, path: str) -> list[trees.Tree]:
+    family = Folder(spark, path).read_text("family.txt")
+    if family != "forest":
+        raise ValueError(f"{path} holds a {family} model, not a forest")
+    ship_with_tasks(trees.__name__)
+    return trees.load_trees(spark, path)
+
+
+def register_forest(spark: SparkSession, name: str, path: str) -> list[str]:
+    """Make a saved forest callable in SQL as ``name(inputs...)``, and return the names of its inputs in order.
+
+    The function gives the probability of the positive class. Its preprocessing is inlined into the calling query;
+    only the walk through the trees runs in Python, on Arrow batches.
+    """
+    preprocessor = load_preprocessor(spark, path)
+    forest, width = _load_forest(spark, path), len(preprocessor.feature_names)
+
+    @F.arrow_udf("double")
+    def probability(vectors: pa.Array) -> pa.Array:
+        matrix = vectors.flatten().to_numpy().reshape(-1, width)
+        return pa.array(sum(tree.predict(matrix) for tree in forest) / len(forest))
+
+    spark.udf.register(f"{name}_of_vector", probability)
+    parameters = ", ".join(f"{identifier(column)} {data_type}" for column, data_type in preprocessor.input_types.items())
+    define_sql_function(spark, name, parameters, f"{name}_of_vector({preprocessor.sql})")
+    return list(preprocessor.input_types)
+
+
+def explain_forest(rows: DataFrame, key: str, path: str) -> DataFrame:
+    """The exact Shapley ``attribution`` of every input (``feature``) to every row's score under a saved forest.
+
+    ``base_value`` is the mean score of the training rows, and a row's attributions add up to its ``probability``
+    less that. ``feature_rank`` orders the inputs by their mean absolute attribution.
+    """
+    spark = rows.sparkSession
+    preprocessor = load_preprocessor(spark, path)
+    inputs = list(preprocessor.input_types)
+    players = np.array([inputs.index(name) for name in preprocessor.feature_inputs])
+    forest = _load_forest(spark, path)
+
+    @F.arrow_udf("struct<probability: double, attribution: array<double>>")
+    def explained(vectors: pa.Array) -> pa.Array:
+        matrix, count = vectors.flatten().to_numpy().reshape(-1, len(players)), len(forest)
+        scores = sum(tree.predict(matrix) for tree in forest) / count
+        values = sum(tree.shapley_values(matrix, players) for tree in forest) / count
+        lists = pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * len(values), values.T.ravel())
+        return pa.StructArray.from_arrays([pa.array(scores), lists], ["probability", "attribution"])
+
+    stored = materialize(rows.select(key, explained(preprocessor.vector(rows)).alias("it")).select(key, "it.*"), "shapley")
+    attributions = stored.withColumn("feature", F.lit(inputs)).select(
+        key,
+        F.inline(F.arrays_zip("feature", "attribution")),
+        "probability",
+        F.lit(float(np.mean([tree.value[0] for tree in forest]))).alias("base_value"),
+    )
+    ranks = (
+        attributions.groupBy("feature")
+        .agg(F.avg(F.abs("attribution")).alias("weight"))
+        .select("feature", F.row_number().over(Window.orderBy(F.desc("weight"), "feature")).alias("feature_rank"))
+    )
+    return attributions.join(F.broadcast(ranks), "feature").select(*attributions.columns, "feature_rank")
+
+
+def dependence_data(explanations: DataFrame, rows: DataFrame, key: str, rank: int) -> DataFrame:
+    """What a dependence plot shows: each row's ``value`` of the input of that rank, beside its attribution."""
+    chosen = explanations.where(F.col("feature_rank") == rank).select(key, "feature", "attribution")
+    feature = chosen.agg(F.max("feature")).first()[0]
+    value = F.col(feature) if feature else F.lit(None).cast("double")
+    return chosen.join(rows.select(key, value.alias("value")), key)
