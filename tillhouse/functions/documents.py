@@ -18,15 +18,39 @@ KINDS = ("array", "boolean", "null", "number", "object", "string")
 
 _KIND_OF_TYPE = {"ARRAY": "array", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "STRING": "string"}
 _END_MARKER = "<end of the wrapped text>"
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
 
 
 def parse_typed(text: Column, data_type: str) -> Column:
-    """``text`` as a value of the SQL type ``data_type``; null unless it is one complete JSON value of that shape."""
+    """``text`` as a value of the SQL type ``data_type``; null unless it is one complete JSON value that fits whole.
+
+    This is several times faster than going through a document, so it pays to try it first where most rows fit.
+    """
     wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
-    parsed = F.from_json(wrapped, f"values array<{data_type}>, complete boolean", _STANDARD_JSON)
-    return let(parsed, lambda it: F.when(it["complete"] & (F.size(it["values"]) == 1), it["values"][0]))
+    parsed = F.from_json(wrapped, f"values array<{data_type}>, complete boolean, misfit string", _STRICT_OPTIONS)
+    return let(
+        parsed, lambda it: F.when(it["complete"] & it["misfit"].isNull() & (F.size(it["values"]) == 1), it["values"][0])
+    )
+
+
+def parse_fields(text: Column) -> Column:
+    """``text`` as a map from top-level field name to value; null unless it is one complete JSON object."""
+
+    def last_of_each_name(fields: Column) -> Column:
+        names = F.map_keys(fields)
+        last_entries = F.filter(
+            F.map_entries(fields),
+            lambda entry, place: F.array_position(F.reverse(names), entry["key"]) == F.size(names) - place,
+        )
+        has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+        return F.when(has_repeats, F.map_from_entries(last_entries)).otherwise(fields)
+
+    return let(parse_typed(text, "map<string,variant>"), last_of_each_name)
 
 
 def parse_object(text: Column) -> Column:
@@ -51,7 +75,8 @@ def numbers_as_written(text: Column) -> Column:
 def kind_of(value: Column) -> Column:
     """Which of the ``KINDS`` a value is."""
     type_name = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.when(value.isNotNull(), translate_code(type_name, _KIND_OF_TYPE, default="number"))
+    by_type = F.when(value.isNotNull(), translate_code(type_name, _KIND_OF_TYPE, default="number"))
+    return F.when(value_at(value, "$[0]").isNotNull(), "array").otherwise(by_type)
 
 
 def is_present(value: Column) -> Column:
@@ -102,14 +127,9 @@ def array_at(document: Column, path: str = "$", element_type: str = "variant") -
     return F.try_variant_get(document, path, f"array<{element_type}>")
 
 
-def array_text_at(document: Column, path: str = "$") -> Column:
-    """A JSON array, as JSON text."""
-    return F.when(array_at(document, path).isNotNull(), text_at(document, path))
-
-
-def fields_at(document: Column, path: str = "$") -> Column:
-    """A JSON object as a map from field name to value."""
-    return F.try_variant_get(document, path, "map<string,variant>")
+def array_value_at(document: Column, path: str = "$") -> Column:
+    """A JSON array, left as it is."""
+    return F.when(array_at(document, path).isNotNull(), value_at(document, path))
 
 
 def pluck(document: Column, array_path: str, element_path: str) -> Column:

@@ -10,6 +10,7 @@ from tillhouse.functions.documents import array_at, text_at, with_document
 from tillhouse.functions.times import as_utc
 from tillhouse.operators.graph import reachable
 from tillhouse.sources.tables import literal_rows
+from tillhouse.workspace import materialize
 
 
 def recent_definitions(event_log: DataFrame, now: datetime, days: int = 30) -> DataFrame:
@@ -42,6 +43,7 @@ def table_impact(links: DataFrame, visible: DataFrame) -> DataFrame:
     def node(direction: str, table: str) -> str:
         return f"struct('{direction}' AS direction, {table} AS table)"
 
+    visible = materialize(visible, "visible")
     both_ways = links.dropna().selectExpr(
         f"""inline(array(
             struct({node("downstream", "source")} AS source, {node("downstream", "target")} AS target),

@@ -33,7 +33,7 @@ class ChangeRules:
     delete_when: str | None = None
 
     def only(self, *columns: str) -> "ChangeRules":
-        """These rules for fewer columns, so that the others are neither read nor shuffled."""
+        """These rules for just these columns, so that others are neither read nor shuffled."""
         return replace(self, columns=columns)
 
     @property

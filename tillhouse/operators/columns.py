@@ -35,12 +35,8 @@ def conform(rows: DataFrame, table: StructType) -> DataFrame:
 def column_fill(rows: DataFrame) -> DataFrame:
     """One row per column: its type, and how many of its values are filled and null."""
     described = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(data_type).alias("data_type"),
-            F.count(column(name)).alias("filled_rows"),
-            F.count_if(column(name).isNull()).alias("null_rows"),
-        )
+        F.struct(F.lit(name), F.lit(data_type), F.count(column(name)), F.count_if(column(name).isNull()))
         for name, data_type in rows.dtypes
     ]
-    return rows.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
+    report = "array<struct<column_name: string, data_type: string, filled_rows: bigint, null_rows: bigint>>"
+    return rows.agg(F.array(*described).cast(report).alias("columns")).select(F.inline("columns"))

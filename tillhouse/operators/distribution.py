@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.session import shuffle_partitions
+from tillhouse.workspace import materialize
 
 MAX_BROADCAST_BYTES = 128 << 20
 HASH_ENTRY_BYTES = 16
 MAX_HOT_KEYS = 10_000
+MIN_SPLIT_BYTES = 4 << 20
+SPREAD_BYTES_PER_TASK = 64 << 10
 
 
 def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
@@ -17,26 +20,49 @@ def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
     return F.broadcast(rows) if size_bytes <= MAX_BROADCAST_BYTES else rows
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a file scan that has far fewer splits than there are cores, ahead of CPU-heavy work.
+def use_all_cores(rows: DataFrame, kept_share: float = 1.0) -> DataFrame:
+    """Spread a small input ahead of CPU-heavy work, such as parsing or scoring.
 
-    A scan of any real size has enough splits and is returned as it is.
+    Spark cuts files into splits of at least 4 MB, and that much Parquet can keep one core busy for a long time. An
+    input that gives every core a split, as any of real size does, is returned as it is. The optimizer's estimate
+    ignores filters, so ``kept_share`` says how much of a filtered scan is thought to be left.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) * kept_share
+    partitions = min(cores, int(size_bytes // SPREAD_BYTES_PER_TASK))
+    return rows.repartition(partitions) if partitions > 1 and size_bytes < cores * MIN_SPLIT_BYTES else rows
 
 
-def key_filter(wanted: DataFrame, keys: Sequence[str], at_most: int) -> Callable[[DataFrame], DataFrame]:
-    """A filter that keeps the rows whose key is in ``wanted``, which has ``at_most`` distinct keys.
+def key_filter(
+    wanted: DataFrame, keys: Sequence[str], wanted_rows: int, among: DataFrame | None = None
+) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps the rows whose key is in one of the ``wanted_rows`` rows of ``wanted``.
 
-    It compares 64-bit hashes, so its size follows from the count whatever the keys look like, and a large table
-    is narrowed without being shuffled. Null is a key like any other. A hash collision can let a further key
-    through, with all of its rows.
+    It compares 64-bit hashes, so its size follows from the count whatever the keys look like. While that is small,
+    a large table is narrowed without being shuffled. If it is not, the keys that are not ``among`` the table's are
+    dropped first, which shuffles hashes only and in a feed of mostly new keys leaves few.
+
+    Null is a key like any other. A hash collision can let a further key through, with all of its rows.
     """
-    hashes = broadcast_if_small(wanted.select(F.xxhash64(*keys).alias("_key_hash")).distinct(), at_most * HASH_ENTRY_BYTES)
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    hashes = wanted.select(key_hash)
+    if among is not None and wanted_rows * HASH_ENTRY_BYTES > MAX_BROADCAST_BYTES:
+        hashes = materialize(among.select(key_hash).intersect(hashes.distinct()), "matched_keys")
+        wanted_rows = hashes.count()
+    fits = wanted_rows * HASH_ENTRY_BYTES <= MAX_BROADCAST_BYTES
+    hashes = F.broadcast(hashes) if fits else as_lookup(hashes.distinct())
     return lambda rows: rows.join(hashes, F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
 
 
+def as_lookup(per_key: DataFrame) -> DataFrame:
+    """Prepare the result of an aggregation for a join with rows whose keys may be skewed.
+
+    Adaptive execution splits a hot key only between two plain shuffles, and an aggregation by the join key would
+    lend the join its own. Rebalancing the small side gives that up.
+    """
+    return per_key.hint("rebalance")
+
+
 def balanced_join(left: DataFrame, right: DataFrame, key: str, pairs_per_task: int = 2_000_000) -> DataFrame:
     """Inner join of two sets of distinct rows, where one key may match very many rows on either side.
 

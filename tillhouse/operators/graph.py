@@ -1,59 +1,68 @@
 """Shortest paths over a table of links, by breadth-first joins."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.workspace import materialize, new_folder
 
+JOINS_PER_STEP = 4
+SHORT_WALK_STEPS = 6
 MAX_LINK_GROWTH = 16
-AFFORDABLE_LINKS = 1_000_000
+ALWAYS_AFFORDABLE_LINKS = 1_000_000
 
 
 def reachable(links: DataFrame, origins: DataFrame) -> DataFrame:
     """Every ``node`` that an ``origin`` reaches along links from ``source`` to ``target``, with the fewest ``hops``.
 
-    There is no limit on the hops. Cycles and repeated links add nothing, and no origin reaches itself. Each step joins
-    only the farthest nodes found so far, and stores its finds in the shared folder.
+    There is no limit on the hops. Cycles and repeated links add nothing, and no origin reaches itself. A step goes on
+    from the farthest nodes found so far, and stores only its new finds in the shared folder.
 
-    While it is cheap, the links are joined with themselves so that a step covers twice as many hops; a long chain
-    then takes a logarithmic number of steps. The size of that join is counted first, and around a hub, where it would
-    be large, the steps simply stay short.
+    On a long walk the links are joined with themselves, so that each step covers twice the hops of the last. The size
+    of that join is counted first; around a hub, where it would be large, the steps simply stay short.
     """
-    spark, folder = links.sparkSession, new_folder(links.sparkSession, "reachable")
-    distinct_links = links.where(F.col("source") != F.col("target")).select("source", "target").distinct()
-    paths, stride = _lengthened(materialize(distinct_links.withColumn("length", F.lit(1)), "links"))
-
-    start = origins.select("origin", F.col("origin").alias("node"), F.lit(0).alias("hops")).distinct()
-    found, frontier, distance = start.limit(0), start, 0
-    while True:
-        distance += stride
-        arrivals = (
-            frontier.join(paths, F.col("node") == F.col("source"))
-            .where(F.col("target") != F.col("origin"))
-            .groupBy("origin", F.col("target").alias("node"))
-            .agg(F.min(F.col("hops") + F.col("length")).alias("hops"))
-            .join(found.select("origin", "node"), ["origin", "node"], "left_anti")
-        )
-        step = Observation()
-        arrivals.observe(step, F.max("hops").alias("farthest")).write.parquet(f"{folder}/within_{distance}")
-        found = spark.read.schema(start.schema).option("recursiveFileLookup", True).parquet(folder)
-        if step.get["farthest"] != distance:
+    folder = new_folder(links.sparkSession, "reachable")
+    links = materialize(links.where("source != target").selectExpr("source", "target", "1 AS length").distinct(), "links")
+    frontier = origins.selectExpr("origin", "origin AS node", "0 AS hops")
+    stored = links.sparkSession.read.schema(frontier.schema).option("recursiveFileLookup", True)
+    found, paths, stride, distance, may_double = frontier.limit(0), links, 1, 0, True
+
+    for step in count():
+        if step >= SHORT_WALK_STEPS and (may_double := may_double and _is_doubling_affordable(paths, stride, links)):
+            paths, stride = materialize(_doubled(paths, stride), "paths"), 2 * stride
+        for _ in range(JOINS_PER_STEP):
+            frontier, distance = _extended(frontier, paths, distance), distance + stride
+        finds, progress = frontier.where("node != origin").join(found, ["origin", "node"], "left_anti"), Observation()
+        finds.observe(progress, F.max("hops").alias("farthest")).write.parquet(f"{folder}/step-{step}")
+        found = stored.parquet(folder)
+        if progress.get["farthest"] != distance:
             return found
-        frontier = spark.read.schema(start.schema).parquet(f"{folder}/within_{distance}").where(f"hops = {distance}")
-
-
-def _lengthened(links: DataFrame) -> tuple[DataFrame, int]:
-    """All shortest paths of up to some length, and that length: the greatest power of two that is affordable."""
-    paths, stride, budget = links, 1, None
-    while True:
-        longest = paths.where(F.col("length") == stride)
-        ends = longest.selectExpr("target AS node", "1 AS arriving", "0 AS leaving").union(paths.selectExpr("source", "0", "1"))
-        degrees = ends.groupBy("node").agg(F.sum("arriving").alias("arriving"), F.sum("leaving").alias("leaving"))
-        size, joined = degrees.selectExpr("sum(leaving)", "sum(double(arriving) * leaving)").first()
-        budget = budget or max(AFFORDABLE_LINKS, MAX_LINK_GROWTH * (size or 0))
-        if not joined or size + joined > budget:
-            return paths, stride
-        onward = paths.select(F.col("source").alias("via"), "target", (F.col("length") + stride).alias("length"))
-        longer = longest.select("source", F.col("target").alias("via")).join(onward, "via").drop("via")
-        shortest = paths.unionByName(longer.where("source != target")).groupBy("source", "target")
-        paths, stride = materialize(shortest.agg(F.min("length").alias("length")), "paths"), 2 * stride
+        frontier = stored.parquet(f"{folder}/step-{step}").where(F.col("hops") == distance)
+
+
+def _extended(reached: DataFrame, paths: DataFrame, distance: int) -> DataFrame:
+    """``reached``, and what lies one path beyond those of its nodes that are ``distance`` hops away."""
+    both_ends = "array(struct(node, hops), struct(target AS node, hops + length AS hops))"
+    return (
+        reached.join(paths, F.expr(f"hops = {distance} AND node = source"), "left")
+        .selectExpr("origin", f"inline({both_ends})")
+        .where("node IS NOT NULL")
+        .groupBy("origin", "node")
+        .agg(F.min("hops").alias("hops"))
+    )
+
+
+def _is_doubling_affordable(paths: DataFrame, stride: int, links: DataFrame) -> bool:
+    arrivals = paths.where(F.col("length") == stride).selectExpr("target AS node", "1 AS arriving", "0 AS leaving")
+    degrees = arrivals.union(paths.selectExpr("source", "0", "1")).groupBy("node").sum("arriving", "leaving")
+    size = degrees.toDF("node", "arriving", "leaving").selectExpr("sum((arriving + 1D) * leaving)").first()[0]
+    return size <= max(ALWAYS_AFFORDABLE_LINKS, MAX_LINK_GROWTH * links.count())
+
+
+def _doubled(paths: DataFrame, stride: int) -> DataFrame:
+    """From the shortest paths of up to ``stride`` hops, those of up to twice as many."""
+    first_legs = paths.where(F.col("length") == stride).selectExpr("source", "target AS via")
+    second_legs = paths.selectExpr("source AS via", "target", f"length + {stride} AS length")
+    longer = first_legs.join(second_legs, "via").drop("via").where("source != target")
+    return paths.unionByName(longer).groupBy("source", "target").agg(F.min("length").alias("length"))

@@ -1,14 +1,14 @@
 """Marts and reports on sales, products and weather."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.distribution import use_all_cores
-from tillhouse.retail import marts, products, trading_hours, weather
-from tillhouse.retail.sales import latest_sales
-from tillhouse.retail.stores import with_country
+from tillhouse.plans.refresh import REPORT_TIME
+from tillhouse.retail import marts, products, stores, trading_hours, weather
+from tillhouse.retail.sales import latest_item_costs, latest_sales
 from tillhouse.sources.catalog import Database
 from tillhouse.sources.tables import literal_rows, load_table
 
@@ -28,8 +28,31 @@ def _sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def country_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of sales per country, straight from the feed and without storing anything."""
-    stores = with_country(load_table(spark, data_dir, "store_locations"))
-    return marts.country_sales(_sales(spark, data_dir, "store_id"), stores)
+    listed = stores.with_country(load_table(spark, data_dir, "store_locations"))
+    return marts.country_sales(_sales(spark, data_dir, "store_id"), listed)
+
+
+def stores_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in the store list per country, unknown being one."""
+    return stores.count_per_country(stores.with_country(load_table(spark, data_dir, "store_locations")))
+
+
+def daily_sales_and_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's takings and temperature, straight from the feeds: a backfill, or a check on the refreshed mart."""
+    items = latest_item_costs(use_all_cores(load_table(spark, data_dir, "sale_feed")))
+    documents = weather.weather_documents(use_all_cores(load_table(spark, data_dir, "weather_responses")))
+    return marts.daily_sales_and_weather(items, weather.latest_readings(documents, "temperature_2m"))
+
+
+def recent_sales_count(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
+    """Each store's sales of the last seven days, straight from the feed."""
+    listed = load_table(spark, data_dir, "store_locations")
+    return marts.recent_sales(_sales(spark, data_dir, "ts", "store_id"), listed, now)
+
+
+def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the type 2 history of the products from their whole change feed at once."""
+    return products.product_history(load_table(spark, data_dir, "product_changes"))
 
 
 def product_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +88,8 @@ def weather_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trading_slot_coverage(spark: SparkSession, data_dir: str, today: date = date(2025, 3, 15)) -> DataFrame:
     """Per store and day of a three-month lookback, the ten-minute trading slots without a sale."""
-    stores = load_table(spark, data_dir, "store_locations")
-    return trading_hours.slot_coverage(_sales(spark, data_dir, "ts", "store_id"), stores, today)
+    listed = load_table(spark, data_dir, "store_locations")
+    return trading_hours.slot_coverage(_sales(spark, data_dir, "ts", "store_id"), listed, today)
 
 
 def busy_time_sales(spark: SparkSession, data_dir: str, holidays: Sequence[tuple[str, date]] = HOLIDAYS) -> DataFrame:

@@ -1,6 +1,15 @@
 """The marts and reports of ``analytics``, stated in DuckDB SQL."""
 
-from tillhouse.plans.shared_sql import LATEST_SALES, PRODUCT_HISTORY, WEATHER_HOURS, country_of, items_of, texts
+from tillhouse.plans.shared_sql import (
+    LATEST_ITEMS,
+    LATEST_SALES,
+    PRODUCT_INTERVALS,
+    WEATHER_HOURS,
+    WEATHER_READINGS,
+    country_of,
+    items_of,
+    texts,
+)
 
 COUNTRY_SALES = f"""
     WITH {LATEST_SALES}
@@ -9,8 +18,34 @@ COUNTRY_SALES = f"""
     GROUP BY ALL
 """
 
+STORES_PER_COUNTRY = f"""
+    SELECT {country_of("id")} AS country_code, count(*) AS number_of_stores FROM store_locations GROUP BY ALL
+"""
+
+DAILY_SALES_AND_WEATHER = f"""
+    WITH {LATEST_ITEMS}, {WEATHER_READINGS},
+    takings AS (
+        SELECT ts::DATE AS day, avg(cost) AS average_daily_cost, sum(cost) AS total_daily_cost
+        FROM (SELECT id, ts, sum(cost) AS cost FROM latest_items GROUP BY ALL) GROUP BY ALL
+    ),
+    warmth AS (SELECT time::DATE AS day, avg(temperature_2m) AS average_temperature FROM readings GROUP BY ALL)
+    SELECT * FROM takings LEFT JOIN warmth USING (day)
+"""
+
+RECENT_SALES_COUNT = f"""
+    WITH {LATEST_SALES}
+    SELECT stores.id AS store_id, count(DISTINCT sales.id) AS sales_last_7_days
+    FROM store_locations AS stores LEFT JOIN sales ON sales.store_id = stores.id AND ts >= TIMESTAMP '2025-03-21'
+    GROUP BY stores.id
+"""
+
+PRODUCT_HISTORY = f"""
+    WITH {PRODUCT_INTERVALS}
+    SELECT *, CASE WHEN end_date IS NULL THEN 'Y' ELSE 'N' END AS current_record FROM product_history
+"""
+
 PRODUCT_CURRENT_STATE = f"""
-    WITH {PRODUCT_HISTORY}
+    WITH {PRODUCT_INTERVALS}
     SELECT id, name, ingredients, start_date AS changed_at FROM product_history WHERE end_date IS NULL
 """
 
@@ -25,7 +60,7 @@ POPULAR_INGREDIENT_COMBINATIONS = f"""
 """
 
 PRODUCT_SALES_AS_OF = f"""
-    WITH {LATEST_SALES}, {items_of("sales")}, {PRODUCT_HISTORY},
+    WITH {LATEST_SALES}, {items_of("sales")}, {PRODUCT_INTERVALS},
     sold AS (SELECT item ->> 'id' AS product_id, ts, cost FROM items)
     SELECT product_id, CASE WHEN end_date IS NULL OR ts < end_date THEN name END AS product_name,
            count(*) AS items_sold, sum(cost) AS revenue

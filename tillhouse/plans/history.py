@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import parse_second
 from tillhouse.operators.changes import diff_snapshots
-from tillhouse.plans.ingestion import landed_lines
+from tillhouse.plans.inputs import lines_to_parse
 from tillhouse.retail.customers import HAS_LEFT, latest_profiles, store_exports
 from tillhouse.retail.outlets import rebuild_outlets
 from tillhouse.retail.warehouse import FACT_COLUMNS
@@ -23,7 +23,7 @@ FIRST_EXPORT_TIME = datetime(2025, 4, 1)
 
 def store_table_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the outlet table from a CSV export and maintain it: add, upsert, update, rename, constrain, delete."""
-    return rebuild_outlets(Database.fresh(spark, "franchise"), landed_lines(spark, data_dir, "stores_csv")).read()
+    return rebuild_outlets(Database.fresh(spark, "franchise"), lines_to_parse(spark, data_dir, "stores_csv")).read()
 
 
 def fact_insert_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:

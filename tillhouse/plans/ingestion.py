@@ -8,14 +8,16 @@ from tillhouse.functions import documents
 from tillhouse.functions.sql_text import identifier
 from tillhouse.functions.times import epoch_to_day
 from tillhouse.operators.columns import column_fill
+from tillhouse.operators.distribution import use_all_cores
+from tillhouse.plans.inputs import landed_lines, lines_to_parse
 from tillhouse.retail import products, weather
 from tillhouse.retail.customers import CUSTOMER_SCHEMA
 from tillhouse.retail.outlets import OUTLET_CHANGES
 from tillhouse.retail.sales import ingredient_list
 from tillhouse.retail.warehouse import FACT_COLUMNS, CsvExport, load_warehouse
-from tillhouse.session import prepare_session, run_together
+from tillhouse.session import prepare_session
 from tillhouse.sources.catalog import Database
-from tillhouse.sources.csv_lines import Dialect, apply_types, infer_types, load_csv_once, parse_csv
+from tillhouse.sources.csv_lines import Dialect, apply_types, infer_types, load_csv_once, parse_csv, read_lines, write_csv
 from tillhouse.sources.json_lines import CORRUPT_RECORD, RESCUED_DATA, field_drift, read_fields
 from tillhouse.sources.landing import Replay, land_in_waves, land_lines, land_lines_in_waves
 from tillhouse.sources.storage import Folder
@@ -35,17 +37,12 @@ SALE_FIELDS = {
     "ts": documents.string_at,
     "state": documents.string_at,
     "payment_method": documents.string_at,
-    "sale_items": documents.array_text_at,
+    "sale_items": documents.array_value_at,
     "customer_id": documents.lenient_integer_at,
     "order_source": documents.string_at,
 }
 
 
-def landed_lines(spark: SparkSession, data_dir: str, *folders: str) -> DataFrame:
-    """The lines of the files in the named landing folders."""
-    return load_table(spark, data_dir, "landing_lines").where(F.col("folder").isin(*folders))
-
-
 def sales_file_ingest(spark: SparkSession, data_dir: str, stop_after_batch: int = 1) -> DataFrame:
     """Stream landed sales files into a bronze table with their provenance, taking each once across a restart."""
     lines, folder = landed_lines(spark, data_dir, "sales_json"), Folder(spark, new_folder(spark, "sales_files"))
@@ -55,7 +52,8 @@ def sales_file_ingest(spark: SparkSession, data_dir: str, stop_after_batch: int
     for arrived in (lines.where(F.col("batch_no") <= stop_after_batch), lines):
         land_lines(arrived, landing.path)
         bronze.drain()
-    return bronze.read().select("source_file", *as_text, F.json_array_length("sale_items").alias("item_count"))
+    item_count = F.array_size(documents.array_at(F.col("sale_items")))
+    return bronze.read().select("source_file", *as_text, item_count.alias("item_count"))
 
 
 def product_files_load_once(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +70,7 @@ def product_files_load_once(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_rescued_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream sale documents against a fixed schema, and report per line what had to be rescued."""
     folder = new_folder(spark, "rescue")
-    feed = Replay(landed_lines(spark, data_dir, "sales_json").drop("folder"), f"{folder}/landing")
+    feed = Replay(lines_to_parse(spark, data_dir, "sales_json"), f"{folder}/landing")
     bronze = AppendFlow(read_fields(feed.stream(), SALE_FIELDS), f"{folder}/bronze_sales")
     for _ in feed.waves(2):
         bronze.drain()
@@ -90,7 +88,7 @@ def bronze_rescued_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def epoch_sales_day_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the older sales files, whose times are epoch seconds, into a table stored in day order."""
-    lines = landed_lines(spark, data_dir, "epoch_sales").select("file_name", "line_no", "line")
+    lines = lines_to_parse(spark, data_dir, "epoch_sales").select("file_name", "line_no", "line")
     parsed = read_fields(lines, SALE_FIELDS | {"ts": documents.integer_at}, keep_corrupt=False)
     with cached(parsed.withColumn("ts_date", epoch_to_day(F.col("ts")))) as dated:
         # The place of a line follows the day in the range key, so that a very busy day spans several files.
@@ -102,13 +100,9 @@ def epoch_sales_day_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_api_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the successful weather answers as typed JSON documents, and report how every answer fared."""
     responses, database = load_table(spark, data_dir, "weather_responses"), Database.fresh(spark, "weather")
-    landed, failed = run_together(
-        spark,
-        [
-            lambda: export(weather.weather_documents(responses), database.path("landing/weather"), "json"),
-            lambda: database.save("failed_responses", weather.failed_responses(responses)),
-        ],
-    )
+    with cached(weather.parse_responses(use_all_cores(responses))) as parsed:
+        landed = export(weather.successful(parsed), database.path("landing/weather"), "json")
+        failed = database.save("failed_responses", weather.failed(parsed))
     return landed.select(
         "response_id",
         F.lit(weather.HTTP_OK).alias("status"),
@@ -135,7 +129,7 @@ def product_snapshot_to_feed(spark: SparkSession, data_dir: str, taken_at: str =
     """Open a change feed with a snapshot of the products, land the later events beside it, and read all as one."""
     feed = new_folder(spark, "product_feed")
     listed = dict.fromkeys(("id", "name", "ingredients"), documents.text_at)
-    snapshot = read_fields(landed_lines(spark, data_dir, "products_json"), listed, keep_corrupt=False).select(*listed)
+    snapshot = read_fields(lines_to_parse(spark, data_dir, "products_json"), listed, keep_corrupt=False).select(*listed)
     export(products.snapshot_as_events(snapshot, taken_at), f"{feed}/snapshot", "json")
     export(load_table(spark, data_dir, "product_changes"), f"{feed}/changes", "json")
     events = spark.read.json(feed, products.EVENT_SCHEMA, recursiveFileLookup=True)
@@ -148,13 +142,13 @@ def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         f"SELECT * FROM parquet.{identifier(f'{data_dir}/landing_lines.parquet')} "
         "WHERE folder IN ('sales_json', 'epoch_sales', 'products_json', 'store_docs')"
     )
-    return field_drift(lines, by=["folder"])
+    return field_drift(use_all_cores(lines), by=["folder"])
 
 
 def store_document_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull fields out of nested store documents: odd keys, nested objects, positions and a field of every element."""
     document = F.col("document")
-    return documents.with_document(landed_lines(spark, data_dir, "store_docs"), "line").select(
+    return documents.with_document(lines_to_parse(spark, data_dir, "store_docs"), "line").select(
         "file_name",
         "line_no",
         documents.string_at(document, "$.owner").alias("owner"),
@@ -176,7 +170,7 @@ def warehouse_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
         "dim_stores": ("stores_csv", Dialect(), [*OUTLET_CHANGES.keys, *OUTLET_CHANGES.columns]),
     }
     exports = {
-        table: CsvExport(landed_lines(spark, data_dir, folder), dialect, columns)
+        table: CsvExport(lines_to_parse(spark, data_dir, folder), dialect, columns)
         for table, (folder, dialect, columns) in sources.items()
     }
     database = load_warehouse(spark, unique_name("warehouse"), shared_folder(spark), exports, reset=True)
@@ -185,13 +179,23 @@ def warehouse_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_dimension_csv_load(spark: SparkSession, data_dir: str, dialect: Dialect = APOSTROPHE_QUOTED) -> DataFrame:
     """Load the product dimension from CSV files quoted with apostrophes, keeping every value as written."""
-    lines, database = landed_lines(spark, data_dir, "products_csv"), Database.fresh(spark, "warehouse")
+    lines, database = lines_to_parse(spark, data_dir, "products_csv"), Database.fresh(spark, "warehouse")
     table = load_csv_once(database, "dim_products", lines, dialect, PRODUCT_DIMENSION_COLUMNS)
     return table.select(*PRODUCT_DIMENSION_COLUMNS)
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the laboratory's CSV export with the types that fit all its rows, and describe the resulting columns."""
-    with cached(parse_csv(landed_lines(spark, data_dir, "samples_csv")).select("record.*")) as text:
+    text = parse_csv(lines_to_parse(spark, data_dir, "samples_csv")).select("record.*")
+    if not text.columns:
+        return column_fill(text)
+    with cached(text):
         table = Database.fresh(spark, "laboratory").save("samples", apply_types(text, infer_types(text)))
     return column_fill(table)
+
+
+def facts_csv_round_trip(spark: SparkSession, data_dir: str, dialect: Dialect = APOSTROPHE_QUOTED) -> DataFrame:
+    """Export the fact table as CSV files and load those into another warehouse, where every value is text."""
+    database = Database.fresh(spark, "warehouse")
+    write_csv(load_table(spark, data_dir, "sale_facts").select(*FACT_COLUMNS), database.path("export"), dialect)
+    return load_csv_once(database, "fact_sales", read_lines(spark, database.path("export")), dialect, FACT_COLUMNS)

@@ -11,7 +11,7 @@ from tillhouse.retail import sales, stores
 from tillhouse.session import run_together
 from tillhouse.sources.checked import CheckedTable, RuleViolationError, read_event_log
 from tillhouse.sources.landing import Replay
-from tillhouse.sources.tables import each_delivery, literal_rows, load_table
+from tillhouse.sources.tables import each_delivery, literal_rows, load_table, place_in_file
 from tillhouse.streaming.appending import CheckedFlow
 from tillhouse.workspace import new_folder
 
@@ -100,10 +100,11 @@ def flow_progress_logging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rule's passed and failed records per refresh event, newest first."""
-    load_table(spark, data_dir, "flow_events").createOrReplaceTempView("refresh_event_log")
-    results = rule_results(spark.table("refresh_event_log"))
-    report = results.select("id", "event_ts", "dataset", "name", "failed_records", "passed_records")
-    return report.orderBy(F.desc("event_ts"), "id")
+    events = load_table(spark, data_dir, "flow_events")
+    events.withColumn("place", place_in_file()).createOrReplaceTempView("refresh_event_log")
+    # Sorting first means that events are parsed once, and their place lets the copies of one span several tasks.
+    results = rule_results(spark.table("refresh_event_log").orderBy(F.desc("event_ts"), "place"))
+    return results.select("id", "event_ts", "dataset", "name", "failed_records", "passed_records")
 
 
 def quality_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,9 @@
-"""The results of the jobs in ``refresh``, stated in DuckDB SQL."""
+"""The results of the jobs in ``refresh``, stated in DuckDB SQL: what the same marts give over whole feeds."""
 
-from tillhouse.plans.analytics_sql import COUNTRY_SALES
-from tillhouse.plans.shared_sql import LATEST_ITEMS, LATEST_SALES, WEATHER_READINGS
+from tillhouse.plans import analytics_sql
 
-RETAIL_MEDALLION_REFRESH = f"""
-    WITH {LATEST_ITEMS}, {WEATHER_READINGS},
-    takings AS (
-        SELECT ts::DATE AS day, avg(cost) AS average_daily_cost, sum(cost) AS total_daily_cost
-        FROM (SELECT id, ts, sum(cost) AS cost FROM latest_items GROUP BY ALL) GROUP BY ALL
-    ),
-    warmth AS (SELECT time::DATE AS day, avg(temperature_2m) AS average_temperature FROM readings GROUP BY ALL)
-    SELECT * FROM takings LEFT JOIN warmth USING (day)
-"""
+RETAIL_MEDALLION_REFRESH = analytics_sql.DAILY_SALES_AND_WEATHER
 
-COUNTRY_SALES_REFRESH = COUNTRY_SALES
+COUNTRY_SALES_REFRESH = analytics_sql.COUNTRY_SALES
 
-INGEST_TRANSFORM_REPORT = f"""
-    WITH {LATEST_SALES}
-    SELECT stores.id AS store_id, count(DISTINCT sales.id) AS sales_last_7_days
-    FROM store_locations AS stores LEFT JOIN sales ON sales.store_id = stores.id AND ts >= TIMESTAMP '2025-03-21'
-    GROUP BY stores.id
-"""
+INGEST_TRANSFORM_REPORT = analytics_sql.RECENT_SALES_COUNT

@@ -100,7 +100,7 @@ LATEST_ITEMS = f"""{TIMED_SALES}, {items_of("timed_sales")},
         SELECT * FROM items QUALIFY row_number() OVER (PARTITION BY id, place ORDER BY ts DESC, batch_no DESC) = 1
     )"""
 
-PRODUCT_HISTORY = f"""
+PRODUCT_INTERVALS = f"""
     product_events AS (
         SELECT *, row_number() OVER (
             PARTITION BY id

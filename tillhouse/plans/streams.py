@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.distribution import use_all_cores
 from tillhouse.retail import sales, silver, stores, weather
 from tillhouse.sources.landing import Replay
 from tillhouse.sources.tables import load_table
@@ -19,7 +20,7 @@ WAVES = 3
 def _replay(spark: SparkSession, data_dir: str, table: str, number: Column | str = "batch_no") -> tuple[Replay, str]:
     """A table as a feed that arrives in waves, and a folder for the tables made from it."""
     folder = new_folder(spark, table)
-    return Replay(load_table(spark, data_dir, table), f"{folder}/landing", number), folder
+    return Replay(use_all_cores(load_table(spark, data_dir, table)), f"{folder}/landing", number), folder
 
 
 def _drained_after_each_wave(feed: Replay, flows: Sequence[Flow]) -> DataFrame:
@@ -57,6 +58,12 @@ def silver_products_history_stream(spark: SparkSession, data_dir: str) -> DataFr
     return _drained_after_each_wave(feed, [silver.products_flow(feed.stream(), output)])
 
 
+def product_current_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep only today's product list from the same stream, remembering deletes so that late events cannot undo them."""
+    feed, output = _replay(spark, data_dir, "product_changes")
+    return _drained_after_each_wave(feed, [silver.current_products_flow(feed.stream(), output)])
+
+
 def silver_weather_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten streamed weather answers into hours, and keep the last known reading per place and hour."""
     feed, output = _replay(spark, data_dir, "weather_responses")

@@ -1,6 +1,7 @@
 """The final tables of the flows in ``streams``, stated in DuckDB SQL."""
 
-from tillhouse.plans.shared_sql import LATEST_ITEMS, LATEST_SALES, PRODUCT_HISTORY, WEATHER_READINGS, country_of, texts
+from tillhouse.plans import analytics_sql
+from tillhouse.plans.shared_sql import LATEST_ITEMS, LATEST_SALES, WEATHER_READINGS, country_of, texts
 
 _CLEAN_COLUMNS = """
     id, ts, store_id, customer_id, store_id || '-' || customer_id AS unique_customer_id, order_source,
@@ -25,9 +26,8 @@ SILVER_STORES_STREAM = f"""
     FROM store_locations
 """
 
-SILVER_PRODUCTS_HISTORY_STREAM = f"""
-    WITH {PRODUCT_HISTORY}
-    SELECT *, CASE WHEN end_date IS NULL THEN 'Y' ELSE 'N' END AS current_record FROM product_history
-"""
+SILVER_PRODUCTS_HISTORY_STREAM = analytics_sql.PRODUCT_HISTORY
+
+PRODUCT_CURRENT_STREAM = analytics_sql.PRODUCT_CURRENT_STATE
 
 SILVER_WEATHER_STREAM = f"WITH {WEATHER_READINGS} SELECT * FROM readings"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.timeline import as_of_join
-from tillhouse.retail.sales import ANONYMOUS_CUSTOMER, CUSTOM_PRODUCT, basket, ingredient_list, item_cost
+from tillhouse.retail.sales import ANONYMOUS_CUSTOMER, CUSTOM_PRODUCT, basket
 
 
 def country_sales(sales: DataFrame, stores: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def recent_sales(
 def popular_combinations(sales: DataFrame, top: int) -> DataFrame:
     """The ``top`` most sold sets of ingredients among custom juices. Their order and repeats do not matter."""
     items = sales.select(F.inline(basket(["id", "ingredients"]))).where(F.lower("id") == CUSTOM_PRODUCT)
-    ingredient_set = F.sort_array(F.array_distinct(F.array_compact(ingredient_list(F.col("ingredients")))))
+    ingredient_set = F.sort_array(F.array_distinct(F.array_compact("ingredients")))
     combination = F.when(F.size("ingredient_set") > 0, F.array_join("ingredient_set", "+"))
     order = [F.desc("times_sold"), "combination"]
     return (
@@ -75,7 +75,7 @@ def product_sales(sales: DataFrame, name_changes: DataFrame) -> DataFrame:
     sold = (
         sales.select("ts", F.explode(basket(["id", "cost"])).alias("item"))
         .groupBy(item["id"].alias("product_id"), "ts")
-        .agg(F.count("*").alias("items_sold"), F.sum(item_cost(item)).alias("revenue"))
+        .agg(F.count("*").alias("items_sold"), F.sum(item["cost"]).alias("revenue"))
     )
     names = name_changes.selectExpr("id AS product_id", "changed_at AS ts", "name AS product_name")
     return (
@@ -89,7 +89,7 @@ def customer_spend(sales: DataFrame) -> DataFrame:
     """Visits, items and spending per loyalty customer."""
     known = sales.where(F.col("unique_customer_id").isNotNull() & (F.col("customer_id") != ANONYMOUS_CUSTOMER))
     visits = known.select("unique_customer_id", "ts", F.coalesce(basket(["cost"]), F.array()).alias("items"))
-    spend = F.aggregate("items", F.lit(0.0), lambda total, item: total + F.coalesce(item_cost(item), F.lit(0.0)))
+    spend = F.aggregate("items", F.lit(0.0), lambda total, item: total + F.coalesce(item["cost"], F.lit(0.0)))
     return visits.groupBy("unique_customer_id").agg(
         F.count("*").alias("visits"),
         F.min("ts").alias("first_ts"),

@@ -57,7 +57,7 @@ class Medallion:
         generations = [int(name.removeprefix(_GENERATION)) for name in names if name.startswith(_GENERATION)]
         generation = max(generations) + full_refresh if generations else 0
         self._tables = Folder(spark, f"{output}/{_GENERATION}{generation}").create().path
-        self.database = Database.open(spark, database, output)
+        self.database = Database.open(spark, database, output, reset=full_refresh)
 
     def refresh(self) -> Database:
         """Bring all fourteen tables up to date."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.cdc import ChangeRules, apply_changes
-from tillhouse.retail.stores import COUNTRY_CODE, stores_per_country
+from tillhouse.retail.stores import COUNTRY_CODE, count_per_country
 from tillhouse.session import run_together
 from tillhouse.sources.catalog import Database
 from tillhouse.sources.csv_lines import parse_csv
@@ -43,7 +43,7 @@ def rebuild_outlets(database: Database, lines: DataFrame) -> VersionedTable:
         spark,
         [
             lambda: table.shallow_clone(database, "outlets"),
-            lambda: database.save("outlets_per_country", stores_per_country(table.read(), "store_country")),
+            lambda: database.save("outlets_per_country", count_per_country(table.read(), "store_country")),
             lambda: database.save("outlet_cleanup", table.read_changes(cleanup.version)),
         ],
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import parse_millisecond
-from tillhouse.operators.cdc import ChangeRules, apply_changes, net_changes
+from tillhouse.operators.cdc import ChangeRules, apply_changes, change_history, net_changes
 
 EVENT_SCHEMA = "id string, name string, ingredients string, _change_type string, _change_timestamp string"
 FEED_SCHEMA = f"{EVENT_SCHEMA}, batch_no int"
@@ -19,6 +19,7 @@ PRODUCT_CHANGES = ChangeRules(
     ignore_nulls=True,
     delete_when="_change_type = 'delete'",
 )
+CURRENT_PRODUCT = PRODUCT_CHANGES.only("name", "ingredients", "changed_at")
 
 
 def product_events(feed: DataFrame) -> DataFrame:
@@ -29,7 +30,12 @@ def product_events(feed: DataFrame) -> DataFrame:
 
 def current_products(feed: DataFrame) -> DataFrame:
     """Today's product list, with the time of each product's last event."""
-    return apply_changes(product_events(feed).where(IS_USABLE), PRODUCT_CHANGES.only("name", "ingredients", "changed_at"))
+    return apply_changes(product_events(feed).where(IS_USABLE), CURRENT_PRODUCT)
+
+
+def product_history(feed: DataFrame) -> DataFrame:
+    """Every state that each product has been in, with the interval for which it held."""
+    return change_history(product_events(feed).where(IS_USABLE), PRODUCT_CHANGES)
 
 
 def name_changes(feed: DataFrame) -> DataFrame:

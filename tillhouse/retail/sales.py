@@ -1,6 +1,7 @@
 """Sales as the tills upload them, and the items in their baskets."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ FEED_SCHEMA = (
     "id string, store_id string, ts string, state string, payment_method string, sale_items string, "
     "customer_id bigint, order_source string, batch_no int"
 )
-ITEM_FIELDS = ("id", "size", "notes", "cost", "ingredients")
+ITEM_FIELDS = {"id": "string", "size": "string", "notes": "string", "cost": "double", "ingredients": "array<string>"}
 CUSTOM_PRODUCT = "custom"
 ANONYMOUS_CUSTOMER = 0
 
@@ -69,19 +70,24 @@ def latest_sales(feed: DataFrame, *columns: str) -> DataFrame:
     return apply_changes(timed, SALE_CHANGES.only(*columns))
 
 
-def basket(fields: Sequence[str] = ITEM_FIELDS) -> Column:
-    """``sale_items`` as an array of structs of text; null unless it is a JSON array of objects.
+def basket(fields: Collection[str] = ITEM_FIELDS) -> Column:
+    """The named fields of ``sale_items``, as an array of structs; null unless it is a JSON array of objects.
 
-    Reading every field as text means that an odd value in one of them spoils nothing else.
+    A cost is a number, quoted or not. Any other cost is null, as are ingredients that are no list, which
+    ``has_odd_ingredients`` then marks. Only a basket with such a value is read a second time, field by field.
     """
-    item = ", ".join(f"{name} string" for name in fields)
-    items = parse_typed(F.col("sale_items"), f"array<struct<{item}>>")
-    return let(items, lambda parsed: F.when(F.forall(parsed, lambda element: element.isNotNull()), parsed))
+    from_text = {"cost": parse_number, "ingredients": ingredient_list}
 
+    def converted(item: Column) -> Column:
+        values = {name: from_text[name](item[name]) if name in from_text else item[name] for name in fields}
+        is_odd = item["ingredients"].isNotNull() & ingredient_list(item["ingredients"]).isNull()
+        return F.when(item.isNotNull(), F.struct(*values.values(), is_odd))
 
-def item_cost(item: Column) -> Column:
-    """The cost of a basket item if it is a number, quoted or not."""
-    return parse_number(item["cost"])
+    typed = f"array<struct<{', '.join(f'{name} {ITEM_FIELDS[name]}' for name in fields)}, has_odd_ingredients boolean>>"
+    as_text = f"array<struct<{', '.join(f'{name} string' for name in ITEM_FIELDS)}>>"
+    text = F.col("sale_items")
+    items = F.coalesce(parse_typed(text, typed), F.transform(parse_typed(text, as_text), converted).cast(typed))
+    return let(items, lambda parsed: F.when(F.forall(parsed, lambda item: item.isNotNull()), parsed))
 
 
 def ingredient_list(text: Column) -> Column:
@@ -101,13 +107,25 @@ def sale_items(feed: DataFrame) -> DataFrame:
         item["id"].alias("product_id"),
         item["size"].alias("product_size"),
         item["notes"].alias("product_notes"),
-        item_cost(item).alias("product_cost"),
-        ingredient_list(item["ingredients"]).alias("product_ingredients"),
-        item["ingredients"].isNotNull().alias("has_ingredients"),
+        item["cost"].alias("product_cost"),
+        item["ingredients"].alias("product_ingredients"),
+        (item["ingredients"].isNotNull() | item["has_odd_ingredients"].eqNullSafe(True)).alias("has_ingredients"),
         "batch_no",
     )
 
 
+def latest_item_costs(feed: DataFrame) -> DataFrame:
+    """The time and cost of every basket position, from the last version of its sale that has that position."""
+    timed = with_parsed_time(feed).where(F.col("ts").isNotNull())
+    items = timed.select(
+        F.col("id").alias("sale_id"),
+        F.col("ts").alias("sale_ts"),
+        "batch_no",
+        F.posexplode(basket(["cost"])["cost"]).alias("item_number", "product_cost"),
+    )
+    return apply_changes(items, replace(ITEM_CHANGES, keys=["sale_id", "item_number"]).only("sale_ts", "product_cost"))
+
+
 def order_documents(headers: DataFrame, items: DataFrame) -> DataFrame:
     """Nest flat items (``sale_id``, ``position`` and their fields) into the array ``sale_items`` of their header.
 

@@ -45,6 +45,12 @@ def products_flow(feed: DataFrame, output: str) -> HistoryFlow:
     return HistoryFlow(events, f"{output}/silver_products", products.PRODUCT_CHANGES, products.IS_USABLE)
 
 
+def current_products_flow(feed: DataFrame, output: str) -> CurrentRowFlow:
+    """The products that exist now, for readers who need no history."""
+    events = products.product_events(feed)
+    return CurrentRowFlow(events, f"{output}/silver_current_products", products.CURRENT_PRODUCT, products.IS_USABLE)
+
+
 def clean_weather_flow(documents: DataFrame, output: str) -> AppendFlow:
     """Every hour of every weather document."""
     return AppendFlow(weather.timed_readings(documents), f"{output}/silver_weather_clean")

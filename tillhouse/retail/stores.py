@@ -27,6 +27,6 @@ def with_id_check(stores: DataFrame) -> DataFrame:
     return stores.withColumn("id_ok", ~ID_LENGTH.is_broken)
 
 
-def stores_per_country(stores: DataFrame, country: str = "country_code") -> DataFrame:
+def count_per_country(stores: DataFrame, country: str = "country_code") -> DataFrame:
     """The number of store rows per country, null being one."""
     return stores.groupBy(country).agg(F.count("*").alias("number_of_stores"))

@@ -3,18 +3,22 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.documents import array_at, number_at, parse_object, string_at
-from tillhouse.functions.sharing import with_shared_column
+from tillhouse.functions.documents import array_at, number_at, parse_object, parse_typed, string_at, value_at
+from tillhouse.functions.numbers import finite
+from tillhouse.functions.sharing import let, with_shared_column
 from tillhouse.functions.times import parse_iso_minute
-from tillhouse.operators.cdc import ChangeRules
+from tillhouse.operators.cdc import ChangeRules, apply_changes
 
 HTTP_OK = 200
-DOCUMENT_COLUMNS = ("response_id", "batch_no", "latitude", "longitude", "generationtime_ms", "timezone", "hourly")
-DOCUMENT_SCHEMA = (
-    "response_id bigint, batch_no int, latitude double, longitude double, generationtime_ms double, timezone string, "
-    "hourly struct<time: array<string>, temperature_2m: array<double>, rain: array<double>>"
-)
 
+_NUMBERS = ("latitude", "longitude", "generationtime_ms")
+_SERIES = {"time": "string", "temperature_2m": "double", "rain": "double"}
+_NUMBER_FIELDS = ", ".join(f"{name} double" for name in _NUMBERS)
+_HOURLY_FIELD = f"hourly struct<{', '.join(f'{name} array<{element}>' for name, element in _SERIES.items())}>"
+_BODY_TYPE = f"struct<{_NUMBER_FIELDS}, timezone variant, {_HOURLY_FIELD}>"
+
+DOCUMENT_COLUMNS = ("response_id", "batch_no", *_NUMBERS, "timezone", "hourly")
+DOCUMENT_SCHEMA = f"response_id bigint, batch_no int, {_NUMBER_FIELDS}, timezone string, {_HOURLY_FIELD}"
 IS_PLACED = "latitude IS NOT NULL AND longitude IS NOT NULL AND time IS NOT NULL"
 
 # Answers overlap and may lack readings, so each value is taken from the last answer that has one.
@@ -26,35 +30,47 @@ READING_CHANGES = ChangeRules(
 )
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
-    """Replace ``body`` by its typed fields and an ``outcome``: ``ok``, ``http_error`` or ``bad_body``."""
-    succeeded, document = F.col("status").eqNullSafe(HTTP_OK), F.col("document")
+def _parse_body(body: Column) -> Column:
+    """The fields of a body, null unless it is a JSON object. One with an ill-typed value is read field by field."""
 
-    def series(name: str, element_type: str) -> Column:
-        return array_at(document, f"$.hourly.{name}", element_type).alias(name)
+    def field_by_field(document: Column) -> Column:
+        numbers = [number_at(document, f"$.{name}") for name in _NUMBERS]
+        series = [array_at(document, f"$.hourly.{name}", element_type) for name, element_type in _SERIES.items()]
+        return F.when(document.isNotNull(), F.struct(*numbers, value_at(document, "$.timezone"), F.struct(*series)))
 
-    return with_shared_column(responses, "document", F.when(succeeded, parse_object(F.col("body")))).select(
+    return F.coalesce(parse_typed(body, _BODY_TYPE), let(parse_object(body), field_by_field).cast(_BODY_TYPE))
+
+
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """Replace ``body`` by its typed fields and an ``outcome``: ``ok``, ``http_error`` or ``bad_body``."""
+    succeeded, parsed = F.col("status").eqNullSafe(HTTP_OK), F.col("parsed")
+    return with_shared_column(responses, "parsed", F.when(succeeded, _parse_body(F.col("body")))).select(
         *[name for name in responses.columns if name != "body"],
-        F.when(~succeeded, "http_error").when(document.isNull(), "bad_body").otherwise("ok").alias("outcome"),
-        *[number_at(document, f"$.{name}").alias(name) for name in ("latitude", "longitude", "generationtime_ms")],
-        string_at(document, "$.timezone").alias("timezone"),
-        F.struct(series("time", "string"), series("temperature_2m", "double"), series("rain", "double")).alias("hourly"),
+        F.when(~succeeded, "http_error").when(parsed.isNull(), "bad_body").otherwise("ok").alias("outcome"),
+        *[finite(parsed[name]).alias(name) for name in _NUMBERS],
+        string_at(parsed["timezone"]).alias("timezone"),
+        "parsed.hourly",
     )
 
 
-def weather_documents(responses: DataFrame) -> DataFrame:
-    """The typed documents of the successful answers."""
-    return parse_responses(responses).where("outcome = 'ok'").select(*DOCUMENT_COLUMNS)
+def successful(parsed: DataFrame) -> DataFrame:
+    """The typed documents among parsed answers."""
+    return parsed.where("outcome = 'ok'").select(*DOCUMENT_COLUMNS)
+
+
+def failed(parsed: DataFrame) -> DataFrame:
+    """The parsed answers that gave no document, with what is needed to fetch them again."""
+    return parsed.where("outcome != 'ok'").select("response_id", "url", "status", "outcome")
 
 
-def failed_responses(responses: DataFrame) -> DataFrame:
-    """The answers that gave no document, with what is needed to fetch them again."""
-    return parse_responses(responses).where("outcome != 'ok'").select("response_id", "url", "status", "outcome")
+def weather_documents(responses: DataFrame) -> DataFrame:
+    """The typed documents of the successful answers."""
+    return successful(parse_responses(responses))
 
 
 def hourly_readings(documents: DataFrame) -> DataFrame:
     """Pair the hourly arrays by ``position``, up to the longest of them. Shorter and missing ones give nulls."""
-    series = [F.coalesce(f"hourly.{name}", F.array()).alias(name) for name in ("time", "temperature_2m", "rain")]
+    series = [F.coalesce(f"hourly.{name}", F.array()).alias(name) for name in _SERIES]
     hours = documents.select("*", F.posexplode(F.arrays_zip(*series)).alias("position", "reading"))
     return hours.select("*", "reading.*").drop("hourly", "reading")
 
@@ -62,3 +78,8 @@ def hourly_readings(documents: DataFrame) -> DataFrame:
 def timed_readings(documents: DataFrame) -> DataFrame:
     """The hourly readings with ``time`` as a timestamp, null if unreadable. It is never shifted between zones."""
     return hourly_readings(documents).withColumn("time", parse_iso_minute(F.col("time")))
+
+
+def latest_readings(documents: DataFrame, *columns: str) -> DataFrame:
+    """The last known value of the named columns, for every place and hour."""
+    return apply_changes(timed_readings(documents).where(IS_PLACED), READING_CHANGES.only(*columns))

@@ -26,7 +26,6 @@ _SCALAR_READERS = {
     "double": documents.number_at,
     "boolean": documents.boolean_at,
 }
-_NUMBER_THAT_PARSING_RESPELLS = r'"\s*:\s*(-0|-?\d+[.eE]|-?\d{19})'
 _COLUMN_TYPE_OF = {"OBJECT": "STRUCT", "DECIMAL": "DOUBLE", "VOID": "STRING", "VARIANT": "STRING"}
 
 
@@ -44,13 +43,10 @@ def read_fields(lines: DataFrame, readers: Mapping[str, FieldReader], keep_corru
     kept = [name for name in lines.columns if name != "line"]
     line, fields = F.col("_line"), F.col("_fields")
     filled = lines.withColumnRenamed("line", "_line").where(F.trim(line) != "")
-    parsed = with_shared_column(filled, "_fields", documents.fields_at(documents.parse_object(line)))
+    parsed = with_shared_column(filled, "_fields", documents.parse_fields(line))
     if not keep_corrupt:
         parsed = parsed.where(fields.isNotNull())
-    spellings = F.when(line.rlike(_NUMBER_THAT_PARSING_RESPELLS), documents.numbers_as_written(line))
-    typed = parsed.withColumn("_spellings", spellings).select(
-        "*", *[_read_field(name, reader).alias(name) for name, reader in readers.items()]
-    )
+    typed = parsed.select("*", *[_read_field(name, reader).alias(name) for name, reader in readers.items()])
     unfilled = F.array_compact(F.array(*[F.when(column(name).isNull(), name) for name in readers]).cast("array<string>"))
     rescued = F.map_filter(
         fields,
@@ -69,15 +65,18 @@ def read_fields(lines: DataFrame, readers: Mapping[str, FieldReader], keep_corru
 
 
 def _read_field(name: str, reader: FieldReader) -> Column:
-    value, spellings = F.col("_fields")[name], F.col("_spellings")
+    """Parsing respells numbers such as ``12.50`` and ``-0``. Where they are read as text, the line is read again."""
+    value, line = F.col("_fields")[name], F.col("_line")
     if reader is not documents.text_at:
         return reader(value)
-    is_respelled = spellings.isNotNull() & (documents.kind_of(value) == "number")
-    return F.when(is_respelled, spellings[name]).otherwise(reader(value))
+    text = reader(value)
+    is_fraction = F.substring_index(F.schema_of_variant(value), "(", 1).isin("DECIMAL", "DOUBLE")
+    may_be_minus_zero = (text == "0") & (line.contains(":-0") | line.contains(" -0"))
+    return F.when(is_fraction | may_be_minus_zero, documents.numbers_as_written(line)[name]).otherwise(text)
 
 
 def _exploded_fields(lines: DataFrame) -> DataFrame:
-    fields = documents.fields_at(documents.parse_object(F.col("line")))
+    fields = documents.parse_fields(F.col("line"))
     exploded = lines.select("*", F.explode(fields).alias("field", "value")).drop("line")
     return exploded.withColumn("kind", documents.kind_of(F.col("value")))
 

@@ -16,12 +16,15 @@ class Folder:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.name = self.path.rpartition("/")[2]
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._new_path = self._java("org.apache.hadoop.fs.Path")
         self._files = self._new_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     def _at(self, name: str = ""):
         return self._new_path(f"{self.path}/{name}")
 
@@ -38,7 +41,9 @@ class Folder:
         """The entries of the folder, without the ones Spark treats as hidden."""
         if not self.has(""):
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._at()))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._at()))
+        listing = self._java("org.apache.commons.lang3.StringUtils").join(paths, "\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:

@@ -21,7 +21,7 @@ from tillhouse.functions.times import as_utc
 from tillhouse.operators import changes
 from tillhouse.operators.changes import CHANGE_TYPE, DELETE, INSERT, POSTIMAGE, PREIMAGE, Expression
 from tillhouse.operators.columns import column, conform, missing_fields
-from tillhouse.operators.distribution import broadcast_if_small, key_filter
+from tillhouse.operators.distribution import as_lookup, broadcast_if_small, key_filter
 from tillhouse.sources.catalog import Database
 from tillhouse.sources.storage import Folder
 
@@ -120,11 +120,11 @@ class Version:
         return replace(self, names=names, required=required)
 
 
-def count_distinct_keys(rows: DataFrame, keys: Sequence[str]) -> int:
-    """The number of keys in ``rows``; raises ``RepeatedKeyError`` if one without a null occurs twice."""
+def _count_uniquely_keyed(rows: DataFrame, keys: Sequence[str]) -> int:
+    """The number of rows; raises ``RepeatedKeyError`` if a key without a null occurs twice."""
+    is_repeated = " AND ".join(["_rows > 1", *[f"{identifier(key)} IS NOT NULL" for key in keys]])
     per_key = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    is_repeated = F.expr(" AND ".join(["_rows > 1", *[f"{identifier(key)} IS NOT NULL" for key in keys]]))
-    total, repeated = per_key.agg(F.count("*"), F.count_if(is_repeated)).first()
+    total, repeated = per_key.selectExpr("coalesce(sum(_rows), 0)", f"count_if({is_repeated})").first()
     if repeated:
         raise RepeatedKeyError(f"{repeated} value(s) of the key ({', '.join(keys)}) occur more than once")
     return total
@@ -224,14 +224,14 @@ class VersionedTable:
         """
         head = self.record().renamed(renames or {})
         source = conform(source, head.schema)
-        matched = key_filter(source, keys, count_distinct_keys(source, keys))(self._stored_rows(head))
+        matched = self._rows_with_keys(head, source, _count_uniquely_keyed(source, keys), keys)
         changed = changes.merge_changes(matched, source, keys, on_update, delete_when, _ROW_ID)
         return self._commit(head, "MERGE", changed, stamp)
 
     def insert_unseen(self, source: DataFrame, keys: Sequence[str], stamp: Stamp = NEXT) -> Version:
         """Insert the source rows, repeats included, whose key is not in the table. Null matches nothing."""
         head = self.record()
-        unseen = source.join(self._stored_rows(head).select(*keys).distinct(), list(keys), "left_anti")
+        unseen = source.join(as_lookup(self._stored_rows(head).select(*keys).distinct()), list(keys), "left_anti")
         return self._commit(head, "MERGE", changes.insert_changes(conform(unseen, head.schema)), stamp)
 
     def fold(
@@ -239,7 +239,7 @@ class VersionedTable:
     ) -> Version:
         """Aggregate ``source_rows`` source rows into the stored row of their key, as ``fold_changes`` describes."""
         head = self.record()
-        touched = key_filter(source, keys, source_rows)(self._stored_rows(head))
+        touched = self._rows_with_keys(head, source, source_rows, keys)
         return self._commit(head, "MERGE", changes.fold_changes(touched, source, keys, folds, _ROW_ID), stamp)
 
     def replace_part(self, select_part, rows: DataFrame, keys: Sequence[str], stamp: Stamp = NEXT) -> Version:
@@ -321,6 +321,10 @@ class VersionedTable:
             rows = rows.join(removed, list(_ROW_ID), "left_anti")
         return rows.select(*map(column, record.names), *_ROW_ID)
 
+    def _rows_with_keys(self, record: Version, source: DataFrame, source_rows: int, keys: Sequence[str]) -> DataFrame:
+        stored = self._stored_rows(record)
+        return key_filter(source, keys, source_rows, among=stored)(stored)
+
     def _commit(self, head: Version, operation: str, changed: DataFrame | None, stamp: Stamp) -> Version:
         """Store ``changed`` as the version after ``head``, which already has the new version's columns."""
         if stamp.batch_id is not None and stamp.batch_id <= head.last_batch_id:

@@ -26,8 +26,7 @@ class AppendFlow(Flow):
         return self._rows.stream("parquet", self.source.schema)
 
     def publish(self, database: Database, name: str, **properties: str) -> None:
-        """Make the table readable by name."""
-        database.forget(name)
+        """Make the table, as it is now, readable by name. It is declared only if it is absent."""
         database.declare(name, self.source.schema, self._rows.create().path)
         database.annotate(name, **properties)
 

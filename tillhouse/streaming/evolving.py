@@ -5,10 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
-from tillhouse.functions.documents import value_at
+from tillhouse.functions.documents import number_at, value_at
 from tillhouse.operators.columns import column
+from tillhouse.operators.distribution import use_all_cores
 from tillhouse.sources.json_lines import (
     CORRUPT_RECORD,
     RESCUED_DATA,
@@ -50,8 +51,10 @@ class JsonLoadFlow(Flow):
                 return F.lit(None).cast(field.dataType)
             if stored[field.name] == field.dataType:
                 return column(field.name)
-            as_json = F.to_json(F.to_variant_object(F.array(column(field.name))))
-            return reader_for(field.dataType)(value_at(F.parse_json(F.to_json(F.parse_json(as_json))), "$[0]"))
+            value = value_at(F.to_variant_object(F.array(column(field.name))), "$[0]")
+            converted = value.try_cast(field.dataType)
+            is_whole = isinstance(field.dataType, IntegralType)
+            return F.when(converted == number_at(value), converted) if is_whole else converted
 
         return rows.select([fitted(field).alias(field.name) for field in schema])
 
@@ -61,7 +64,7 @@ class JsonLoadFlow(Flow):
 
     def take(self, lines: DataFrame, batch_id: int) -> None:
         """Load one micro-batch, unless the table has it already."""
-        columns = self.table.record().schema
+        lines, columns = use_all_cores(lines), self.table.record().schema
         fields = [*columns, *discover_fields(lines, columns.names)]
         readers = {field.name: reader_for(field.dataType) for field in fields if field.name not in _BOOKKEEPING}
         self.table.insert(read_fields(lines, readers | self._declared), add_columns=True, stamp=Stamp(batch_id=batch_id))

@@ -4,9 +4,10 @@ A micro-batch reads only the stored rows of the keys it touches, and writes only
 of a ``VersionedTable``. There is no watermark: an event of any age is put in its place.
 """
 
+from abc import abstractmethod
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,7 +17,6 @@ from tillhouse.operators.distribution import key_filter
 from tillhouse.sources.catalog import Database
 from tillhouse.sources.versioned import Stamp, VersionedTable
 from tillhouse.streaming.flow import Flow
-from tillhouse.workspace import cached
 
 SKETCH_LG_ENTRIES = 14
 
@@ -53,19 +53,18 @@ class UpsertFlow(Flow):
         """Apply one micro-batch, unless the table has it already. Compact once most stored rows are outdated."""
         if batch_id <= self.table.record().last_batch_id:
             return
-        with cached(batch):
-            rows, accepted = batch.agg(F.count("*"), F.count_if(self._is_accepted)).first()
-            if accepted < rows:
-                rejected = batch.where(~self._is_accepted).hint("rebalance")
-                rejected.write.mode("overwrite").parquet(f"{self._rejected.path}/batch-{batch_id}")
-            if accepted:
-                self._apply(batch.where(self._is_accepted), accepted, Stamp(batch_id=batch_id))
+        counted = Observation()
+        judged = batch.withColumn("_accepted", self._is_accepted).observe(counted, F.count_if("_accepted").alias("rows"))
+        judged.where("NOT _accepted").write.mode("overwrite").parquet(f"{self._rejected.path}/batch-{batch_id}")
+        if accepted := counted.get["rows"]:
+            self._apply(batch.where(self._is_accepted), accepted, Stamp(batch_id=batch_id))
         head = self.table.record()
         if head.removed_since_base > 2 * head.table_rows:
             self.table.compact()
 
+    @abstractmethod
     def _apply(self, batch: DataFrame, rows: int, stamp: Stamp) -> None:
-        raise NotImplementedError
+        """Commit the ``rows`` accepted rows of a micro-batch."""
 
     def _writer(self) -> DataStreamWriter:
         return self.source.writeStream.foreachBatch(self.take)
