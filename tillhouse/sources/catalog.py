@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +43,7 @@ class Database:
             spark.sql(f"DROP DATABASE {quoted} CASCADE")
         location = string_literal(f"{root}/{unique_name(name)}/_catalog")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted} LOCATION {location}")
-        described = dict(spark.sql(f"DESCRIBE DATABASE {quoted}").collect())
-        return cls(spark, name, described["Location"].removesuffix("/_catalog"))
+        return cls(spark, name, unquote(spark.catalog.getDatabase(quoted).locationUri).removesuffix("/_catalog"))
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "Database":

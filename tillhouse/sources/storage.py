@@ -42,7 +42,7 @@ class Folder:
         if not self.has(""):
             return []
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._at()))
-        listing = self._java("org.apache.commons.lang3.StringUtils").join(paths, "\n")
+        listing = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\n")
         names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 

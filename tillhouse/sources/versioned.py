@@ -330,6 +330,9 @@ class VersionedTable:
         if stamp.batch_id is not None and stamp.batch_id <= head.last_batch_id:
             return self.record()
         version, time = self._next_stamp(head, stamp)
+        if changed is None and self._changes.has(f"{COMMIT_VERSION}={version}"):
+            # A refused or interrupted statement wrote under this number; its rows must not pass as this version's.
+            changed = changes.insert_changes(self._stored_rows(head).limit(0))
         counts = self._write_changes(head, changed, version, time) if changed is not None else {}
         inserted, updated, deleted = (counts.get(kind, 0) for kind in (INSERT, POSTIMAGE, DELETE))
         starts_afresh = head.version is None or operation == "COMPACT"
@@ -377,7 +380,8 @@ class VersionedTable:
             F.lit(time).alias(COMMIT_TIMESTAMP),
             CHANGE_TYPE,
         )
-        stored.write.parquet(f"{self._changes.path}/{COMMIT_VERSION}={version}", "overwrite", CHANGE_TYPE)
+        writer = stored.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(CHANGE_TYPE)
+        writer.parquet(f"{self._changes.path}/{COMMIT_VERSION}={version}")
         counts = observation.get
         if counts["refused"]:
             raise NullConstraintError([name for name in head.required if counts[f"null {name}"]], counts["refused"])
