@@ -12,7 +12,8 @@ import pyarrow.parquet as pq
 
 from tillhouse.plans.governance import DEFAULT_CALLER
 
-NAN, INF = float("nan"), float("inf")
+NAN = float("nan")
+INF = float("inf")
 NOON = "2025-03-25 12:00:00"
 
 BASKETS = [
@@ -29,13 +30,32 @@ BASKETS = [
     "[{'id':'mango','cost':5}]",
     '[1,{"id":"mango","cost":5}]',
     '[null,{"id":"mango","cost":5}]',
-    *("[]", "null", "", None),
+    "[]",
+    "null",
+    "",
+    None,
 ]
 TIMES = [
-    *("2025-03-20 23:59:59", "2025-03-21 00:00:00", "2031-01-01 20:59:59", "2024-12-01 07:00:00"),
-    *("2024-12-01 06:59:59", "2025-03-15 20:59:59", "2025-03-15 21:00:00", "2024-11-05 14:30:00"),
-    *("2025-02-30 10:00:00", "0000-00-00 00:00:00", "2025-03-25 24:00:00", "2025-03-25 12:00:60"),
-    *("2025-3-25 12:00:00", "2025-03-25T12:00:00", f" {NOON}", f"{NOON}\n", f"{NOON}.0", "2025-03-25", "", None),
+    "2025-03-20 23:59:59",
+    "2025-03-21 00:00:00",
+    "2031-01-01 20:59:59",
+    "2024-12-01 07:00:00",
+    "2024-12-01 06:59:59",
+    "2025-03-15 20:59:59",
+    "2025-03-15 21:00:00",
+    "2024-11-05 14:30:00",
+    "2025-02-30 10:00:00",
+    "0000-00-00 00:00:00",
+    "2025-03-25 24:00:00",
+    "2025-03-25 12:00:60",
+    "2025-3-25 12:00:00",
+    "2025-03-25T12:00:00",
+    f" {NOON}",
+    f"{NOON}\n",
+    f"{NOON}.0",
+    "2025-03-25",
+    "",
+    None,
 ]
 
 
@@ -140,7 +160,9 @@ WEATHER_RESPONSES = [
     )
 ]
 
-NOT_OBJECTS = ["", "   ", "upload failed", '{"id":"cut', '{"id":"a"}{"id":"b"}', '[{"id":"a"}]', "{'id':'a'}", "7", "null"]
+NOT_OBJECTS = [
+    "", "   ", "upload failed", '{"id":"cut', '{"id":"a"}{"id":"b"}', '[{"id":"a"}]', "{'id':'a'}", "7", "null"
+]
 
 FILES = {
     ("sales_json", 0, "a b+c%20:é.json"): [
@@ -182,9 +204,16 @@ FILES = {
         *NOT_OBJECTS,
     ],
     ("facts_csv", 0, "facts-0.csv"): [
-        "﻿sale_id,store_id,ts",
+        "\ufeffsale_id,store_id,ts",
         *["s1,AVR01, padded "] * 2,
-        *("'a,b','it''s',''", 'O\'Brien,"x",', "'open,AVR01,x", "'shut'early,AVR01,x", "s2,few", "s,too,many,", "", ",,"),
+        "'a,b','it''s',''",
+        'O\'Brien,"x",',
+        "'open,AVR01,x",
+        "'shut'early,AVR01,x",
+        "s2,few",
+        "s,too,many,",
+        "",
+        ",,",
     ],
     ("facts_csv", 1, "facts-1.csv"): ["'payment_method',surprise,sale_id", "CASH,?,007"],
     ("facts_csv", 2, "facts-headerless.csv"): [None, "sale_id,store_id,ts", "s9,AVR01,x"],
@@ -223,7 +252,9 @@ def _progress(expectations, metrics=()):
 
 def _definition(inputs, output, columns=()):
     links = [{"source": source, "target": target} for source, target in columns]
-    return json.dumps({"flow_definition": {"output_dataset": output, "input_datasets": inputs, "column_lineage": links}})
+    return json.dumps(
+        {"flow_definition": {"output_dataset": output, "input_datasets": inputs, "column_lineage": links}}
+    )
 
 
 EMAIL = "core.customers.customer_email"
@@ -239,15 +270,21 @@ FLOW_EVENTS = [
         for place, details in enumerate(
             [
                 _definition(["a", "a", None], "hidden", [(EMAIL, "x"), (EMAIL, EMAIL), (None, "y"), (EMAIL, None)]),
-                _definition(["hidden", "b"], "b", [("x", "y"), ("y", EMAIL), ("y", "core.customers.customer_lastname")]),
+                _definition(
+                    ["hidden", "b"], "b", [("x", "y"), ("y", EMAIL), ("y", "core.customers.customer_lastname")]
+                ),
                 _definition(["b", "secret"], "a", [("core.customers.customer_lastname", "x")]),
                 _definition(["a"], None),
                 _definition(None, "c"),
                 _definition(["a"], "cut")[:-2],
                 _progress([RESULT], None),
-                _progress([{**RESULT, "passed_records": "3", "failed_records": 1.5}, {"failed_records": 2**63}, {}], {}),
+                _progress(
+                    [{**RESULT, "passed_records": "3", "failed_records": 1.5}, {"failed_records": 2**63}, {}], {}
+                ),
                 *[_progress(expectations, {}) for expectations in ([], None, RESULT)],
-                *("[]", "", None),
+                "[]",
+                "",
+                None,
             ]
         )
     ],
@@ -331,15 +368,22 @@ TRACKING_EVENTS = [
                 _tracked("metric", "a", "val_roc_auc", value=value, step=step)
                 for value, step in ((0.1, 2), (0.8, 2), (0.2, 1), (0.3, None), (NAN, 3), (None, 4))
             ],
-            *[_tracked("metric", run, "val_roc_auc", value=value) for run, value in (("B", 0.8), ("c", -INF), ("d", 0.9))],
+            *[
+                _tracked("metric", run, "val_roc_auc", value=value)
+                for run, value in (("B", 0.8), ("c", -INF), ("d", 0.9))
+            ],
             _tracked("metric", "a", "val_roc_auc", value=0.5, step=-1, experiment=2),
             *[_moved("m", version, "Production") for version in (1, 2)],
             _moved("m", 3, "Staging"),
             _moved("m", 4, "Production", True),
             _moved("m", 1, "Production", False),
             *[_moved("m", version, "None", True) for version in (5, 6)],
-            *(_moved("m", None, "Staging", True), _moved("m", 4, None), _moved(None, 1, "Staging", True)),
-            *(_moved("n", 1, "production"), _moved("n", 2, "Staging", True), _moved("n", 2, "Staging", True)),
+            _moved("m", None, "Staging", True),
+            _moved("m", 4, None),
+            _moved(None, 1, "Staging", True),
+            _moved("n", 1, "production"),
+            _moved("n", 2, "Staging", True),
+            _moved("n", 2, "Staging", True),
         ]
     )
 ]
@@ -360,7 +404,10 @@ TABLES = {
     "orders": [(1, 10, "O"), (2, None, None), (3, 30, "F")],
     "lineitem": [
         *[(1, 5, 0, 2, 1.0, 2.5)] * 2,
-        *((1, None, 0, 2, 1.0, 1.0), (1, 9, 0, None, 1.0, None), (2, None, None, None, None, None), (99, 1, 0, 1, 1.0, 1.0)),
+        (1, None, 0, 2, 1.0, 1.0),
+        (1, 9, 0, None, 1.0, None),
+        (2, None, None, None, None, None),
+        (99, 1, 0, 1, 1.0, 1.0),
     ],
 }
 

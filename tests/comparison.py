@@ -56,7 +56,8 @@ def rows_of(result) -> list[tuple]:
 
 def assert_rows(result, expected: Iterable[Sequence]) -> None:
     """Check that the result has exactly these rows, repeats included, in any order."""
-    actual, wanted = rows_of(result), sorted_rows(expected)
+    actual = rows_of(result)
+    wanted = sorted_rows(expected)
     for left, right in zip(actual, wanted):
         assert _same(left, right), f"{left} != {right} ({len(actual)} rows against {len(wanted)})"
     assert len(actual) == len(wanted), f"unmatched: {actual[len(wanted) :][:3]} {wanted[len(actual) :][:3]}"

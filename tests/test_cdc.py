@@ -35,7 +35,8 @@ def rules_for(ignore_nulls):
 
 def replayed_history(feed, ignore_nulls):
     for key in {event[0] for event in feed}:
-        values, states = None, []
+        values = None
+        states = []
         for at, of_instant in groupby(sorted(event[1:] for event in feed if event[0] == key), lambda event: event[0]):
             for _, _, kind, *sent in of_instant:
                 kept = values if ignore_nulls and values else (None, None)
@@ -68,7 +69,9 @@ def test_a_tie_goes_to_the_delete_and_then_to_the_greater_value(frame):
 instants = st.tuples(st.sampled_from(["x", "y", None]), times)
 
 
-@given(facts=st.sets(instants, min_size=20), states=st.dictionaries(instants, st.sampled_from([None, 1, 2]), min_size=5))
+@given(
+    facts=st.sets(instants, min_size=20), states=st.dictionaries(instants, st.sampled_from([None, 1, 2]), min_size=5)
+)
 def test_as_of_join_matches_a_search(frame, facts, states):
     def latest(key, at):
         earlier = [time for other, time in states if key is not None and other == key and time <= at]

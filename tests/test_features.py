@@ -32,7 +32,9 @@ def test_inputs_are_divided_by_type(frame):
 
 @pytest.mark.parametrize("size", [0, 1, 7, 203, 50_000])
 def test_split_meets_its_shares_at_any_size(spark, size):
-    sizes = Counter(dict(random_split(spark.range(size), "id", features.SPLIT_SHARES, 1).groupBy("split").count().collect()))
+    sizes = Counter(
+        dict(random_split(spark.range(size), "id", features.SPLIT_SHARES, 1).groupBy("split").count().collect())
+    )
     assert sizes.total() == size
     assert all(abs(sizes[name] - share * size) <= 0.005 * size + 1 for name, share in features.SPLIT_SHARES.items())
 
@@ -91,11 +93,24 @@ def test_metrics_match_a_count_of_all_pairs(frame):
     auc = np.mean([(up > down) + (up == down) / 2 for up in good for down in bad])
     loss = -np.mean([*np.log(good), *np.log1p(-np.array(bad))])
     tp, fp = (sum(score > 0.5 for score in side) for side in (good, bad))
-    tn, fn = len(bad) - fp, len(good) - tp
+    tn = len(bad) - fp
+    fn = len(good) - tp
     assert_rows(
         evaluate_scores(frame([*rows, ("only bad", 0, 0.5)], "part string, label int, probability double"), ["part"]),
         [
-            ("mixed", tp, fp, tn, fn, (tp + tn) / 400, tp / (tp + fp), tp / len(good), tp / (tp + (fp + fn) / 2), loss, auc),
+            (
+                "mixed",
+                tp,
+                fp,
+                tn,
+                fn,
+                (tp + tn) / 400,
+                tp / (tp + fp),
+                tp / len(good),
+                tp / (tp + (fp + fn) / 2),
+                loss,
+                auc,
+            ),
             ("only bad", 0, 0, 1, 0, 1.0, None, None, None, math.log(2), None),
         ],
     )

@@ -79,7 +79,9 @@ def test_a_batch_repeated_after_a_crash_is_counted_once(feed, tmp_path, monkeypa
 
 @pytest.mark.parametrize("crash_point", ["quarantine", "rows"])
 def test_checked_flow_stores_and_logs_once_despite_a_crash(spark, feed, tmp_path, monkeypatch, crash_point):
-    flow = CheckedFlow(feed.stream(), f"{tmp_path}/table", [Rule("has_id", "id > 0").or_drop(), Rule("is_a", "value = 'a'")])
+    flow = CheckedFlow(
+        feed.stream(), f"{tmp_path}/table", [Rule("has_id", "id > 0").or_drop(), Rule("is_a", "value = 'a'")]
+    )
     list(feed.waves())
     crash_once_after(monkeypatch, getattr(flow.table, crash_point), "publish")
     with pytest.raises(StreamingQueryException, match="simulated crash"):
@@ -102,7 +104,8 @@ def test_a_hard_rule_stops_the_stream_and_keeps_earlier_deliveries(feed, tmp_pat
 
 def test_running_flows_pick_up_deliveries_and_resume_without_repeats(feed, tmp_path):
     bronze = AppendFlow(feed.stream(), f"{tmp_path}/bronze")
-    clean, waves = AppendFlow(bronze.stream(), f"{tmp_path}/clean"), feed.waves()
+    clean = AppendFlow(bronze.stream(), f"{tmp_path}/clean")
+    waves = feed.waves()
     with running([bronze, clean], "50 milliseconds") as catch_up:
         for arrived in (2, 4):
             next(waves)
@@ -124,8 +127,11 @@ def test_sketches_stay_small_and_replays_do_not_move_them(spark, tmp_path):
 
 
 def test_store_estimates_are_close(spark, medium_tables):
-    counts = "SELECT store_id, count(*), count(DISTINCT id), count(DISTINCT nullif(customer_id, 0)) FROM sale_feed GROUP BY 1"
-    estimated, exact = rows_of(approx_store_distinct_sales(spark, medium_tables)), rows_of(run_sql(counts, medium_tables))
+    counts = """
+        SELECT store_id, count(*), count(DISTINCT id), count(DISTINCT nullif(customer_id, 0)) FROM sale_feed GROUP BY 1
+    """
+    estimated = rows_of(approx_store_distinct_sales(spark, medium_tables))
+    exact = rows_of(run_sql(counts, medium_tables))
     for estimate, truth in zip(estimated, exact, strict=True):
         assert estimate[:2] == truth[:2]
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.05, abs=3)
@@ -145,7 +151,9 @@ def test_json_load_takes_files_once_gains_columns_and_loses_nothing(spark, tmp_p
     load()
     flow = load()
     first, second = flow.read().orderBy("source_file").collect()
-    assert (first.source_file, first.id, first.n, first.till, first._rescued_data) == ("first file+1.json", "a", 1, None, None)
+    assert (
+        first.source_file, first.id, first.n, first.till, first._rescued_data
+    ) == ("first file+1.json", "a", 1, None, None)
     assert (second.source_file, second.id, second.n, tuple(second.till)) == ("late.json", None, None, (4.5, []))
     assert json.loads(second._rescued_data) == {"id": 5, "ID": "b", "n": "many"}
     assert first.processing_time < second.processing_time

@@ -22,7 +22,9 @@ def check(frame):
 
 
 def test_times_must_have_exactly_their_format(check):
-    wrong = ["2025-02-29 00:00:00", "2025-1-05 13:00:00", "2025-01-05 13:00", "2025-01-05 13:00:00Z", "0000-01-01 00:00:00"]
+    wrong = [
+        "2025-02-29 00:00:00", "2025-1-05 13:00:00", "2025-01-05 13:00", "2025-01-05 13:00:00Z", "0000-01-01 00:00:00"
+    ]
     check(times.parse_second, {"2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59), **dict.fromkeys(wrong)})
     check(times.parse_millisecond, {"2025-01-05 13:00:00.250": datetime(2025, 1, 5, 13, 0, 0, 250_000), wrong[2]: None})
     check(times.parse_iso_minute, {"2025-01-05T13:00": datetime(2025, 1, 5, 13), wrong[2]: None, None: None})
@@ -34,7 +36,9 @@ def test_epoch_days_end_with_year_9999(check):
 
 
 def test_lookback_starts_strictly_before(check):
-    starts = {date(2025, 3, 15): date(2024, 12, 1), date(2025, 3, 1): date(2024, 11, 1), date(2025, 5, 31): date(2025, 2, 1)}
+    starts = {
+        date(2025, 3, 15): date(2024, 12, 1), date(2025, 3, 1): date(2024, 11, 1), date(2025, 5, 31): date(2025, 2, 1)
+    }
     check(times.lookback_start, starts, "date")
 
 
@@ -65,7 +69,9 @@ def test_unlisted_codes_take_the_default(check):
     ],
 )
 def test_json_must_be_exactly_one_object(check, read_a):
-    broken = ['{"a":1', '{"a":1}}', '{"a":1}]', '{"a":1} x', '{"a":1},{"a":1}', '[{"a":1}]', "{'a':1}", '{"a":1,"b":NaN}', ""]
+    broken = [
+        '{"a":1', '{"a":1}}', '{"a":1}]', '{"a":1} x', '{"a":1},{"a":1}', '[{"a":1}]', "{'a':1}", '{"a":1,"b":NaN}', ""
+    ]
     check(read_a, {' {"a":1} ': 1, '{"a":1,"a":2}': 2, '{"A":1}': None, **dict.fromkeys(broken)})
 
 
@@ -87,7 +93,9 @@ def test_color_functions(spark, check):
 
 
 def test_stored_lookup_function_neither_adds_nor_drops_rows(spark, frame, database, check):
-    database.insert("colors", frame([("a", "pink"), ("a", "blue"), ("b", None), (None, "grey")], "code string, name string"))
+    database.insert(
+        "colors", frame([("a", "pink"), ("a", "blue"), ("b", None), (None, "grey")], "code string, name string")
+    )
     name = database.qualified("name_of")
     user_defined.define_lookup_function(spark, name, database.qualified("colors"), "code", "name")
     check(lambda _: F.expr(f"{name}(value)"), {"a": "blue", "b": None, "c": None, None: None})

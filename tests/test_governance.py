@@ -17,7 +17,9 @@ PERMISSIONS = "analyst_email string, country_filter string, gdpr_filter bigint"
 
 @pytest.fixture
 def customers(frame, database):
-    rows = [(number, None, "Ann", None, country, "", "1 Lane", None, None) for number, country in enumerate(["FR", "USA"])]
+    rows = [
+        (number, None, "Ann", None, country, "", "1 Lane", None, None) for number, country in enumerate(["FR", "USA"])
+    ]
     database.insert("customers", frame(rows, CUSTOMER_SCHEMA))
     return database.qualified("customers")
 
@@ -55,10 +57,13 @@ def test_masking_follows_an_update_of_the_permissions(spark, frame, database, cu
 
 def searched(links, origins):
     for origin in origins:
-        seen, frontier, hops = {origin}, {origin}, 0
+        seen = {origin}
+        frontier = {origin}
+        hops = 0
         while frontier:
             frontier = {target for source, target in links if source in frontier} - seen
-            seen, hops = seen | frontier, hops + 1
+            seen = seen | frontier
+            hops = hops + 1
             yield from ((origin, node, hops) for node in frontier)
 
 

@@ -13,7 +13,9 @@ JOBS = all_jobs()
 SQL = {
     name: sql
     for name, job in JOBS.items()
-    if find_spec(f"{job.__module__}_sql") and (sql := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
+    if find_spec(f"{job.__module__}_sql") and (
+        sql := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None)
+    )
 }
 
 

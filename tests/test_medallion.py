@@ -42,19 +42,24 @@ def test_incremental_runs_and_a_full_refresh_give_the_same_tables(spark, feeds,
         for table, sql in TABLE_SQL.items():
             assert_same_rows(database.read(table).toArrow(), run_sql(sql, awkward_tables))
         logged = rule_results(medallion.event_log()).groupBy("name").sum("passed_records", "failed_records")
-        assert_rows(logged, zip(*run_sql(quality_sql.EXPECTATION_COUNTS, awkward_tables).drop("dataset").to_pydict().values()))
-        assert database.read("bronze_sales").count() == len(SALE_FEED) + 1
+        assert_rows(
+            logged, zip(*run_sql(quality_sql.EXPECTATION_COUNTS, awkward_tables).drop("dataset").to_pydict().values())
+        )
+        assert database.read("bronze_sales").count() == len(SALE_FEED) + 4
         return set(database.read("bronze_sales").inputFiles())
 
     ingest(feeds.up_to(1), places[0])
     first_run = Medallion(spark, *places).refresh()
-    tiers = sorted(first_run.properties(table)["quality"] for table in first_run.tables() if not table.endswith("_changes"))
+    tiers = sorted(
+        first_run.properties(table)["quality"] for table in first_run.tables() if not table.endswith("_changes")
+    )
     assert tiers == ["bronze"] * 4 + ["gold"] * 2 + ["silver"] * 8
     first_files = set(first_run.read("bronze_sales").inputFiles())
 
     ingest(feeds, places[0])
-    # A made-up upload that was cut short.
-    (tmp_path / "landing/sales/broken.json").write_text('{"id":"cut","ts":"2025-03-25 12:00:00","store_id":"AV\n')
+    # Made-up uploads that were cut short.
+    whole = '{"id":"cut","ts":"2025-03-25 12:00:00","store_id":"AVR01","sale_items":[{"id":"mango"}]}'
+    (tmp_path / "landing/sales/broken.json").write_text("".join(f"{whole[:-cut]}\n" for cut in (1, 3, 6, 33)))
     later_files = check(Medallion(spark, *places))
     assert first_files < later_files
     assert later_files.isdisjoint(check(Medallion(spark, *places, full_refresh=True)))

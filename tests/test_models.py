@@ -1,4 +1,4 @@
-"""Training, tracking, scoring and explanation, judged on held-out samples and against brute force."""
+"""Training, tracking, scoring and explanation, measured on held-out samples and against brute force."""
 
 import math
 from concurrent.futures import ThreadPoolExecutor
@@ -23,7 +23,8 @@ from tillhouse.sources.tables import load_table
 
 
 def roc_auc(labels, scores):
-    ranks, good = pd.Series(np.asarray(scores)).rank(), np.asarray(labels) == 1
+    ranks = pd.Series(np.asarray(scores)).rank()
+    good = np.asarray(labels) == 1
     return (ranks[good].mean() - (good.sum() + 1) / 2) / (~good).sum()
 
 
@@ -143,15 +144,21 @@ def small_forest(trainer):
 
 
 def test_nothing_is_learnt_from_held_out_samples(trainer, samples):
-    assert trainer.preprocessor.means["vitamin_c"] == pytest.approx(samples[samples.index % 10 < 7].vitamin_c.mean(), 1e-12)
+    assert trainer.preprocessor.means["vitamin_c"] == pytest.approx(
+        samples[samples.index % 10 < 7].vitamin_c.mean(), 1e-12
+    )
     assert {KEY, "quality", "label", "split"}.isdisjoint(trainer.preprocessor.input_types)
 
 
 def test_a_reloaded_model_gives_the_same_scores_in_any_column_order(spark, trainer, study, tmp_path):
     fitted = Classifier.fit(trainer.encoded, trainer.preprocessor, "tree", {})
     fitted.save(spark, f"{tmp_path}/model")
-    reloaded = Classifier.load(spark, f"{tmp_path}/model").score(study.validation.select(study.validation.columns[::-1]))
-    assert rows_of(reloaded.select(KEY, "probability")) == rows_of(fitted.score(study.validation).select(KEY, "probability"))
+    reloaded = Classifier.load(spark, f"{tmp_path}/model").score(
+        study.validation.select(study.validation.columns[::-1])
+    )
+    assert rows_of(reloaded.select(KEY, "probability")) == rows_of(
+        fitted.score(study.validation).select(KEY, "probability")
+    )
 
 
 def test_trials_are_logged_as_children_with_their_losses(trainer):
@@ -186,7 +193,9 @@ def test_failed_runs_are_no_candidates_and_promotion_archives(spark, tmp_path):
     assert_rows(extreme_runs(log.events(), "auc"), [(1, pick, finished, 0.7) for pick in ("best", "worst")])
     for _ in range(2):
         log.move("m", log.register("m", finished), "Production", archive_existing=True)
-    assert_rows(current_stages(log.events()).drop("run_id"), [("m", 1, "Archived", False), ("m", 2, "Production", True)])
+    assert_rows(
+        current_stages(log.events()).drop("run_id"), [("m", 1, "Archived", False), ("m", 2, "Production", True)]
+    )
     with pytest.raises(LookupError):
         log.load("m", "Staging")
 
@@ -209,16 +218,21 @@ def test_sql_function_scores_awkward_inputs(spark, awkward_tables, small_forest,
 
 def test_shapley_values_match_the_sum_over_all_coalitions(spark, small_forest):
     width = len(small_forest.classifier.preprocessor.feature_names)
-    player_of, players = np.arange(width) % 6, range(6)
+    player_of = np.arange(width) % 6
+    players = range(6)
     vectors = np.random.default_rng(0).normal(size=(4, width))
 
     def worth(tree, vector, present, node=0):
-        left, right, feature = tree.left[node], tree.right[node], tree.feature[node]
+        left = tree.left[node]
+        right = tree.right[node]
+        feature = tree.feature[node]
         if left < 0:
             return tree.value[node]
         if player_of[feature] in present:
             return worth(tree, vector, present, left if vector[feature] <= tree.threshold[node] else right)
-        return sum(tree.weight[child] * worth(tree, vector, present, child) for child in (left, right)) / tree.weight[node]
+        return sum(
+            tree.weight[child] * worth(tree, vector, present, child) for child in (left, right)
+        ) / tree.weight[node]
 
     def shapley(tree, vector, player):
         coalitions = [it for size in players for it in combinations(set(players) - {player}, size)]

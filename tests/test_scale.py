@@ -41,11 +41,21 @@ def largest_task_share(rows):
 @pytest.mark.parametrize(
     "job",
     [
-        *(analytics.country_sales, analytics.daily_sales_and_weather, analytics.product_history),
-        *(analytics.trading_slot_coverage, analytics.busy_time_sales, analytics.popular_ingredient_combinations),
-        *(warehouse.sql_function_lookup, warehouse.orders_by_city_above_threshold, quality.quality_daily_trend),
-        *(governance.effective_grants, governance.customers_group_view, governance.customers_masked_view),
-        *(features.feature_correlations, features.feature_histograms, runs.model_current_stages),
+        analytics.country_sales,
+        analytics.daily_sales_and_weather,
+        analytics.product_history,
+        analytics.trading_slot_coverage,
+        analytics.busy_time_sales,
+        analytics.popular_ingredient_combinations,
+        warehouse.sql_function_lookup,
+        warehouse.orders_by_city_above_threshold,
+        quality.quality_daily_trend,
+        governance.effective_grants,
+        governance.customers_group_view,
+        governance.customers_masked_view,
+        features.feature_correlations,
+        features.feature_histograms,
+        runs.model_current_stages,
     ],
     ids=lambda job: job.__name__,
 )
@@ -58,7 +68,9 @@ def test_country_sales_reads_only_what_it_needs(spark, small_tables, plan_of):
     assert "ReadSchema: struct<id:string,store_id:string,ts:string,batch_no:int>" in plan
 
 
-@pytest.mark.parametrize("job", [ingestion.store_document_paths, quality.quality_log_report], ids=lambda job: job.__name__)
+@pytest.mark.parametrize(
+    "job", [ingestion.store_document_paths, quality.quality_log_report], ids=lambda job: job.__name__
+)
 def test_a_document_is_parsed_once(spark, small_tables, plan_of, job):
     assert plan_of(job(spark, small_tables)).count("parseJson") == 1
 
@@ -98,7 +110,9 @@ def test_an_input_with_a_split_for_every_core_is_not_shuffled(spark, medium_tabl
 
 def test_one_long_history_is_spread_over_the_tasks(spark, set_options):
     set_options(NO_COALESCING)
-    feed = spark.range(60_000).selectExpr("'busy' AS key", "timestamp_seconds(id * 30) AS at", "if(id = 0, 'a', NULL) AS name")
+    feed = spark.range(60_000).selectExpr(
+        "'busy' AS key", "timestamp_seconds(id * 30) AS at", "if(id = 0, 'a', NULL) AS name"
+    )
     history = change_history(feed, ChangeRules(["key"], ["at"], ["name"], ignore_nulls=True))
     assert largest_task_share(history) < 0.25
     assert_rows(history.groupBy("name", "current_record").count(), [("a", "N", 59_999), ("a", "Y", 1)])

@@ -79,7 +79,8 @@ def test_files_read_in_splits_keep_their_line_numbers_and_headers(spark, tmp_pat
 def test_types_agree_with_spark_on_a_tidy_file(spark, tmp_path):
     (tmp_path / "a.csv").write_text("i,l,d,t,b,s\n007,1,1,2025-01-01 10:00:00,true,1\n,3000000000,2.5,,FALSE,x\n")
     text = parse_csv(read_lines(spark, str(tmp_path))).select("record.*")
-    typed, by_spark = apply_types(text, infer_types(text)), spark.read.csv(str(tmp_path), header=True, inferSchema=True)
+    typed = apply_types(text, infer_types(text))
+    by_spark = spark.read.csv(str(tmp_path), header=True, inferSchema=True)
     assert typed.dtypes == by_spark.dtypes
     assert_rows(typed, rows_of(by_spark))
 
@@ -90,7 +91,8 @@ def test_warehouse_loads_files_once_gains_columns_and_resets_without_deleting(sp
     def load(lines, reset=False):
         return load_warehouse(spark, name, tmp_path, {"facts": CsvExport(frame(lines, LINES))}, reset).read("facts")
 
-    first, second = [("f1", 0, "a"), ("f1", 1, "1")], [("f2", 0, "b,a"), ("f2", 1, "x,2")]
+    first = [("f1", 0, "a"), ("f1", 1, "1")]
+    second = [("f2", 0, "b,a"), ("f2", 1, "x,2")]
     load(first)
     load(first + second)
     before_reset = load(first + second)
@@ -175,5 +177,7 @@ def test_dinner_table_is_kept_while_menu_and_prices_are_replaced(frame, database
     schema = "recipe_id bigint, starter string, main string, dessert string"
     first = rows_of(publish_dinner_prices(database, frame([(1, "a", "b ", "c"), (2, "a", None, "c")], schema), seed=42))
     assert [row[:2] for row in first] == [(1, "a + b  + c"), (2, None)]
-    assert_rows(publish_dinner_prices(database, frame([(1, "x", "y", "z"), (3, "x", "y", "z")], schema), seed=42), first[:1])
+    assert_rows(
+        publish_dinner_prices(database, frame([(1, "x", "y", "z"), (3, "x", "y", "z")], schema), seed=42), first[:1]
+    )
     assert_rows(database.read("menu").select("recipe_id"), [(1,), (3,)])

@@ -43,7 +43,8 @@ def test_assignments_see_the_old_row_and_null_conditions_do_nothing(table):
     table.delete("b != 'x'")
     assert_rows(table.read(), [(1, "y", "x"), (1, "y", "x"), (None, "n", None)])
     assert_rows(
-        table.history().drop("commit_time"), [(0, "INSERT", 4, 0, 0, 4), (1, "UPDATE", 0, 2, 0, 4), (2, "DELETE", 0, 0, 1, 3)]
+        table.history().drop("commit_time"),
+        [(0, "INSERT", 4, 0, 0, 4), (1, "UPDATE", 0, 2, 0, 4), (2, "DELETE", 0, 0, 1, 3)],
     )
 
 
@@ -127,16 +128,24 @@ def test_clones_ignore_later_changes_and_only_the_deep_one_has_files(table, data
 
 
 @settings(max_examples=3)
-@given(st.lists(st.dictionaries(st.integers(0, 5), st.sampled_from([None, "p", "gone"]), min_size=3), min_size=3, max_size=4))
+@given(
+    st.lists(
+        st.dictionaries(st.integers(0, 5), st.sampled_from([None, "p", "gone"]), min_size=3), min_size=3, max_size=4
+    )
+)
 def test_every_version_is_the_one_before_with_its_changes(spark, frame, merges):
     table = VersionedTable(spark, new_folder(spark, "table"), StructType.fromDDL("id int, a string"))
-    snapshots, rows = {}, {}
+    snapshots = {}
+    rows = {}
     for step, source in enumerate(merges):
         rows = {key: value for key, value in (rows | source).items() if value != "gone"}
-        snapshots[table.merge(frame(source.items(), "id int, a string"), ["id"], delete_when="a = 'gone'").version] = rows
+        snapshots[
+            table.merge(frame(source.items(), "id int, a string"), ["id"], delete_when="a = 'gone'").version
+        ] = rows
         if step == 1:
             snapshots[table.compact().version] = rows
-    replayed, feed = Counter(), rows_of(table.read_changes(0))
+    replayed = Counter()
+    feed = rows_of(table.read_changes(0))
     for version, expected in snapshots.items():
         assert_rows(table.read(version), expected.items())
         for key, value, kind, _, _ in (change for change in feed if change[3] == version):
@@ -149,12 +158,18 @@ def test_snapshots_differ_only_where_values_do(frame):
     new = frame([(1, None, "s"), (2, None, "a"), (4, None, None), (None, None, None)], SCHEMA)
     assert_rows(
         diff_snapshots(old, new, ["id"]),
-        [(2, "a", None, "update_preimage"), (2, None, "a", "update_postimage"), (3, "a", "a", "delete"), (4, None, None, "insert")],
+        [
+            (2, "a", None, "update_preimage"),
+            (2, None, "a", "update_postimage"),
+            (3, "a", "a", "delete"),
+            (4, None, None, "insert"),
+        ],
     )
 
 
 def test_storing_exports_again_takes_only_new_ones(spark, awkward_tables, tmp_path):
-    exports, renames = load_table(spark, awkward_tables, "customer_profiles"), {2: {"id": "customer_id"}}
+    exports = load_table(spark, awkward_tables, "customer_profiles")
+    renames = {2: {"id": "customer_id"}}
     store_exports(exports.where("export_no <= 1"), tmp_path, renamed_from=renames)
     table = store_exports(exports, tmp_path, renamed_from=renames)
     assert {version: table.read(version).columns[0] for version in table.versions()} == {

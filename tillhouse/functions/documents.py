@@ -14,8 +14,6 @@ from tillhouse.functions.numbers import finite, parse_integer
 from tillhouse.functions.sharing import let, with_shared_column
 from tillhouse.functions.text import translate_code
 
-KINDS = ("array", "boolean", "null", "number", "object", "string")
-
 _KIND_OF_TYPE = {"ARRAY": "array", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "STRING": "string"}
 _END_MARKER = "<end of the wrapped text>"
 _STRICT_OPTIONS = {
@@ -73,7 +71,7 @@ def numbers_as_written(text: Column) -> Column:
 
 
 def kind_of(value: Column) -> Column:
-    """Which of the ``KINDS`` a value is."""
+    """The JSON kind of a value: array, boolean, null, number, object or string."""
     type_name = F.substring_index(F.schema_of_variant(value), "<", 1)
     by_type = F.when(value.isNotNull(), translate_code(type_name, _KIND_OF_TYPE, default="number"))
     return F.when(value_at(value, "$[0]").isNotNull(), "array").otherwise(by_type)
@@ -127,11 +125,6 @@ def array_at(document: Column, path: str = "$", element_type: str = "variant") -
     return F.try_variant_get(document, path, f"array<{element_type}>")
 
 
-def array_value_at(document: Column, path: str = "$") -> Column:
-    """A JSON array, left as it is."""
-    return F.when(array_at(document, path).isNotNull(), value_at(document, path))
-
-
 def pluck(document: Column, array_path: str, element_path: str) -> Column:
     """The text at ``element_path`` in every element of an array, null where an element lacks it."""
     return F.transform(array_at(document, array_path), lambda element: text_at(element, element_path))

@@ -32,7 +32,8 @@ def define_lookup_function(spark: SparkSession, name: str, table: str, key: str,
     Spark plans the calls as one aggregation and one left join, so a repeated key never multiplies rows. The null-safe
     comparison gives that join a shuffle of its own, without which adaptive execution could not split a hot key.
     """
-    key_type, key = spark.table(table).schema[key].dataType.simpleString(), identifier(key)
+    key_type = spark.table(table).schema[key].dataType.simpleString()
+    key = identifier(key)
     body = f"SELECT min({identifier(value)}) FROM {table} WHERE {key} <=> wanted_key AND {key} IS NOT NULL"
     define_sql_function(spark, name, f"wanted_key {key_type}", body)
 

@@ -100,7 +100,7 @@ def with_membership_flag(rows: DataFrame, grants: DataFrame, caller: str) -> Dat
     groups = groups_of(grants, caller)
     size_bytes = groups.selectExpr("coalesce(sum(octet_length(group_name) + 64), 0)").first()[0]
     flags = broadcast_if_small(groups.withColumn("is_member", F.lit(True)), size_bytes)
-    return rows.join(flags, "group_name", "left").select(*rows.columns, F.col("is_member").isNotNull().alias("is_member"))
+    return rows.join(flags, "group_name", "left").select(*rows.columns, "is_member").fillna({"is_member": False})
 
 
 def visible_tables(grants: DataFrame, caller: str) -> DataFrame:

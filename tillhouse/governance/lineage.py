@@ -15,7 +15,8 @@ from tillhouse.workspace import materialize
 
 def recent_definitions(event_log: DataFrame, now: datetime, days: int = 30) -> DataFrame:
     """The parsed details, as ``document``, of the events of the ``days`` days before ``now``."""
-    logged_at, end = F.col("event_ts"), as_utc(now)
+    logged_at = F.col("event_ts")
+    end = as_utc(now)
     return with_document(event_log.where((logged_at >= end - timedelta(days)) & (logged_at < end)), "details")
 
 
@@ -50,7 +51,9 @@ def table_impact(links: DataFrame, visible: DataFrame) -> DataFrame:
             struct({node("upstream", "target")} AS source, {node("upstream", "source")} AS target)
         ))"""
     )
-    origins = visible.selectExpr(f"explode(array({node('downstream', 'table')}, {node('upstream', 'table')})) AS origin")
+    origins = visible.selectExpr(
+        f"explode(array({node('downstream', 'table')}, {node('upstream', 'table')})) AS origin"
+    )
     names = visible.select(F.col("table").alias("related"))
     return (
         reachable(both_ways, origins)

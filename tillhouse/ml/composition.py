@@ -40,7 +40,9 @@ def cheapest_good_recipes(
     def cheapest(recipes: DataFrame, per: str) -> DataFrame:
         return recipes.groupBy(per).agg(F.min(F.struct(*recipes.columns)).alias("best")).select("best.*")
 
-    moves = F.array(*[F.struct(F.lit(name).alias("compound"), F.lit(cut).alias("cut")) for name in unit_costs for cut in cuts])
+    moves = F.array(
+        *[F.struct(F.lit(name).alias("compound"), F.lit(cut).alias("cut")) for name in unit_costs for cut in cuts]
+    )
     lowered = {
         name: F.when(
             (F.col("compound") == name) & (F.col(name) > floors[name]),

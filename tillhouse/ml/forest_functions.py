@@ -28,7 +28,8 @@ def register_forest(spark: SparkSession, name: str, path: str) -> list[str]:
     only the walk through the trees runs in Python, on Arrow batches.
     """
     preprocessor = load_preprocessor(spark, path)
-    forest, width = _load_forest(spark, path), len(preprocessor.feature_names)
+    forest = _load_forest(spark, path)
+    width = len(preprocessor.feature_names)
 
     @F.arrow_udf("double")
     def probability(vectors: pa.Array) -> pa.Array:
@@ -36,7 +37,9 @@ def register_forest(spark: SparkSession, name: str, path: str) -> list[str]:
         return pa.array(sum(tree.predict(matrix) for tree in forest) / len(forest))
 
     spark.udf.register(f"{name}_of_vector", probability)
-    parameters = ", ".join(f"{identifier(column)} {data_type}" for column, data_type in preprocessor.input_types.items())
+    parameters = ", ".join(
+        f"{identifier(column)} {data_type}" for column, data_type in preprocessor.input_types.items()
+    )
     define_sql_function(spark, name, parameters, f"{name}_of_vector({preprocessor.sql})")
     return list(preprocessor.input_types)
 
@@ -55,13 +58,15 @@ def explain_forest(rows: DataFrame, key: str, path: str) -> DataFrame:
 
     @F.arrow_udf("struct<probability: double, attribution: array<double>>")
     def explained(vectors: pa.Array) -> pa.Array:
-        matrix, count = vectors.flatten().to_numpy().reshape(-1, len(players)), len(forest)
+        matrix = vectors.flatten().to_numpy().reshape(-1, len(players))
+        count = len(forest)
         scores = sum(tree.predict(matrix) for tree in forest) / count
         values = sum(tree.shapley_values(matrix, players) for tree in forest) / count
         lists = pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * len(values), values.T.ravel())
         return pa.StructArray.from_arrays([pa.array(scores), lists], ["probability", "attribution"])
 
-    stored = materialize(rows.select(key, explained(preprocessor.vector(rows)).alias("it")).select(key, "it.*"), "shapley")
+    explanations = rows.select(key, explained(preprocessor.vector(rows)).alias("explanation"))
+    stored = materialize(explanations.select(key, "explanation.*"), "shapley")
     attributions = stored.withColumn("feature", F.lit(inputs)).select(
         key,
         F.inline(F.arrays_zip("feature", "attribution")),

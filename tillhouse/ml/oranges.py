@@ -1,6 +1,6 @@
 """The orange tasting study: its measurements, the features derived from them, and its training tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -18,8 +18,16 @@ from tillhouse.sources.catalog import Database
 
 KEY = "customer_id"
 MEASUREMENTS = (
-    *("chlorides", "citric_acid", "density", "enzymes", "octyl_acetate"),
-    *("ph", "residual_sugar", "sample_ml", "sulfur_dioxide", "vitamin_c"),
+    "chlorides",
+    "citric_acid",
+    "density",
+    "enzymes",
+    "octyl_acetate",
+    "ph",
+    "residual_sugar",
+    "sample_ml",
+    "sulfur_dioxide",
+    "vitamin_c",
 )
 DERIVED_FEATURES = ("h_concentration", "acidity_ratio")
 CATEGORIES = ("variety",)
@@ -70,7 +78,9 @@ class Study:
     log: RunLog
 
     @classmethod
-    def prepare(cls, database: Database, samples: DataFrame, target: str = "quality", positive: str = "Good") -> "Study":
+    def prepare(
+        cls, database: Database, samples: DataFrame, target: str = "quality", positive: str = "Good"
+    ) -> "Study":
         """Store the features, look them up for every sample, label and split the samples, and store two of the sets."""
         features = store_features(database, samples)
         marks = {"label": binary_label(target, positive), "split": respondent_split()}
@@ -83,8 +93,10 @@ class Study:
         return cls(database, features, labelled, training, validation, RunLog(database.spark, database.path("runs")))
 
     def trainer(self) -> AbstractContextManager[Trainer]:
-        """A trainer on the variety, the measurements and the derived features."""
-        return Trainer.on(self.log, self.training, self.validation, [*MEASUREMENTS, *DERIVED_FEATURES], CATEGORIES)
+        """A trainer on the variety, the measurements and the derived features, but for one that is the target."""
+        numeric = [name for name in (*MEASUREMENTS, *DERIVED_FEATURES) if name in self.training.columns]
+        categorical = [name for name in CATEGORIES if name in self.training.columns]
+        return Trainer.on(self.log, self.training, self.validation, numeric, categorical)
 
     def train(self, family: str) -> TrainedRun:
         """Train one model of a family with its default settings."""
@@ -92,12 +104,14 @@ class Study:
             return trainer.train(family)
 
 
-def publish_scores(database: Database, classifier: Classifier, inputs: Mapping[str, DataFrame], table: str) -> DataFrame:
+def publish_scores(
+    database: Database, classifier: Classifier, inputs: Mapping[str, DataFrame], table: str
+) -> DataFrame:
     """Replace the gold tables of a scoring job: each input, each input scored, and the union of those."""
 
     def score(name: str) -> DataFrame:
         stored = database.save(f"{name}_inputs", inputs[name], quality="gold")
         return database.save(f"{name}_scores", classifier.score(stored), quality="gold")
 
-    scored: Sequence[DataFrame] = run_together(database.spark, [partial(score, name) for name in inputs])
+    scored = run_together(database.spark, [partial(score, name) for name in inputs])
     return database.save(table, reduce(DataFrame.unionByName, scored), quality="gold")

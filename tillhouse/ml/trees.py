@@ -41,7 +41,8 @@ class Tree:
         """
         players = int(player_of_feature.max()) + 1
         points, weights = np.polynomial.legendre.leggauss(min(players, self._depth()) // 2 + 1)
-        chance, weights = (points + 1) / 2, weights / 2
+        chance = (points + 1) / 2
+        weights = weights / 2
         columns = np.ascontiguousarray(vectors.T)
         result = np.zeros((players, len(vectors)))
 
@@ -51,9 +52,11 @@ class Tree:
             player = player_of_feature[self.feature[node]]
             goes_left = columns[self.feature[node]] <= self.threshold[node]
             followed_before, share_before, factor_before, slope_before = path.get(player, (True, 1.0, 1.0, 0.0))
-            others, total = product / factor_before, 0.0
+            others = product / factor_before
+            total = 0.0
             for child, follows in ((self.left[node], goes_left), (self.right[node], ~goes_left)):
-                followed, share = followed_before & follows, share_before * self.weight[child] / self.weight[node]
+                followed = followed_before & follows
+                share = share_before * self.weight[child] / self.weight[node]
                 gain = followed - share
                 factor = share + chance[:, None] * gain
                 slope = gain / factor

@@ -44,7 +44,8 @@ def _image(rows: DataFrame, carry: Sequence[str] = (), assignments: Mapping[str,
 
 def changes_between(pairs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Change rows for pairs of the structs ``old`` and ``new``, either of which may be null."""
-    old, new = F.col("old"), F.col("new")
+    old = F.col("old")
+    new = F.col("new")
     before = F.struct(old.alias("image"), F.when(new.isNull(), DELETE).otherwise(PREIMAGE).alias(CHANGE_TYPE))
     after = F.struct(new.alias("image"), F.when(old.isNull(), INSERT).otherwise(POSTIMAGE).alias(CHANGE_TYPE))
     images = pairs.select(*carry, F.inline(F.when(~old.eqNullSafe(new), F.array(before, after))))
@@ -55,7 +56,8 @@ def update_changes(
     table: DataFrame, assignments: Mapping[str, Expression], where: Expression = "true", carry: Sequence[str] = ()
 ) -> DataFrame:
     """Set columns in the rows for which ``where`` is true."""
-    old, new = _image(table, carry), _image(table, carry, assignments)
+    old = _image(table, carry)
+    new = _image(table, carry, assignments)
     return changes_between(table.where(where).select(*carry, old.alias("old"), new.alias("new")), carry)
 
 

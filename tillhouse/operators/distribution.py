@@ -72,7 +72,8 @@ def balanced_join(left: DataFrame, right: DataFrame, key: str, pairs_per_task: i
     """
     partitions = shuffle_partitions(left.sparkSession)
     key_hash = F.xxhash64(key)
-    sides = left.select(key_hash.alias("_hash"), F.lit(True).alias("is_left")).union(right.select(key_hash, F.lit(False)))
+    left_keys = left.select(key_hash.alias("_hash"), F.lit(True).alias("is_left"))
+    sides = left_keys.union(right.select(key_hash, F.lit(False)))
     pairs = F.col("left_rows").cast("double") * F.col("right_rows")
     hot_keys = (
         sides.groupBy("_hash")

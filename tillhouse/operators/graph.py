@@ -23,17 +23,25 @@ def reachable(links: DataFrame, origins: DataFrame) -> DataFrame:
     of that join is counted first; around a hub, where it would be large, the steps simply stay short.
     """
     folder = new_folder(links.sparkSession, "reachable")
-    links = materialize(links.where("source != target").selectExpr("source", "target", "1 AS length").distinct(), "links")
+    single_hops = links.where("source != target").selectExpr("source", "target", "1 AS length")
+    links = materialize(single_hops.distinct(), "links")
     frontier = origins.selectExpr("origin", "origin AS node", "0 AS hops")
     stored = links.sparkSession.read.schema(frontier.schema).option("recursiveFileLookup", True)
-    found, paths, stride, distance, may_double = frontier.limit(0), links, 1, 0, True
+    found = frontier.limit(0)
+    paths = links
+    stride = 1
+    distance = 0
+    may_double = True
 
     for step in count():
         if step >= SHORT_WALK_STEPS and (may_double := may_double and _is_doubling_affordable(paths, stride, links)):
-            paths, stride = materialize(_doubled(paths, stride), "paths"), 2 * stride
+            paths = materialize(_doubled(paths, stride), "paths")
+            stride = 2 * stride
         for _ in range(JOINS_PER_STEP):
-            frontier, distance = _extended(frontier, paths, distance), distance + stride
-        finds, progress = frontier.where("node != origin").join(found, ["origin", "node"], "left_anti"), Observation()
+            frontier = _extended(frontier, paths, distance)
+            distance = distance + stride
+        finds = frontier.where("node != origin").join(found, ["origin", "node"], "left_anti")
+        progress = Observation()
         finds.observe(progress, F.max("hops").alias("farthest")).write.parquet(f"{folder}/step-{step}")
         found = stored.parquet(folder)
         if progress.get["farthest"] != distance:

@@ -72,7 +72,8 @@ def progress_events(
 
     The id follows from what is logged, so a retried delivery gets the same one.
     """
-    rows, dropped = F.col("input_rows"), F.col("dropped_records")
+    rows = F.col("input_rows")
+    dropped = F.col("dropped_records")
     expectations = [
         F.struct(
             F.lit(rule.name).alias("name"),
@@ -99,7 +100,8 @@ def progress_events(
 
 def rule_results(event_log: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per event with metrics and rule in it. A count that is no 64-bit integer is null."""
-    details, result = F.col("document"), F.col("result")
+    details = F.col("document")
+    result = F.col("result")
     has_metrics = is_present(value_at(details, "$.flow_progress.metrics"))
     events = with_document(event_log, "details").where(has_metrics)
     return events.select(

@@ -33,7 +33,9 @@ def carry_forward(
     inherited = summaries.select(
         *hour_key,
         F.lead("_first_time").over(hours).alias("_after_hour"),
-        F.struct(*[F.last(name, ignorenulls=True).over(earlier_hours).alias(name) for name in columns]).alias("_before"),
+        F.struct(
+            *[F.last(name, ignorenulls=True).over(earlier_hours).alias(name) for name in columns]
+        ).alias("_before"),
     )
 
     within_hour = Window.partitionBy(*hour_key).orderBy(*order)

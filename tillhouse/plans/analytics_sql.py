@@ -55,7 +55,10 @@ POPULAR_INGREDIENT_COMBINATIONS = f"""
         SELECT list_sort(list_distinct({texts("item", "$.ingredients")})) AS mix
         FROM items WHERE lower(item ->> 'id') = 'custom'
     ),
-    sold AS (SELECT array_to_string(mix, '+') AS combination, count(*) AS times_sold FROM mixes WHERE len(mix) > 0 GROUP BY ALL)
+    sold AS (
+        SELECT array_to_string(mix, '+') AS combination, count(*) AS times_sold
+        FROM mixes WHERE len(mix) > 0 GROUP BY ALL
+    )
     SELECT row_number() OVER (ORDER BY times_sold DESC, combination) AS rank, * FROM sold QUALIFY rank <= 20
 """
 

@@ -69,7 +69,8 @@ def training_set_lookup(
     spark: SparkSession, data_dir: str, names: Sequence[str] = DERIVED_FEATURES, key: str = KEY
 ) -> DataFrame:
     """Store a training set: every sample with its label and its features, which exist for samples with a pH."""
-    samples, database = _samples(spark, data_dir), Database.fresh(spark, "features")
+    samples = _samples(spark, data_dir)
+    database = Database.fresh(spark, "features")
     feature_table = oranges.store_features(database, samples.where("ph IS NOT NULL")).table
     assembled = FeatureSource(feature_table, key, names).attach(samples, found_column="found")
     labelled = assembled.withColumn("label", binary_label("quality", "Good")).drop("quality")

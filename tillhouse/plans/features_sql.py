@@ -24,8 +24,10 @@ _DERIVED = """
 
 
 def _bin(value: str, window: str) -> str:
-    low, high = f"min({value}) OVER ({window})", f"max({value}) OVER ({window})"
-    return f"CASE WHEN {low} = {high} THEN 0 ELSE least(19, floor(20 * ({value} - {low}) / ({high} - {low}))) END::INTEGER"
+    low = f"min({value}) OVER ({window})"
+    high = f"max({value}) OVER ({window})"
+    place = f"floor(20 * ({value} - {low}) / ({high} - {low}))"
+    return f"CASE WHEN {low} = {high} THEN 0 ELSE least(19, {place}) END::INTEGER"
 
 
 SAMPLE_COLUMN_PROFILE = f"""
@@ -109,6 +111,7 @@ PREPROCESS_FEATURES = f"""
         SELECT customer_id, 1, name, coalesce(round((value - mean) / deviation, 8), 0)
         FROM measured LEFT JOIN scales USING (name)
     )
-    SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY block, feature) - 1 AS position, feature, value
+    SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY block, feature) - 1 AS position,
+           feature, value
     FROM cells
 """

@@ -25,7 +25,8 @@ def _named(spark: SparkSession, data_dir: str, table: str) -> str:
 
 def analyst_permissions_sync(spark: SparkSession, data_dir: str, caller: str = DEFAULT_CALLER) -> DataFrame:
     """Add unseen analysts to the permission table, leaving known ones alone; then let the caller see France."""
-    exports, folder = load_table(spark, data_dir, "analyst_permissions"), new_folder(spark, "permissions")
+    exports = load_table(spark, data_dir, "analyst_permissions")
+    folder = new_folder(spark, "permissions")
     table = VersionedTable(spark, f"{folder}/table")
     if not table.versions():
         table.insert(exports.where("export_no = 0").drop("export_no"), add_columns=True)
@@ -37,14 +38,16 @@ def analyst_permissions_sync(spark: SparkSession, data_dir: str, caller: str = D
 
 def customers_group_view(spark: SparkSession, data_dir: str, caller: str = DEFAULT_CALLER) -> DataFrame:
     """The customers that a caller sees through the view secured by analyst groups."""
-    customers, grants = _named(spark, data_dir, "customer_profiles"), _named(spark, data_dir, "access_grants")
+    customers = _named(spark, data_dir, "customer_profiles")
+    grants = _named(spark, data_dir, "access_grants")
     access.create_group_view(spark, "customers_by_group", customers, grants)
     return access.read_as(spark, "customers_by_group", caller).drop("export_no")
 
 
 def customers_masked_view(spark: SparkSession, data_dir: str, caller: str = DEFAULT_CALLER) -> DataFrame:
     """The customers that a caller sees through the view that applies country permissions and masking."""
-    customers, permissions = _named(spark, data_dir, "customer_profiles"), _named(spark, data_dir, "analyst_permissions")
+    customers = _named(spark, data_dir, "customer_profiles")
+    permissions = _named(spark, data_dir, "analyst_permissions")
     access.create_masked_view(spark, "customers_masked", customers, permissions)
     return access.read_as(spark, "customers_masked", caller)
 

@@ -32,7 +32,8 @@ ANALYST_PERMISSIONS_SYNC = f"""
     )
     SELECT * FROM merged WHERE analyst_email IS DISTINCT FROM '{DEFAULT_CALLER}'
     UNION ALL
-    SELECT analyst_email, 'FR', 0 FROM (SELECT '{DEFAULT_CALLER}' AS analyst_email) LEFT JOIN merged USING (analyst_email)
+    SELECT analyst_email, 'FR', 0
+    FROM (SELECT '{DEFAULT_CALLER}' AS analyst_email) LEFT JOIN merged USING (analyst_email)
 """
 
 CUSTOMERS_GROUP_VIEW = f"""

@@ -94,7 +94,8 @@ def _customer_versions(
     spark: SparkSession, data_dir: str, renamed_from: Mapping[int, Mapping[str, str]] | None = None
 ) -> VersionedTable:
     """The customer table with one version per export, committed a day apart."""
-    exports, path = load_table(spark, data_dir, "customer_profiles"), new_folder(spark, "customers")
+    exports = load_table(spark, data_dir, "customer_profiles")
+    path = new_folder(spark, "customers")
     return store_exports(exports, path, lambda export_no: FIRST_EXPORT_TIME + timedelta(export_no), renamed_from)
 
 
@@ -132,7 +133,8 @@ def profile_new_since_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_table_clones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clone version 1 deeply and the latest version shallowly, delete from the source, and return all three."""
-    source, database = _customer_versions(spark, data_dir), Database.fresh(spark, "clones")
+    source = _customer_versions(spark, data_dir)
+    database = Database.fresh(spark, "clones")
     source.deep_clone(database, "deep", version=1)
     source.shallow_clone(database, "shallow")
     source.delete("country = 'USA'")

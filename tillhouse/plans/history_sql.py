@@ -10,7 +10,8 @@ _VERSIONS = """
     ),
     exports AS (
         SELECT id, export_no, struct_pack(
-            id, creation_date, customer_firstname, customer_lastname, country, customer_email, address, gender, age_group
+            id, creation_date, customer_firstname, customer_lastname, country,
+            customer_email, address, gender, age_group
         ) AS image
         FROM customer_profiles
     ),

@@ -23,8 +23,18 @@ from tillhouse.plans import (
 Job = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (
-    *(refresh, streams, ingestion, storage, history, quality),
-    *(analytics, warehouse, governance, features, runs, models),
+    refresh,
+    streams,
+    ingestion,
+    storage,
+    history,
+    quality,
+    analytics,
+    warehouse,
+    governance,
+    features,
+    runs,
+    models,
 )
 
 

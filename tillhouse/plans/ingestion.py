@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions import documents
-from tillhouse.functions.sql_text import identifier
 from tillhouse.functions.times import epoch_to_day
 from tillhouse.operators.columns import column_fill
 from tillhouse.operators.distribution import use_all_cores
@@ -15,17 +14,25 @@ from tillhouse.retail.customers import CUSTOMER_SCHEMA
 from tillhouse.retail.outlets import OUTLET_CHANGES
 from tillhouse.retail.sales import ingredient_list
 from tillhouse.retail.warehouse import FACT_COLUMNS, CsvExport, load_warehouse
-from tillhouse.session import prepare_session
 from tillhouse.sources.catalog import Database
-from tillhouse.sources.csv_lines import Dialect, apply_types, infer_types, load_csv_once, parse_csv, read_lines, write_csv
+from tillhouse.sources.csv_lines import (
+    Dialect,
+    apply_types,
+    infer_types,
+    load_csv_once,
+    parse_csv,
+    read_lines,
+    write_csv,
+)
 from tillhouse.sources.json_lines import CORRUPT_RECORD, RESCUED_DATA, field_drift, read_fields
-from tillhouse.sources.landing import Replay, land_in_waves, land_lines, land_lines_in_waves
+from tillhouse.sources.landing import Replay, land_in_waves, land_lines, land_lines_in_waves, query_lines
 from tillhouse.sources.storage import Folder
 from tillhouse.sources.tables import export, load_table
 from tillhouse.streaming.appending import AppendFlow
 from tillhouse.streaming.evolving import JsonLoadFlow
 from tillhouse.workspace import cached, new_folder, shared_folder, unique_name
 
+JSON_FOLDERS = ("sales_json", "epoch_sales", "products_json", "store_docs")
 APOSTROPHE_QUOTED = Dialect(quote="'")
 PRODUCT_DIMENSION_COLUMNS = ("product_skey", "id", "ingredients", "name", "current_record", "start_date", "end_date")
 PRODUCT_LIST_SCHEMA = "id string, name string, ingredients array<string>, category string, kcal bigint"
@@ -37,7 +44,7 @@ SALE_FIELDS = {
     "ts": documents.string_at,
     "state": documents.string_at,
     "payment_method": documents.string_at,
-    "sale_items": documents.array_value_at,
+    "sale_items": documents.array_at,
     "customer_id": documents.lenient_integer_at,
     "order_source": documents.string_at,
 }
@@ -45,15 +52,17 @@ SALE_FIELDS = {
 
 def sales_file_ingest(spark: SparkSession, data_dir: str, stop_after_batch: int = 1) -> DataFrame:
     """Stream landed sales files into a bronze table with their provenance, taking each once across a restart."""
-    lines, folder = landed_lines(spark, data_dir, "sales_json"), Folder(spark, new_folder(spark, "sales_files"))
+    lines = landed_lines(spark, data_dir, "sales_json")
+    folder = Folder(spark, new_folder(spark, "sales_files"))
     as_text = ["id", "store_id", "ts", "state", "payment_method", "customer_id", "order_source", "voucher"]
     landing = folder / "landing"
-    bronze = JsonLoadFlow(landing, f"{folder.path}/bronze_sales", SALE_FIELDS | dict.fromkeys(as_text, documents.text_at))
+    bronze = JsonLoadFlow(
+        landing, f"{folder.path}/bronze_sales", SALE_FIELDS | dict.fromkeys(as_text, documents.text_at)
+    )
     for arrived in (lines.where(F.col("batch_no") <= stop_after_batch), lines):
         land_lines(arrived, landing.path)
         bronze.drain()
-    item_count = F.array_size(documents.array_at(F.col("sale_items")))
-    return bronze.read().select("source_file", *as_text, item_count.alias("item_count"))
+    return bronze.read().select("source_file", *as_text, F.array_size("sale_items").alias("item_count"))
 
 
 def product_files_load_once(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +108,8 @@ def epoch_sales_day_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_api_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the successful weather answers as typed JSON documents, and report how every answer fared."""
-    responses, database = load_table(spark, data_dir, "weather_responses"), Database.fresh(spark, "weather")
+    responses = load_table(spark, data_dir, "weather_responses")
+    database = Database.fresh(spark, "weather")
     with cached(weather.parse_responses(use_all_cores(responses))) as parsed:
         landed = export(weather.successful(parsed), database.path("landing/weather"), "json")
         failed = database.save("failed_responses", weather.failed(parsed))
@@ -107,7 +117,10 @@ def weather_api_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         "response_id",
         F.lit(weather.HTTP_OK).alias("status"),
         F.lit("ok").alias("outcome"),
-        *("latitude", "longitude", "generationtime_ms", "timezone"),
+        "latitude",
+        "longitude",
+        "generationtime_ms",
+        "timezone",
         F.array_size("hourly.time").alias("hours"),
         F.array_size(F.array_compact("hourly.temperature_2m")).alias("temperatures"),
     ).unionByName(failed.drop("url"), allowMissingColumns=True)
@@ -115,7 +128,8 @@ def weather_api_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_table_load(spark: SparkSession, data_dir: str, export_files: int | None = None) -> DataFrame:
     """Load each JSON export of the customers once into a table declared beforehand, and export it as Parquet."""
-    profiles, database = load_table(spark, data_dir, "customer_profiles"), Database.fresh(spark, "customers")
+    profiles = load_table(spark, data_dir, "customer_profiles")
+    database = Database.fresh(spark, "customers")
     landing = Folder(spark, database.path("landing"))
     load = AppendFlow(landing.stream("json", CUSTOMER_SCHEMA), database.path("customers"))
     load.publish(database, "customers")
@@ -125,7 +139,9 @@ def customer_table_load(spark: SparkSession, data_dir: str, export_files: int |
     return export(database.read("customers"), database.path("export"), "parquet", export_files)
 
 
-def product_snapshot_to_feed(spark: SparkSession, data_dir: str, taken_at: str = "2023-01-01 00:00:00.000") -> DataFrame:
+def product_snapshot_to_feed(
+    spark: SparkSession, data_dir: str, taken_at: str = "2023-01-01 00:00:00.000"
+) -> DataFrame:
     """Open a change feed with a snapshot of the products, land the later events beside it, and read all as one."""
     feed = new_folder(spark, "product_feed")
     listed = dict.fromkeys(("id", "name", "ingredients"), documents.text_at)
@@ -138,11 +154,10 @@ def product_snapshot_to_feed(spark: SparkSession, data_dir: str, taken_at: str =
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields of the landed JSON files without loading them: since when, how often, and of which kinds."""
-    lines = prepare_session(spark).sql(
-        f"SELECT * FROM parquet.{identifier(f'{data_dir}/landing_lines.parquet')} "
-        "WHERE folder IN ('sales_json', 'epoch_sales', 'products_json', 'store_docs')"
-    )
-    return field_drift(use_all_cores(lines), by=["folder"])
+    landing = new_folder(spark, "landing")
+    lines = load_table(spark, data_dir, "landing_lines").where(F.col("folder").isin(*JSON_FOLDERS))
+    land_lines(lines, landing, subfolders=["folder"])
+    return field_drift(query_lines(spark, landing, subfolders=["folder"]), by=["folder"])
 
 
 def store_document_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +194,8 @@ def warehouse_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_dimension_csv_load(spark: SparkSession, data_dir: str, dialect: Dialect = APOSTROPHE_QUOTED) -> DataFrame:
     """Load the product dimension from CSV files quoted with apostrophes, keeping every value as written."""
-    lines, database = lines_to_parse(spark, data_dir, "products_csv"), Database.fresh(spark, "warehouse")
+    lines = lines_to_parse(spark, data_dir, "products_csv")
+    database = Database.fresh(spark, "warehouse")
     table = load_csv_once(database, "dim_products", lines, dialect, PRODUCT_DIMENSION_COLUMNS)
     return table.select(*PRODUCT_DIMENSION_COLUMNS)
 

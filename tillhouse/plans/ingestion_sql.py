@@ -57,14 +57,16 @@ EPOCH_SALES_DAY_TABLE = f"""
     WITH {documents_in("epoch_sales")}
     SELECT {typed("doc", "$.id", "VARCHAR")} AS id, {typed("doc", "$.store_id", "VARCHAR")} AS store_id,
            {typed("doc", "$.state", "VARCHAR")} AS state, {typed("doc", "$.ts", "BIGINT")} AS ts,
-           CASE WHEN ts BETWEEN 0 AND 253402300799 THEN strftime(make_timestamp(ts * 1000000), '%Y-%m-%d') END AS ts_date
+           CASE WHEN ts BETWEEN 0 AND 253402300799
+                THEN strftime(make_timestamp(ts * 1000000), '%Y-%m-%d') END AS ts_date
     FROM documents
 """
 
 WEATHER_API_INGEST = f"""
     WITH {WEATHER_HOURS}
     SELECT response_id, status,
-           CASE WHEN status IS DISTINCT FROM 200 THEN 'http_error' WHEN doc IS NULL THEN 'bad_body' ELSE 'ok' END AS outcome,
+           CASE WHEN status IS DISTINCT FROM 200 THEN 'http_error'
+                WHEN doc IS NULL THEN 'bad_body' ELSE 'ok' END AS outcome,
            latitude, longitude, generationtime_ms, timezone, len(times) AS hours,
            len(list_filter(answers.temperatures, lambda reading: json_type(reading) != 'NULL')) AS temperatures
     FROM answers
@@ -100,7 +102,8 @@ LANDING_SCHEMA_DRIFT = f"""
 STORE_DOCUMENT_PATHS = f"""
     WITH {documents_in("store_docs")}
     SELECT file_name, line_no, {typed("doc", "$.owner", "VARCHAR")} AS owner,
-           {typed("doc", '$."zip code"', "VARCHAR")} AS zip_code, {typed("doc", '$."fb:testid"', "VARCHAR")} AS fb_testid,
+           {typed("doc", '$."zip code"', "VARCHAR")} AS zip_code,
+           {typed("doc", '$."fb:testid"', "VARCHAR")} AS fb_testid,
            {typed("doc", "$.store.bicycle.price", "DOUBLE")} AS bicycle_price,
            {typed("doc", "$.store.bicycle.color", "VARCHAR")} AS bicycle_color,
            {typed("doc", "$.store.fruit[0].type", "VARCHAR")} AS first_fruit,

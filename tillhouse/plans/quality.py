@@ -33,7 +33,8 @@ def _sales_split_by_rules(spark: SparkSession, data_dir: str) -> CheckedTable:
 
 def expectation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sales, items and stores under their warn-only rules, and return each rule's passes and failures."""
-    feed, folder = load_table(spark, data_dir, "sale_feed"), new_folder(spark, "checked")
+    feed = load_table(spark, data_dir, "sale_feed")
+    folder = new_folder(spark, "checked")
     datasets = {
         "sales": (sales.clean_sales(feed), sales.SALE_RULES),
         "items": (sales.sale_items(use_all_cores(feed)), sales.ITEM_RULES),
@@ -65,9 +66,11 @@ def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_fail_on_violation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append deliveries until one breaks the hard rule on store ids, and report what became of each."""
-    feed, rule = load_table(spark, data_dir, "sale_feed"), sales.STORE_ID_LENGTH.or_fail()
+    feed = load_table(spark, data_dir, "sale_feed")
+    rule = sales.STORE_ID_LENGTH.or_fail()
     table = CheckedTable(spark, f"{new_folder(spark, 'checked')}/sales", feed.schema, [rule])
-    outcomes, deliveries = [], each_delivery(feed, "batch_no")
+    outcomes = []
+    deliveries = each_delivery(feed, "batch_no")
     for batch_no, rows in deliveries:
         try:
             table.append(rows, f"batch-{batch_no}")

@@ -26,14 +26,15 @@ def _results_of(events: str) -> str:
 
 EXPECTATION_COUNTS = f"""
     WITH {_CHECKED}, {items_of("sale_feed")},
-    judged_items AS (
+    checked_items AS (
         SELECT coalesce(json_type(item, '$.ingredients') != 'NULL' OR lower(item ->> 'id') != 'custom', false) AS ok
         FROM items
     )
     SELECT 'sales' AS dataset, 'store_id_length' AS rule, count(*) FILTER (id_ok) AS passed_records,
            count(*) FILTER (NOT id_ok) AS failed_records FROM checked
     UNION ALL SELECT 'sales', 'state_allowed', count(*) FILTER (state_ok), count(*) FILTER (NOT state_ok) FROM checked
-    UNION ALL SELECT 'items', 'custom_has_ingredients', count(*) FILTER (ok), count(*) FILTER (NOT ok) FROM judged_items
+    UNION ALL SELECT 'items', 'custom_has_ingredients', count(*) FILTER (ok), count(*) FILTER (NOT ok)
+    FROM checked_items
     UNION ALL SELECT 'stores', 'id_length', count(*) FILTER (length(id) = 5), count(*) FILTER (length(id) != 5)
     FROM store_locations
 """

@@ -39,7 +39,8 @@ def ingest_transform_report(
     spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME, first_run_up_to: int = 4
 ) -> DataFrame:
     """Run the daily workflow on the earlier deliveries and again on all, and return each store's recent sales."""
-    feeds, folder = _feeds(spark, data_dir), new_folder(spark, "workflow")
+    feeds = _feeds(spark, data_dir)
+    folder = new_folder(spark, "workflow")
     places = (f"{folder}/landing", f"{folder}/tables", unique_name("retail"))
     run_workflow(feeds.up_to(first_run_up_to), *places, now)
     return run_workflow(feeds, *places, now)

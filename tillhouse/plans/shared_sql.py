@@ -3,9 +3,8 @@
 
 def strict_time(text: str, time_of_day: str = r" ([01]\d|2[0-3]):[0-5]\d:[0-5]\d") -> str:
     """SQL for text as a timestamp, null unless it is a real date followed by exactly that time of day."""
-    return rf"CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d{time_of_day}') AND {text} >= '0001' " + (
-        f"THEN TRY_CAST({text} AS TIMESTAMP) END"
-    )
+    has_shape = rf"regexp_full_match({text}, '\d{{4}}-\d\d-\d\d{time_of_day}')"
+    return f"CASE WHEN {has_shape} AND {text} >= '0001' THEN TRY_CAST({text} AS TIMESTAMP) END"
 
 
 def json_of_kind(text: str, kind: str) -> str:
@@ -59,8 +58,8 @@ def documents_in(*folders: str) -> str:
     """The expression ``documents``: the landed lines of some folders that are complete JSON objects."""
     return f"""
     documents AS (
-        SELECT * FROM (SELECT *, {json_of_kind("line", "OBJECT")} AS doc FROM landing_lines WHERE folder IN {list(folders)})
-        WHERE doc IS NOT NULL
+        SELECT * FROM (SELECT *, {json_of_kind("line", "OBJECT")} AS doc FROM landing_lines)
+        WHERE folder IN {list(folders)} AND doc IS NOT NULL
     )"""
 
 
@@ -72,7 +71,7 @@ def csv_records_in(folder: str, quote: str) -> str:
     split AS (
         SELECT *, list_transform(
             regexp_extract_all(',' || text, ',({field})', 1),
-            lambda field: nullif(CASE WHEN field[1] = '{q}' THEN replace(field[2:-2], '{q}{q}', '{q}') ELSE field END, '')
+            lambda field: nullif(if(field[1] = '{q}', replace(field[2:-2], '{q}{q}', '{q}'), field), '')
         ) AS fields
         FROM (SELECT *, CASE WHEN line_no = 0 THEN ltrim(line, chr(65279)) ELSE line END AS text FROM landing_lines)
         WHERE folder = '{folder}' AND text != '' AND regexp_full_match(text, '{field}(?:,{field})*')
@@ -93,7 +92,9 @@ TIMED_SALES = f"""
     timed_sales AS (SELECT * FROM (SELECT * REPLACE ({strict_time("ts")} AS ts) FROM sale_feed) WHERE ts IS NOT NULL)"""
 
 LATEST_SALES = f"""{TIMED_SALES},
-    sales AS (SELECT * FROM timed_sales QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts DESC, batch_no DESC) = 1)"""
+    sales AS (
+        SELECT * FROM timed_sales QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts DESC, batch_no DESC) = 1
+    )"""
 
 LATEST_ITEMS = f"""{TIMED_SALES}, {items_of("timed_sales")},
     latest_items AS (
@@ -104,7 +105,8 @@ PRODUCT_INTERVALS = f"""
     product_events AS (
         SELECT *, row_number() OVER (
             PARTITION BY id
-            ORDER BY changed_at, _change_type = 'delete', _change_type != 'insert', name NULLS FIRST, ingredients NULLS FIRST
+            ORDER BY changed_at, _change_type = 'delete', _change_type != 'insert',
+                     name NULLS FIRST, ingredients NULLS FIRST
         ) AS step
         FROM (
             SELECT *, {strict_time("_change_timestamp", r" ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d\d\d")} AS changed_at
@@ -117,9 +119,10 @@ PRODUCT_INTERVALS = f"""
         FROM product_events
     ),
     product_states AS (
-        SELECT id, _change_type, changed_at AS start_date, lead(changed_at) OVER (PARTITION BY id ORDER BY step) AS end_date,
-               last_value(CASE WHEN _change_type != 'delete' THEN name END IGNORE NULLS) OVER this_life AS name,
-               last_value(CASE WHEN _change_type != 'delete' THEN ingredients END IGNORE NULLS) OVER this_life AS ingredients
+        SELECT id, _change_type, changed_at AS start_date,
+               lead(changed_at) OVER (PARTITION BY id ORDER BY step) AS end_date,
+               last_value(if(_change_type = 'delete', NULL, name) IGNORE NULLS) OVER this_life AS name,
+               last_value(if(_change_type = 'delete', NULL, ingredients) IGNORE NULLS) OVER this_life AS ingredients
         FROM product_lives WINDOW this_life AS (PARTITION BY id, life ORDER BY step)
     ),
     product_history AS (

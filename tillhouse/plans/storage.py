@@ -16,10 +16,14 @@ def landing_partition_overwrite(spark: SparkSession, data_dir: str, rerun_month:
     month = F.when(parse_second(F.col("ts")).isNotNull(), F.substring("ts", 1, 7))
     sales = load_table(spark, data_dir, "sale_feed").withColumn("month", month)
     placed = sales.where(F.col("month").isNotNull() & F.col("store_id").rlike(r"\A[A-Z0-9]{5}\z"))
-    path, outputs, is_completed = new_folder(spark, "monthly"), ["store_id", "month"], F.col("state") == "COMPLETED"
+    path = new_folder(spark, "monthly")
+    outputs = ["store_id", "month"]
+    is_completed = F.col("state") == "COMPLETED"
     replace_partitions(placed, path, "json", outputs)
     stored = replace_partitions(placed.where((F.col("month") == rerun_month) & is_completed), path, "json", outputs)
-    return stored.groupBy(*outputs).agg(F.count("*").alias("row_count"), F.count_if(is_completed).alias("completed_count"))
+    return stored.groupBy(*outputs).agg(
+        F.count("*").alias("row_count"), F.count_if(is_completed).alias("completed_count")
+    )
 
 
 def order_documents_export(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
@@ -52,7 +56,8 @@ def table_catalog_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_file_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales with each delivery in files of its own, and report its rows, files and bytes."""
-    sales, path = load_table(spark, data_dir, "sale_feed"), new_folder(spark, "sales")
+    sales = load_table(spark, data_dir, "sale_feed")
+    path = new_folder(spark, "sales")
     sales.write.partitionBy("batch_no").parquet(path)
     return file_detail(spark.read.schema(sales.schema).parquet(path), by=["batch_no"])
 

@@ -85,5 +85,7 @@ def clean_sales_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_store_distinct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each store's rows, and estimates of its distinct sales and loyalty customers, in bounded space."""
     feed, output = _replay(spark, data_dir, "sale_feed")
-    counted = {"approx_sales": F.col("id"), "approx_customers": F.nullif("customer_id", F.lit(sales.ANONYMOUS_CUSTOMER))}
+    counted = {
+        "approx_sales": F.col("id"), "approx_customers": F.nullif("customer_id", F.lit(sales.ANONYMOUS_CUSTOMER))
+    }
     return _drained_after_each_wave(feed, [DistinctCountFlow(feed.stream(), f"{output}/counts", "store_id", counted)])

@@ -17,8 +17,14 @@ PROFILE_CHANGES = ChangeRules(
     keys=["id"],
     sequence_by=["export_no"],
     columns=[
-        *("creation_date", "customer_firstname", "customer_lastname", "country"),
-        *("customer_email", "address", "gender", "age_group"),
+        "creation_date",
+        "customer_firstname",
+        "customer_lastname",
+        "country",
+        "customer_email",
+        "address",
+        "gender",
+        "age_group",
     ],
 )
 

@@ -41,7 +41,9 @@ def recent_sales(
     return sales.sparkSession.sql(
         f"""
         WITH listed AS (SELECT DISTINCT id AS store_id FROM {{stores}}),
-             recent AS (SELECT store_id, count(*) AS sales FROM {{sales}} WHERE ts >= date_sub(:today, :days) GROUP BY ALL)
+        recent AS (
+            SELECT store_id, count(*) AS sales FROM {{sales}} WHERE ts >= date_sub(:today, :days) GROUP BY store_id
+        )
         SELECT store_id, coalesce(sales, 0) AS sales_last_{int(days)}_days
         FROM listed LEFT JOIN recent USING (store_id)
         WHERE :store_id IS NULL OR store_id = :store_id

@@ -114,9 +114,9 @@ class Medallion:
         return flow
 
     def _silver(self, bronze: AppendFlow, *steps: Callable[[DataFrame, str], AppendFlow | UpsertFlow]) -> None:
-        """Run a chain of silver flows. Landed lines that were no JSON go no further than bronze."""
+        """Run a chain of silver flows. A landed line that gave no field at all goes no further than bronze."""
         first, *rest = steps
-        flow = first(bronze.stream().where("_corrupt_record IS NULL").drop("_corrupt_record"), self._tables)
+        flow = first(bronze.stream().drop("_corrupt_record").dropna("all"), self._tables)
         self._run(flow, "silver")
         for step in rest:
             flow = step(flow.stream(), self._tables)

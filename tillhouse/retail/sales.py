@@ -38,8 +38,15 @@ ITEM_CHANGES = ChangeRules(
     keys=["id"],
     sequence_by=["sale_ts", "batch_no"],
     columns=[
-        *("sale_id", "sale_ts", "store_id", "item_number"),
-        *("product_id", "product_size", "product_notes", "product_cost", "product_ingredients"),
+        "sale_id",
+        "sale_ts",
+        "store_id",
+        "item_number",
+        "product_id",
+        "product_size",
+        "product_notes",
+        "product_cost",
+        "product_ingredients",
     ],
 )
 
@@ -133,6 +140,8 @@ def order_documents(headers: DataFrame, items: DataFrame) -> DataFrame:
     before anything is gathered, and the gathering reuses its partitioning.
     """
     fields = [name for name in items.columns if name not in ("sale_id", "position")]
-    placed = items.select(F.col("sale_id").alias("id"), F.struct("position", F.struct(*fields).alias("item")).alias("placed"))
+    placed = items.select(
+        F.col("sale_id").alias("id"), F.struct("position", F.struct(*fields).alias("item")).alias("placed")
+    )
     in_order = F.sort_array(F.collect_list("placed"))["item"]
     return headers.join(placed, "id", "left").groupBy(*headers.columns).agg(in_order.alias("sale_items"))

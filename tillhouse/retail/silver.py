@@ -14,7 +14,9 @@ def event_log_path(output: str) -> str:
 
 def clean_sales_flow(feed: DataFrame, output: str) -> CheckedFlow:
     """Every uploaded sale under its silver names, counted against the sale rules."""
-    return CheckedFlow(sales.clean_sales(feed), f"{output}/silver_sales_clean", sales.SALE_RULES, event_log_path(output))
+    return CheckedFlow(
+        sales.clean_sales(feed), f"{output}/silver_sales_clean", sales.SALE_RULES, event_log_path(output)
+    )
 
 
 def sales_flow(clean: DataFrame, output: str) -> CurrentRowFlow:
@@ -36,7 +38,9 @@ def items_flow(clean: DataFrame, output: str) -> CurrentRowFlow:
 
 def stores_flow(bronze: DataFrame, output: str) -> CheckedFlow:
     """Every store row, counted against the store rules."""
-    return CheckedFlow(stores.with_id_check(bronze), f"{output}/silver_stores", stores.STORE_RULES, event_log_path(output))
+    return CheckedFlow(
+        stores.with_id_check(bronze), f"{output}/silver_stores", stores.STORE_RULES, event_log_path(output)
+    )
 
 
 def products_flow(feed: DataFrame, output: str) -> HistoryFlow:

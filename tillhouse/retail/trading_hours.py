@@ -26,7 +26,8 @@ def slot_coverage(sales: DataFrame, stores: DataFrame, today: date, months: int
 
     Only slots with sales are ever rows. The idle ones are what a day's short list of busy slots leaves out.
     """
-    first_day, last_day = lookback_start(F.lit(today), months), F.lit(today)
+    first_day = lookback_start(F.lit(today), months)
+    last_day = F.lit(today)
     slot = F.floor(((F.hour("ts") - OPENING_HOUR) * 60 + F.minute("ts")) / SLOT_MINUTES).cast("int")
     traded = (
         sales.select("store_id", F.to_date("ts").alias("day"), slot.alias("slot"))

@@ -13,8 +13,14 @@ from tillhouse.sources.catalog import Database
 from tillhouse.sources.csv_lines import Dialect, load_csv_once
 
 FACT_COLUMNS = (
-    *("customer_skey", "slocation_skey", "sale_id", "ts"),
-    *("order_source", "order_state", "unique_customer_id", "store_id"),
+    "customer_skey",
+    "slocation_skey",
+    "sale_id",
+    "ts",
+    "order_source",
+    "order_state",
+    "unique_customer_id",
+    "store_id",
 )
 ALERT_GROUP = ("store_id", "order_source", "city", "country_code", "store_name")
 

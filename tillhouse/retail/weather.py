@@ -43,7 +43,8 @@ def _parse_body(body: Column) -> Column:
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace ``body`` by its typed fields and an ``outcome``: ``ok``, ``http_error`` or ``bad_body``."""
-    succeeded, parsed = F.col("status").eqNullSafe(HTTP_OK), F.col("parsed")
+    succeeded = F.col("status").eqNullSafe(HTTP_OK)
+    parsed = F.col("parsed")
     return with_shared_column(responses, "parsed", F.when(succeeded, _parse_body(F.col("body")))).select(
         *[name for name in responses.columns if name != "body"],
         F.when(~succeeded, "http_error").when(parsed.isNull(), "bad_body").otherwise("ok").alias("outcome"),

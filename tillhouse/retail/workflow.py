@@ -63,7 +63,8 @@ def exclusive_run(spark: SparkSession, output: str, abandoned_after: timedelta =
 
     A run that was killed leaves no end marker, and stops blocking others after ``abandoned_after``.
     """
-    runs, now = Folder(spark, f"{output}/runs"), datetime.now(UTC)
+    runs = Folder(spark, f"{output}/runs")
+    now = datetime.now(UTC)
     last = max((int(name.partition(".")[0]) for name in runs.names()), default=0)
     if last and not runs.has(f"{last}.ended"):
         started = datetime.fromisoformat(runs.read_text(f"{last}.started"))

@@ -137,6 +137,8 @@ class Database:
 
     def describe(self, table: str) -> DataFrame:
         """One row per column, as the catalog has it, with the table's comment, quality tier and row count."""
+        if table.lower() not in self.tables():
+            raise LookupError(f"{self.name} has no table {table}, only {', '.join(self.tables())}")
         rows = self.read(table)
         columns = [
             F.struct(

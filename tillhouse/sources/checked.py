@@ -59,11 +59,11 @@ class CheckedTable:
         if self.rows.has(delivery):
             return
         observation = Observation()
-        judged = rows.observe(observation, *quality.tallies(self.rules)).withColumns(
+        marked = rows.observe(observation, *quality.tallies(self.rules)).withColumns(
             {"failed_rules": quality.failed_rules(self.rules), "is_dropped": quality.is_dropped(self.rules)}
         )
         with self.folder.staging() as staged:
-            judged.write.partitionBy("is_dropped").parquet(staged.path)
+            marked.write.partitionBy("is_dropped").parquet(staged.path)
             totals = observation.get
             failures = {
                 rule.name: totals[f"failed_{position}"]

@@ -23,7 +23,7 @@ from tillhouse.workspace import materialize
 SOURCE_FILE = "_source_file"
 MAX_COLUMNS = 1_000
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 # The types a column may be given, narrowest first, each with the parser that gives null for text that is no such value.
 _PARSERS = {
@@ -78,7 +78,8 @@ def split_fields(line: Column, dialect: Dialect) -> Column:
 
     A quote character that does not start a field is an ordinary character.
     """
-    delimiter, quote = re.escape(dialect.delimiter), re.escape(dialect.quote)
+    delimiter = re.escape(dialect.delimiter)
+    quote = re.escape(dialect.quote)
     field = f"(?:{quote}(?:[^{quote}]++|{quote}{quote})*+{quote}|(?!{quote})[^{delimiter}]*+)"
 
     def unquoted(text: Column) -> Column:
@@ -146,7 +147,8 @@ def load_csv_once(
     if database.has(table):
         loaded = database.read(table).select(F.col(SOURCE_FILE).alias("file_name")).distinct()
         lines = lines.join(materialize(loaded, "loaded_files"), "file_name", "left_anti")
-    database.insert(table, parse_csv(lines, dialect, expected).select(F.col("file_name").alias(SOURCE_FILE), "record.*"))
+    records = parse_csv(lines, dialect, expected)
+    database.insert(table, records.select(F.col("file_name").alias(SOURCE_FILE), "record.*"))
     return database.read(table).drop(SOURCE_FILE)
 
 
@@ -154,7 +156,9 @@ def infer_types(rows: DataFrame) -> dict[str, str]:
     """For each text column, the narrowest type that fits every non-null value. A column of nulls stays text."""
     text = F.col("text")
     values = rows.unpivot([], [column(name) for name in rows.columns], "name", "text").where(text.isNotNull())
-    fits = values.groupBy("name").agg(*[F.bool_and(parse(text).isNotNull()).alias(it) for it, parse in _PARSERS.items()])
+    fits = values.groupBy("name").agg(
+        *[F.bool_and(parse(text).isNotNull()).alias(it) for it, parse in _PARSERS.items()]
+    )
     narrowest = {row["name"]: next(it for it in _PARSERS if row[it]) for row in fits.collect()}
     return {name: narrowest.get(name, "string") for name in rows.columns}
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType, StructType
 
 from tillhouse.functions import documents
 from tillhouse.functions.sharing import with_shared_column
+from tillhouse.functions.sql_text import identifier
 from tillhouse.operators.columns import column
 
 RESCUED_DATA = "_rescued_data"
@@ -41,34 +42,33 @@ def read_fields(lines: DataFrame, readers: Mapping[str, FieldReader], keep_corru
     that is no complete JSON object is kept in ``_corrupt_record``, or else dropped. Blank lines give no row.
     """
     kept = [name for name in lines.columns if name != "line"]
-    line, fields = F.col("_line"), F.col("_fields")
+    line = F.col("_line")
+    is_object = F.col("_values").isNotNull()
+    expected = f"struct<{', '.join(f'{identifier(name)} variant' for name in readers)}>"
+
     filled = lines.withColumnRenamed("line", "_line").where(F.trim(line) != "")
-    parsed = with_shared_column(filled, "_fields", documents.parse_fields(line))
-    if not keep_corrupt:
-        parsed = parsed.where(fields.isNotNull())
+    parsed = with_shared_column(filled, "_values", documents.parse_typed(line, expected))
     typed = parsed.select("*", *[_read_field(name, reader).alias(name) for name, reader in readers.items()])
-    unfilled = F.array_compact(F.array(*[F.when(column(name).isNull(), name) for name in readers]).cast("array<string>"))
-    rescued = F.map_filter(
-        fields,
-        lambda name, value: ~name.isin(*readers) | (F.array_contains("_unfilled", name) & documents.is_present(value)),
-    )
-    return (
-        typed.withColumn("_unfilled", unfilled)
-        .withColumn("_rescued", rescued)
-        .select(
-            *kept,
-            *map(column, readers),
-            F.when(F.size("_rescued") > 0, F.to_json("_rescued")).alias(RESCUED_DATA),
-            *([F.when(fields.isNull(), line).alias(CORRUPT_RECORD)] if keep_corrupt else []),
-        )
+    misfits = [F.when(column(name).isNull() & documents.is_present(F.col("_values")[name]), name) for name in readers]
+    unexpected = F.array_except(F.json_object_keys(line), F.lit(list(readers)).cast("array<string>"))
+    named = typed.withColumn("_rescued_names", F.concat(unexpected, F.array(*misfits).cast("array<string>")))
+
+    rescued = F.map_filter(documents.parse_fields(line), lambda name, _: F.array_contains("_rescued_names", name))
+    rows = named.select(
+        *kept,
+        *map(column, readers),
+        F.when(is_object & F.array_max("_rescued_names").isNotNull(), F.to_json(rescued)).alias(RESCUED_DATA),
+        F.when(~is_object, line).alias(CORRUPT_RECORD),
     )
+    return rows if keep_corrupt else rows.where(F.col(CORRUPT_RECORD).isNull()).drop(CORRUPT_RECORD)
 
 
 def _read_field(name: str, reader: FieldReader) -> Column:
     """Parsing respells numbers such as ``12.50`` and ``-0``. Where they are read as text, the line is read again."""
-    value, line = F.col("_fields")[name], F.col("_line")
+    value = F.col("_values")[name]
     if reader is not documents.text_at:
         return reader(value)
+    line = F.col("_line")
     text = reader(value)
     is_fraction = F.substring_index(F.schema_of_variant(value), "(", 1).isin("DECIMAL", "DOUBLE")
     may_be_minus_zero = (text == "0") & (line.contains(":-0") | line.contains(" -0"))
@@ -96,7 +96,8 @@ def discover_fields(lines: DataFrame, known: Collection[str]) -> StructType:
         .orderBy(F.desc("lines"), "field", "kind")
         .limit(max(0, MAX_COLUMNS - len(known)))
     )
-    found, taken = StructType(), {name.lower() for name in known}
+    found = StructType()
+    taken = {name.lower() for name in known}
     for candidate in candidates.collect():
         if candidate.field.lower() not in taken:
             taken.add(candidate.field.lower())
@@ -116,15 +117,14 @@ def _column_type(variant_type: str) -> DataType:
 
 def field_drift(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per top-level field: the first ``batch_no`` that has it, the files and lines that do, and its kinds of value."""
-    per_file = (
+    per_file_and_kind = (
         _exploded_fields(lines)
-        .groupBy(*by, "field", "file_name")
-        .agg(F.min("batch_no").alias("first_batch"), F.count("*").alias("lines"), F.collect_set("kind").alias("kinds"))
+        .groupBy(*by, "field", "file_name", "kind")
+        .agg(F.min("batch_no").alias("first_batch"), F.count("*").alias("lines"))
     )
-    kinds = [F.max(F.when(F.array_contains("kinds", kind), kind)) for kind in documents.KINDS]
-    return per_file.groupBy(*by, "field").agg(
+    return per_file_and_kind.groupBy(*by, "field").agg(
         F.min("first_batch").alias("first_batch"),
-        F.count("*").alias("file_count"),
+        F.count_distinct("file_name").alias("file_count"),
         F.sum("lines").alias("line_count"),
-        F.concat_ws(",", *kinds).alias("kinds"),
+        F.array_join(F.sort_array(F.collect_set("kind")), ",").alias("kinds"),
     )

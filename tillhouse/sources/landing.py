@@ -5,10 +5,12 @@ from dataclasses import dataclass
 from itertools import batched
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.sql_text import identifier, identifiers, string_literal
 from tillhouse.sources.storage import Folder
+from tillhouse.workspace import unique_name
 
 _DELIVERY = "delivery"
 
@@ -61,18 +63,36 @@ class Replay:
         return land_in_waves(self.rows, self.folder, self.number, count, "parquet")
 
 
-def land_lines_in_waves(lines: DataFrame, folder: str, waves: int | None = None) -> Iterator[list[int]]:
+def land_lines_in_waves(
+    lines: DataFrame, folder: str, waves: int | None = None, subfolders: Sequence[str] = ()
+) -> Iterator[list[int]]:
     """Land a table of ``batch_no``, ``file_name`` and ``line`` as the JSON Lines files that it lists.
 
-    Each file becomes a folder of parts, so that no task has to write a whole one; ``stream_lines`` knows the layout.
+    Each file becomes a folder of parts, so that no task has to write a whole one. The columns ``subfolders`` name
+    further levels of folders above the files.
     """
-    listed = lines.select("batch_no", "file_name", "line")
-    return land_in_waves(listed, folder, "batch_no", waves, "text", leave_out=["batch_no"], split_by=["file_name"])
+    levels = [*subfolders, "file_name"]
+    listed = lines.select("batch_no", *levels, "line")
+    return land_in_waves(listed, folder, "batch_no", waves, "text", leave_out=["batch_no"], split_by=levels)
 
 
-def land_lines(lines: DataFrame, folder: str) -> list[int]:
+def land_lines(lines: DataFrame, folder: str, subfolders: Sequence[str] = ()) -> list[int]:
     """Land the files of every delivery that is not there yet, and return the deliveries' numbers."""
-    return [delivery for wave in land_lines_in_waves(lines, folder, 1) for delivery in wave]
+    return [delivery for wave in land_lines_in_waves(lines, folder, 1, subfolders) for delivery in wave]
+
+
+def query_lines(spark: SparkSession, folder: str, subfolders: Sequence[str] = ()) -> DataFrame:
+    """The lines that ``land_lines`` landed, queried where they lie. Nothing is loaded."""
+    view = unique_name("landed_files")
+    levels = [*subfolders, "file_name"]
+    columns = ", ".join(f"{identifier(name)} string" for name in levels)
+    if not Folder(spark, folder).names():
+        return spark.createDataFrame([], f"batch_no int, {columns}, line string")
+    spark.sql(
+        f"CREATE TEMPORARY VIEW {view} (line string, {_DELIVERY} int, {columns}) "
+        f"USING text OPTIONS (path {string_literal(folder)}, lineSep '\\n')"
+    )
+    return spark.sql(f"SELECT {_DELIVERY} AS batch_no, {identifiers(levels)}, line FROM {view}")
 
 
 def stream_lines(landing: Folder) -> DataFrame:

@@ -8,7 +8,7 @@ time is assumed.
 
 import json
 from bisect import bisect_left, bisect_right
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 
@@ -105,7 +105,8 @@ class Version:
 
     def widened(self, incoming: StructType) -> "Version":
         """This definition with the incoming columns that it lacks."""
-        stored, names = self.stored_fields, list(self.names)
+        stored = self.stored_fields
+        names = list(self.names)
         for added in missing_fields(self.schema, incoming.toNullable()):
             is_taken = any(other.name.lower() == added.name.lower() for other in stored)
             stored.append(StructField(f"{added.name}__{len(stored)}" if is_taken else added.name, added.dataType))
@@ -189,7 +190,8 @@ class VersionedTable:
             return self.read()
         head = self.record()
         added = self.read_changes(head.version).where(F.col(CHANGE_TYPE).isin(*_ADDING))
-        previous = self._stored_rows(replace(self.record(numbers[-2]), stored_schema=head.stored_schema, names=head.names))
+        under_present_names = replace(self.record(numbers[-2]), stored_schema=head.stored_schema, names=head.names)
+        previous = self._stored_rows(under_present_names)
         known = key_filter(added, keys, head.inserted_rows + head.updated_rows)(previous.select(*keys))
         return added.join(known, list(keys), "left_anti").select(*map(column, head.names))
 
@@ -242,7 +244,9 @@ class VersionedTable:
         touched = self._rows_with_keys(head, source, source_rows, keys)
         return self._commit(head, "MERGE", changes.fold_changes(touched, source, keys, folds, _ROW_ID), stamp)
 
-    def replace_part(self, select_part, rows: DataFrame, keys: Sequence[str], stamp: Stamp = NEXT) -> Version:
+    def replace_part(
+        self, select_part: Callable[[DataFrame], DataFrame], rows: DataFrame, keys: Sequence[str], stamp: Stamp = NEXT
+    ) -> Version:
         """Put ``rows`` in the place of those that the function ``select_part`` keeps, storing only the differences."""
         head = self.record()
         changed = changes.diff_snapshots(select_part(self._stored_rows(head)), rows, keys, _ROW_ID)
@@ -250,7 +254,8 @@ class VersionedTable:
 
     def add_columns(self, columns: str, stamp: Stamp = NEXT) -> Version:
         """Add columns, given as in DDL. They are null in existing rows, which are not rewritten."""
-        head, added = self.record(), StructType.fromDDL(columns)
+        head = self.record()
+        added = StructType.fromDDL(columns)
         if len(missing_fields(head.schema, added)) < len(added):
             raise ValueError(f"The table already has one of the columns {columns}")
         return self._commit(head.widened(added), "ADD COLUMNS", None, stamp)
@@ -288,7 +293,8 @@ class VersionedTable:
         database.declare(change_table, self._file_schema(record), self._changes.path, (COMMIT_VERSION, CHANGE_TYPE))
         in_scope = f"FROM {database.qualified(change_table)} WHERE {record.scope} AND {CHANGE_TYPE} IN"
         columns = ", ".join(
-            f"{identifier(stored.name)} AS {identifier(name)}" for stored, name in zip(record.stored_fields, record.names)
+            f"{identifier(stored.name)} AS {identifier(name)}"
+            for stored, name in zip(record.stored_fields, record.names)
         )
         return (
             f"SELECT {columns} FROM (SELECT * {in_scope} {_ADDING}) "

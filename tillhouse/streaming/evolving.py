@@ -64,10 +64,12 @@ class JsonLoadFlow(Flow):
 
     def take(self, lines: DataFrame, batch_id: int) -> None:
         """Load one micro-batch, unless the table has it already."""
-        lines, columns = use_all_cores(lines), self.table.record().schema
+        lines = use_all_cores(lines)
+        columns = self.table.record().schema
         fields = [*columns, *discover_fields(lines, columns.names)]
         readers = {field.name: reader_for(field.dataType) for field in fields if field.name not in _BOOKKEEPING}
-        self.table.insert(read_fields(lines, readers | self._declared), add_columns=True, stamp=Stamp(batch_id=batch_id))
+        rows = read_fields(lines, readers | self._declared)
+        self.table.insert(rows, add_columns=True, stamp=Stamp(batch_id=batch_id))
 
     def _writer(self) -> DataStreamWriter:
         return self.source.writeStream.foreachBatch(self.take)

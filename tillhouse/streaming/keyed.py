@@ -5,13 +5,13 @@ of a ``VersionedTable``. There is no watermark: an event of any age is put in it
 """
 
 from abc import abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.functions.sql_text import identifiers
+from tillhouse.functions.sql_text import identifier
 from tillhouse.operators.cdc import ChangeRules, change_history
 from tillhouse.operators.distribution import key_filter
 from tillhouse.sources.catalog import Database
@@ -28,7 +28,7 @@ class UpsertFlow(Flow):
     """
 
     table: VersionedTable
-    visible_columns = "*"
+    visible_columns: Sequence[str] = ("*",)
     visible_rows = "true"
 
     def __init__(self, source: DataFrame, path: str, accept: str = "true"):
@@ -37,7 +37,7 @@ class UpsertFlow(Flow):
         self._rejected = self.folder / "rejected"
 
     def read(self) -> DataFrame:
-        return self.spark.sql(f"SELECT {self.visible_columns} FROM {{rows}} WHERE {self.visible_rows}", rows=self.table.read())
+        return self.table.read().where(self.visible_rows).selectExpr(*self.visible_columns)
 
     def read_rejected(self) -> DataFrame:
         """The source rows that were set aside."""
@@ -46,7 +46,7 @@ class UpsertFlow(Flow):
     def publish(self, database: Database, name: str, **properties: str) -> None:
         """Make the table, as it is now, readable by name."""
         stored = self.table.as_sql(database, f"{name}_changes")
-        query = f"SELECT {self.visible_columns} FROM ({stored}) WHERE {self.visible_rows}"
+        query = f"SELECT {', '.join(self.visible_columns)} FROM ({stored}) WHERE {self.visible_rows}"
         database.create_view(name, query, replace=True, **properties)
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
@@ -54,8 +54,9 @@ class UpsertFlow(Flow):
         if batch_id <= self.table.record().last_batch_id:
             return
         counted = Observation()
-        judged = batch.withColumn("_accepted", self._is_accepted).observe(counted, F.count_if("_accepted").alias("rows"))
-        judged.where("NOT _accepted").write.mode("overwrite").parquet(f"{self._rejected.path}/batch-{batch_id}")
+        marked = batch.withColumn("_accepted", self._is_accepted)
+        rejected = marked.observe(counted, F.count_if("_accepted").alias("rows")).where("NOT _accepted")
+        rejected.write.mode("overwrite").parquet(f"{self._rejected.path}/batch-{batch_id}")
         if accepted := counted.get["rows"]:
             self._apply(batch.where(self._is_accepted), accepted, Stamp(batch_id=batch_id))
         head = self.table.record()
@@ -77,7 +78,7 @@ class CurrentRowFlow(UpsertFlow):
         super().__init__(source, path, accept)
         self.rules = rules
         self.table = VersionedTable(self.spark, path, rules.states(source).schema)
-        self.visible_columns = identifiers([*rules.keys, *rules.columns])
+        self.visible_columns = [identifier(name) for name in (*rules.keys, *rules.columns)]
         self.visible_rows = rules.is_live
 
     def _apply(self, batch: DataFrame, rows: int, stamp: Stamp) -> None:
@@ -116,9 +117,10 @@ class DistinctCountFlow(UpsertFlow):
 
     def __init__(self, source: DataFrame, path: str, key: str, counted: Mapping[str, Column]):
         super().__init__(source.select(key, *[value.alias(name) for name, value in counted.items()]), path)
-        self._key, self._counted = key, list(counted)
+        self._key = key
+        self._counted = list(counted)
         self.table = VersionedTable(self.spark, path, self._sketched(self.source).schema)
-        self.visible_columns = ", ".join([key, "row_count", *[f"theta_sketch_estimate({it}) AS {it}" for it in counted]])
+        self.visible_columns = [key, "row_count", *[f"theta_sketch_estimate({name}) AS {name}" for name in counted]]
 
     def _sketched(self, rows: DataFrame) -> DataFrame:
         sketches = [F.theta_sketch_agg(name, SKETCH_LG_ENTRIES).alias(name) for name in self._counted]
