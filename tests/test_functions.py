@@ -75,6 +75,11 @@ def test_json_must_be_exactly_one_object(check, read_a):
     check(read_a, {' {"a":1} ': 1, '{"a":1,"a":2}': 2, '{"A":1}': None, **dict.fromkeys(broken)})
 
 
+def test_an_example_can_stand_for_a_type(check):
+    example = '{"rain": [0, 0.5], "zone": "UTC"}'
+    check(lambda it: documents.parse_like(it, example)["rain"], {'{"rain":[1,null]}': [1.0, None], "{}": None})
+
+
 def test_json_kinds(check):
     kinds = {"[]": "array", "[1]": "array", "true": "boolean", "null": "null", "1e999": "number", "{}": "object"}
     check(lambda it: documents.kind_of(F.parse_json(it)), {**kinds, "1.5": "number", '"[1]"': "string", None: None})

@@ -36,6 +36,11 @@ def parse_typed(text: Column, data_type: str) -> Column:
     )
 
 
+def parse_like(text: Column, example: str) -> Column:
+    """``text`` with the fields and types of an example document, for when that is easier to write than a type."""
+    return F.from_json(text, F.schema_of_json(example))
+
+
 def parse_fields(text: Column) -> Column:
     """``text`` as a map from top-level field name to value; null unless it is one complete JSON object."""
 

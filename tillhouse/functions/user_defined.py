@@ -2,7 +2,6 @@
 
 import sys
 from collections.abc import Callable
-from types import FunctionType
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,7 +54,7 @@ def with_python_column(
 
     A rule that draws random values must say so, or Spark may call it several times for a row.
     """
-    if isinstance(rule, FunctionType) and rule.__module__.partition(".")[0] not in sys.stdlib_module_names:
+    if (getattr(rule, "__module__", None) or "").startswith("tillhouse."):
         ship_with_tasks(rule.__module__)
     function = F.udf(rule, result_type, useArrow=bool(inputs))
     if not deterministic:

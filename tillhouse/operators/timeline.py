@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.workspace import materialize
+
 NEXT_TIME = "_next_time"
 
 
@@ -52,9 +54,10 @@ def as_of_join(facts: DataFrame, states: DataFrame, keys: Sequence[str], time: s
 
     Both sides have the columns ``keys`` and ``time``, and one row per key and instant: total the facts first. The
     two are interleaved in time order rather than joined, so no fact is ever paired with more than one state.
+    The timeline is read twice, so it is stored first.
     """
     values = [name for name in states.columns if name not in (*keys, time)]
     marks = states.dropna(subset=[*keys, time]).select(*keys, time, F.struct(*values).alias("_state"))
     timeline = facts.unionByName(marks, allowMissingColumns=True).withColumn("_is_fact", F.col("_state").isNull())
-    matched = carry_forward(timeline, keys, time, ["_state"], ties=["_is_fact"])
+    matched = carry_forward(materialize(timeline, "timeline"), keys, time, ["_state"], ties=["_is_fact"])
     return matched.where("_is_fact").select(*facts.columns, "_state.*")

@@ -6,8 +6,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.distribution import use_all_cores
+from tillhouse.plans.inputs import lines_to_parse
 from tillhouse.plans.refresh import REPORT_TIME
 from tillhouse.retail import marts, products, stores, trading_hours, weather
+from tillhouse.retail.outlets import exported_outlets
 from tillhouse.retail.sales import latest_item_costs, latest_sales
 from tillhouse.sources.catalog import Database
 from tillhouse.sources.tables import literal_rows, load_table
@@ -27,14 +29,18 @@ def _sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def country_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of sales per country, straight from the feed and without storing anything."""
+    """Count the sales of each country straight from the feed, without storing anything.
+
+    A sale counts once, for the store of its last version, and only if that store is listed.
+    """
     listed = stores.with_country(load_table(spark, data_dir, "store_locations"))
     return marts.country_sales(_sales(spark, data_dir, "store_id"), listed)
 
 
 def stores_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of rows in the store list per country, unknown being one."""
-    return stores.count_per_country(stores.with_country(load_table(spark, data_dir, "store_locations")))
+    """Count the franchise outlets of each country in their CSV exports, unknown being one country."""
+    outlets = exported_outlets(lines_to_parse(spark, data_dir, "stores_csv")).select("id").distinct()
+    return stores.count_per_country(stores.with_country(outlets))
 
 
 def daily_sales_and_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,30 +62,41 @@ def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the whole product change feed to today's product list."""
+    """Return the products that exist now, by applying all their change events at once.
+
+    A null in an update leaves the value alone, and a delete forgets everything before it.
+    """
     return products.current_products(load_table(spark, data_dir, "product_changes"))
 
 
 def popular_ingredient_combinations(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
-    """The most sold ingredient combinations among custom juices."""
+    """Rank the mixes that customers most often order as custom juices: candidates for the menu."""
     return marts.popular_combinations(_sales(spark, data_dir, "sale_items"), top)
 
 
-def product_sales_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish items and revenue per product, under the name each product had when it was sold."""
+def product_sales_as_of(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Publish items and revenue per product and per name that it bore at the time of sale.
+
+    A renamed product thus shows how it sold under each name. The name is null where the product did not exist then.
+    """
     names = products.name_changes(load_table(spark, data_dir, "product_changes"))
     mart = marts.product_sales(_sales(spark, data_dir, "ts", "sale_items"), names)
-    return Database.fresh(spark, "marts").save("product_sales", mart, quality="gold")
+    database = database or Database.fresh(spark, "marts")
+    return database.save("product_sales", mart, quality="gold")
 
 
-def loyalty_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish visits and spending per loyalty customer."""
+def loyalty_customer_spend(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Publish how often each loyalty customer came, over what period, and what they bought and spent.
+
+    Anonymous sales are left out. A loyalty number belongs to one store.
+    """
     mart = marts.customer_spend(_sales(spark, data_dir, "ts", "customer_id", "unique_customer_id", "sale_items"))
-    return Database.fresh(spark, "marts").save("customer_spend", mart, quality="gold")
+    database = database or Database.fresh(spark, "marts")
+    return database.save("customer_spend", mart, quality="gold")
 
 
 def weather_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unfold the parallel hourly arrays of each weather answer into one row per hour."""
+    """List every hour of every usable weather answer just as it was sent, gaps and overlaps included."""
     documents = weather.weather_documents(use_all_cores(load_table(spark, data_dir, "weather_responses")))
     return weather.hourly_readings(documents).select(
         "response_id", "position", "latitude", "longitude", "time", "temperature_2m", "rain"
@@ -87,12 +104,16 @@ def weather_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trading_slot_coverage(spark: SparkSession, data_dir: str, today: date = date(2025, 3, 15)) -> DataFrame:
-    """Per store and day of a three-month lookback, the ten-minute trading slots without a sale."""
+    """Find silent tills: per store and day, the ten-minute slots of trading hours without any sale.
+
+    The days run from the start of a month some three months back up to ``today``. A store with no sales at all is
+    listed too.
+    """
     listed = load_table(spark, data_dir, "store_locations")
     return trading_hours.slot_coverage(_sales(spark, data_dir, "ts", "store_id"), listed, today)
 
 
 def busy_time_sales(spark: SparkSession, data_dir: str, holidays: Sequence[tuple[str, date]] = HOLIDAYS) -> DataFrame:
-    """Count the sales by country, hour, holiday and rush."""
+    """Show how sales fall over the hours of the day, in and out of rushes and holidays, to plan staffing."""
     calendar = literal_rows(spark, holidays, "country string, day date")
     return trading_hours.sales_by_busy_time(_sales(spark, data_dir, "ts", "store_id"), calendar)

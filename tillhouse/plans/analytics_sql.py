@@ -7,6 +7,8 @@ from tillhouse.plans.shared_sql import (
     WEATHER_HOURS,
     WEATHER_READINGS,
     country_of,
+    csv_columns,
+    csv_records_in,
     items_of,
     texts,
 )
@@ -19,7 +21,9 @@ COUNTRY_SALES = f"""
 """
 
 STORES_PER_COUNTRY = f"""
-    SELECT {country_of("id")} AS country_code, count(*) AS number_of_stores FROM store_locations GROUP BY ALL
+    WITH {csv_records_in("stores_csv", '"')}
+    SELECT {country_of("id")} AS country_code, count(DISTINCT id) AS number_of_stores
+    FROM (SELECT {csv_columns("id")} FROM records) WHERE id IS NOT NULL GROUP BY ALL
 """
 
 DAILY_SALES_AND_WEATHER = f"""

@@ -25,52 +25,60 @@ def _measured(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every measurement: missing values, range, mean, variance and whether it is constant."""
+    """Take stock of each measurement before modelling: what must be imputed, and what never varies."""
     return exploration.profile_columns(_measured(spark, data_dir), MEASUREMENTS)
 
 
 def approx_feature_quantiles(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 25, 50, 75, 99)
 ) -> DataFrame:
-    """Approximate quantiles of every measurement per rating."""
+    """Compare the spread of each measurement between the ratings, in one pass and bounded memory."""
     return exploration.approximate_quantiles(_measured(spark, data_dir), MEASUREMENTS, percents, by=["quality"])
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate every two measurements, to find redundant ones."""
+    """Show how closely every two measurements move together, since near-duplicates add nothing to a model."""
     return exploration.correlations(_measured(spark, data_dir), MEASUREMENTS)
 
 
 def feature_bins_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scatter of enzymes against vitamin C by rating, as counts on a grid."""
+    """Show where the ratings lie by vitamin C and enzymes, as a 20 by 20 grid that can be drawn at any table size."""
     return exploration.scatter_counts(_measured(spark, data_dir), "vitamin_c", "enzymes", "quality")
 
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Histograms and skewness of the derived features, with the acidity ratio before and after its logarithm."""
+    """Show the shape of the derived features, and how the logarithm straightens the acidity ratio."""
     derived = oranges.with_derived_features(_samples(spark, data_dir)).withColumn("raw_ratio", oranges.acid_to_sugar())
     return exploration.histograms(derived, [*DERIVED_FEATURES, "raw_ratio"])
 
 
-def orange_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the hydrogen concentration and the log acidity ratio in a keyed feature table."""
-    features = oranges.store_features(Database.fresh(spark, "features"), _samples(spark, data_dir))
+def orange_feature_table(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Store the derived features once per respondent, so that training and scoring use the very same values."""
+    features = oranges.store_features(database or Database.fresh(spark, "features"), _samples(spark, data_dir))
     return features.table.select(KEY, "ph", "citric_acid", "residual_sugar", *DERIVED_FEATURES)
 
 
 def dataset_split(
     spark: SparkSession, data_dir: str, shares: Mapping[str, float] = SPLIT_SHARES, seed: int = 42
 ) -> DataFrame:
-    """Split the samples at random into training, validation and test sets."""
+    """Deal the samples into training, validation and test sets of the given shares, repeatably for a seed."""
     return random_split(_samples(spark, data_dir).select(KEY, "quality"), KEY, shares, seed)
 
 
 def training_set_lookup(
-    spark: SparkSession, data_dir: str, names: Sequence[str] = DERIVED_FEATURES, key: str = KEY
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    names: Sequence[str] = DERIVED_FEATURES,
+    key: str = KEY,
 ) -> DataFrame:
-    """Store a training set: every sample with its label and its features, which exist for samples with a pH."""
+    """Store labelled training rows, with the named features looked up for the samples that have a pH.
+
+    Other samples stay, with null features and ``found`` false. The stored rows lack the key, which a model must not
+    learn from.
+    """
     samples = _samples(spark, data_dir)
-    database = Database.fresh(spark, "features")
+    database = database or Database.fresh(spark, "features")
     feature_table = oranges.store_features(database, samples.where("ph IS NOT NULL")).table
     assembled = FeatureSource(feature_table, key, names).attach(samples, found_column="found")
     labelled = assembled.withColumn("label", binary_label("quality", "Good")).drop("quality")
@@ -82,7 +90,10 @@ def training_set_lookup(
 
 
 def preprocess_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit encoding, imputation and scaling on the training rows, and list every position of every sample's vector."""
+    """Show the vector that a model would get for each sample, one row per position.
+
+    Categories, means and deviations are learnt from the training rows alone, so that nothing leaks from the others.
+    """
     samples = _samples(spark, data_dir)
     fitted = Preprocessor.fit(samples.where(oranges.respondent_split() == "train"), MEASUREMENTS, CATEGORIES)
     positions = use_all_cores(samples).select(KEY, F.posexplode(fitted.vector(samples)).alias("position", "value"))

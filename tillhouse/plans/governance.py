@@ -23,21 +23,29 @@ def _named(spark: SparkSession, data_dir: str, table: str) -> str:
     return name
 
 
-def analyst_permissions_sync(spark: SparkSession, data_dir: str, caller: str = DEFAULT_CALLER) -> DataFrame:
-    """Add unseen analysts to the permission table, leaving known ones alone; then let the caller see France."""
+def analyst_permissions_sync(
+    spark: SparkSession, data_dir: str, output: str | None = None, caller: str = DEFAULT_CALLER
+) -> DataFrame:
+    """Add the analysts of later exports to the permission table, and then give the caller an unmasked view of France.
+
+    Analysts who are already known keep their rows, so that a sync cannot undo a permission set by hand. Each
+    export is merged once: its rows without an email match nothing, and would otherwise pile up.
+    """
     exports = load_table(spark, data_dir, "analyst_permissions")
-    folder = new_folder(spark, "permissions")
+    folder = output or new_folder(spark, "permissions")
     table = VersionedTable(spark, f"{folder}/table")
     if not table.versions():
         table.insert(exports.where("export_no = 0").drop("export_no"), add_columns=True)
-    landed = export(exports.where("export_no != 0").drop("export_no"), f"{folder}/landing", "json")
-    table.insert_unseen(landed, ["analyst_email"])
+    unmerged = exports.where(F.col("export_no") > max(0, table.record().last_batch_id))
+    landed = export(unmerged.drop("export_no"), f"{folder}/landing", "json")
+    latest_export = exports.agg(F.max("export_no")).first()[0]
+    table.insert_unseen(landed, ["analyst_email"], Stamp(batch_id=latest_export))
     table.merge(literal_rows(spark, [(caller, "FR", 0)], landed.schema), ["analyst_email"])
     return table.read()
 
 
 def customers_group_view(spark: SparkSession, data_dir: str, caller: str = DEFAULT_CALLER) -> DataFrame:
-    """The customers that a caller sees through the view secured by analyst groups."""
+    """Return the customers that the caller may see as a member of their country's analyst group."""
     customers = _named(spark, data_dir, "customer_profiles")
     grants = _named(spark, data_dir, "access_grants")
     access.create_group_view(spark, "customers_by_group", customers, grants)
@@ -45,7 +53,7 @@ def customers_group_view(spark: SparkSession, data_dir: str, caller: str = DEFAU
 
 
 def customers_masked_view(spark: SparkSession, data_dir: str, caller: str = DEFAULT_CALLER) -> DataFrame:
-    """The customers that a caller sees through the view that applies country permissions and masking."""
+    """Return the customers of the caller's permitted countries, with names and emails hidden where that is required."""
     customers = _named(spark, data_dir, "customer_profiles")
     permissions = _named(spark, data_dir, "analyst_permissions")
     access.create_masked_view(spark, "customers_masked", customers, permissions)
@@ -53,7 +61,7 @@ def customers_masked_view(spark: SparkSession, data_dir: str, caller: str = DEFA
 
 
 def customer_group_flags(spark: SparkSession, data_dir: str, caller: str = DEFAULT_CALLER) -> DataFrame:
-    """For each customer row, the analyst group that guards it and whether the caller is a member."""
+    """Explain the group view to a caller: the group needed for each customer row, and whether they are in it."""
     customers = load_table(spark, data_dir, "customer_profiles").select(
         "id", "country", "customer_firstname", F.expr(access.ANALYST_GROUP).alias("group_name")
     )
@@ -61,14 +69,17 @@ def customer_group_flags(spark: SparkSession, data_dir: str, caller: str = DEFAU
 
 
 def effective_grants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit who holds which privilege on which object: directly, through a group or as its owner."""
+    """Answer an auditor's question of who can do what, counting group membership and ownership as well as grants."""
     return access.privileges_held(load_table(spark, data_dir, "access_grants"))
 
 
 def table_lineage_impact(
     spark: SparkSession, data_dir: str, caller: str = DEFAULT_CALLER, now: datetime = LINEAGE_TIME
 ) -> DataFrame:
-    """Everything upstream and downstream of each table the caller may see, with hidden tables redacted."""
+    """Show what feeds, and what would break with, each table that the caller may see.
+
+    Links come from the flow definitions of the last 30 days. A table hidden from the caller is listed without its name.
+    """
     definitions = lineage.recent_definitions(load_table(spark, data_dir, "flow_events"), now)
     visible = access.visible_tables(load_table(spark, data_dir, "access_grants"), caller)
     return lineage.table_impact(lineage.table_links(definitions), visible)
@@ -77,6 +88,6 @@ def table_lineage_impact(
 def sensitive_column_lineage(
     spark: SparkSession, data_dir: str, sensitive: Sequence[str] = SENSITIVE_COLUMNS, now: datetime = LINEAGE_TIME
 ) -> DataFrame:
-    """Every column derived, in any number of steps, from the columns that hold personal data."""
+    """Trace where customers' names and emails have flowed, column by column, over any number of tables."""
     definitions = lineage.recent_definitions(load_table(spark, data_dir, "flow_events"), now)
     return lineage.derived_columns(lineage.column_links(definitions), sensitive)

@@ -21,13 +21,21 @@ from tillhouse.workspace import new_folder
 FIRST_EXPORT_TIME = datetime(2025, 4, 1)
 
 
-def store_table_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the outlet table from a CSV export and maintain it: add, upsert, update, rename, constrain, delete."""
-    return rebuild_outlets(Database.fresh(spark, "franchise"), lines_to_parse(spark, data_dir, "stores_csv")).read()
+def store_table_maintenance(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Build the table of franchise outlets from their exports, bring it up to date and clean it.
+
+    Every step is a version, so a mistaken one can be traced and its rows read back. Outlets without an email are
+    removed at the end.
+    """
+    database = database or Database.fresh(spark, "franchise")
+    return rebuild_outlets(database, lines_to_parse(spark, data_dir, "stores_csv")).read()
 
 
 def fact_insert_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each load to a keyless fact table as a version, then summarize every version by order state."""
+    """Store each fact load as a version, and show how the rows and sales of each order state grew.
+
+    The table has no key, so repeated rows stay. A later load never changes what an earlier version reads.
+    """
     facts = load_table(spark, data_dir, "sale_facts")
     table = VersionedTable(spark, new_folder(spark, "facts"), facts.select(*FACT_COLUMNS).schema)
     for load_no, rows in each_delivery(facts, "load_no"):
@@ -46,7 +54,10 @@ def fact_insert_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def not_null_guarded_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert each load into a table that requires a sale and a store id, and report which were refused."""
+    """Try each fact load on a table that requires sale and store ids, and report which were accepted.
+
+    A load with even one null there is refused whole, and the loads after it are still tried.
+    """
     facts = load_table(spark, data_dir, "sale_facts")
     table = VersionedTable(spark, new_folder(spark, "facts"), facts.schema, required=["sale_id", "store_id"])
     attempts = []
@@ -59,7 +70,11 @@ def not_null_guarded_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_update_and_delete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In a stored fact table, complete the pending orders not placed online, then delete cancelled online ones."""
+    """Tidy the stored facts: complete pending orders not placed online, and remove cancelled online ones.
+
+    The state that a row had before is kept in ``previous_state``. A row whose source or state is null meets neither
+    condition.
+    """
     table = VersionedTable(spark, new_folder(spark, "facts"))
     table.insert(load_table(spark, data_dir, "sale_facts"), add_columns=True)
     table.add_columns("previous_state string")
@@ -74,7 +89,10 @@ def fact_update_and_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the later exports into the stored first one, marking each customer as kept, updated or inserted."""
+    """Bring the first customer export up to date with the later ones, noting in ``action`` what befell each row.
+
+    A customer's latest row replaces the stored one whole, nulls included.
+    """
     exports = load_table(spark, data_dir, "customer_profiles")
     table = VersionedTable(spark, new_folder(spark, "customers"))
     table.insert(latest_profiles(exports.where("export_no = 0")).withColumn("action", F.lit("kept")), add_columns=True)
@@ -84,55 +102,75 @@ def profile_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row changes from the first customer export to today's customers."""
+    """Work out the inserts, updates and deletes that lead from the first customer export to today's customers.
+
+    This gives a change feed for a source that only ever sends snapshots.
+    """
     exports = load_table(spark, data_dir, "customer_profiles")
     today = latest_profiles(exports).where(~F.expr(HAS_LEFT))
     return diff_snapshots(latest_profiles(exports.where("export_no = 0")), today, ["id"])
 
 
 def _customer_versions(
-    spark: SparkSession, data_dir: str, renamed_from: Mapping[int, Mapping[str, str]] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    renamed_from: Mapping[int, Mapping[str, str]] | None = None,
 ) -> VersionedTable:
     """The customer table with one version per export, committed a day apart."""
     exports = load_table(spark, data_dir, "customer_profiles")
-    path = new_folder(spark, "customers")
+    path = output or new_folder(spark, "customers")
     return store_exports(exports, path, lambda export_no: FIRST_EXPORT_TIME + timedelta(export_no), renamed_from)
 
 
-def profile_as_of_version(spark: SparkSession, data_dir: str, version: int = 1) -> DataFrame:
-    """The customers at an earlier version, under the column names of that time; ``id`` is renamed in version 2."""
-    return _customer_versions(spark, data_dir, {2: {"id": "customer_id"}}).read(version)
+def profile_as_of_version(spark: SparkSession, data_dir: str, output: str | None = None, version: int = 1) -> DataFrame:
+    """Return the customers of an earlier version, with the column names they had at that time.
 
+    The table calls ``id`` ``customer_id`` from version 2 on, which must not break a report on version 1.
+    """
+    return _customer_versions(spark, data_dir, output, {2: {"id": "customer_id"}}).read(version)
 
-def profile_as_of_timestamp(spark: SparkSession, data_dir: str, time: datetime = datetime(2025, 4, 3)) -> DataFrame:
-    """The customers as they were at a point in time."""
-    return _customer_versions(spark, data_dir).read_at(time)
 
+def profile_as_of_timestamp(
+    spark: SparkSession, data_dir: str, output: str | None = None, time: datetime = datetime(2025, 4, 3)
+) -> DataFrame:
+    """Return the customers whom a reader would have seen at a given time, to reproduce a past report."""
+    return _customer_versions(spark, data_dir, output).read_at(time)
 
-def profile_changes_by_version(spark: SparkSession, data_dir: str, start: int = 1, end: int | None = 2) -> DataFrame:
-    """The change feed of the customers between two versions, both included."""
-    return _customer_versions(spark, data_dir).read_changes(start, end).drop(COMMIT_TIMESTAMP)
+
+def profile_changes_by_version(
+    spark: SparkSession, data_dir: str, output: str | None = None, start: int = 1, end: int | None = 2
+) -> DataFrame:
+    """Return what a range of versions did to the customers, for a consumer that remembers its last version."""
+    return _customer_versions(spark, data_dir, output).read_changes(start, end).drop(COMMIT_TIMESTAMP)
 
 
 def profile_changes_by_time(
-    spark: SparkSession, data_dir: str, start: datetime = datetime(2025, 4, 2, 12), end: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    start: datetime = datetime(2025, 4, 2, 12),
+    end: datetime | None = None,
 ) -> DataFrame:
-    """The change feed of the customers from a point in time onward."""
-    return _customer_versions(spark, data_dir).read_changes_during(start, end)
+    """Return what has happened to the customers since a given time, for a consumer that remembers its last run."""
+    return _customer_versions(spark, data_dir, output).read_changes_during(start, end)
 
 
-def profile_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions of the customer table, with their times and the rows each inserted, updated and deleted."""
-    return _customer_versions(spark, data_dir).history().drop("operation")
+def profile_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Show when each customer export was applied, what it changed, and how large it left the table."""
+    return _customer_versions(spark, data_dir, output).history().drop("operation")
 
 
-def profile_new_since_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers of the latest version whom the version before it lacked."""
-    return _customer_versions(spark, data_dir).read_new_keys(["id"])
+def profile_new_since_version(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Return the customers who joined, or came back, with the latest export."""
+    return _customer_versions(spark, data_dir, output).read_new_keys(["id"])
 
 
 def profile_table_clones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clone version 1 deeply and the latest version shallowly, delete from the source, and return all three."""
+    """Show that a copy of version 1 and a named view of the latest version both survive a delete at the source.
+
+    The copy has files of its own, and suits a backup. The view costs nothing, and suits freezing a test input.
+    """
     source = _customer_versions(spark, data_dir)
     database = Database.fresh(spark, "clones")
     source.deep_clone(database, "deep", version=1)

@@ -15,15 +15,7 @@ from tillhouse.retail.outlets import OUTLET_CHANGES
 from tillhouse.retail.sales import ingredient_list
 from tillhouse.retail.warehouse import FACT_COLUMNS, CsvExport, load_warehouse
 from tillhouse.sources.catalog import Database
-from tillhouse.sources.csv_lines import (
-    Dialect,
-    apply_types,
-    infer_types,
-    load_csv_once,
-    parse_csv,
-    read_lines,
-    write_csv,
-)
+from tillhouse.sources.csv_lines import Dialect, apply_types, infer_types, load_csv_once, parse_csv
 from tillhouse.sources.json_lines import CORRUPT_RECORD, RESCUED_DATA, field_drift, read_fields
 from tillhouse.sources.landing import Replay, land_in_waves, land_lines, land_lines_in_waves, query_lines
 from tillhouse.sources.storage import Folder
@@ -50,14 +42,20 @@ SALE_FIELDS = {
 }
 
 
-def sales_file_ingest(spark: SparkSession, data_dir: str, stop_after_batch: int = 1) -> DataFrame:
-    """Stream landed sales files into a bronze table with their provenance, taking each once across a restart."""
+def sales_file_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, stop_after_batch: int = 1
+) -> DataFrame:
+    """Load the landed sales files into bronze, stop, and carry on with those that landed since.
+
+    Every row records the file it came from and when it was loaded. Values stay text as written, and broken lines are
+    kept aside rather than stopping the load.
+    """
     lines = landed_lines(spark, data_dir, "sales_json")
-    folder = Folder(spark, new_folder(spark, "sales_files"))
+    output = output or new_folder(spark, "sales_files")
     as_text = ["id", "store_id", "ts", "state", "payment_method", "customer_id", "order_source", "voucher"]
-    landing = folder / "landing"
+    landing = Folder(spark, f"{output}/landing")
     bronze = JsonLoadFlow(
-        landing, f"{folder.path}/bronze_sales", SALE_FIELDS | dict.fromkeys(as_text, documents.text_at)
+        landing, f"{output}/bronze_sales", SALE_FIELDS | dict.fromkeys(as_text, documents.text_at)
     )
     for arrived in (lines.where(F.col("batch_no") <= stop_after_batch), lines):
         land_lines(arrived, landing.path)
@@ -65,22 +63,30 @@ def sales_file_ingest(spark: SparkSession, data_dir: str, stop_after_batch: int
     return bronze.read().select("source_file", *as_text, F.array_size("sale_items").alias("item_count"))
 
 
-def product_files_load_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load product files, batch by batch, into a table that gains columns as they do. A retry adds nothing."""
-    folder = Folder(spark, new_folder(spark, "product_files"))
-    landing = folder / "landing"
+def product_files_load_once(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load product files as they land, without declaring any column, and repeat the last load to no effect.
+
+    Suppliers add fields without notice. The table gains a column when a field first appears, and older rows read null
+    there.
+    """
+    output = output or new_folder(spark, "product_files")
+    landing = Folder(spark, f"{output}/landing")
     lines = landed_lines(spark, data_dir, "products_json")
-    load = JsonLoadFlow(landing, f"{folder.path}/products")
+    load = JsonLoadFlow(landing, f"{output}/products")
     for _ in land_lines_in_waves(lines, landing.path):
         load.drain()
     return load.drain().read_as(StructType.fromDDL(PRODUCT_LIST_SCHEMA))
 
 
-def bronze_rescued_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream sale documents against a fixed schema, and report per line what had to be rescued."""
-    folder = new_folder(spark, "rescue")
-    feed = Replay(lines_to_parse(spark, data_dir, "sales_json"), f"{folder}/landing")
-    bronze = AppendFlow(read_fields(feed.stream(), SALE_FIELDS), f"{folder}/bronze_sales")
+def bronze_rescued_fields(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Report, per landed sale line, which fields did not fit the expected schema or whether it was no JSON at all.
+
+    Bronze keeps such fields in ``_rescued_data`` and such lines in ``_corrupt_record``, so a till that starts sending
+    something new neither stops the stream nor loses data.
+    """
+    output = output or new_folder(spark, "rescue")
+    feed = Replay(lines_to_parse(spark, data_dir, "sales_json"), f"{output}/landing")
+    bronze = AppendFlow(read_fields(feed.stream(), SALE_FIELDS), f"{output}/bronze_sales")
     for _ in feed.waves(2):
         bronze.drain()
     is_corrupt = F.col(CORRUPT_RECORD).isNotNull()
@@ -95,21 +101,29 @@ def bronze_rescued_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def epoch_sales_day_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the older sales files, whose times are epoch seconds, into a table stored in day order."""
+def epoch_sales_day_table(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Store the sales of the older tills, which send epoch seconds, sorted by their UTC day.
+
+    With the rows in day order, a query for some days can skip the other files.
+    """
+    database = database or Database.fresh(spark, "epoch")
     lines = lines_to_parse(spark, data_dir, "epoch_sales").select("file_name", "line_no", "line")
     parsed = read_fields(lines, SALE_FIELDS | {"ts": documents.integer_at}, keep_corrupt=False)
     with cached(parsed.withColumn("ts_date", epoch_to_day(F.col("ts")))) as dated:
         # The place of a line follows the day in the range key, so that a very busy day spans several files.
         in_order = dated.repartitionByRange("ts_date", "file_name", "line_no").sortWithinPartitions("ts_date")
-        table = Database.fresh(spark, "epoch").save("bronze_sales", in_order, quality="bronze")
+        table = database.save("bronze_sales", in_order, quality="bronze")
     return table.select("id", "store_id", "state", "ts", "ts_date")
 
 
-def weather_api_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the successful weather answers as typed JSON documents, and report how every answer fared."""
+def weather_api_ingest(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Sort the archive's answers into usable documents and failures, and return one outcome per answer.
+
+    The documents replace those in the landing folder. The failures go to ``failed_responses`` with their addresses, to
+    be fetched again.
+    """
     responses = load_table(spark, data_dir, "weather_responses")
-    database = Database.fresh(spark, "weather")
+    database = database or Database.fresh(spark, "weather")
     with cached(weather.parse_responses(use_all_cores(responses))) as parsed:
         landed = export(weather.successful(parsed), database.path("landing/weather"), "json")
         failed = database.save("failed_responses", weather.failed(parsed))
@@ -126,10 +140,15 @@ def weather_api_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     ).unionByName(failed.drop("url"), allowMissingColumns=True)
 
 
-def customer_table_load(spark: SparkSession, data_dir: str, export_files: int | None = None) -> DataFrame:
-    """Load each JSON export of the customers once into a table declared beforehand, and export it as Parquet."""
+def customer_table_load(
+    spark: SparkSession, data_dir: str, database: Database | None = None, export_files: int | None = None
+) -> DataFrame:
+    """Take every customer export once into a table of declared types, and hand the table on as Parquet files.
+
+    Nothing is cleaned on the way: the export holds exactly the rows and values that were sent.
+    """
     profiles = load_table(spark, data_dir, "customer_profiles")
-    database = Database.fresh(spark, "customers")
+    database = database or Database.fresh(spark, "customers")
     landing = Folder(spark, database.path("landing"))
     load = AppendFlow(landing.stream("json", CUSTOMER_SCHEMA), database.path("customers"))
     load.publish(database, "customers")
@@ -140,10 +159,14 @@ def customer_table_load(spark: SparkSession, data_dir: str, export_files: int |
 
 
 def product_snapshot_to_feed(
-    spark: SparkSession, data_dir: str, taken_at: str = "2023-01-01 00:00:00.000"
+    spark: SparkSession, data_dir: str, output: str | None = None, taken_at: str = "2023-01-01 00:00:00.000"
 ) -> DataFrame:
-    """Open a change feed with a snapshot of the products, land the later events beside it, and read all as one."""
-    feed = new_folder(spark, "product_feed")
+    """Start a product feed with one insert per row of a snapshot, and return it joined by the later events.
+
+    A consumer then needs only one way of reading products. Ingredients become a list whether they were sent as an array
+    or as its text.
+    """
+    feed = output or new_folder(spark, "product_feed")
     listed = dict.fromkeys(("id", "name", "ingredients"), documents.text_at)
     snapshot = read_fields(lines_to_parse(spark, data_dir, "products_json"), listed, keep_corrupt=False).select(*listed)
     export(products.snapshot_as_events(snapshot, taken_at), f"{feed}/snapshot", "json")
@@ -153,7 +176,10 @@ def product_snapshot_to_feed(
 
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fields of the landed JSON files without loading them: since when, how often, and of which kinds."""
+    """Show how the fields of the landed JSON files have drifted, before any table is designed for them.
+
+    For each folder and field: the first delivery that had it, how many files and lines do, and the kinds of value seen.
+    """
     landing = new_folder(spark, "landing")
     lines = load_table(spark, data_dir, "landing_lines").where(F.col("folder").isin(*JSON_FOLDERS))
     land_lines(lines, landing, subfolders=["folder"])
@@ -161,7 +187,10 @@ def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_document_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pull fields out of nested store documents: odd keys, nested objects, positions and a field of every element."""
+    """Flatten the parts of the nested store documents that analysts ask for.
+
+    The documents have no fixed schema, so each column is a path, and is null where a document lacks it.
+    """
     document = F.col("document")
     return documents.with_document(lines_to_parse(spark, data_dir, "store_docs"), "line").select(
         "file_name",
@@ -177,8 +206,14 @@ def store_document_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def warehouse_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the fact, product and store CSV exports, whose headers vary, into a fresh database; return the facts."""
+def warehouse_csv_load(
+    spark: SparkSession, data_dir: str, database_name: str | None = None, reset: bool = False
+) -> DataFrame:
+    """Fill the warehouse's fact, product and store tables from CSV exports, and return the facts.
+
+    The exports differ in quoting, column order and columns, so each line is read by the header of its own file. Files
+    loaded before are skipped unless ``reset`` drops the database first.
+    """
     sources = {
         "fact_sales": ("facts_csv", APOSTROPHE_QUOTED, [*FACT_COLUMNS, "payment_method"]),
         "dim_products": ("products_csv", APOSTROPHE_QUOTED, PRODUCT_DIMENSION_COLUMNS),
@@ -188,30 +223,32 @@ def warehouse_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
         table: CsvExport(lines_to_parse(spark, data_dir, folder), dialect, columns)
         for table, (folder, dialect, columns) in sources.items()
     }
-    database = load_warehouse(spark, unique_name("warehouse"), shared_folder(spark), exports, reset=True)
+    database = load_warehouse(spark, database_name or unique_name("warehouse"), shared_folder(spark), exports, reset)
     return database.read("fact_sales").select(*exports["fact_sales"].expected)
 
 
-def product_dimension_csv_load(spark: SparkSession, data_dir: str, dialect: Dialect = APOSTROPHE_QUOTED) -> DataFrame:
-    """Load the product dimension from CSV files quoted with apostrophes, keeping every value as written."""
+def product_dimension_csv_load(
+    spark: SparkSession, data_dir: str, database: Database | None = None, dialect: Dialect = APOSTROPHE_QUOTED
+) -> DataFrame:
+    """Fill the product dimension from its CSV exports, which quote with apostrophes.
+
+    Values are neither trimmed nor typed, and double quotes inside them are left as they are.
+    """
     lines = lines_to_parse(spark, data_dir, "products_csv")
-    database = Database.fresh(spark, "warehouse")
+    database = database or Database.fresh(spark, "warehouse")
     table = load_csv_once(database, "dim_products", lines, dialect, PRODUCT_DIMENSION_COLUMNS)
     return table.select(*PRODUCT_DIMENSION_COLUMNS)
 
 
-def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the laboratory's CSV export with the types that fit all its rows, and describe the resulting columns."""
+def csv_type_inference(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Give the laboratory's untyped export a typed table, and return each column's type and fill.
+
+    Types are chosen from all rows rather than a sample, since one odd value at the end would otherwise be lost.
+    """
     text = parse_csv(lines_to_parse(spark, data_dir, "samples_csv")).select("record.*")
     if not text.columns:
         return column_fill(text)
+    database = database or Database.fresh(spark, "laboratory")
     with cached(text):
-        table = Database.fresh(spark, "laboratory").save("samples", apply_types(text, infer_types(text)))
+        table = database.save("samples", apply_types(text, infer_types(text)))
     return column_fill(table)
-
-
-def facts_csv_round_trip(spark: SparkSession, data_dir: str, dialect: Dialect = APOSTROPHE_QUOTED) -> DataFrame:
-    """Export the fact table as CSV files and load those into another warehouse, where every value is text."""
-    database = Database.fresh(spark, "warehouse")
-    write_csv(load_table(spark, data_dir, "sale_facts").select(*FACT_COLUMNS), database.path("export"), dialect)
-    return load_csv_once(database, "fact_sales", read_lines(spark, database.path("export")), dialect, FACT_COLUMNS)

@@ -143,11 +143,3 @@ CSV_TYPE_INFERENCE = rf"""
     FROM headers LEFT JOIN cells USING (column_name)
     GROUP BY column_name
 """
-
-FACTS_CSV_ROUND_TRIP = """
-    SELECT nullif(COLUMNS(*)::VARCHAR, '')
-    FROM (
-        SELECT customer_skey, slocation_skey, sale_id, ts, order_source, order_state, unique_customer_id, store_id
-        FROM sale_facts
-    )
-"""

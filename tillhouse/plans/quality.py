@@ -23,18 +23,21 @@ def _uploaded_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "sale_feed").withColumnRenamed("state", "order_state")
 
 
-def _sales_split_by_rules(spark: SparkSession, data_dir: str) -> CheckedTable:
+def _sales_split_by_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> CheckedTable:
     feed = _uploaded_sales(spark, data_dir)
     rules = [rule.or_drop() for rule in sales.SALE_RULES]
-    table = CheckedTable(spark, f"{new_folder(spark, 'checked')}/sales", feed.schema, rules)
+    table = CheckedTable(spark, f"{output or new_folder(spark, 'checked')}/sales", feed.schema, rules)
     table.append(feed, WHOLE_FEED)
     return table
 
 
-def expectation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store sales, items and stores under their warn-only rules, and return each rule's passes and failures."""
+def expectation_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Measure how the uploads, their items and the store list fare under the warning rules.
+
+    All rows are stored whatever they break; the counts come back from the event log.
+    """
     feed = load_table(spark, data_dir, "sale_feed")
-    folder = new_folder(spark, "checked")
+    folder = output or new_folder(spark, "checked")
     datasets = {
         "sales": (sales.clean_sales(feed), sales.SALE_RULES),
         "items": (sales.sale_items(use_all_cores(feed)), sales.ITEM_RULES),
@@ -52,23 +55,32 @@ def expectation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.select("dataset", F.col("name").alias("rule"), "passed_records", "failed_records")
 
 
-def sales_drop_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store only the sales that pass every rule. The dropped ones are counted in the table's event log."""
-    kept = _sales_split_by_rules(spark, data_dir).read()
+def sales_drop_invalid(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Return the uploads that have a well-formed store id and a final state.
+
+    The others are left out, and counted in the table's event log.
+    """
+    kept = _sales_split_by_rules(spark, data_dir, output).read()
     return kept.select("id", "ts", "store_id", "customer_id", "order_source", "order_state")
 
 
-def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the sales into a valid table and a quarantine, and return the latter with the rules each row broke."""
-    quarantine = _sales_split_by_rules(spark, data_dir).read_quarantine()
+def sales_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Return the uploads that were held back from the valid table, each with the rules it broke.
+
+    They are stored whole, so that they can be mended and sent again.
+    """
+    quarantine = _sales_split_by_rules(spark, data_dir, output).read_quarantine()
     return quarantine.select("id", "ts", "store_id", F.col("order_state").alias("state"), "batch_no", "failed_rules")
 
 
-def sales_fail_on_violation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append deliveries until one breaks the hard rule on store ids, and report what became of each."""
+def sales_fail_on_violation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store deliveries in order until one has a malformed store id, and report what became of each.
+
+    That delivery leaves no row behind and the later ones are not tried, so the table never has a gap.
+    """
     feed = load_table(spark, data_dir, "sale_feed")
     rule = sales.STORE_ID_LENGTH.or_fail()
-    table = CheckedTable(spark, f"{new_folder(spark, 'checked')}/sales", feed.schema, [rule])
+    table = CheckedTable(spark, f"{output or new_folder(spark, 'checked')}/sales", feed.schema, [rule])
     outcomes = []
     deliveries = each_delivery(feed, "batch_no")
     for batch_no, rows in deliveries:
@@ -85,9 +97,13 @@ def sales_fail_on_violation(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.join(stored, "batch_no", "left").fillna({"stored_rows": 0})
 
 
-def flow_progress_logging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the sales through a dropping and a warning rule, and total their event log per delivery and rule."""
-    folder = new_folder(spark, "logged")
+def flow_progress_logging(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Account for every delivery of the sales stream: rows written, rows dropped and each rule's results.
+
+    A malformed store id drops a row, and an unexpected state only warns. The totals come from the event log, and do not
+    depend on how the stream was cut into micro-batches.
+    """
+    folder = output or new_folder(spark, "logged")
     feed = Replay(_uploaded_sales(spark, data_dir), f"{folder}/landing")
     rules = [sales.STORE_ID_LENGTH.or_drop(), sales.STATE_ALLOWED]
     flow = CheckedFlow(feed.stream(), f"{folder}/sales", rules, f"{folder}/event_log", count_by=["batch_no"])
@@ -102,7 +118,7 @@ def flow_progress_logging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rule's passed and failed records per refresh event, newest first."""
+    """List the results of every rule in every logged refresh, newest first, for whoever is on call."""
     events = load_table(spark, data_dir, "flow_events")
     events.withColumn("place", place_in_file()).createOrReplaceTempView("refresh_event_log")
     # Sorting first means that events are parsed once, and their place lets the copies of one span several tasks.
@@ -111,5 +127,5 @@ def quality_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily failure rate of every rule and dataset in the refresh event log."""
+    """Show, day by day, what share of each dataset fails each rule, so that a slow decline gets noticed."""
     return daily_failure_rates(load_table(spark, data_dir, "flow_events"))

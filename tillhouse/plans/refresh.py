@@ -1,5 +1,6 @@
 """The bronze-to-gold refresh, end to end."""
 
+from dataclasses import astuple, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,35 +13,62 @@ from tillhouse.workspace import new_folder, unique_name
 REPORT_TIME = datetime(2025, 3, 28, 9, 30)
 
 
+@dataclass(frozen=True)
+class Locations:
+    """Where files land, where the tables are kept, and the database that names them."""
+
+    landing: str
+    output: str
+    database: str
+
+    @classmethod
+    def fresh(cls, spark: SparkSession) -> "Locations":
+        """Unused locations in the shared folder."""
+        folder = new_folder(spark, "retail")
+        return cls(f"{folder}/landing", f"{folder}/tables", unique_name("retail"))
+
+
 def _feeds(spark: SparkSession, data_dir: str, with_weather: bool = True) -> Feeds:
     tables = ["sale_feed", "store_locations", "product_changes", *(["weather_responses"] if with_weather else [])]
     return Feeds(*[load_table(spark, data_dir, name) for name in tables])
 
 
-def _landed_medallion(feeds: Feeds) -> Medallion:
-    spark = feeds.sales.sparkSession
-    folder = new_folder(spark, "medallion")
-    ingest(feeds, f"{folder}/landing")
-    return Medallion(spark, f"{folder}/landing", f"{folder}/tables", unique_name("retail"))
+def retail_medallion_refresh(
+    spark: SparkSession, data_dir: str, locations: Locations | None = None, full_refresh: bool = False
+) -> DataFrame:
+    """Land all four feeds, refresh the fourteen tables, and return each day's takings and temperature.
 
+    Run again on the same ``locations``, it takes only the deliveries that are new. ``full_refresh`` rebuilds every
+    table from the landed files instead, which is what a change of logic calls for.
+    """
+    locations = locations or Locations.fresh(spark)
+    ingest(_feeds(spark, data_dir), locations.landing)
+    return Medallion(spark, *astuple(locations), full_refresh).refresh().read("daily_sales_and_weather")
 
-def retail_medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land all four feeds, refresh the fourteen tables, and return the daily sales and weather."""
-    return _landed_medallion(_feeds(spark, data_dir)).refresh().read("daily_sales_and_weather")
 
+def country_sales_refresh(spark: SparkSession, data_dir: str, locations: Locations | None = None) -> DataFrame:
+    """Refresh only the sales, store and product tables, and return how many sales each country made.
 
-def country_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land sales, stores and product changes, refresh their tables, and return the number of sales per country."""
-    medallion = _landed_medallion(_feeds(spark, data_dir, with_weather=False))
-    return medallion.refresh_country_sales().read("country_sales")
+    It leaves out baskets and weather, the costly half of the full refresh, so it can be run more often.
+    """
+    locations = locations or Locations.fresh(spark)
+    ingest(_feeds(spark, data_dir, with_weather=False), locations.landing)
+    return Medallion(spark, *astuple(locations)).refresh_country_sales().read("country_sales")
 
 
 def ingest_transform_report(
-    spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME, first_run_up_to: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    locations: Locations | None = None,
+    now: datetime = REPORT_TIME,
+    first_run_up_to: int = 4,
 ) -> DataFrame:
-    """Run the daily workflow on the earlier deliveries and again on all, and return each store's recent sales."""
+    """Run the daily workflow on two days, and return the second day's count of recent sales per store.
+
+    The first run sees the deliveries up to ``first_run_up_to``. The second adds the rest to the same tables, and
+    reports just what a single run over everything would.
+    """
+    locations = locations or Locations.fresh(spark)
     feeds = _feeds(spark, data_dir)
-    folder = new_folder(spark, "workflow")
-    places = (f"{folder}/landing", f"{folder}/tables", unique_name("retail"))
-    run_workflow(feeds.up_to(first_run_up_to), *places, now)
-    return run_workflow(feeds, *places, now)
+    run_workflow(feeds.up_to(first_run_up_to), *astuple(locations), now)
+    return run_workflow(feeds, *astuple(locations), now)

@@ -7,16 +7,16 @@ from tillhouse.sources.tables import load_table
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each training run, child runs included, with its status, parameters and final metrics."""
+    """Put each training run on one line: where it belongs, how it ended, its settings and its last metrics."""
     events = load_table(spark, data_dir, "tracking_events")
     return summarize_runs(events, parameters=["max_depth", "learning_rate"], metrics=["loss", "val_roc_auc"])
 
 
 def best_and_worst_runs(spark: SparkSession, data_dir: str, metric: str = "val_roc_auc") -> DataFrame:
-    """Each experiment's best and worst finished run."""
+    """Name the finished runs with the highest and the lowest metric in each experiment."""
     return extreme_runs(load_table(spark, data_dir, "tracking_events"), metric)
 
 
 def model_current_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current stage of every model version, and which version serves production."""
+    """Show where every model version stands now, and which one production is using."""
     return current_stages(load_table(spark, data_dir, "tracking_events")).drop("run_id")

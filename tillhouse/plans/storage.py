@@ -11,12 +11,18 @@ from tillhouse.sources.tables import export, file_detail, load_table, place_in_f
 from tillhouse.workspace import new_folder
 
 
-def landing_partition_overwrite(spark: SparkSession, data_dir: str, rerun_month: str = "2025-03") -> DataFrame:
-    """Write one JSON output per store and month, rerun one month with its completed sales, and count what is left."""
+def landing_partition_overwrite(
+    spark: SparkSession, data_dir: str, output: str | None = None, rerun_month: str = "2025-03"
+) -> DataFrame:
+    """Hand over sales as JSON per store and month, redo one month, and count what each output then holds.
+
+    The second pass has only that month's completed sales. It replaces the outputs it has rows for and touches no other
+    file.
+    """
     month = F.when(parse_second(F.col("ts")).isNotNull(), F.substring("ts", 1, 7))
     sales = load_table(spark, data_dir, "sale_feed").withColumn("month", month)
     placed = sales.where(F.col("month").isNotNull() & F.col("store_id").rlike(r"\A[A-Z0-9]{5}\z"))
-    path = new_folder(spark, "monthly")
+    path = output or new_folder(spark, "monthly")
     outputs = ["store_id", "month"]
     is_completed = F.col("state") == "COMPLETED"
     replace_partitions(placed, path, "json", outputs)
@@ -26,15 +32,20 @@ def landing_partition_overwrite(spark: SparkSession, data_dir: str, rerun_month:
     )
 
 
-def order_documents_export(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
-    """Nest order lines into their orders, export the documents as JSON Lines, and summarize each as read back."""
+def order_documents_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: int | None = None
+) -> DataFrame:
+    """Turn orders and their lines into one JSON document per order, and summarize the documents as written.
+
+    Lines keep their order inside a document, and an order without lines has an empty list.
+    """
     headers = load_table(spark, data_dir, "orders").selectExpr(
         "o_orderkey AS id", "o_custkey AS customer_id", "o_orderstatus AS state"
     )
     items = load_table(spark, data_dir, "lineitem").selectExpr(
         "l_orderkey AS sale_id", "l_linenumber AS position", "l_partkey AS id", "l_extendedprice AS cost"
     )
-    exported = export(order_documents(headers, items), new_folder(spark, "orders"), "json", files)
+    exported = export(order_documents(headers, items), output or new_folder(spark, "orders"), "json", files)
     total_cost = F.aggregate(
         "sale_items.cost", F.lit(None).cast("double"), lambda total, cost: F.coalesce(total + cost, total, cost)
     )
@@ -46,24 +57,33 @@ def order_documents_export(spark: SparkSession, data_dir: str, files: int | None
     )
 
 
-def table_catalog_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the sales as a bronze table, document it, and describe it from the catalog."""
-    database = Database.fresh(spark, "documented")
+def table_catalog_describe(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Store the uploads as a documented bronze table, and return what the catalog tells a reader about it."""
+    database = database or Database.fresh(spark, "documented")
     database.save("bronze_sales", load_table(spark, data_dir, "sale_feed"))
     database.annotate("bronze_sales", {"id": "sale identifier"}, comment="All uploaded sales", quality="bronze")
     return database.describe("bronze_sales")
 
 
 def table_file_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the sales with each delivery in files of its own, and report its rows, files and bytes."""
+    """Store the uploads by delivery, and measure each delivery's files.
+
+    Many small files or one very large one is the usual reason why a table reads slowly.
+    """
     sales = load_table(spark, data_dir, "sale_feed")
     path = new_folder(spark, "sales")
     sales.write.partitionBy("batch_no").parquet(path)
     return file_detail(spark.read.schema(sales.schema).parquet(path), by=["batch_no"])
 
 
-def sales_sample_table(spark: SparkSession, data_dir: str, share: float = 0.05, seed: int = 42) -> DataFrame:
-    """Keep a sample of the sales for quick experiments. The same files give the same sample on any cluster."""
+def sales_sample_table(
+    spark: SparkSession, data_dir: str, database: Database | None = None, share: float = 0.05, seed: int = 42
+) -> DataFrame:
+    """Draw a small share of the uploads for trying things out, unless such a table exists already.
+
+    A row is drawn by its place in its file, so the same files give the same sample on a cluster of any size.
+    """
     sample = load_table(spark, data_dir, "sale_feed").where(keyed_uniform(seed, place_in_file()) < share)
-    stored = Database.fresh(spark, "experiments").save_if_absent("sales_sample", sample)
+    database = database or Database.fresh(spark, "experiments")
+    stored = database.save_if_absent("sales_sample", sample)
     return stored.select("id", "store_id", "ts", "state", "batch_no")

@@ -17,10 +17,8 @@ from tillhouse.workspace import new_folder
 WAVES = 3
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str, number: Column | str = "batch_no") -> tuple[Replay, str]:
-    """A table as a feed that arrives in waves, and a folder for the tables made from it."""
-    folder = new_folder(spark, table)
-    return Replay(use_all_cores(load_table(spark, data_dir, table)), f"{folder}/landing", number), folder
+def _replay(spark: SparkSession, data_dir: str, table: str, output: str, number: Column | str = "batch_no") -> Replay:
+    return Replay(use_all_cores(load_table(spark, data_dir, table)), f"{output}/landing", number)
 
 
 def _drained_after_each_wave(feed: Replay, flows: Sequence[Flow]) -> DataFrame:
@@ -31,49 +29,82 @@ def _drained_after_each_wave(feed: Replay, flows: Sequence[Flow]) -> DataFrame:
     return flows[-1].read()
 
 
-def silver_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the last version of every sale, from a stream with replays, amendments and late rows."""
-    feed, output = _replay(spark, data_dir, "sale_feed")
+def silver_sales_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Maintain one row per sale while the tills resend, correct and amend their uploads.
+
+    The upload with the latest time wins, and among equal times the later delivery, however late either arrives. Uploads
+    with an unreadable time cannot be ordered and go to the table's ``rejected`` folder.
+    """
+    output = output or new_folder(spark, "stream")
+    feed = _replay(spark, data_dir, "sale_feed", output)
     return _drained_after_each_wave(feed, [silver.sales_flow(sales.clean_sales(feed.stream()), output)])
 
 
-def silver_sale_items_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten streamed sales into checked items, and keep the last version of every basket position."""
-    feed, output = _replay(spark, data_dir, "sale_feed")
+def silver_sale_items_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Maintain one row per basket position from the stream of uploads.
+
+    Every uploaded item is first appended to a clean table, where custom juices without ingredients are counted. A
+    position then takes its values from the last upload that has it, so a shorter basket does not remove the items
+    beyond its end.
+    """
+    output = output or new_folder(spark, "stream")
+    feed = _replay(spark, data_dir, "sale_feed", output)
     clean = silver.clean_items_flow(feed.stream(), output)
     return _drained_after_each_wave(feed, [clean, silver.items_flow(clean.stream(), output)])
 
 
-def silver_stores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the store list through bronze to silver, tagging each store's country and checking its id."""
-    feed, output = _replay(spark, data_dir, "store_locations", F.lit(0))
+def silver_stores_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Pass the store list through bronze and silver, adding each store's country and a check of its id.
+
+    A bad id only warns: no row is dropped or merged, because sales may refer to any of them.
+    """
+    output = output or new_folder(spark, "stream")
+    feed = _replay(spark, data_dir, "store_locations", output, F.lit(0))
     bronze = AppendFlow(stores.with_country(feed.stream()), f"{output}/bronze_stores")
     checked = _drained_after_each_wave(feed, [bronze, silver.stores_flow(bronze.stream(), output)])
     return checked.drop("current_record", "start_date", "end_date")
 
 
-def silver_products_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a type 2 history of the products, from a stream with sparse updates, deletes and late events."""
-    feed, output = _replay(spark, data_dir, "product_changes")
+def silver_products_history_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Maintain the intervals in which each product had its name and ingredients, as change events arrive.
+
+    This is what lets an old sale be shown with the product as it was. An event that comes late splits the interval in
+    which it falls.
+    """
+    output = output or new_folder(spark, "stream")
+    feed = _replay(spark, data_dir, "product_changes", output)
     return _drained_after_each_wave(feed, [silver.products_flow(feed.stream(), output)])
 
 
-def product_current_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep only today's product list from the same stream, remembering deletes so that late events cannot undo them."""
-    feed, output = _replay(spark, data_dir, "product_changes")
+def product_current_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Maintain only the products that exist now, from the same change events.
+
+    Deletes are remembered, so that a late event cannot bring a product or its old values back.
+    """
+    output = output or new_folder(spark, "stream")
+    feed = _replay(spark, data_dir, "product_changes", output)
     return _drained_after_each_wave(feed, [silver.current_products_flow(feed.stream(), output)])
 
 
-def silver_weather_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten streamed weather answers into hours, and keep the last known reading per place and hour."""
-    feed, output = _replay(spark, data_dir, "weather_responses")
+def silver_weather_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Maintain the best known reading for every place and hour, as overlapping weather answers arrive.
+
+    Each value comes from the last answer that has one, so a gap in a newer answer erases nothing.
+    """
+    output = output or new_folder(spark, "stream")
+    feed = _replay(spark, data_dir, "weather_responses", output)
     clean = silver.clean_weather_flow(weather.weather_documents(feed.stream()), output)
     return _drained_after_each_wave(feed, [clean, silver.weather_flow(clean.stream(), output)])
 
 
-def clean_sales_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a bronze and a clean flow running while deliveries arrive, each taking its upstream's new rows."""
-    feed, output = _replay(spark, data_dir, "sale_feed")
+def clean_sales_continuous(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep a bronze flow and a clean flow running, and return the clean sales once all deliveries are through.
+
+    Nothing is restarted between deliveries, which keeps the delay low. The clean flow reads only what bronze has newly
+    stored.
+    """
+    output = output or new_folder(spark, "stream")
+    feed = _replay(spark, data_dir, "sale_feed", output)
     bronze = AppendFlow(feed.stream(), f"{output}/bronze_sales")
     clean = AppendFlow(sales.clean_sales(bronze.stream()).drop("batch_no"), f"{output}/clean_sales")
     with running([bronze, clean], every="50 milliseconds") as catch_up:
@@ -82,9 +113,14 @@ def clean_sales_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.read()
 
 
-def approx_store_distinct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each store's rows, and estimates of its distinct sales and loyalty customers, in bounded space."""
-    feed, output = _replay(spark, data_dir, "sale_feed")
+def approx_store_distinct_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Track how many uploads, different sales and different loyalty customers each store has had.
+
+    Exact distinct counts would have to keep every id for ever. Sketches keep a fixed amount per store and are within
+    about 2%.
+    """
+    output = output or new_folder(spark, "stream")
+    feed = _replay(spark, data_dir, "sale_feed", output)
     counted = {
         "approx_sales": F.col("id"), "approx_customers": F.nullif("customer_id", F.lit(sales.ANONYMOUS_CUSTOMER))
     }

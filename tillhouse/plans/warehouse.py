@@ -1,6 +1,5 @@
 """Views, parameters, alerts and functions on the warehouse's fact table."""
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from tillhouse.functions.times import parse_second
 from tillhouse.functions.user_defined import define_lookup_function, with_python_column
 from tillhouse.operators.ordering import number_rows
 from tillhouse.retail import warehouse
+from tillhouse.retail.customers import email_slug
 from tillhouse.sources.catalog import Database
 from tillhouse.sources.tables import load_table, place_in_file
 
@@ -25,14 +25,20 @@ def _warehouse_after_bulk_load(spark: SparkSession, data_dir: str) -> tuple[Data
 
 
 def orders_by_city_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Define the view of order counts on the bulk load, insert the later loads, and read the view."""
+    """Count orders per store, source and state through a view that was stored before most loads arrived.
+
+    Being a view, it needs no refresh to show them.
+    """
     database, later_loads = _warehouse_after_bulk_load(spark, data_dir)
     database.insert("fact_sales", later_loads)
     return database.read("orders_by_city")
 
 
 def cancellation_alert(spark: SparkSession, data_dir: str, threshold: int = 5) -> DataFrame:
-    """Evaluate the alert on cancelled orders before and after the later loads are inserted."""
+    """Flag the stores and sources with more than ``threshold`` cancelled orders once the later loads are in.
+
+    The count from before those loads is shown beside it, to tell a new problem from an old one.
+    """
     database, later_loads = _warehouse_after_bulk_load(spark, data_dir)
     before = database.save("last_alert", warehouse.cancellation_alert(database.read("orders_by_city"), threshold))
     database.insert("fact_sales", later_loads)
@@ -45,14 +51,14 @@ def cancellation_alert(spark: SparkSession, data_dir: str, threshold: int = 5) -
 
 
 def orders_by_city_above_threshold(spark: SparkSession, data_dir: str, threshold: int = 5) -> DataFrame:
-    """Order counts by store, source, state and city, for the groups above a threshold."""
+    """Count orders per store, source and state, leaving out the groups of at most ``threshold`` orders."""
     facts = load_table(spark, data_dir, "sale_facts")
     stores = load_table(spark, data_dir, "store_locations")
     return warehouse.orders_by_city_above(facts, stores, threshold)
 
 
 def facts_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the whole fact table, newest first."""
+    """Give every fact its position in time, the newest being 1 and those with unreadable times last."""
     ties = ("sale_id", "store_id", "order_state")
     facts = load_table(spark, data_dir, "sale_facts").select(
         parse_second(F.col("ts")).alias("ts"), *ties, place_in_file().alias("place")
@@ -61,7 +67,7 @@ def facts_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_function_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Define a SQL function that looks up a customer's last name, and call it for every fact."""
+    """Put a last name to every fact through the SQL function ``lastname_of``, which spares analysts the join."""
     load_table(spark, data_dir, "customer_profiles").createOrReplaceTempView("exported_customers")
     define_lookup_function(spark, "lastname_of", "exported_customers", key="id", value="customer_lastname")
     return spark.sql(
@@ -70,14 +76,9 @@ def sql_function_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def email_slug(address: str | None) -> str | None:
-    """The part of an address before its last ``@``, with each run of non-word characters as one underscore."""
-    return address and re.sub(r"\W+", "_", address.rpartition("@")[0] or address)
-
-
 def custom_function_email_slug(
     spark: SparkSession, data_dir: str, rule: Callable = email_slug, result_type: str = "string"
 ) -> DataFrame:
-    """Fill a column from the caller's own Python rule, by default one that turns addresses into safe names."""
+    """Apply a Python rule to every customer's email address; the default makes names that are safe for folders."""
     customers = load_table(spark, data_dir, "customer_profiles").select("id", "export_no", "customer_email")
     return with_python_column(customers, "slug", rule, result_type, "customer_email")

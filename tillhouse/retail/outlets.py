@@ -17,17 +17,22 @@ OUTLET_CHANGES = ChangeRules(
 )
 
 
+def exported_outlets(lines: DataFrame) -> DataFrame:
+    """Every well-formed line of the exports that has an id, with its place among them."""
+    records = parse_csv(lines, expected=[*OUTLET_CHANGES.keys, *OUTLET_CHANGES.columns])
+    return records.select(*OUTLET_CHANGES.sequence_by, "record.*").where("id IS NOT NULL")
+
+
 def rebuild_outlets(database: Database, lines: DataFrame) -> VersionedTable:
     """Replace the table ``outlets``: create it from the first export, bring it up to date, and clean it.
 
     Every step is a version of the returned table. Also written are ``outlets_per_country`` and ``outlet_cleanup``,
-    the change feed of the cleaning. The parsed exports can be queried as the temporary view ``outlet_export``.
+    the change feed of the cleaning. The parsed lines are the temporary view ``<database>_outlet_export``.
     """
     spark = database.spark
-    records = parse_csv(lines, expected=[*OUTLET_CHANGES.keys, *OUTLET_CHANGES.columns])
-    records.select(*OUTLET_CHANGES.sequence_by, "record.*").createOrReplaceTempView("outlet_export")
+    exported_outlets(lines).createOrReplaceTempView(f"{database.name}_outlet_export")
 
-    with cached(spark.sql("SELECT * FROM outlet_export WHERE id IS NOT NULL")) as exported:
+    with cached(spark.sql(f"SELECT * FROM {database.name}_outlet_export")) as exported:
         first_export = apply_changes(exported.where("batch_no = 0"), OUTLET_CHANGES)
         table = VersionedTable(spark, database.path(unique_name("outlets")), first_export.schema)
         table.insert(first_export)

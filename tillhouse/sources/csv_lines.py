@@ -44,14 +44,6 @@ class Dialect:
     quote: str = '"'
 
 
-def write_csv(rows: DataFrame, folder: str, dialect: Dialect = Dialect()) -> None:
-    """Replace the CSV export in a folder by files with headers, in which no value is trimmed."""
-    quoting = {"sep": dialect.delimiter, "quote": dialect.quote, "escape": dialect.quote, "emptyValue": ""}
-    rows.write.csv(
-        folder, "overwrite", header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **quoting
-    )
-
-
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all text files below a folder, numbered from 0 within each file.
 

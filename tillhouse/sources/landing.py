@@ -27,7 +27,8 @@ def land_in_waves(
     """Land one subfolder per delivery ``number``, in ascending order, pausing after each wave of deliveries.
 
     Without ``waves`` every delivery is a wave. All are written in one pass, out of sight of readers, and then appear
-    one by one. A delivery that has landed before is skipped, so repeating a failed call doubles no row.
+    one by one. A delivery that has landed before is skipped, so repeating a failed call doubles no row. With nothing
+    to land there is still one pause, in which the caller can finish what such a call left.
     """
     landing = Folder(rows.sparkSession, folder).create()
     number = F.col(number) if isinstance(number, str) else number
@@ -35,6 +36,8 @@ def land_in_waves(
     with landing.staging() as staged:
         pending.write.partitionBy(_DELIVERY, *split_by).format(file_format).save(staged.path)
         numbers = _delivery_numbers(staged)
+        if not numbers:
+            yield []
         for wave in batched(numbers, max(1, ceil(len(numbers) / waves)) if waves else 1):
             for delivery in wave:
                 landing.publish(f"{staged.path}/{_DELIVERY}={delivery}", f"{_DELIVERY}={delivery}")
