@@ -142,9 +142,10 @@ def test_an_export_replaces_the_last_one_with_the_files_asked_for(spark, tmp_pat
     assert_rows(exported, [(n,) for n in range(60)])
 
 
-def test_a_rerun_leaves_the_files_of_other_partitions(frame, tmp_path):
+def test_a_rerun_leaves_the_files_of_other_partitions(spark, frame, tmp_path):
     def write(rows):
-        return replace_partitions(frame(rows, "n int, store string"), f"{tmp_path}/out", "json", ["store"])
+        replace_partitions(frame(rows, "n int, store string"), f"{tmp_path}/out", "json", ["store"])
+        return spark.read.json(f"{tmp_path}/out", "n int, store string")
 
     before = write([(1, "007"), (2, "b")]).inputFiles()
     after = write([(3, "b")])

@@ -14,8 +14,9 @@ from tillhouse.operators import distribution
 from tillhouse.operators.changes import diff_snapshots
 from tillhouse.retail.customers import store_exports
 from tillhouse.retail.outlets import rebuild_outlets
+from tillhouse.sources.history import Stamp
 from tillhouse.sources.tables import load_table
-from tillhouse.sources.versioned import NullConstraintError, RepeatedKeyError, Stamp, VersionedTable
+from tillhouse.sources.versioned import NullConstraintError, RepeatedKeyError, VersionedTable
 from tillhouse.workspace import new_folder
 
 SCHEMA = "id int, a string, b string"

@@ -2,6 +2,9 @@
 
 The views show each caller what they are meant to see. They are no security boundary: whoever can read the files
 behind them, or set the caller, can see everything.
+
+Spark broadcasts a caller's groups or countries once it has measured them. Should it not, their ``REBALANCE`` hint lets
+it split the few, very large countries, as ``as_lookup`` explains.
 """
 
 import threading
@@ -51,7 +54,8 @@ def create_group_view(spark: SparkSession, view: str, customers: str, grants: st
         f"""
         SELECT * FROM {customers}
         WHERE {ANALYST_GROUP} IN (
-            SELECT DISTINCT object_key FROM {grants} WHERE action_type = 'MEMBER' AND grantee = {CALLER}
+            SELECT /*+ REBALANCE */ DISTINCT object_key
+            FROM {grants} WHERE action_type = 'MEMBER' AND grantee = {CALLER}
         )
         """,
     )
@@ -77,7 +81,7 @@ def create_masked_view(
         SELECT id, creation_date, country, gender, age_group, {", ".join(map(masked, PERSONAL_COLUMNS))}
         FROM {customers}
         JOIN (
-            SELECT country_filter AS country, bool_or(gdpr_filter <=> 1) AS is_masked
+            SELECT /*+ REBALANCE */ country_filter AS country, bool_or(gdpr_filter <=> 1) AS is_masked
             FROM {permissions} WHERE analyst_email = {CALLER} GROUP BY country_filter
         ) USING (country)
         """,

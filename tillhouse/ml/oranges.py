@@ -13,6 +13,7 @@ from tillhouse.ml.features import FeatureSource, binary_label, write_feature_tab
 from tillhouse.ml.models import Classifier
 from tillhouse.ml.run_log import RunLog
 from tillhouse.ml.training import TrainedRun, Trainer
+from tillhouse.operators.distribution import use_all_cores
 from tillhouse.session import run_together
 from tillhouse.sources.catalog import Database
 
@@ -84,7 +85,7 @@ class Study:
         """Store the features, look them up for every sample, label and split the samples, and store two of the sets."""
         features = store_features(database, samples)
         marks = {"label": binary_label(target, positive), "split": respondent_split()}
-        labelled = features.attach(samples.withColumns(marks).drop(target))
+        labelled = features.attach(use_all_cores(samples).withColumns(marks).drop(target))
         writes = [
             partial(database.save, f"{split}_samples", labelled.where(F.col("split") == split))
             for split in ("train", "validation")

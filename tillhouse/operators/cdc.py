@@ -104,7 +104,8 @@ def change_history(events: DataFrame, rules: ChangeRules) -> DataFrame:
     zero length. ``current_record`` is ``Y`` while there is none.
     """
     time = rules.sequence_by[0]
-    filled = carry_forward(net_changes(events, rules), rules.keys, time, rules.columns)
+    # is_live has no gaps to fill, but with it both readers of the net changes need the same columns and share a scan.
+    filled = carry_forward(net_changes(events, rules), rules.keys, time, [*rules.columns, "is_live"])
     return filled.where("is_live").select(
         *rules.keys,
         *[F.col(name)["value"].alias(name) for name in rules.columns],

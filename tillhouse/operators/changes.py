@@ -119,7 +119,7 @@ def fold_changes(
 
 def diff_snapshots(old: DataFrame, new: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """The changes that turn ``old`` into ``new``. Each holds a key at most once; null is a key like any other."""
-    key = F.struct(*map(column, keys)).alias("_key")
-    before = old.select(key, *carry, _image(old, carry).alias("old"))
-    after = new.select(key, _image(old, carry).alias("new"))
-    return changes_between(before.join(after, "_key", "full"), carry)
+    before = old.select(*keys, *carry, _image(old, carry).alias("old"))
+    after = new.select(*keys, _image(old, carry).alias("new"))
+    sides = [F.first(name, ignorenulls=True).alias(name) for name in (*carry, "old", "new")]
+    return changes_between(before.unionByName(after, allowMissingColumns=True).groupBy(*keys).agg(*sides), carry)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.governance import access, lineage
+from tillhouse.sources.history import Stamp
 from tillhouse.sources.tables import export, literal_rows, load_table
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.workspace import new_folder, unique_name

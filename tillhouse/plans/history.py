@@ -14,8 +14,9 @@ from tillhouse.retail.customers import HAS_LEFT, latest_profiles, store_exports
 from tillhouse.retail.outlets import rebuild_outlets
 from tillhouse.retail.warehouse import FACT_COLUMNS
 from tillhouse.sources.catalog import Database
+from tillhouse.sources.history import Stamp
 from tillhouse.sources.tables import each_delivery, literal_rows, load_table
-from tillhouse.sources.versioned import COMMIT_TIMESTAMP, NullConstraintError, Stamp, VersionedTable
+from tillhouse.sources.versioned import COMMIT_TIMESTAMP, NullConstraintError, VersionedTable
 from tillhouse.workspace import new_folder
 
 FIRST_EXPORT_TIME = datetime(2025, 4, 1)

@@ -26,7 +26,8 @@ def landing_partition_overwrite(
     outputs = ["store_id", "month"]
     is_completed = F.col("state") == "COMPLETED"
     replace_partitions(placed, path, "json", outputs)
-    stored = replace_partitions(placed.where((F.col("month") == rerun_month) & is_completed), path, "json", outputs)
+    replace_partitions(placed.where((F.col("month") == rerun_month) & is_completed), path, "json", outputs)
+    stored = spark.read.json(path, placed.schema)
     return stored.groupBy(*outputs).agg(
         F.count("*").alias("row_count"), F.count_if(is_completed).alias("completed_count")
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.distribution import use_all_cores
@@ -17,10 +17,6 @@ from tillhouse.workspace import new_folder
 WAVES = 3
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str, output: str, number: Column | str = "batch_no") -> Replay:
-    return Replay(use_all_cores(load_table(spark, data_dir, table)), f"{output}/landing", number)
-
-
 def _drained_after_each_wave(feed: Replay, flows: Sequence[Flow]) -> DataFrame:
     """Restart the flows after each wave, and return the table of the last one."""
     for _ in feed.waves(WAVES):
@@ -36,7 +32,7 @@ def silver_sales_stream(spark: SparkSession, data_dir: str, output: str | None =
     with an unreadable time cannot be ordered and go to the table's ``rejected`` folder.
     """
     output = output or new_folder(spark, "stream")
-    feed = _replay(spark, data_dir, "sale_feed", output)
+    feed = Replay(load_table(spark, data_dir, "sale_feed"), f"{output}/landing")
     return _drained_after_each_wave(feed, [silver.sales_flow(sales.clean_sales(feed.stream()), output)])
 
 
@@ -48,7 +44,7 @@ def silver_sale_items_stream(spark: SparkSession, data_dir: str, output: str | N
     beyond its end.
     """
     output = output or new_folder(spark, "stream")
-    feed = _replay(spark, data_dir, "sale_feed", output)
+    feed = Replay(use_all_cores(load_table(spark, data_dir, "sale_feed")), f"{output}/landing")
     clean = silver.clean_items_flow(feed.stream(), output)
     return _drained_after_each_wave(feed, [clean, silver.items_flow(clean.stream(), output)])
 
@@ -59,7 +55,7 @@ def silver_stores_stream(spark: SparkSession, data_dir: str, output: str | None
     A bad id only warns: no row is dropped or merged, because sales may refer to any of them.
     """
     output = output or new_folder(spark, "stream")
-    feed = _replay(spark, data_dir, "store_locations", output, F.lit(0))
+    feed = Replay(load_table(spark, data_dir, "store_locations"), f"{output}/landing", number=F.lit(0))
     bronze = AppendFlow(stores.with_country(feed.stream()), f"{output}/bronze_stores")
     checked = _drained_after_each_wave(feed, [bronze, silver.stores_flow(bronze.stream(), output)])
     return checked.drop("current_record", "start_date", "end_date")
@@ -72,7 +68,7 @@ def silver_products_history_stream(spark: SparkSession, data_dir: str, output: s
     which it falls.
     """
     output = output or new_folder(spark, "stream")
-    feed = _replay(spark, data_dir, "product_changes", output)
+    feed = Replay(load_table(spark, data_dir, "product_changes"), f"{output}/landing")
     return _drained_after_each_wave(feed, [silver.products_flow(feed.stream(), output)])
 
 
@@ -82,7 +78,7 @@ def product_current_stream(spark: SparkSession, data_dir: str, output: str | Non
     Deletes are remembered, so that a late event cannot bring a product or its old values back.
     """
     output = output or new_folder(spark, "stream")
-    feed = _replay(spark, data_dir, "product_changes", output)
+    feed = Replay(load_table(spark, data_dir, "product_changes"), f"{output}/landing")
     return _drained_after_each_wave(feed, [silver.current_products_flow(feed.stream(), output)])
 
 
@@ -92,7 +88,7 @@ def silver_weather_stream(spark: SparkSession, data_dir: str, output: str | None
     Each value comes from the last answer that has one, so a gap in a newer answer erases nothing.
     """
     output = output or new_folder(spark, "stream")
-    feed = _replay(spark, data_dir, "weather_responses", output)
+    feed = Replay(use_all_cores(load_table(spark, data_dir, "weather_responses")), f"{output}/landing")
     clean = silver.clean_weather_flow(weather.weather_documents(feed.stream()), output)
     return _drained_after_each_wave(feed, [clean, silver.weather_flow(clean.stream(), output)])
 
@@ -104,7 +100,7 @@ def clean_sales_continuous(spark: SparkSession, data_dir: str, output: str | Non
     stored.
     """
     output = output or new_folder(spark, "stream")
-    feed = _replay(spark, data_dir, "sale_feed", output)
+    feed = Replay(load_table(spark, data_dir, "sale_feed"), f"{output}/landing")
     bronze = AppendFlow(feed.stream(), f"{output}/bronze_sales")
     clean = AppendFlow(sales.clean_sales(bronze.stream()).drop("batch_no"), f"{output}/clean_sales")
     with running([bronze, clean], every="50 milliseconds") as catch_up:
@@ -120,7 +116,7 @@ def approx_store_distinct_sales(spark: SparkSession, data_dir: str, output: str
     about 2%.
     """
     output = output or new_folder(spark, "stream")
-    feed = _replay(spark, data_dir, "sale_feed", output)
+    feed = Replay(load_table(spark, data_dir, "sale_feed"), f"{output}/landing")
     counted = {
         "approx_sales": F.col("id"), "approx_customers": F.nullif("customer_id", F.lit(sales.ANONYMOUS_CUSTOMER))
     }

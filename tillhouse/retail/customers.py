@@ -7,8 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.cdc import ChangeRules, apply_changes
+from tillhouse.sources.history import Stamp
 from tillhouse.sources.tables import each_delivery
-from tillhouse.sources.versioned import Stamp, VersionedTable
+from tillhouse.sources.versioned import VersionedTable
 
 CUSTOMER_SCHEMA = (
     "id bigint, creation_date string, customer_firstname string, customer_lastname string, country string, "

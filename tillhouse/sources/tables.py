@@ -48,14 +48,13 @@ def export(rows: DataFrame, path: str, file_format: str, files: int | None = Non
     return rows.sparkSession.read.schema(rows.schema).format(file_format).load(path)
 
 
-def replace_partitions(rows: DataFrame, path: str, file_format: str, by: Sequence[str]) -> DataFrame:
-    """Write one folder per value of ``by``, replace only the folders that get rows, and return a scan of all.
+def replace_partitions(rows: DataFrame, path: str, file_format: str, by: Sequence[str]) -> None:
+    """Write one folder per value of ``by``, replacing only the folders that get rows.
 
     Rebalancing gives a small partition one file and spreads a large one over many tasks.
     """
     writer = rows.hint("rebalance", *map(F.col, by)).write.partitionBy(*by).format(file_format)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
-    return rows.sparkSession.read.schema(rows.schema).format(file_format).load(path)
 
 
 def file_detail(scan: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -6,23 +6,21 @@ all. The table at a version is the rows added up to it, anti-joined with the ids
 time is assumed.
 """
 
-import json
-from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from datetime import UTC, datetime
+from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.sql_text import identifier, identifiers
-from tillhouse.functions.times import as_utc
 from tillhouse.operators import changes
 from tillhouse.operators.changes import CHANGE_TYPE, DELETE, INSERT, POSTIMAGE, PREIMAGE, Expression
 from tillhouse.operators.columns import column, conform, missing_fields
 from tillhouse.operators.distribution import as_lookup, broadcast_if_small, key_filter
 from tillhouse.sources.catalog import Database
+from tillhouse.sources.history import COMPACT, NEXT, History, Stamp, Version
 from tillhouse.sources.storage import Folder
 
 COMMIT_VERSION = "_commit_version"
@@ -36,10 +34,6 @@ _ROW_ID_BYTES = 48
 _BOOKKEEPING = (
     f"_added_in int, _row_no bigint, {COMMIT_TIMESTAMP} timestamp, {COMMIT_VERSION} int, {CHANGE_TYPE} string"
 )
-_HISTORY = (
-    "version int, commit_time timestamp, operation string, "
-    "inserted_rows bigint, updated_rows bigint, deleted_rows bigint, table_rows bigint"
-)
 
 
 class NullConstraintError(ValueError):
@@ -55,70 +49,9 @@ class RepeatedKeyError(ValueError):
     """Rows that must have distinct keys do not."""
 
 
-@dataclass(frozen=True)
-class Stamp:
-    """How a statement is recorded. By default it takes the next number and the present time.
-
-    A statement with the ``batch_id`` of a stream is skipped if the table has already taken that batch.
-    """
-
-    version: int | None = None
-    time: datetime | None = None
-    batch_id: int | None = None
-
-
-NEXT = Stamp()
-
-
-@dataclass(frozen=True)
-class Version:
-    """The history record of one version. Columns keep the name in ``stored_schema`` when they are renamed."""
-
-    version: int | None = None
-    commit_time: str | None = None
-    operation: str | None = None
-    stored_schema: str = StructType().json()
-    names: list[str] = field(default_factory=list)
-    required: list[str] = field(default_factory=list)
-    inserted_rows: int = 0
-    updated_rows: int = 0
-    deleted_rows: int = 0
-    table_rows: int = 0
-    base_version: int | None = None
-    removed_since_base: int = 0
-    last_batch_id: int = -1
-
-    @property
-    def stored_fields(self) -> list[StructField]:
-        """The columns as they are named in the files."""
-        return StructType.fromJson(json.loads(self.stored_schema)).fields
-
-    @property
-    def schema(self) -> StructType:
-        """The columns as they are named in this version."""
-        return StructType([StructField(name, stored.dataType) for name, stored in zip(self.names, self.stored_fields)])
-
-    @property
-    def scope(self) -> str:
-        """The condition on the change table that selects what this version is made of."""
-        return "false" if self.version is None else f"{COMMIT_VERSION} BETWEEN {self.base_version} AND {self.version}"
-
-    def widened(self, incoming: StructType) -> "Version":
-        """This definition with the incoming columns that it lacks."""
-        stored = self.stored_fields
-        names = list(self.names)
-        for added in missing_fields(self.schema, incoming.toNullable()):
-            is_taken = any(other.name.lower() == added.name.lower() for other in stored)
-            stored.append(StructField(f"{added.name}__{len(stored)}" if is_taken else added.name, added.dataType))
-            names.append(added.name)
-        return replace(self, stored_schema=StructType(stored).json(), names=names)
-
-    def renamed(self, renames: Mapping[str, str]) -> "Version":
-        """This definition with some columns under new names."""
-        names, required = ([renames.get(name, name) for name in it] for it in (self.names, self.required))
-        if not set(renames) <= set(self.names) or len({name.lower() for name in names}) < len(names):
-            raise ValueError(f"Cannot rename {dict(renames)} among the columns {', '.join(self.names)}")
-        return replace(self, names=names, required=required)
+def _in_versions(first: int | None, last: int | None) -> str:
+    """The condition on a change table that selects a range of versions; nothing if there is no last one."""
+    return "false" if last is None else f"{COMMIT_VERSION} BETWEEN {first} AND {last}"
 
 
 def _count_uniquely_keyed(rows: DataFrame, keys: Sequence[str]) -> int:
@@ -142,21 +75,21 @@ class VersionedTable:
     ):
         self.spark = spark
         self._changes = Folder(spark, f"{path}/changes").create()
-        self._history = Folder(spark, f"{path}/history").create()
+        self._history = History(Folder(spark, f"{path}/history"))
         self._declared = Version(required=list(required)).widened(schema or StructType())
 
     def versions(self) -> list[int]:
         """The numbers of all versions, ascending."""
-        return sorted(int(name.removesuffix(".json")) for name in self._history.names())
+        return self._history.numbers()
 
     def record(self, version: int | None = None) -> Version:
         """The record of the latest version, or of the latest one that is not after ``version``."""
         numbers = [number for number in self.versions() if version is None or number <= version]
-        return self._read_record(numbers[-1]) if numbers else self._declared
+        return self._history.get(numbers[-1]) if numbers else self._declared
 
     def history(self) -> DataFrame:
         """One row per version: its time, its operation, the rows it changed and the size it left."""
-        return self.spark.read.schema(_HISTORY).json(self._history.path)
+        return self._history.read()
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows now or as of ``version``, under the column names of that time."""
@@ -164,24 +97,21 @@ class VersionedTable:
 
     def read_at(self, time: datetime) -> DataFrame:
         """The rows of the latest version committed at or before ``time``; none if there is no such version."""
-        numbers = self.versions()
-        committed = bisect_right(numbers, as_utc(time), key=self._commit_time)
-        return self.read(numbers[committed - 1]) if committed else self.read().limit(0)
+        numbers = self._history.numbers_during(None, time)
+        return self.read(numbers[-1]) if numbers else self.read().limit(0)
 
     def read_changes(self, start: int, end: int | None = None) -> DataFrame:
         """The change feed of the versions from ``start`` to ``end``, both included. The end may lie ahead."""
         last = self.record(end)
-        wanted = self._change_rows(last).where(replace(last, base_version=start).scope)
+        wanted = self._change_rows(last).where(_in_versions(start, last.version))
         return wanted.where(F.col(CHANGE_TYPE) != _SNAPSHOT).select(
             *map(column, last.names), CHANGE_TYPE, COMMIT_VERSION, COMMIT_TIMESTAMP
         )
 
     def read_changes_during(self, start: datetime, end: datetime | None = None) -> DataFrame:
         """The change feed of the versions committed from ``start`` to ``end``, both included."""
-        numbers = self.versions()
-        first = bisect_left(numbers, as_utc(start), key=self._commit_time)
-        stop = bisect_right(numbers, as_utc(end), key=self._commit_time) if end else len(numbers)
-        return self.read_changes(numbers[first], numbers[stop - 1]) if first < stop else self.read_changes(0).limit(0)
+        numbers = self._history.numbers_during(start, end)
+        return self.read_changes(numbers[0], numbers[-1]) if numbers else self.read_changes(0).limit(0)
 
     def read_new_keys(self, keys: Sequence[str]) -> DataFrame:
         """The rows of the latest version whose key the version before it lacked."""
@@ -275,7 +205,7 @@ class VersionedTable:
     def compact(self, stamp: Stamp = NEXT) -> Version:
         """Store the current rows afresh, so that later reads start here. Older versions stay readable."""
         head = self.record()
-        return self._commit(head, "COMPACT", self._stored_rows(head).withColumn(CHANGE_TYPE, F.lit(_SNAPSHOT)), stamp)
+        return self._commit(head, COMPACT, self._stored_rows(head).withColumn(CHANGE_TYPE, F.lit(_SNAPSHOT)), stamp)
 
     def deep_clone(self, database: Database, name: str, version: int | None = None) -> DataFrame:
         """Copy one version into a table of its own, which is readable without this one."""
@@ -291,7 +221,8 @@ class VersionedTable:
         record = self.record(version)
         database.forget(change_table)
         database.declare(change_table, self._file_schema(record), self._changes.path, (COMMIT_VERSION, CHANGE_TYPE))
-        in_scope = f"FROM {database.qualified(change_table)} WHERE {record.scope} AND {CHANGE_TYPE} IN"
+        versions = _in_versions(record.base_version, record.version)
+        in_scope = f"FROM {database.qualified(change_table)} WHERE {versions} AND {CHANGE_TYPE} IN"
         columns = ", ".join(
             f"{identifier(stored.name)} AS {identifier(name)}"
             for stored, name in zip(record.stored_fields, record.names)
@@ -301,12 +232,6 @@ class VersionedTable:
             f"LEFT ANTI JOIN (SELECT * {in_scope} {_REMOVING}) USING ({identifiers(_ROW_ID)})"
         )
 
-    def _read_record(self, version: int) -> Version:
-        return Version(**json.loads(self._history.read_text(f"{version}.json")))
-
-    def _commit_time(self, version: int) -> datetime:
-        return datetime.fromisoformat(self._read_record(version).commit_time)
-
     @staticmethod
     def _file_schema(record: Version) -> StructType:
         return StructType([*record.stored_fields, *StructType.fromDDL(_BOOKKEEPING)])
@@ -319,7 +244,7 @@ class VersionedTable:
 
     def _stored_rows(self, record: Version) -> DataFrame:
         """The rows of one version with their ids. The record knows how many were removed, which sizes the join."""
-        in_scope = self._change_rows(record).where(record.scope)
+        in_scope = self._change_rows(record).where(_in_versions(record.base_version, record.version))
         rows = in_scope.where(F.col(CHANGE_TYPE).isin(*_ADDING))
         if record.removed_since_base:
             removed = in_scope.where(F.col(CHANGE_TYPE).isin(*_REMOVING)).select(*_ROW_ID)
@@ -335,60 +260,42 @@ class VersionedTable:
         """Store ``changed`` as the version after ``head``, which already has the new version's columns."""
         if stamp.batch_id is not None and stamp.batch_id <= head.last_batch_id:
             return self.record()
-        version, time = self._next_stamp(head, stamp)
-        if changed is None and self._changes.has(f"{COMMIT_VERSION}={version}"):
+        record = head.successor(operation, stamp)
+        if changed is None and self._changes.has(f"{COMMIT_VERSION}={record.version}"):
             # A refused or interrupted statement wrote under this number; its rows must not pass as this version's.
             changed = changes.insert_changes(self._stored_rows(head).limit(0))
-        counts = self._write_changes(head, changed, version, time) if changed is not None else {}
-        inserted, updated, deleted = (counts.get(kind, 0) for kind in (INSERT, POSTIMAGE, DELETE))
-        starts_afresh = head.version is None or operation == "COMPACT"
-        record = replace(
-            head,
-            version=version,
-            commit_time=time.isoformat(),
-            operation=operation,
-            inserted_rows=inserted,
-            updated_rows=updated,
-            deleted_rows=deleted,
-            table_rows=head.table_rows + inserted - deleted,
-            base_version=version if starts_afresh else head.base_version,
-            removed_since_base=0 if starts_afresh else head.removed_since_base + updated + deleted,
-            last_batch_id=head.last_batch_id if stamp.batch_id is None else stamp.batch_id,
-        )
-        self._history.write_new_text(f"{version}.json", json.dumps(asdict(record)))
+        counts = (0, 0, 0) if changed is None else self._write_changes(record, changed)
+        record = record.with_counts(*counts)
+        self._history.add(record)
         return record
 
-    @staticmethod
-    def _next_stamp(head: Version, stamp: Stamp) -> tuple[int, datetime]:
-        now = datetime.now(UTC)
-        if head.version is None:
-            return stamp.version or 0, as_utc(stamp.time or now)
-        head_time = datetime.fromisoformat(head.commit_time)
-        version = head.version + 1 if stamp.version is None else stamp.version
-        time = as_utc(stamp.time) if stamp.time else max(now, head_time)
-        if version <= head.version or time < head_time:
-            raise ValueError(f"Version {version} at {time} does not follow version {head.version} at {head_time}")
-        return version, time
-
-    def _write_changes(self, head: Version, changed: DataFrame, version: int, time: datetime) -> dict[str, int]:
-        """Write the change rows, counting them and checking the required columns in the same pass."""
-        is_added = F.col(CHANGE_TYPE).isin(*_ADDING)
-        row_id = dict(zip(_ROW_ID, (F.lit(version), F.monotonically_increasing_id())))
-        if _ROW_ID[0] in changed.columns:
-            row_id = {name: F.when(is_added, new).otherwise(F.col(name)) for name, new in row_id.items()}
-        is_null = {f"null {name}": is_added & column(name).isNull() for name in head.required}
-        tallies = {kind: F.col(CHANGE_TYPE) == kind for kind in (INSERT, POSTIMAGE, DELETE)} | is_null
-        tallies["refused"] = F.greatest(F.lit(False), F.lit(False), *is_null.values())
+    def _write_changes(self, record: Version, changed: DataFrame) -> tuple[int, int, int]:
+        """Write a version's change rows. The same pass checks the required columns and counts the kinds of change."""
+        is_added = f"{CHANGE_TYPE} IN {_ADDING}"
+        lacks = {name: f"{is_added} AND {identifier(name)} IS NULL" for name in record.required}
+        conditions = {
+            **{kind: f"{CHANGE_TYPE} = '{kind}'" for kind in (INSERT, POSTIMAGE, DELETE)},
+            **{f"lacking {name}": condition for name, condition in lacks.items()},
+            "refused": " OR ".join(lacks.values()) or "false",
+        }
         observation = Observation()
-        stored = changed.observe(observation, *[F.count_if(test).alias(name) for name, test in tallies.items()]).select(
-            *[column(name).alias(stored.name) for name, stored in zip(head.names, head.stored_fields)],
+        counted = changed.observe(
+            observation, *[F.count_if(F.expr(sql)).alias(name) for name, sql in conditions.items()]
+        )
+
+        row_id = dict(zip(_ROW_ID, (F.lit(record.version), F.monotonically_increasing_id())))
+        if set(_ROW_ID) <= set(changed.columns):
+            row_id = {name: F.when(F.expr(is_added), new).otherwise(F.col(name)) for name, new in row_id.items()}
+        rows = counted.select(
+            *[column(name).alias(stored.name) for name, stored in zip(record.names, record.stored_fields)],
             *[value.alias(name) for name, value in row_id.items()],
-            F.lit(time).alias(COMMIT_TIMESTAMP),
+            F.lit(record.commit_time).cast("timestamp").alias(COMMIT_TIMESTAMP),
             CHANGE_TYPE,
         )
-        writer = stored.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(CHANGE_TYPE)
-        writer.parquet(f"{self._changes.path}/{COMMIT_VERSION}={version}")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(CHANGE_TYPE)
+        writer.parquet(f"{self._changes.path}/{COMMIT_VERSION}={record.version}")
+
         counts = observation.get
         if counts["refused"]:
-            raise NullConstraintError([name for name in head.required if counts[f"null {name}"]], counts["refused"])
-        return counts
+            raise NullConstraintError([name for name in lacks if counts[f"lacking {name}"]], counts["refused"])
+        return counts[INSERT], counts[POSTIMAGE], counts[DELETE]

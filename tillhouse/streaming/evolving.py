@@ -18,9 +18,10 @@ from tillhouse.sources.json_lines import (
     read_fields,
     reader_for,
 )
+from tillhouse.sources.history import Stamp
 from tillhouse.sources.landing import stream_lines
 from tillhouse.sources.storage import Folder
-from tillhouse.sources.versioned import Stamp, VersionedTable
+from tillhouse.sources.versioned import VersionedTable
 from tillhouse.streaming.flow import Flow
 
 _BOOKKEEPING = ("source_file", "processing_time", RESCUED_DATA, CORRUPT_RECORD)

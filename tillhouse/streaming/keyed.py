@@ -15,7 +15,8 @@ from tillhouse.functions.sql_text import identifier
 from tillhouse.operators.cdc import ChangeRules, change_history
 from tillhouse.operators.distribution import key_filter
 from tillhouse.sources.catalog import Database
-from tillhouse.sources.versioned import Stamp, VersionedTable
+from tillhouse.sources.history import Stamp
+from tillhouse.sources.versioned import VersionedTable
 from tillhouse.streaming.flow import Flow
 
 SKETCH_LG_ENTRIES = 14
