@@ -31,7 +31,9 @@ def test_inputs_are_divided_by_type(frame):
 
 
 @pytest.mark.parametrize("size", [0, 1, 7, 203, 50_000])
-def test_split_meets_its_shares_at_any_size(spark, size):
+@pytest.mark.parametrize("buckets", [4, 1024])
+def test_split_meets_its_shares_at_any_size(spark, size, buckets, monkeypatch):
+    monkeypatch.setattr("tillhouse.ml.features.SPLIT_BUCKETS", buckets)
     sizes = Counter(
         dict(random_split(spark.range(size), "id", features.SPLIT_SHARES, 1).groupBy("split").count().collect())
     )

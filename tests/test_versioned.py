@@ -14,6 +14,7 @@ from tillhouse.operators import distribution
 from tillhouse.operators.changes import diff_snapshots
 from tillhouse.retail.customers import store_exports
 from tillhouse.retail.outlets import rebuild_outlets
+from tillhouse.sources import versioned
 from tillhouse.sources.history import Stamp
 from tillhouse.sources.tables import load_table
 from tillhouse.sources.versioned import NullConstraintError, RepeatedKeyError, VersionedTable
@@ -58,6 +59,15 @@ def test_merge_replaces_every_match_and_null_matches_nothing(table, frame, monke
     assert (record.inserted_rows, record.updated_rows) == (3, 2)
 
 
+def test_merges_into_a_large_table_with_many_removed_rows(table, frame, monkeypatch):
+    monkeypatch.setattr(distribution, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(versioned, "LARGE_TABLE_ROWS", 0)
+    for source in ([(2, "second", None), (3, "first", None)], [(2, "third", None)], [(3, "second", None), (4, "", "")]):
+        table.merge(frame(source, SCHEMA), ["id"])
+    assert_rows(table.read().where("id > 1"), [(2, "third", None), (3, "second", None), (4, "", "")])
+    assert_rows(table.read_new_keys(["id"]), [(4, "", "")])
+
+
 def test_insert_unseen_leaves_known_keys_alone(table, frame):
     table.insert_unseen(frame([(1, "new", None), (3, "c", None), (3, "c", None), (None, "m", None)], SCHEMA), ["id"])
     assert_rows(table.read(), [*ROWS, (3, "c", None), (3, "c", None), (None, "m", None)])

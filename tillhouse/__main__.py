@@ -2,19 +2,30 @@
 
 import argparse
 from collections.abc import Sequence
+from datetime import timedelta
+from difflib import get_close_matches
 
-from tillhouse.plans.index import all_jobs
+from tillhouse.plans.index import Job, all_jobs
 from tillhouse.retail.medallion import Medallion
+from tillhouse.retail.workflow import ABANDONED_AFTER, AlreadyRunningError, exclusive_run
 from tillhouse.session import build_session
 
 
+def _job_named(name: str) -> Job:
+    jobs = all_jobs()
+    if name not in jobs:
+        nearest = ", ".join(get_close_matches(name, jobs, cutoff=0))
+        raise argparse.ArgumentTypeError(f"there is no job {name}; the nearest are {nearest}")
+    return jobs[name]
+
+
 def _list_jobs(options: argparse.Namespace) -> None:
     for name, job in all_jobs().items():
         print(f"{name:34}{job.__doc__.splitlines()[0]}")
 
 
 def _run_job(options: argparse.Namespace) -> None:
-    result = all_jobs()[options.job](build_session(options.master), options.data_dir)
+    result = options.job(build_session(options.master), options.data_dir)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -23,7 +34,8 @@ def _run_job(options: argparse.Namespace) -> None:
 
 def _refresh(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
-    database = Medallion(spark, options.landing, options.output, options.database, options.full_refresh).refresh()
+    with exclusive_run(spark, options.output, timedelta(0) if options.take_over else ABANDONED_AFTER):
+        database = Medallion(spark, options.landing, options.output, options.database, options.full_refresh).refresh()
     database.read("country_sales").show()
 
 
@@ -36,7 +48,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list_jobs)
 
     run = commands.add_parser("run", help="run one job on a folder of Parquet tables")
-    run.add_argument("job", choices=all_jobs(), metavar="JOB")
+    run.add_argument("job", type=_job_named, help="one of the names that the list command prints")
     run.add_argument("data_dir", help="folder that holds <table>.parquet")
     run.add_argument("--output", help="new folder for the result; without it the first rows are shown")
     run.set_defaults(command=_run_job)
@@ -46,10 +58,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     refresh.add_argument("output", help="folder for the tables and their checkpoints")
     refresh.add_argument("--database", default="retail", help="database in which the tables are named")
     refresh.add_argument("--full-refresh", action="store_true", help="start new tables from all landed files")
+    refresh.add_argument("--take-over", action="store_true", help="run although the last run, now dead, never ended")
     refresh.set_defaults(command=_refresh)
 
     options = parser.parse_args(arguments)
-    options.command(options)
+    try:
+        options.command(options)
+    except AlreadyRunningError as error:
+        parser.exit(1, f"{error}. If it was killed, run again with --take-over.\n")
 
 
 if __name__ == "__main__":

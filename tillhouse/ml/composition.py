@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.sharing import with_shared_column
 from tillhouse.ml.models import Classifier
 from tillhouse.ml.oranges import KEY, MEASUREMENTS, with_clean_measurements, with_derived_features
 from tillhouse.operators.distribution import use_all_cores
@@ -32,10 +33,12 @@ def cheapest_good_recipes(
     plausible = measured.where(" AND ".join(f"{name} > 0" for name in MEASUREMENTS))
     floors = plausible.agg(*[F.percentile_approx(name, FLOOR_QUANTILE).alias(name) for name in unit_costs]).first()
     cost = sum(F.col(name) * price for name, price in unit_costs.items())
+    probability = F.col("probability")
 
     def rated_good(recipes: DataFrame) -> DataFrame:
-        scored = classifier.score(with_derived_features(recipes)).where(F.col("probability") >= min_probability)
-        return scored.select(cost.alias("cost"), "probability", *MEASUREMENTS, KEY, "variety", "sample_cost")
+        scored = classifier.score(with_derived_features(recipes))
+        good = with_shared_column(scored, "probability", probability).where(probability >= min_probability)
+        return good.select(cost.alias("cost"), "probability", *MEASUREMENTS, KEY, "variety", "sample_cost")
 
     def cheapest(recipes: DataFrame, per: str) -> DataFrame:
         return recipes.groupBy(per).agg(F.min(F.struct(*recipes.columns)).alias("best")).select("best.*")

@@ -8,16 +8,24 @@ from pyspark.sql import functions as F
 from tillhouse.session import shuffle_partitions
 from tillhouse.workspace import materialize
 
-MAX_BROADCAST_BYTES = 128 << 20
-HASH_ENTRY_BYTES = 16
+MAX_BROADCAST_BYTES = 256 << 20
+# What one 64-bit key takes in a broadcast hash table: its row, its link, and its share of the half-empty slots.
+HASH_ENTRY_BYTES = 64
 MAX_HOT_KEYS = 10_000
 MIN_SPLIT_BYTES = 4 << 20
 SPREAD_BYTES_PER_TASK = 64 << 10
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
+
+def fits_broadcast(size_bytes: int) -> bool:
+    """Whether rows of a measured size may be sent to every executor."""
+    return size_bytes <= MAX_BROADCAST_BYTES
+
 
 def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
     """Mark ``rows`` for broadcast if their measured size allows it; larger ones are joined by shuffle."""
-    return F.broadcast(rows) if size_bytes <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if fits_broadcast(size_bytes) else rows
 
 
 def use_all_cores(rows: DataFrame, kept_share: float = 1.0) -> DataFrame:
@@ -33,9 +41,7 @@ def use_all_cores(rows: DataFrame, kept_share: float = 1.0) -> DataFrame:
     return rows.repartition(partitions) if partitions > 1 and size_bytes < cores * MIN_SPLIT_BYTES else rows
 
 
-def key_filter(
-    wanted: DataFrame, keys: Sequence[str], wanted_rows: int, among: DataFrame | None = None
-) -> Callable[[DataFrame], DataFrame]:
+def key_filter(wanted: DataFrame, keys: Sequence[str], wanted_rows: int, among: DataFrame | None = None) -> RowFilter:
     """A filter that keeps the rows whose key is in one of the ``wanted_rows`` rows of ``wanted``.
 
     It compares 64-bit hashes, so its size follows from the count whatever the keys look like. While that is small,
@@ -46,11 +52,10 @@ def key_filter(
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     hashes = wanted.select(key_hash)
-    if among is not None and wanted_rows * HASH_ENTRY_BYTES > MAX_BROADCAST_BYTES:
+    if among is not None and not fits_broadcast(wanted_rows * HASH_ENTRY_BYTES):
         hashes = materialize(among.select(key_hash).intersect(hashes.distinct()), "matched_keys")
         wanted_rows = hashes.count()
-    fits = wanted_rows * HASH_ENTRY_BYTES <= MAX_BROADCAST_BYTES
-    hashes = F.broadcast(hashes) if fits else as_lookup(hashes.distinct())
+    hashes = F.broadcast(hashes) if fits_broadcast(wanted_rows * HASH_ENTRY_BYTES) else as_lookup(hashes.distinct())
     return lambda rows: rows.join(hashes, F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
 
 

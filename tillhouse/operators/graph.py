@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.workspace import materialize, new_folder
 
-JOINS_PER_STEP = 4
-SHORT_WALK_STEPS = 6
+JOINS_PER_STEP = 3
+SHORT_WALK_STEPS = 8
 MAX_LINK_GROWTH = 16
 ALWAYS_AFFORDABLE_LINKS = 1_000_000
 
@@ -51,14 +51,9 @@ def reachable(links: DataFrame, origins: DataFrame) -> DataFrame:
 
 def _extended(reached: DataFrame, paths: DataFrame, distance: int) -> DataFrame:
     """``reached``, and what lies one path beyond those of its nodes that are ``distance`` hops away."""
-    both_ends = "array(struct(node, hops), struct(target AS node, hops + length AS hops))"
-    return (
-        reached.join(paths, F.expr(f"hops = {distance} AND node = source"), "left")
-        .selectExpr("origin", f"inline({both_ends})")
-        .where("node IS NOT NULL")
-        .groupBy("origin", "node")
-        .agg(F.min("hops").alias("hops"))
-    )
+    onward = reached.where(F.col("hops") == distance).join(paths, F.col("node") == F.col("source"))
+    candidates = reached.union(onward.selectExpr("origin", "target", "hops + length"))
+    return candidates.groupBy("origin", "node").agg(F.min("hops").alias("hops"))
 
 
 def _is_doubling_affordable(paths: DataFrame, stride: int, links: DataFrame) -> bool:

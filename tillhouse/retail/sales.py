@@ -28,6 +28,9 @@ CUSTOM_HAS_INGREDIENTS = Rule("custom_has_ingredients", f"has_ingredients OR low
 SALE_RULES = (STORE_ID_LENGTH, STATE_ALLOWED)
 ITEM_RULES = (CUSTOM_HAS_INGREDIENTS,)
 
+IS_USABLE = "id IS NOT NULL AND ts IS NOT NULL"
+IS_USABLE_ITEM = "id IS NOT NULL AND sale_ts IS NOT NULL"
+
 # An amendment has a later time than the sale it replaces; a correction has the same time and a later delivery.
 SALE_CHANGES = ChangeRules(
     keys=["id"],
@@ -73,7 +76,7 @@ def with_parsed_time(rows: DataFrame, name: str = "ts") -> DataFrame:
 
 def latest_sales(feed: DataFrame, *columns: str) -> DataFrame:
     """The ``id`` and the named clean columns of each sale's last version. Rows with unreadable times do not count."""
-    timed = with_parsed_time(clean_sales(feed)).where(F.col("ts").isNotNull())
+    timed = with_parsed_time(clean_sales(feed)).where(IS_USABLE)
     return apply_changes(timed, SALE_CHANGES.only(*columns))
 
 
@@ -123,7 +126,7 @@ def sale_items(feed: DataFrame) -> DataFrame:
 
 def latest_item_costs(feed: DataFrame) -> DataFrame:
     """The time and cost of every basket position, from the last version of its sale that has that position."""
-    timed = with_parsed_time(feed).where(F.col("ts").isNotNull())
+    timed = with_parsed_time(feed).where(IS_USABLE)
     items = timed.select(
         F.col("id").alias("sale_id"),
         F.col("ts").alias("sale_ts"),

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.sql_text import identifier, identifiers, string_literal
 from tillhouse.operators.columns import conform, missing_fields
+from tillhouse.sources.storage import Folder
 from tillhouse.workspace import shared_folder, unique_name
 
 
@@ -41,7 +42,7 @@ class Database:
             if managed or not spark.catalog.getDatabase(quoted).locationUri.endswith("/_catalog"):
                 raise ValueError(f"Dropping {name} could delete files that were not written through this class")
             spark.sql(f"DROP DATABASE {quoted} CASCADE")
-        location = string_literal(f"{root}/{unique_name(name)}/_catalog")
+        location = string_literal(f"{Folder(spark, root).path}/{unique_name(name)}/_catalog")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted} LOCATION {location}")
         return cls(spark, name, unquote(spark.catalog.getDatabase(quoted).locationUri).removesuffix("/_catalog"))
 

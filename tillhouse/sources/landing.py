@@ -93,7 +93,7 @@ def query_lines(spark: SparkSession, folder: str, subfolders: Sequence[str] = ()
         return spark.createDataFrame([], f"batch_no int, {columns}, line string")
     spark.sql(
         f"CREATE TEMPORARY VIEW {view} (line string, {_DELIVERY} int, {columns}) "
-        f"USING text OPTIONS (path {string_literal(folder)}, lineSep '\\n')"
+        f"USING text OPTIONS (path {string_literal(str(folder))}, lineSep '\\n')"
     )
     return spark.sql(f"SELECT {_DELIVERY} AS batch_no, {identifiers(levels)}, line FROM {view}")
 

@@ -10,14 +10,18 @@ from tillhouse.workspace import unique_name
 
 
 class Folder:
-    """A folder on shared storage. Names passed to its methods are relative to it."""
+    """A folder on shared storage. Names passed to its methods are relative to it.
+
+    Its ``path`` is absolute, since the catalog would resolve a relative one differently from a write.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = str(path).rstrip("/")
-        self.name = self.path.rpartition("/")[2]
         self._new_path = self._java("org.apache.hadoop.fs.Path")
-        self._files = self._new_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        given = self._new_path(str(path))
+        self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path = self._files.makeQualified(given).toString()
+        self.name = self.path.rpartition("/")[2]
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")

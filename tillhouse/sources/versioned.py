@@ -6,7 +6,7 @@ all. The table at a version is the rows added up to it, anti-joined with the ids
 time is assumed.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
 
@@ -18,21 +18,23 @@ from tillhouse.functions.sql_text import identifier, identifiers
 from tillhouse.operators import changes
 from tillhouse.operators.changes import CHANGE_TYPE, DELETE, INSERT, POSTIMAGE, PREIMAGE, Expression
 from tillhouse.operators.columns import column, conform, missing_fields
-from tillhouse.operators.distribution import as_lookup, broadcast_if_small, key_filter
+from tillhouse.operators.distribution import RowFilter, as_lookup, fits_broadcast, key_filter
 from tillhouse.sources.catalog import Database
 from tillhouse.sources.history import COMPACT, NEXT, History, Stamp, Version
 from tillhouse.sources.storage import Folder
 
 COMMIT_VERSION = "_commit_version"
 COMMIT_TIMESTAMP = "_commit_timestamp"
+LARGE_TABLE_ROWS = 10_000_000
 
 _SNAPSHOT = "snapshot"
 _ADDING = (INSERT, POSTIMAGE, _SNAPSHOT)
 _REMOVING = (DELETE, PREIMAGE)
-_ROW_ID = ("_added_in", "_row_no")
-_ROW_ID_BYTES = 48
+_ADDED_IN = "_added_in"
+_ROW_ID = (_ADDED_IN, "_row_no")
+_ROW_ID_BYTES = 96
 _BOOKKEEPING = (
-    f"_added_in int, _row_no bigint, {COMMIT_TIMESTAMP} timestamp, {COMMIT_VERSION} int, {CHANGE_TYPE} string"
+    f"{_ADDED_IN} int, _row_no bigint, {COMMIT_TIMESTAMP} timestamp, {COMMIT_VERSION} int, {CHANGE_TYPE} string"
 )
 
 
@@ -121,8 +123,7 @@ class VersionedTable:
         head = self.record()
         added = self.read_changes(head.version).where(F.col(CHANGE_TYPE).isin(*_ADDING))
         under_present_names = replace(self.record(numbers[-2]), stored_schema=head.stored_schema, names=head.names)
-        previous = self._stored_rows(under_present_names)
-        known = key_filter(added, keys, head.inserted_rows + head.updated_rows)(previous.select(*keys))
+        known = self._rows_with_keys(under_present_names, added, head.inserted_rows + head.updated_rows, keys)
         return added.join(known, list(keys), "left_anti").select(*map(column, head.names))
 
     def insert(self, rows: DataFrame, add_columns: bool = False, stamp: Stamp = NEXT) -> Version:
@@ -174,12 +175,10 @@ class VersionedTable:
         touched = self._rows_with_keys(head, source, source_rows, keys)
         return self._commit(head, "MERGE", changes.fold_changes(touched, source, keys, folds, _ROW_ID), stamp)
 
-    def replace_part(
-        self, select_part: Callable[[DataFrame], DataFrame], rows: DataFrame, keys: Sequence[str], stamp: Stamp = NEXT
-    ) -> Version:
-        """Put ``rows`` in the place of those that the function ``select_part`` keeps, storing only the differences."""
+    def replace_part(self, part: RowFilter, rows: DataFrame, keys: Sequence[str], stamp: Stamp = NEXT) -> Version:
+        """Put ``rows`` in the place of those that the filter ``part`` keeps, storing only the differences."""
         head = self.record()
-        changed = changes.diff_snapshots(select_part(self._stored_rows(head)), rows, keys, _ROW_ID)
+        changed = changes.diff_snapshots(self._stored_rows(head, part), rows, keys, _ROW_ID)
         return self._commit(head, "MERGE", changed, stamp)
 
     def add_columns(self, columns: str, stamp: Stamp = NEXT) -> Version:
@@ -242,19 +241,35 @@ class VersionedTable:
         scan = self.spark.read.schema(schema).parquet(self._changes.path)
         return scan.toDF(*record.names, *schema.names[len(record.names) :])
 
-    def _stored_rows(self, record: Version) -> DataFrame:
-        """The rows of one version with their ids. The record knows how many were removed, which sizes the join."""
+    def _stored_rows(self, record: Version, narrow: RowFilter = lambda rows: rows) -> DataFrame:
+        """The rows of one version with their ids. The record knows how many were removed, which sizes the join.
+
+        ``narrow`` is applied before that join, so that it never shuffles rows that are not wanted.
+        """
         in_scope = self._change_rows(record).where(_in_versions(record.base_version, record.version))
-        rows = in_scope.where(F.col(CHANGE_TYPE).isin(*_ADDING))
+        rows = narrow(in_scope.where(F.col(CHANGE_TYPE).isin(*_ADDING)))
         if record.removed_since_base:
-            removed = in_scope.where(F.col(CHANGE_TYPE).isin(*_REMOVING)).select(*_ROW_ID)
-            removed = broadcast_if_small(removed, record.removed_since_base * _ROW_ID_BYTES)
-            rows = rows.join(removed, list(_ROW_ID), "left_anti")
+            removed = in_scope.where(F.col(CHANGE_TYPE).isin(*_REMOVING))
+            if fits_broadcast(record.removed_since_base * _ROW_ID_BYTES):
+                removed_ids = F.broadcast(removed.select(*_ROW_ID))
+            else:
+                removed_ids = narrow(removed).select(*_ROW_ID)
+            rows = rows.join(removed_ids, list(_ROW_ID), "left_anti")
         return rows.select(*map(column, record.names), *_ROW_ID)
 
     def _rows_with_keys(self, record: Version, source: DataFrame, source_rows: int, keys: Sequence[str]) -> DataFrame:
-        stored = self._stored_rows(record)
-        return key_filter(source, keys, source_rows, among=stored)(stored)
+        """The stored rows that have a key of ``source``.
+
+        In a large table a scan of the keys alone first finds the versions that added such rows. Changes mostly
+        concern recent rows, so the other columns of most versions are then never read.
+        """
+        candidates = self._stored_rows(replace(record, removed_since_base=0))
+        has_key = key_filter(source, keys, source_rows, among=candidates)
+        if record.table_rows < LARGE_TABLE_ROWS:
+            return self._stored_rows(record, has_key)
+        versions = has_key(candidates).agg(F.collect_set(_ADDED_IN)).first()[0]
+        is_relevant = F.col(COMMIT_VERSION).isin(versions) | F.col(CHANGE_TYPE).isin(*_REMOVING)
+        return self._stored_rows(record, lambda rows: has_key(rows.where(is_relevant)))
 
     def _commit(self, head: Version, operation: str, changed: DataFrame | None, stamp: Stamp) -> Version:
         """Store ``changed`` as the version after ``head``, which already has the new version's columns."""

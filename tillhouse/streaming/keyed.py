@@ -19,6 +19,7 @@ from tillhouse.sources.history import Stamp
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.streaming.flow import Flow
 
+MAX_LOOSE_VERSIONS = 1_000
 SKETCH_LG_ENTRIES = 14
 
 
@@ -51,7 +52,7 @@ class UpsertFlow(Flow):
         database.create_view(name, query, replace=True, **properties)
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch, unless the table has it already. Compact once most stored rows are outdated."""
+        """Apply one micro-batch, unless the table has it already."""
         if batch_id <= self.table.record().last_batch_id:
             return
         counted = Observation()
@@ -60,8 +61,12 @@ class UpsertFlow(Flow):
         rejected.write.mode("overwrite").parquet(f"{self._rejected.path}/batch-{batch_id}")
         if accepted := counted.get["rows"]:
             self._apply(batch.where(self._is_accepted), accepted, Stamp(batch_id=batch_id))
+            self._compact_if_due()
+
+    def _compact_if_due(self) -> None:
+        """Compact once most stored rows are outdated, or they lie in the small files of very many versions."""
         head = self.table.record()
-        if head.removed_since_base > 2 * head.table_rows:
+        if head.removed_since_base > 2 * head.table_rows or head.version - head.base_version >= MAX_LOOSE_VERSIONS:
             self.table.compact()
 
     @abstractmethod
