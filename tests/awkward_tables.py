@@ -4,6 +4,7 @@ All names, addresses and broken texts here are made up for the tests.
 """
 
 import json
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -161,7 +162,15 @@ WEATHER_RESPONSES = [
 ]
 
 NOT_OBJECTS = [
-    "", "   ", "upload failed", '{"id":"cut', '{"id":"a"}{"id":"b"}', '[{"id":"a"}]', "{'id':'a'}", "7", "null"
+    "",
+    "   ",
+    "upload failed",
+    '{"id":"cut',
+    '{"id":"a"}{"id":"b"}',
+    '[{"id":"a"}]',
+    "{'id':'a'}",
+    "7",
+    "null",
 ]
 
 FILES = {
@@ -412,10 +421,10 @@ TABLES = {
 }
 
 
-def write_tables(folder: Path, model_dir: str, empty: bool = False) -> str:
-    """Write the tables, or empty ones, with the columns of those in ``model_dir``. Short rows end in nulls."""
+def write_tables(folder: Path, model_dir: str, keep: Callable[[dict], bool] = lambda record: True) -> str:
+    """Write the rows that ``keep`` accepts, with the columns found in ``model_dir``; short rows end in nulls."""
     for name, rows in TABLES.items():
         schema = pq.read_schema(f"{model_dir}/{name}.parquet").remove_metadata()
-        records = [] if empty else [dict(zip(schema.names, row)) for row in rows]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+        records = [dict(zip(schema.names, row)) for row in rows]
+        pq.write_table(pa.Table.from_pylist(list(filter(keep, records)), schema), folder / f"{name}.parquet")
     return str(folder)

@@ -82,4 +82,4 @@ def awkward_tables(tmp_path_factory, small_tables):
 
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory, small_tables):
-    return write_tables(tmp_path_factory.mktemp("empty"), small_tables, empty=True)
+    return write_tables(tmp_path_factory.mktemp("empty"), small_tables, keep=lambda record: False)

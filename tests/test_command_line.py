@@ -22,7 +22,11 @@ def test_a_job_writes_its_result(spark, small_tables, tmp_path):
 def test_refresh_takes_relative_paths_and_nested_documents(spark, tmp_path, capsys):
     # A made-up sale, whose loyalty number is of the wrong type.
     sale = {
-        "id": "a", "store_id": "AVR01", "ts": "2025-01-01 10:00:00", "sale_items": [{"cost": 5}], "customer_id": "x"
+        "id": "a",
+        "store_id": "AVR01",
+        "ts": "2025-01-01 10:00:00",
+        "sale_items": [{"cost": 5}],
+        "customer_id": "x",
     }
     for source, document in {"sales": sale, "stores": {"id": "AVR01"}}.items():
         (tmp_path / "in" / source).mkdir(parents=True)

@@ -152,7 +152,11 @@ def test_json_load_takes_files_once_gains_columns_and_loses_nothing(spark, tmp_p
     flow = load()
     first, second = flow.read().orderBy("source_file").collect()
     assert (
-        first.source_file, first.id, first.n, first.till, first._rescued_data
+        first.source_file,
+        first.id,
+        first.n,
+        first.till,
+        first._rescued_data,
     ) == ("first file+1.json", "a", 1, None, None)
     assert (second.source_file, second.id, second.n, tuple(second.till)) == ("late.json", None, None, (4.5, []))
     assert json.loads(second._rescued_data) == {"id": 5, "ID": "b", "n": "many"}

@@ -23,7 +23,11 @@ def check(frame):
 
 def test_times_must_have_exactly_their_format(check):
     wrong = [
-        "2025-02-29 00:00:00", "2025-1-05 13:00:00", "2025-01-05 13:00", "2025-01-05 13:00:00Z", "0000-01-01 00:00:00"
+        "2025-02-29 00:00:00",
+        "2025-1-05 13:00:00",
+        "2025-01-05 13:00",
+        "2025-01-05 13:00:00Z",
+        "0000-01-01 00:00:00",
     ]
     check(times.parse_second, {"2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59), **dict.fromkeys(wrong)})
     check(times.parse_millisecond, {"2025-01-05 13:00:00.250": datetime(2025, 1, 5, 13, 0, 0, 250_000), wrong[2]: None})
@@ -37,7 +41,9 @@ def test_epoch_days_end_with_year_9999(check):
 
 def test_lookback_starts_strictly_before(check):
     starts = {
-        date(2025, 3, 15): date(2024, 12, 1), date(2025, 3, 1): date(2024, 11, 1), date(2025, 5, 31): date(2025, 2, 1)
+        date(2025, 3, 15): date(2024, 12, 1),
+        date(2025, 3, 1): date(2024, 11, 1),
+        date(2025, 5, 31): date(2025, 2, 1),
     }
     check(times.lookback_start, starts, "date")
 
@@ -70,7 +76,15 @@ def test_unlisted_codes_take_the_default(check):
 )
 def test_json_must_be_exactly_one_object(check, read_a):
     broken = [
-        '{"a":1', '{"a":1}}', '{"a":1}]', '{"a":1} x', '{"a":1},{"a":1}', '[{"a":1}]', "{'a':1}", '{"a":1,"b":NaN}', ""
+        '{"a":1',
+        '{"a":1}}',
+        '{"a":1}]',
+        '{"a":1} x',
+        '{"a":1},{"a":1}',
+        '[{"a":1}]',
+        "{'a':1}",
+        '{"a":1,"b":NaN}',
+        "",
     ]
     check(read_a, {' {"a":1} ': 1, '{"a":1,"a":2}': 2, '{"A":1}': None, **dict.fromkeys(broken)})
 

@@ -72,18 +72,19 @@ def check_reachable(frame, links, origins):
     assert_rows(found, searched(links, origins))
 
 
-def test_shortest_paths_in_a_tangle_with_cycles(frame):
+@pytest.mark.parametrize("small_bytes", [graph.SMALL_LINKS_BYTES, 0])
+def test_shortest_paths_in_a_tangle_with_cycles(frame, monkeypatch, small_bytes):
+    monkeypatch.setattr(graph, "SMALL_LINKS_BYTES", small_bytes)
     chance = random.Random(1)
     check_reachable(frame, [(chance.randrange(60), chance.randrange(60)) for _ in range(100)], range(0, 70, 3))
 
 
-def test_a_long_chain_is_walked_to_its_end(frame, monkeypatch):
-    monkeypatch.setattr(graph, "SHORT_WALK_STEPS", 1)
+def test_a_long_chain_is_walked_to_its_end(frame):
     check_reachable(frame, [*((node, node + 1) for node in range(130)), (130, 0), (20, 31), (90, 40)], [0, 77])
 
 
 def test_steps_stay_short_where_doubling_is_too_costly(frame, monkeypatch):
-    monkeypatch.setattr(graph, "SHORT_WALK_STEPS", 0)
+    monkeypatch.setattr(graph, "LONG_WALK_HOPS", 0)
     monkeypatch.setattr(graph, "ALWAYS_AFFORDABLE_LINKS", 0)
     monkeypatch.delattr(graph, "_doubled")
     hub = [*((node, 0) for node in range(100, 200)), *((0, node) for node in range(200, 300))]

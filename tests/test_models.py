@@ -220,7 +220,7 @@ def test_shapley_values_match_the_sum_over_all_coalitions(spark, small_forest):
     width = len(small_forest.classifier.preprocessor.feature_names)
     player_of = np.arange(width) % 6
     players = range(6)
-    vectors = np.random.default_rng(0).normal(size=(4, width))
+    vectors = np.random.default_rng(0).normal(size=(10, width))
 
     def worth(tree, vector, present, node=0):
         left = tree.left[node]

@@ -1,13 +1,13 @@
-"""A job that is run again on the same output ends with the same result: nothing is loaded or counted twice."""
+"""A job that first ran on the earlier deliveries, and then on all, ends as if it had run once on all of them."""
 
 import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.comparison import assert_same_rows
-from tillhouse.plans import models
-from tillhouse.plans.index import all_jobs
+from tests.awkward_tables import write_tables
+from tests.comparison import assert_same_rows, run_sql
+from tests.test_jobs_against_sql import JOBS, SQL
 from tillhouse.plans.refresh import Locations
 from tillhouse.sources.catalog import Database
 from tillhouse.workspace import new_folder, unique_name
@@ -19,25 +19,31 @@ NEW_TARGET = {
     "locations": Locations.fresh,
 }
 TARGET_OF = {
-    job: parameter
-    for job in all_jobs().values()
-    for parameter in inspect.signature(job).parameters
-    if parameter in NEW_TARGET and job.__module__ != models.__name__
+    name: parameter for name in SQL for parameter in inspect.signature(JOBS[name]).parameters if parameter in NEW_TARGET
 }
 
 
 @pytest.fixture(scope="module")
-def two_runs(request, spark, awkward_tables):
-    def run_twice(job):
-        target = {TARGET_OF[job]: NEW_TARGET[TARGET_OF[job]](spark)}
-        return [job(spark, awkward_tables, **target).toArrow() for _ in range(2)]
+def earlier_tables(tmp_path_factory, small_tables):
+    def came_early(record):
+        return all((record.get(number) or 0) <= 1 for number in ("batch_no", "export_no", "slocation_skey"))
 
-    jobs = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
+    return write_tables(tmp_path_factory.mktemp("earlier"), small_tables, came_early)
+
+
+@pytest.fixture(scope="module")
+def second_runs(request, spark, earlier_tables, awkward_tables):
+    def run_twice(name):
+        target = {TARGET_OF[name]: NEW_TARGET[TARGET_OF[name]](spark)}
+        JOBS[name](spark, earlier_tables, **target).collect()
+        return JOBS[name](spark, awkward_tables, **target).toArrow()
+
+    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(5)
-    yield {job: pool.submit(run_twice, job) for job in jobs}
+    yield {name: pool.submit(run_twice, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("job", TARGET_OF, ids=lambda job: job.__name__)
-def test_a_second_run_changes_nothing(two_runs, job):
-    assert_same_rows(*two_runs[job].result())
+@pytest.mark.parametrize("name", TARGET_OF)
+def test_a_second_run_adds_what_is_new_and_repeats_nothing(second_runs, awkward_tables, name):
+    assert_same_rows(second_runs[name].result(), run_sql(SQL[name], awkward_tables))

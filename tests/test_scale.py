@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, rows_of
 from tillhouse.functions.user_defined import define_lookup_function
+from tillhouse.ml.features import FeatureSource, write_feature_table
 from tillhouse.operators import distribution
 from tillhouse.operators.cdc import ChangeRules, change_history
 from tillhouse.operators.distribution import as_lookup, balanced_join, key_filter, use_all_cores
@@ -94,6 +95,15 @@ def test_a_small_change_rewrites_and_shuffles_nothing_else(spark, tmp_path, plan
     assert "hashpartitioning" not in plan_of(table.read())
 
 
+def test_lookups_do_not_shuffle_a_large_feature_table(spark, database, plan_of, set_options, monkeypatch):
+    set_options(NO_BROADCAST)
+    monkeypatch.setattr("tillhouse.sources.catalog.BUCKET_BYTES", 1_000)
+    table = write_feature_table(database, "features", spark.range(1_000).selectExpr("id", "-id AS x"), "id", "Test")
+    looked_up = FeatureSource(table, "id", ["x"]).attach(spark.range(999, 1_001))
+    assert plan_of(looked_up).count("Exchange") == 1
+    assert_rows(looked_up, [(999, -999), (1_000, None)])
+
+
 def test_keys_are_broadcast_only_while_they_are_few(spark, plan_of, set_options):
     set_options(NO_BROADCAST)
     for wanted_rows, is_broadcast in ((3, True), (10**9, False)):

@@ -51,8 +51,10 @@ def test_assignments_see_the_old_row_and_null_conditions_do_nothing(table):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [distribution.MAX_BROADCAST_BYTES, 0])
-def test_merge_replaces_every_match_and_null_matches_nothing(table, frame, monkeypatch, broadcast_bytes):
+@pytest.mark.parametrize("large_rows", [versioned.LARGE_TABLE_ROWS, 0])
+def test_merge_replaces_every_match_and_null_matches_nothing(table, frame, monkeypatch, broadcast_bytes, large_rows):
     monkeypatch.setattr(distribution, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(versioned, "LARGE_TABLE_ROWS", large_rows)
     source = [(1, None, "new"), (2, None, "z"), (None, "m", None), (None, "m", None), (3, "c", "c")]
     record = table.merge(frame(source, SCHEMA), ["id"])
     assert_rows(table.read(), [*source, source[0], ROWS[3]])

@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 
 MAX_NODES = 2_000_000
 
+# Gauss-Legendre points and weights on [-1, 1], enough for MLlib's deepest trees, of 30 levels.
+_QUADRATURES = [np.polynomial.legendre.leggauss(points) for points in range(1, 17)]
+
 
 @dataclass(frozen=True)
 class Tree:
@@ -23,53 +26,58 @@ class Tree:
     value: np.ndarray
 
     def predict(self, vectors: np.ndarray) -> np.ndarray:
-        """The value of the leaf that each row reaches."""
+        """The value of the leaf that each row reaches. All rows go down a level at a time, and wait at their leaf."""
+        is_leaf = self.left < 0
+        children = np.where(is_leaf, np.arange(len(is_leaf)), [self.left, self.right]).T.ravel()
+        feature = np.maximum(self.feature, 0)
+        row_starts = np.arange(len(vectors)) * vectors.shape[1]
         nodes = np.zeros(len(vectors), dtype=np.intp)
-        while (moving := np.flatnonzero(self.left[nodes] >= 0)).size:
-            at = nodes[moving]
-            goes_left = vectors[moving, self.feature[at]] <= self.threshold[at]
-            nodes[moving] = np.where(goes_left, self.left[at], self.right[at])
-        return self.value[nodes]
+        while not is_leaf.take(nodes).all():
+            goes_right = vectors.take(row_starts + feature.take(nodes)) > self.threshold.take(nodes)
+            nodes = children.take(2 * nodes + goes_right)
+        return self.value.take(nodes)
 
     def shapley_values(self, vectors: np.ndarray, player_of_feature: np.ndarray) -> np.ndarray:
         """Exact Shapley values, one row per player and one column per vector. Several features may be one player.
 
         An absent player follows both branches of its splits, weighted as the training rows did (Lundberg et al.,
-        2020). If each player is present with chance t, a leaf's weight is a product of one linear factor per player,
-        and a Shapley value is the integral over t of a partial derivative (Owen, 1972). That is a polynomial, so
-        Gauss-Legendre quadrature is exact, and one walk of the tree serves all players (Yu et al., 2022).
+        2020). What a leaf adds then depends only on which players would lead a vector off the path to it. That is a
+        short bit pattern, so the values are worked out per pattern and looked up per vector (Yang, 2021).
         """
-        players = int(player_of_feature.max()) + 1
-        points, weights = np.polynomial.legendre.leggauss(min(players, self._depth()) // 2 + 1)
-        chance = (points + 1) / 2
-        weights = weights / 2
         columns = np.ascontiguousarray(vectors.T)
-        result = np.zeros((players, len(vectors)))
+        result = np.zeros((player_of_feature.max() + 1, len(vectors)))
 
-        def walk(node: int, product: np.ndarray, path: dict[int, tuple]) -> np.ndarray:
+        def walk(node: int, strays: np.ndarray, shares: dict[int, float]) -> None:
             if self.left[node] < 0:
-                return self.value[node] * product
+                by_pattern = 1 << len(shares) < len(strays)
+                patterns = np.arange(1 << len(shares)) if by_pattern else strays
+                values = self.value[node] * _leaf_shapley_values(np.array([*shares.values()]), patterns)
+                for player, own_values in zip(shares, values):
+                    result[player] += own_values.take(strays) if by_pattern else own_values
+                return
             player = player_of_feature[self.feature[node]]
             goes_left = columns[self.feature[node]] <= self.threshold[node]
-            followed_before, share_before, factor_before, slope_before = path.get(player, (True, 1.0, 1.0, 0.0))
-            others = product / factor_before
-            total = 0.0
-            for child, follows in ((self.left[node], goes_left), (self.right[node], ~goes_left)):
-                followed = followed_before & follows
-                share = share_before * self.weight[child] / self.weight[node]
-                gain = followed - share
-                factor = share + chance[:, None] * gain
-                slope = gain / factor
-                below = walk(child, others * factor, {**path, player: (followed, share, factor, slope)})
-                result[player] += weights @ (below * (slope - slope_before))
-                total = total + below
-            return total
-
-        walk(0, np.ones((len(chance), len(vectors))), {})
+            for child, goes_elsewhere in ((self.left[node], ~goes_left), (self.right[node], goes_left)):
+                narrowed = {**shares, player: shares.get(player, 1.0) * self.weight[child] / self.weight[node]}
+                walk(child, strays | goes_elsewhere * (1 << list(narrowed).index(player)), narrowed)
+
+        walk(0, np.zeros(len(vectors), dtype=np.intp), {})
         return result
 
-    def _depth(self, node: int = 0) -> int:
-        return 0 if self.left[node] < 0 else 1 + max(self._depth(self.left[node]), self._depth(self.right[node]))
+
+def _leaf_shapley_values(shares: np.ndarray, patterns: np.ndarray) -> np.ndarray:
+    """Per player on a path and per pattern of those who stray from it, the Shapley value of reaching its leaf.
+
+    ``shares`` are the parts of the training rows that each player's splits keep on the path. If every player is
+    present with chance t, the leaf is reached with a product of one linear factor per player, and a Shapley value is
+    the integral over t of a partial derivative (Owen, 1972). That is a polynomial, so quadrature is exact.
+    """
+    points, weights = _QUADRATURES[len(shares) // 2]
+    follows = 1 - (patterns >> np.arange(len(shares))[:, None] & 1)
+    gains = follows - shares[:, None]
+    factors = shares[:, None] + (points[:, None, None] + 1) / 2 * gains
+    weighted_products = weights[:, None] / 2 * factors.prod(axis=1)
+    return gains * (weighted_products[:, None] / factors).sum(axis=0)
 
 
 def load_trees(spark: SparkSession, classifier_path: str) -> list[Tree]:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import column
+from tillhouse.operators.distribution import as_lookup
 
 CHANGE_TYPE = "_change_type"
 INSERT = "insert"
@@ -78,11 +79,15 @@ def merge_changes(
     on_update: Mapping[str, Expression] | None = None,
     delete_when: Expression = "false",
     carry: Sequence[str] = (),
+    split_hot_keys: bool = False,
 ) -> DataFrame:
     """Replace every table row that has a source row's key, and insert the other source rows.
 
     The source has the table's columns and no key twice; a null key matches nothing. ``on_update`` overrides
     columns of a source row that matches. A source row for which ``delete_when`` is true removes its matches instead.
+
+    One outer join finds both kinds of change, but Spark cannot split a key that the table repeats very often.
+    ``split_hot_keys`` uses an inner and an anti join, which it can, at the price of a second look at the table's keys.
     """
     key_names = [f"_key_{position}" for position in range(len(keys))]
     key_columns = [column(key).alias(name) for key, name in zip(keys, key_names)]
@@ -92,7 +97,11 @@ def merge_changes(
         F.when(is_kept, _image(source)).alias("new"),
         *[_image(source, assignments=on_update)[name].alias(f"_set_{name}") for name in on_update or {}],
     )
-    pairs = incoming.join(table.select(*key_columns, *carry, _image(table, carry).alias("old")), key_names, "left")
+    stored = table.select(*key_columns, *carry, _image(table, carry).alias("old"))
+    pairs = incoming.join(stored, key_names, "inner" if split_hot_keys else "left")
+    if split_hot_keys:
+        unmatched = incoming.join(as_lookup(stored.select(key_names).distinct()), key_names, "left_anti")
+        pairs = pairs.unionByName(unmatched, allowMissingColumns=True)
     for name in on_update or {}:
         updated = F.col("new").withField(name, column(f"_set_{name}"))
         pairs = pairs.withColumn("new", F.when(F.col("old").isNull(), F.col("new")).otherwise(updated))

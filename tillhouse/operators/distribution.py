@@ -28,6 +28,11 @@ def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(size_bytes) else rows
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``rows``; for a plain scan, that of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def use_all_cores(rows: DataFrame, kept_share: float = 1.0) -> DataFrame:
     """Spread a small input ahead of CPU-heavy work, such as parsing or scoring.
 
@@ -36,7 +41,7 @@ def use_all_cores(rows: DataFrame, kept_share: float = 1.0) -> DataFrame:
     ignores filters, so ``kept_share`` says how much of a filtered scan is thought to be left.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) * kept_share
+    size_bytes = estimated_bytes(rows) * kept_share
     partitions = min(cores, int(size_bytes // SPREAD_BYTES_PER_TASK))
     return rows.repartition(partitions) if partitions > 1 and size_bytes < cores * MIN_SPLIT_BYTES else rows
 

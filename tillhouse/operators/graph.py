@@ -5,10 +5,12 @@ from itertools import count
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillhouse.operators.distribution import estimated_bytes
 from tillhouse.workspace import materialize, new_folder
 
-JOINS_PER_STEP = 3
-SHORT_WALK_STEPS = 8
+SMALL_LINKS_BYTES = 10 << 20
+JOINS_PER_SMALL_STEP = 6
+LONG_WALK_HOPS = 24
 MAX_LINK_GROWTH = 16
 ALWAYS_AFFORDABLE_LINKS = 1_000_000
 
@@ -17,7 +19,8 @@ def reachable(links: DataFrame, origins: DataFrame) -> DataFrame:
     """Every ``node`` that an ``origin`` reaches along links from ``source`` to ``target``, with the fewest ``hops``.
 
     There is no limit on the hops. Cycles and repeated links add nothing, and no origin reaches itself. A step goes on
-    from the farthest nodes found so far, and stores only its new finds in the shared folder.
+    from the farthest nodes found so far, and stores only its new finds in the shared folder. With few links, starting
+    a step costs more than its join, so it makes several.
 
     On a long walk the links are joined with themselves, so that each step covers twice the hops of the last. The size
     of that join is counted first; around a hub, where it would be large, the steps simply stay short.
@@ -34,12 +37,14 @@ def reachable(links: DataFrame, origins: DataFrame) -> DataFrame:
     may_double = True
 
     for step in count():
-        if step >= SHORT_WALK_STEPS and (may_double := may_double and _is_doubling_affordable(paths, stride, links)):
-            paths = materialize(_doubled(paths, stride), "paths")
-            stride = 2 * stride
-        for _ in range(JOINS_PER_STEP):
-            frontier = _extended(frontier, paths, distance)
-            distance = distance + stride
+        if distance >= LONG_WALK_HOPS and may_double:
+            may_double = _is_doubling_affordable(paths, stride, links)
+            if may_double:
+                paths = materialize(_doubled(paths, stride), "paths")
+                stride *= 2
+        for join in range(JOINS_PER_SMALL_STEP if estimated_bytes(paths) <= SMALL_LINKS_BYTES else 1):
+            frontier = _extended(frontier, paths, distance, "left" if join else "inner")
+            distance += stride
         finds = frontier.where("node != origin").join(found, ["origin", "node"], "left_anti")
         progress = Observation()
         finds.observe(progress, F.max("hops").alias("farthest")).write.parquet(f"{folder}/step-{step}")
@@ -49,11 +54,20 @@ def reachable(links: DataFrame, origins: DataFrame) -> DataFrame:
         frontier = stored.parquet(f"{folder}/step-{step}").where(F.col("hops") == distance)
 
 
-def _extended(reached: DataFrame, paths: DataFrame, distance: int) -> DataFrame:
-    """``reached``, and what lies one path beyond those of its nodes that are ``distance`` hops away."""
-    onward = reached.where(F.col("hops") == distance).join(paths, F.col("node") == F.col("source"))
-    candidates = reached.union(onward.selectExpr("origin", "target", "hops + length"))
-    return candidates.groupBy("origin", "node").agg(F.min("hops").alias("hops"))
+def _extended(reached: DataFrame, paths: DataFrame, distance: int, how: str) -> DataFrame:
+    """``reached``, and what lies one path beyond those of its nodes that are ``distance`` hops away.
+
+    An inner join loses the rows that lead nowhere, which is harmless once they are stored, and lets Spark split a hub
+    on either side.
+    """
+    both_ends = "array(struct(node, hops), struct(target AS node, hops + length AS hops))"
+    return (
+        reached.join(paths, F.expr(f"hops = {distance} AND node = source"), how)
+        .selectExpr("origin", f"inline({both_ends})")
+        .where("node IS NOT NULL")
+        .groupBy("origin", "node")
+        .agg(F.min("hops").alias("hops"))
+    )
 
 
 def _is_doubling_affordable(paths: DataFrame, stride: int, links: DataFrame) -> bool:

@@ -1,7 +1,6 @@
 """Ready-to-run jobs. Each takes a session and the folder of the input tables, and returns a DataFrame.
 
-A job that stores something does so in a new folder under the cluster's checkpoint directory. Given its ``output``
-folder or ``database``, it works there instead and can be run again: loads and streams carry on, and derived tables are
-replaced. Beside each module lies a ``*_sql`` module that states the same results in DuckDB SQL; the tests compare the
-two.
+A job that stores something does so in a new folder under the cluster's checkpoint directory. Most also take an
+``output`` folder or a ``database`` in which they can be run again: loads and streams carry on, and derived tables are
+replaced. Beside each module lies a ``*_sql`` module that states its results in DuckDB SQL; the tests compare the two.
 """

@@ -127,7 +127,7 @@ def _customer_versions(
 def profile_as_of_version(spark: SparkSession, data_dir: str, output: str | None = None, version: int = 1) -> DataFrame:
     """Return the customers of an earlier version, with the column names they had at that time.
 
-    The table calls ``id`` ``customer_id`` from version 2 on, which must not break a report on version 1.
+    Version 2 renames ``id`` to ``customer_id``, which must not break a report on version 1.
     """
     return _customer_versions(spark, data_dir, output, {2: {"id": "customer_id"}}).read(version)
 

@@ -54,9 +54,7 @@ def sales_file_ingest(
     output = output or new_folder(spark, "sales_files")
     as_text = ["id", "store_id", "ts", "state", "payment_method", "customer_id", "order_source", "voucher"]
     landing = Folder(spark, f"{output}/landing")
-    bronze = JsonLoadFlow(
-        landing, f"{output}/bronze_sales", SALE_FIELDS | dict.fromkeys(as_text, documents.text_at)
-    )
+    bronze = JsonLoadFlow(landing, f"{output}/bronze_sales", SALE_FIELDS | dict.fromkeys(as_text, documents.text_at))
     for arrived in (lines.where(F.col("batch_no") <= stop_after_batch), lines):
         land_lines(arrived, landing.path)
         bronze.drain()

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.distribution import use_all_cores
 from tillhouse.retail import sales, silver, stores, weather
-from tillhouse.sources.landing import Replay
+from tillhouse.sources.landing import Replay, land_unseen
+from tillhouse.sources.storage import Folder
 from tillhouse.sources.tables import load_table
 from tillhouse.streaming.appending import AppendFlow
 from tillhouse.streaming.flow import Flow, running
@@ -55,9 +56,10 @@ def silver_stores_stream(spark: SparkSession, data_dir: str, output: str | None
     A bad id only warns: no row is dropped or merged, because sales may refer to any of them.
     """
     output = output or new_folder(spark, "stream")
-    feed = Replay(load_table(spark, data_dir, "store_locations"), f"{output}/landing", number=F.lit(0))
-    bronze = AppendFlow(stores.with_country(feed.stream()), f"{output}/bronze_stores")
-    checked = _drained_after_each_wave(feed, [bronze, silver.stores_flow(bronze.stream(), output)])
+    landing = Folder(spark, f"{output}/landing")
+    land_unseen(load_table(spark, data_dir, "store_locations"), landing.path, stores.STORE_KEY)
+    bronze = AppendFlow(stores.with_country(landing.stream("json", stores.STORE_SCHEMA)), f"{output}/bronze_stores")
+    checked = silver.stores_flow(bronze.drain().stream(), output).drain().read()
     return checked.drop("current_record", "start_date", "end_date")
 
 
@@ -118,6 +120,7 @@ def approx_store_distinct_sales(spark: SparkSession, data_dir: str, output: str
     output = output or new_folder(spark, "stream")
     feed = Replay(load_table(spark, data_dir, "sale_feed"), f"{output}/landing")
     counted = {
-        "approx_sales": F.col("id"), "approx_customers": F.nullif("customer_id", F.lit(sales.ANONYMOUS_CUSTOMER))
+        "approx_sales": F.col("id"),
+        "approx_customers": F.nullif("customer_id", F.lit(sales.ANONYMOUS_CUSTOMER)),
     }
     return _drained_after_each_wave(feed, [DistinctCountFlow(feed.stream(), f"{output}/counts", "store_id", counted)])

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.quality import Rule
 
+STORE_KEY = "slocation_skey"
 STORE_SCHEMA = (
     "slocation_skey bigint, id string, name string, email string, city string, hq_address string, "
     "phone_number string, current_record string, start_date string, end_date string"

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from tillhouse.operators.distribution import use_all_cores
 from tillhouse.retail.marts import recent_sales
 from tillhouse.retail.medallion import Medallion
+from tillhouse.retail.stores import STORE_KEY
 from tillhouse.retail.weather import weather_documents
 from tillhouse.session import run_together
-from tillhouse.sources.landing import land
+from tillhouse.sources.landing import land, land_unseen
 from tillhouse.sources.storage import Folder
 
 ABANDONED_AFTER = timedelta(hours=24)
@@ -45,10 +46,9 @@ class Feeds:
 
 def ingest(feeds: Feeds, landing: str) -> None:
     """Land the deliveries that have not landed yet as JSON files. Failed weather answers are left out."""
-    store_export = "batch_no" if "batch_no" in feeds.stores.columns else F.lit(0)
     tasks = [
         partial(land, feeds.sales, f"{landing}/sales", "batch_no"),
-        partial(land, feeds.stores, f"{landing}/stores", store_export),
+        partial(land_unseen, feeds.stores, f"{landing}/stores", STORE_KEY),
         partial(land, feeds.product_changes, f"{landing}/products", "batch_no"),
     ]
     if feeds.weather_responses is not None:

@@ -10,9 +10,13 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.sql_text import identifier, identifiers, string_literal
 from tillhouse.operators.columns import conform, missing_fields
+from tillhouse.operators.distribution import estimated_bytes
 from tillhouse.sources.storage import Folder
 from tillhouse.workspace import shared_folder, unique_name
 
+BUCKET_BYTES = 256 << 20
+MAX_BUCKETS = 100_000
+
 
 def _column_list(schema: StructType | str) -> str:
     return schema if isinstance(schema, str) else schema.toNullable().toDDL()
@@ -95,9 +99,16 @@ class Database:
         if self.has(table) and self.spark.catalog.getTable(self.qualified(table)).tableType == "EXTERNAL":
             self.spark.sql(f"DROP TABLE {self.qualified(table)}")
 
-    def save(self, table: str, rows: DataFrame, path: str | None = None, **properties: str) -> DataFrame:
-        """Create or replace a table, and return a scan of it. The property ``comment`` is its description."""
-        rows.write.saveAsTable(self.qualified(table), "parquet", "overwrite", path=path or self.path(table))
+    def save(
+        self, table: str, rows: DataFrame, path: str | None = None, bucket_by: str | None = None, **properties: str
+    ) -> DataFrame:
+        """Create or replace a table, and return a scan of it. The property ``comment`` is its description.
+
+        A table too large to broadcast is bucketed by ``bucket_by``, so that joins on that column never shuffle it.
+        """
+        buckets = min(MAX_BUCKETS, estimated_bytes(rows) // BUCKET_BYTES) if bucket_by else 0
+        writer = rows.repartition(buckets, bucket_by).write.bucketBy(buckets, bucket_by) if buckets > 1 else rows.write
+        writer.saveAsTable(self.qualified(table), "parquet", "overwrite", path=path or self.path(table))
         self.annotate(table, **properties)
         return self.read(table)
 

@@ -62,7 +62,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
         .select("file_name", "split", (lines_so_far - 1 - F.col("last_serial")).alias("shift"))
     )
-    return lines.join(shifts, ["file_name", "split"]).selectExpr("file_name", "serial + shift AS line_no", "line")
+    shifted = lines.join(materialize(shifts, "shifts"), ["file_name", "split"])
+    return shifted.selectExpr("file_name", "serial + shift AS line_no", "line")
 
 
 def split_fields(line: Column, dialect: Dialect) -> Column:

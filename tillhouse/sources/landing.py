@@ -49,13 +49,23 @@ def land(rows: DataFrame, folder: str, number: Column | str, file_format: str =
     return [delivery for wave in land_in_waves(rows, folder, number, 1, file_format) for delivery in wave]
 
 
+def land_unseen(rows: DataFrame, folder: str, key: str, file_format: str = "json") -> None:
+    """For a source that numbers no deliveries: land the rows whose ``key`` has not landed yet as the next one."""
+    spark = rows.sparkSession
+    numbers = _delivery_numbers(Folder(spark, folder))
+    if numbers:
+        landed = spark.read.load(folder, file_format, rows.schema, recursiveFileLookup=True)
+        rows = rows.join(landed.select(key), key, "left_anti")
+    land(rows, folder, F.lit(max(numbers, default=-1) + 1), file_format)
+
+
 @dataclass(frozen=True)
 class Replay:
     """A table played back as a stream: its deliveries land in ``folder`` in the order in which they first came."""
 
     rows: DataFrame
     folder: str
-    number: Column | str = "batch_no"
+    number: str = "batch_no"
 
     def stream(self) -> DataFrame:
         """The rows that have landed, as a stream."""

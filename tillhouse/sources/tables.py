@@ -29,7 +29,7 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
 
 def place_in_file() -> Column:
     """Tells equal rows of a Parquet scan apart, and is the same in every run over the same files."""
-    return F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    return F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
 
 
 def each_delivery(rows: DataFrame, number: str) -> Iterator[tuple[int, DataFrame]]:

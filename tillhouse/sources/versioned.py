@@ -72,9 +72,7 @@ class VersionedTable:
     ``schema`` and ``required`` (its not-null columns) define it until its first version. Naive times are UTC.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | None = None, required: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, required: Sequence[str] = ()):
         self.spark = spark
         self._changes = Folder(spark, f"{path}/changes").create()
         self._history = History(Folder(spark, f"{path}/history"))
@@ -158,7 +156,8 @@ class VersionedTable:
         head = self.record().renamed(renames or {})
         source = conform(source, head.schema)
         matched = self._rows_with_keys(head, source, _count_uniquely_keyed(source, keys), keys)
-        changed = changes.merge_changes(matched, source, keys, on_update, delete_when, _ROW_ID)
+        is_large = head.table_rows >= LARGE_TABLE_ROWS
+        changed = changes.merge_changes(matched, source, keys, on_update, delete_when, _ROW_ID, split_hot_keys=is_large)
         return self._commit(head, "MERGE", changed, stamp)
 
     def insert_unseen(self, source: DataFrame, keys: Sequence[str], stamp: Stamp = NEXT) -> Version:
