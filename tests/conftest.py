@@ -11,6 +11,9 @@ from tillhouse.session import build_session
 from tillhouse.sources.catalog import Database
 from tillhouse.sources.tables import literal_rows
 
+# The tests run thousands of tiny queries, whose code is never hot enough to repay the optimizing compiler.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 settings.register_profile(
     "spark",
     deadline=None,
@@ -31,6 +34,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },

@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, rows_of
-from tillhouse.ml.forest_functions import register_forest
+from tillhouse.ml.explanation import dependence_data, explain_forest
 from tillhouse.ml.models import Classifier
-from tillhouse.ml.oranges import KEY, MEASUREMENTS, Study, publish_scores
+from tillhouse.ml.oranges import KEY, MEASUREMENTS, Study, publish_scores, with_derived_features
 from tillhouse.ml.run_log import RunLog
 from tillhouse.ml.run_reports import current_stages, extreme_runs, summarize_runs
+from tillhouse.ml.sql_scoring import register_classifier
 from tillhouse.ml.training import spread_settings
 from tillhouse.ml.trees import load_trees
 from tillhouse.plans import models
@@ -209,11 +210,30 @@ def test_gold_scores_are_replaced_and_need_every_input(study, small_forest, data
         small_forest.classifier.score(study.validation.drop("enzymes"))
 
 
-def test_sql_function_scores_awkward_inputs(spark, awkward_tables, small_forest, database):
-    awkward = Study.prepare(database, load_table(spark, awkward_tables, "orange_samples")).labelled
-    inputs = register_forest(spark, "small_forest", small_forest.model_path)
-    expected = rows_of(small_forest.classifier.score(awkward).select(KEY, "probability"))
-    assert_rows(awkward.selectExpr(KEY, f"small_forest({', '.join(inputs)})"), expected)
+@pytest.mark.parametrize(
+    "family, settings",
+    [
+        ("logistic", {"steps": 3}),
+        ("tree", {}),
+        ("forest", {"n_estimators": 3}),
+        ("boosted", {"n_estimators": 3}),
+        ("network", {"steps": 3, "hidden_layers": (5, 4)}),
+    ],
+)
+def test_every_family_scores_awkward_inputs_from_sql(spark, awkward_tables, trainer, family, settings):
+    awkward = with_derived_features(load_table(spark, awkward_tables, "orange_samples"))
+    run = trainer.train(family, settings)
+    inputs = register_classifier(spark, "rating", run.model_path)
+    expected = rows_of(run.classifier.score(awkward).select(KEY, "probability"))
+    assert_rows(awkward.selectExpr(KEY, f"rating({', '.join(inputs)})"), expected)
+
+
+def test_base_value_is_the_mean_score_of_the_training_rows(study, small_forest):
+    explained = explain_forest(study.validation, KEY, small_forest.model_path)
+    mean_score = small_forest.score(study.training).agg(F.avg("probability"))
+    assert_rows(explained.select("base_value").distinct(), rows_of(mean_score))
+    second = dependence_data(explained, study.validation, KEY, rank=2)
+    assert_rows(second.select(KEY, "value"), rows_of(study.validation.select(KEY, second.first().feature)))
 
 
 def test_shapley_values_match_the_sum_over_all_coalitions(spark, small_forest):

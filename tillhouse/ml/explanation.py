@@ -1,49 +1,16 @@
-"""A saved random forest as Spark functions: one that scores from SQL, and one that explains its scores."""
+"""Why a random forest gave each row its score."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.sql_text import identifier
-from tillhouse.functions.user_defined import define_sql_function, ship_with_tasks
+from tillhouse.functions.user_defined import ship_with_tasks
 from tillhouse.ml import trees
-from tillhouse.ml.models import load_preprocessor
-from tillhouse.sources.storage import Folder
+from tillhouse.ml.models import load_family, load_preprocessor
 from tillhouse.workspace import materialize
 
 
-def _load_forest(spark: SparkSession, path: str) -> list[trees.Tree]:
-    family = Folder(spark, path).read_text("family.txt")
-    if family != "forest":
-        raise ValueError(f"{path} holds a {family} model, not a forest")
-    ship_with_tasks(trees.__name__)
-    return trees.load_trees(spark, path)
-
-
-def register_forest(spark: SparkSession, name: str, path: str) -> list[str]:
-    """Make a saved forest callable in SQL as ``name(inputs...)``, and return the names of its inputs in order.
-
-    The function gives the probability of the positive class. Its preprocessing is inlined into the calling query;
-    only the walk through the trees runs in Python, on Arrow batches.
-    """
-    preprocessor = load_preprocessor(spark, path)
-    forest = _load_forest(spark, path)
-    width = len(preprocessor.feature_names)
-
-    @F.arrow_udf("double")
-    def probability(vectors: pa.Array) -> pa.Array:
-        matrix = vectors.flatten().to_numpy().reshape(-1, width)
-        return pa.array(sum(tree.predict(matrix) for tree in forest) / len(forest))
-
-    spark.udf.register(f"{name}_of_vector", probability)
-    parameters = ", ".join(
-        f"{identifier(column)} {data_type}" for column, data_type in preprocessor.input_types.items()
-    )
-    define_sql_function(spark, name, parameters, f"{name}_of_vector({preprocessor.sql})")
-    return list(preprocessor.input_types)
-
-
 def explain_forest(rows: DataFrame, key: str, path: str) -> DataFrame:
     """The exact Shapley ``attribution`` of every input (``feature``) to every row's score under a saved forest.
 
@@ -51,10 +18,13 @@ def explain_forest(rows: DataFrame, key: str, path: str) -> DataFrame:
     less that. ``feature_rank`` orders the inputs by their mean absolute attribution.
     """
     spark = rows.sparkSession
+    if load_family(spark, path) not in ("forest", "tree"):
+        raise ValueError(f"{path} holds neither a forest nor a single tree")
     preprocessor = load_preprocessor(spark, path)
     inputs = list(preprocessor.input_types)
     players = np.array([inputs.index(name) for name in preprocessor.feature_inputs])
-    forest = _load_forest(spark, path)
+    forest = trees.load_trees(spark, path)
+    ship_with_tasks(trees.__name__)
 
     @F.arrow_udf("struct<probability: double, attribution: array<double>>")
     def explained(vectors: pa.Array) -> pa.Array:

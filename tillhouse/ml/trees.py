@@ -1,4 +1,4 @@
-"""A saved random forest as arrays, for the two things MLlib cannot do inside a task: SQL scoring and explanation."""
+"""Saved decision trees as arrays, for the two things MLlib cannot do inside a task: SQL scoring and explanation."""
 
 from dataclasses import dataclass
 
@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 MAX_NODES = 2_000_000
+POSITIVE_SHARE = "impurityStats[1] / rawCount"
 
 # Gauss-Legendre points and weights on [-1, 1], enough for MLlib's deepest trees, of 30 levels.
 _QUADRATURES = [np.polynomial.legendre.leggauss(points) for points in range(1, 17)]
@@ -15,7 +16,7 @@ _QUADRATURES = [np.polynomial.legendre.leggauss(points) for points in range(1, 1
 class Tree:
     """One entry per node, the root first. A row goes ``left`` if its ``feature`` is at most the ``threshold``.
 
-    A leaf has no children (-1). ``weight`` counts the training rows of a node, and ``value`` is their positive share.
+    A leaf has no children (-1). ``weight`` counts the training rows of a node, and ``value`` is what it predicts.
     """
 
     left: np.ndarray
@@ -80,9 +81,10 @@ def _leaf_shapley_values(shares: np.ndarray, patterns: np.ndarray) -> np.ndarray
     return gains * (weighted_products[:, None] / factors).sum(axis=0)
 
 
-def load_trees(spark: SparkSession, classifier_path: str) -> list[Tree]:
-    """The trees of a saved forest classifier, read from the Parquet table of nodes in which MLlib stores them."""
-    stored = spark.read.parquet(f"{classifier_path}/model/data").select("treeID", "nodeData.*")
+def load_trees(spark: SparkSession, classifier_path: str, value: str = POSITIVE_SHARE) -> list[Tree]:
+    """The trees of a saved classifier, read from the Parquet table of nodes in which MLlib stores them."""
+    stored = spark.read.parquet(f"{classifier_path}/model/data")
+    stored = stored.selectExpr(["treeID", "nodeData.*"] if "treeID" in stored.columns else ["0 AS treeID", "*"])
     nodes = stored.selectExpr(
         "treeID",
         "id",
@@ -90,8 +92,8 @@ def load_trees(spark: SparkSession, classifier_path: str) -> list[Tree]:
         "rightChild AS right",
         "split.featureIndex AS feature",
         "get(split.leftCategoriesOrThreshold, 0) AS threshold",
-        "aggregate(impurityStats, 0D, (total, rows) -> total + rows) AS weight",
-        "coalesce(get(impurityStats, 1), 0) / weight AS value",
+        "rawCount AS weight",
+        f"{value} AS value",
     )
     table = nodes.limit(MAX_NODES + 1).toArrow().to_pandas()
     if len(table) > MAX_NODES:

@@ -101,7 +101,8 @@ class Folder:
     def stream(self, file_format: str, schema: StructType | str, **options: str) -> DataFrame:
         """The files below the folder as a stream that takes each of them once.
 
-        Spark normally ignores files a week older than the newest it has seen. Here no file is too late.
+        Spark normally ignores files a week older than the newest it has seen. Here no file is too late, at the price
+        of remembering the names of all.
         """
         reader = self.spark.readStream.format(file_format).schema(schema)
         return reader.options(recursiveFileLookup=True, maxFileAge="36500d", **options).load(self.create().path)
