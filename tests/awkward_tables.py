@@ -45,6 +45,9 @@ TIMES = [
     "2025-03-15 20:59:59",
     "2025-03-15 21:00:00",
     "2024-11-05 14:30:00",
+    "0001-01-01 00:00:00",
+    "1582-10-10 12:00:00",
+    "9999-12-31 23:59:59",
     "2025-02-30 10:00:00",
     "0000-00-00 00:00:00",
     "2025-03-25 24:00:00",

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.comparison import assert_rows, rows_of, run_sql
 from tests.test_cdc import EVENT_SCHEMA, events, replayed_current, replayed_history, rules_for
@@ -158,7 +159,29 @@ def test_json_load_takes_files_once_gains_columns_and_loses_nothing(spark, tmp_p
         first.till,
         first._rescued_data,
     ) == ("first file+1.json", "a", 1, None, None)
-    assert (second.source_file, second.id, second.n, tuple(second.till)) == ("late.json", None, None, (4.5, []))
+    assert (second.source_file, second.id, second.n, second.till.toPython()) == (
+        "late.json",
+        None,
+        None,
+        {"no": 4.5, "tags": []},
+    )
     assert json.loads(second._rescued_data) == {"id": 5, "ID": "b", "n": "many"}
     assert first.processing_time < second.processing_time
     assert_rows(flow.read_corrupt(), [("first file+1.json", '{"id":"cut')])
+
+
+def test_no_new_field_stops_a_json_load_or_is_cut_to_fit(spark, tmp_path):
+    documents = [
+        {"empty": {}, "cases": {"a": 1, "A": 2}, "numbers": [1, None], "later": [], "odd `name`, 1.5": True},
+        {"empty": {"now": [{}]}, "cases": 3, "numbers": [1.5, "x"], "later": ["filled"]},
+    ]
+    flow = JsonLoadFlow(Folder(spark, tmp_path / "in"), f"{tmp_path}/table")
+    for place, document in enumerate(documents):
+        (tmp_path / f"in/{place}.json").write_text(json.dumps(document))
+        flow.drain()
+    stored = flow.read().orderBy("source_file").drop("source_file", "processing_time").selectExpr("to_json(struct(*))")
+    first, second = (json.loads(text) for (text,) in stored.collect())
+    rescued = json.loads(second.pop("_rescued_data"))
+    assert [first, second | rescued] == documents
+    assert list(rescued) == ["numbers"]
+    assert_rows(flow.read_as(StructType.fromDDL("later array<string>, absent int")), [([], None), (["filled"], None)])

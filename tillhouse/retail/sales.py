@@ -18,10 +18,13 @@ FEED_SCHEMA = (
     "id string, store_id string, ts string, state string, payment_method string, sale_items string, "
     "customer_id bigint, order_source string, batch_no int"
 )
+
+# The fields of a basket item, the product id of a juice mixed to order, and the loyalty number of no one.
 ITEM_FIELDS = {"id": "string", "size": "string", "notes": "string", "cost": "double", "ingredients": "array<string>"}
 CUSTOM_PRODUCT = "custom"
 ANONYMOUS_CUSTOMER = 0
 
+# What is expected of every upload. A pending sale is not final, so it breaks the rule on states.
 STORE_ID_LENGTH = Rule("store_id_length", "length(store_id) = 5")
 STATE_ALLOWED = Rule("state_allowed", "order_state IN ('CANCELED', 'COMPLETED')")
 CUSTOM_HAS_INGREDIENTS = Rule("custom_has_ingredients", f"has_ingredients OR lower(product_id) != '{CUSTOM_PRODUCT}'")
@@ -139,12 +142,15 @@ def latest_item_costs(feed: DataFrame) -> DataFrame:
 def order_documents(headers: DataFrame, items: DataFrame) -> DataFrame:
     """Nest flat items (``sale_id``, ``position`` and their fields) into the array ``sale_items`` of their header.
 
-    Items are ordered by position and then by their fields. The join comes first, so items without a header are gone
-    before anything is gathered, and the gathering reuses its partitioning.
+    Items are ordered by position and then by their fields. Those without a header are gone before anything is
+    gathered, in a join that Spark can split, and all three steps share one partitioning.
     """
     fields = [name for name in items.columns if name not in ("sale_id", "position")]
-    placed = items.select(
-        F.col("sale_id").alias("id"), F.struct("position", F.struct(*fields).alias("item")).alias("placed")
+    placed = F.struct("position", F.struct(*fields).alias("item"))
+    nested = (
+        items.join(headers.select(F.col("id").alias("sale_id")), "sale_id", "left_semi")
+        .groupBy("sale_id")
+        .agg(F.sort_array(F.collect_list(placed))["item"].alias("sale_items"))
     )
-    in_order = F.sort_array(F.collect_list("placed"))["item"]
-    return headers.join(placed, "id", "left").groupBy(*headers.columns).agg(in_order.alias("sale_items"))
+    documents = headers.join(nested.withColumnRenamed("sale_id", "id"), "id", "left")
+    return documents.withColumn("sale_items", F.coalesce("sale_items", F.array()))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import translate_code
 from tillhouse.functions.times import lookback_start
 
+# The trading day, and the grid on which the tills upload.
 OPENING_HOUR = 7
 CLOSING_HOUR = 21
 SLOT_MINUTES = 10

@@ -3,12 +3,11 @@
 All functions take a DataFrame with the text in a column ``line``, and keep its other columns.
 """
 
-import re
 from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from tillhouse.functions import documents
 from tillhouse.functions.sharing import with_shared_column
@@ -27,12 +26,23 @@ _SCALAR_READERS = {
     "double": documents.number_at,
     "boolean": documents.boolean_at,
 }
-_COLUMN_TYPE_OF = {"OBJECT": "STRUCT", "DECIMAL": "DOUBLE", "VOID": "STRING", "VARIANT": "STRING"}
+_PLAIN_TYPES = [shape.format(name.upper()) for name in _SCALAR_READERS for shape in ("{}", "ARRAY<{}>")]
 
 
 def reader_for(data_type: DataType) -> FieldReader:
     """The reader that turns a JSON value into this type, or into null if it does not fit."""
-    return _SCALAR_READERS.get(data_type.simpleString(), lambda value: value.try_cast(data_type))
+    if isinstance(data_type, VariantType):
+        return lambda value: F.when(documents.is_present(value), value)
+    if not isinstance(data_type, ArrayType):
+        return _SCALAR_READERS[data_type.simpleString()]
+    read_element = reader_for(data_type.elementType)
+
+    def read_list(value: Column) -> Column:
+        elements = documents.array_at(value)
+        all_fit = F.forall(elements, lambda it: read_element(it).isNotNull() | ~documents.is_present(it))
+        return F.when(all_fit, F.transform(elements, lambda it: read_element(it)))
+
+    return read_list
 
 
 def read_fields(lines: DataFrame, readers: Mapping[str, FieldReader], keep_corrupt: bool = True) -> DataFrame:
@@ -84,15 +94,18 @@ def _exploded_fields(lines: DataFrame) -> DataFrame:
 def discover_fields(lines: DataFrame, known: Collection[str]) -> StructType:
     """Columns for the fields that ``known`` lacks, typed after the commonest kind of value in all the lines.
 
-    A field gets no column, and so stays in the rescued data, if it has only been null, if its name starts with an
-    underscore or differs from another only in case, or if the table would pass ``MAX_COLUMNS``.
+    Scalars and lists of like scalars get their own types. Anything else is a ``VARIANT``, so that what later files
+    nest inside it is kept too. A field gets no column, and so stays in the rescued data, if it has only been null, if
+    its name starts with an underscore or differs from another only in case, or if the table has ``MAX_COLUMNS``.
     """
     has_other_field = F.exists(F.json_object_keys("line"), lambda name: ~name.isin(*known))
+    exact_type = F.regexp_replace(F.schema_of_variant("value"), r"DECIMAL\(\d+,\d+\)", "DOUBLE")
+    value_type = F.when(exact_type.isin(*_PLAIN_TYPES), exact_type).when(exact_type != "ARRAY<VOID>", "VARIANT")
     candidates = (
         _exploded_fields(lines.select("line").where(has_other_field))
         .where(~F.col("field").isin(*known) & F.col("field").rlike(r"\A[^_]") & (F.col("kind") != "null"))
         .groupBy("field", "kind")
-        .agg(F.count("*").alias("lines"), F.schema_of_variant_agg("value").alias("merged_type"))
+        .agg(F.count("*").alias("lines"), F.collect_set(value_type).alias("types"))
         .orderBy(F.desc("lines"), "field", "kind")
         .limit(max(0, MAX_COLUMNS - len(known)))
     )
@@ -101,18 +114,15 @@ def discover_fields(lines: DataFrame, known: Collection[str]) -> StructType:
     for candidate in candidates.collect():
         if candidate.field.lower() not in taken:
             taken.add(candidate.field.lower())
-            found.add(candidate.field, _column_type(candidate.merged_type))
+            found.add(candidate.field, DataType.fromDDL(_common_type(candidate.types)))
     return found
 
 
-def _column_type(variant_type: str) -> DataType:
-    """The column type for a type as ``schema_of_variant`` prints it. Field names inside it are left alone."""
-    ddl = re.sub(
-        r"`(?:[^`]|``)*`|\b(OBJECT|DECIMAL|VOID|VARIANT)\b(?!:)(?:\(\d+,\d+\))?",
-        lambda match: _COLUMN_TYPE_OF.get(match[1], match[0]),
-        variant_type,
-    )
-    return StructType.fromDDL(f"value {ddl}")["value"].dataType
+def _common_type(types: Sequence[str]) -> str:
+    if len(types) == 1:
+        return types[0]
+    widened = {name.replace("BIGINT", "DOUBLE") for name in types}
+    return widened.pop() if len(widened) == 1 else "VARIANT"
 
 
 def field_drift(lines: DataFrame, by: Sequence[str]) -> DataFrame:

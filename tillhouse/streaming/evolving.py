@@ -68,8 +68,8 @@ class JsonLoadFlow(Flow):
         lines = use_all_cores(lines)
         columns = self.table.record().schema
         fields = [*columns, *discover_fields(lines, columns.names)]
-        readers = {field.name: reader_for(field.dataType) for field in fields if field.name not in _BOOKKEEPING}
-        rows = read_fields(lines, readers | self._declared)
+        found = [field for field in fields if field.name not in (*_BOOKKEEPING, *self._declared)]
+        rows = read_fields(lines, self._declared | {field.name: reader_for(field.dataType) for field in found})
         self.table.insert(rows, add_columns=True, stamp=Stamp(batch_id=batch_id))
 
     def _writer(self) -> DataStreamWriter:
