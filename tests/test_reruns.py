@@ -35,7 +35,7 @@ def earlier_tables(tmp_path_factory, small_tables):
 def second_runs(request, spark, earlier_tables, awkward_tables):
     def run_twice(name):
         target = {TARGET_OF[name]: NEW_TARGET[TARGET_OF[name]](spark)}
-        JOBS[name](spark, earlier_tables, **target).collect()
+        JOBS[name](spark, earlier_tables, **target).toArrow()
         return JOBS[name](spark, awkward_tables, **target).toArrow()
 
     names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
