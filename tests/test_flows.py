@@ -9,16 +9,19 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tests.awkward_tables import SALE_FEED
 from tests.comparison import assert_rows, rows_of, run_sql
 from tests.test_cdc import EVENT_SCHEMA, events, replayed_current, replayed_history, rules_for
 from tillhouse.functions.documents import string_at
 from tillhouse.operators.cdc import ChangeRules
 from tillhouse.operators.quality import Rule, rule_results
-from tillhouse.plans.streams import approx_store_distinct_sales
+from tillhouse.plans.streams import approx_store_distinct_sales, silver_sales_stream
+from tillhouse.plans.streams_sql import SILVER_SALES_STREAM
 from tillhouse.session import run_together
 from tillhouse.sources.checked import read_event_log
 from tillhouse.sources.landing import Replay
 from tillhouse.sources.storage import Folder
+from tillhouse.sources.versioned import VersionedTable
 from tillhouse.streaming.appending import AppendFlow, CheckedFlow
 from tillhouse.streaming.evolving import JsonLoadFlow
 from tillhouse.streaming.flow import running
@@ -185,3 +188,9 @@ def test_no_new_field_stops_a_json_load_or_is_cut_to_fit(spark, tmp_path):
     assert [first, second | rescued] == documents
     assert list(rescued) == ["numbers"]
     assert_rows(flow.read_as(StructType.fromDDL("later array<string>, absent int")), [([], None), (["filled"], None)])
+
+
+def test_sales_end_the_same_when_every_delivery_is_taken_by_itself(spark, awkward_tables, tmp_path):
+    result = silver_sales_stream(spark, awkward_tables, str(tmp_path), waves=None)
+    assert_rows(result, rows_of(run_sql(SILVER_SALES_STREAM, awkward_tables)))
+    assert len(VersionedTable(spark, tmp_path / "silver_sales").versions()) == len({sale[-1] for sale in SALE_FEED})
