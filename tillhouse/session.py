@@ -8,13 +8,14 @@ from pyspark.sql import SparkSession
 
 # Times in the data carry no zone, so they are read and returned as UTC. Microsecond timestamps give Parquet
 # usable statistics. A JSON object that repeats a key is still JSON: its last value counts. Several joins leave it to
-# adaptive execution to split their hot keys.
+# adaptive execution to split their hot keys. Batches for Python are bounded in bytes, since rows may be long.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 PREFERRED_SETTINGS = {
