@@ -54,7 +54,7 @@ def test_keyed_flows_end_as_the_batch_answer_whatever_the_arrival(spark, frame,
     folder = new_folder(spark, "flows")
     arrivals = [(*event, place % 3) for place, event in enumerate(sent[::-1] + sent[::4])]
     feed = Replay(frame(arrivals, f"{EVENT_SCHEMA}, batch_no int"), f"{folder}/landing")
-    for _ in feed.waves():
+    for _ in feed.deliveries():
         current = CurrentRowFlow(feed.stream(), f"{folder}/current", rules_for(True))
         history = HistoryFlow(feed.stream(), f"{folder}/history", rules_for(True))
         run_together(spark, [current.drain, history.drain])
@@ -65,7 +65,7 @@ def test_keyed_flows_end_as_the_batch_answer_whatever_the_arrival(spark, frame,
 def test_keyed_table_is_readable_after_each_delivery_and_compacts_itself(feed, database, tmp_path):
     rules = ChangeRules(["id"], ["batch_no"], ["value"])
     flow = CurrentRowFlow(feed.stream(), f"{tmp_path}/table", rules, accept="id > 0 AND value IS NOT NULL")
-    for _, value in zip(feed.waves(), "abcd", strict=True):
+    for _, value in zip(feed.deliveries(), "abcd", strict=True):
         flow.drain().publish(database, "latest", quality="silver")
         assert_rows(database.read("latest"), [(1, value)])
     assert_rows(flow.read_rejected(), [(2, None, 0), (None, "c", 1)])
@@ -74,7 +74,7 @@ def test_keyed_table_is_readable_after_each_delivery_and_compacts_itself(feed, d
 
 def test_a_batch_repeated_after_a_crash_is_counted_once(feed, tmp_path, monkeypatch):
     flow = DistinctCountFlow(feed.stream(), f"{tmp_path}/table", "id", {"values": F.col("value")})
-    list(feed.waves())
+    list(feed.deliveries())
     crash_once_after(monkeypatch, flow, "take")
     with pytest.raises(StreamingQueryException, match="simulated crash"):
         flow.drain()
@@ -86,7 +86,7 @@ def test_checked_flow_stores_and_logs_once_despite_a_crash(spark, feed, tmp_path
     flow = CheckedFlow(
         feed.stream(), f"{tmp_path}/table", [Rule("has_id", "id > 0").or_drop(), Rule("is_a", "value = 'a'")]
     )
-    list(feed.waves())
+    list(feed.deliveries())
     crash_once_after(monkeypatch, getattr(flow.table, crash_point), "publish")
     with pytest.raises(StreamingQueryException, match="simulated crash"):
         flow.drain()
@@ -101,7 +101,7 @@ def test_checked_flow_stores_and_logs_once_despite_a_crash(spark, feed, tmp_path
 def test_a_hard_rule_stops_the_stream_and_keeps_earlier_deliveries(feed, tmp_path):
     flow = CheckedFlow(feed.stream(), f"{tmp_path}/table", [Rule("has_id", "id > 0").or_fail()])
     with pytest.raises(StreamingQueryException, match="breaks has_id"):
-        for _ in feed.waves():
+        for _ in feed.deliveries():
             flow.drain()
     assert_rows(flow.read(), ROWS[:2])
 
@@ -109,13 +109,13 @@ def test_a_hard_rule_stops_the_stream_and_keeps_earlier_deliveries(feed, tmp_pat
 def test_running_flows_pick_up_deliveries_and_resume_without_repeats(feed, tmp_path):
     bronze = AppendFlow(feed.stream(), f"{tmp_path}/bronze")
     clean = AppendFlow(bronze.stream(), f"{tmp_path}/clean")
-    waves = feed.waves()
+    deliveries = feed.deliveries()
     with running([bronze, clean], "50 milliseconds") as catch_up:
         for arrived in (2, 4):
-            next(waves)
+            next(deliveries)
             catch_up()
             assert_rows(clean.read(), ROWS[:arrived])
-    list(waves)
+    list(deliveries)
     with running([bronze, clean], "50 milliseconds"):
         pass
     assert_rows(clean.read(), ROWS)
@@ -125,7 +125,7 @@ def test_sketches_stay_small_and_replays_do_not_move_them(spark, tmp_path):
     ids = spark.range(200_000).selectExpr("'busy' AS store", "string(id) AS id", "int(id % 2) AS batch_no")
     feed = Replay(ids.union(ids.withColumn("batch_no", F.lit(2))), f"{tmp_path}/landing")
     flow = DistinctCountFlow(feed.stream(), f"{tmp_path}/table", "store", {"sales": F.col("id")})
-    estimates = [flow.drain().read().first().sales for _ in feed.waves()]
+    estimates = [flow.drain().read().first().sales for _ in feed.deliveries()]
     assert estimates[1] == estimates[2] == pytest.approx(200_000, rel=0.03)
     assert len(flow.table.read().first().sales) < 132_000
 
@@ -190,7 +190,7 @@ def test_no_new_field_stops_a_json_load_or_is_cut_to_fit(spark, tmp_path):
     assert_rows(flow.read_as(StructType.fromDDL("later array<string>, absent int")), [([], None), (["filled"], None)])
 
 
-def test_sales_end_the_same_when_every_delivery_is_taken_by_itself(spark, awkward_tables, tmp_path):
-    result = silver_sales_stream(spark, awkward_tables, str(tmp_path), waves=None)
+def test_every_delivery_of_sales_is_upserted_by_itself(spark, awkward_tables, tmp_path):
+    result = silver_sales_stream(spark, awkward_tables, str(tmp_path))
     assert_rows(result, rows_of(run_sql(SILVER_SALES_STREAM, awkward_tables)))
     assert len(VersionedTable(spark, tmp_path / "silver_sales").versions()) == len({sale[-1] for sale in SALE_FEED})

@@ -15,7 +15,7 @@ def test_library_examples(spark, frame, tmp_path):
         "id int, changed_at timestamp, op string, name string, price double, batch_no int",
     )
     feed = Replay(events, f"{tmp_path}/landing")
-    list(feed.waves())
+    list(feed.deliveries())
     names = {"spark": spark, "folder": str(tmp_path), "events": events, "event_stream": feed.stream()}
 
     readme = (Path(__file__).parents[1] / "README.md").read_text()

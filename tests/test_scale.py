@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_rows, rows_of
 from tillhouse.functions.user_defined import define_lookup_function
 from tillhouse.ml.features import FeatureSource, write_feature_table
-from tillhouse.operators import distribution
 from tillhouse.operators.cdc import ChangeRules, change_history
-from tillhouse.operators.distribution import as_lookup, balanced_join, key_filter, use_all_cores
+from tillhouse.operators.distribution import as_lookup, balanced_join, key_filter
 from tillhouse.operators.ordering import number_rows
 from tillhouse.plans import analytics, features, governance, ingestion, quality, runs, warehouse
-from tillhouse.sources.tables import load_table
 from tillhouse.sources.versioned import VersionedTable
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -112,12 +110,6 @@ def test_keys_are_broadcast_only_while_they_are_few(spark, plan_of, set_options)
         assert_rows(kept, [(0,), (1,), (2,)])
 
 
-def test_an_input_with_a_split_for_every_core_is_not_shuffled(spark, medium_tables, monkeypatch):
-    scan = load_table(spark, medium_tables, "sale_feed")
-    monkeypatch.setattr(distribution, "MIN_SPLIT_BYTES", 100)
-    assert use_all_cores(scan) is scan
-
-
 def test_one_long_history_is_spread_over_the_tasks(spark, set_options):
     set_options(NO_COALESCING)
     feed = spark.range(60_000).selectExpr(

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.sharing import with_shared_column
 from tillhouse.ml.models import Classifier
 from tillhouse.ml.oranges import KEY, MEASUREMENTS, with_clean_measurements, with_derived_features
-from tillhouse.operators.distribution import use_all_cores
 from tillhouse.workspace import materialize
 
 FLOOR_QUANTILE = 0.01
@@ -29,7 +28,7 @@ def cheapest_good_recipes(
     that is still good. The floor is the compound's first percentile, since the model knows nothing of oranges beyond
     it. The result is a local optimum, never dearer than the cheapest such sample.
     """
-    measured = with_clean_measurements(use_all_cores(samples)).select(KEY, "variety", *MEASUREMENTS)
+    measured = with_clean_measurements(samples).select(KEY, "variety", *MEASUREMENTS)
     plausible = measured.where(" AND ".join(f"{name} > 0" for name in MEASUREMENTS))
     floors = plausible.agg(*[F.percentile_approx(name, FLOOR_QUANTILE).alias(name) for name in unit_costs]).first()
     cost = sum(F.col(name) * price for name, price in unit_costs.items())
@@ -55,7 +54,7 @@ def cheapest_good_recipes(
     }
     recipes = rated_good(plausible.withColumn("sample_cost", cost))
     for _ in range(passes):
-        current = use_all_cores(materialize(recipes, "recipes"))
+        current = materialize(recipes, "recipes")
         variants = current.select("*", F.inline(moves)).withColumns(lowered)
         recipes = cheapest(current.unionByName(rated_good(variants)), KEY)
     return cheapest(recipes, "variety").select(

@@ -12,8 +12,6 @@ MAX_BROADCAST_BYTES = 256 << 20
 # What one 64-bit key takes in a broadcast hash table: its row, its link, and its share of the half-empty slots.
 HASH_ENTRY_BYTES = 64
 MAX_HOT_KEYS = 10_000
-MIN_SPLIT_BYTES = 4 << 20
-SPREAD_BYTES_PER_TASK = 64 << 10
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -33,19 +31,6 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def use_all_cores(rows: DataFrame, kept_share: float = 1.0) -> DataFrame:
-    """Spread a small input ahead of CPU-heavy work, such as parsing or scoring.
-
-    Spark cuts files into splits of at least 4 MB, and that much Parquet can keep one core busy for a long time. An
-    input that gives every core a split, as any of real size does, is returned as it is. The optimizer's estimate
-    ignores filters, so ``kept_share`` says how much of a filtered scan is thought to be left.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size_bytes = estimated_bytes(rows) * kept_share
-    partitions = min(cores, int(size_bytes // SPREAD_BYTES_PER_TASK))
-    return rows.repartition(partitions) if partitions > 1 and size_bytes < cores * MIN_SPLIT_BYTES else rows
-
-
 def key_filter(wanted: DataFrame, keys: Sequence[str], wanted_rows: int, among: DataFrame | None = None) -> RowFilter:
     """A filter that keeps the rows whose key is in one of the ``wanted_rows`` rows of ``wanted``.
 

@@ -5,8 +5,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.distribution import use_all_cores
-from tillhouse.plans.inputs import lines_to_parse
+from tillhouse.plans.inputs import landed_lines
 from tillhouse.plans.refresh import REPORT_TIME
 from tillhouse.retail import marts, products, stores, trading_hours, weather
 from tillhouse.retail.outlets import exported_outlets
@@ -39,14 +38,14 @@ def country_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stores_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the franchise outlets of each country in their CSV exports, unknown being one country."""
-    outlets = exported_outlets(lines_to_parse(spark, data_dir, "stores_csv")).select("id").distinct()
+    outlets = exported_outlets(landed_lines(spark, data_dir, "stores_csv")).select("id").distinct()
     return stores.count_per_country(stores.with_country(outlets))
 
 
 def daily_sales_and_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's takings and temperature, straight from the feeds: a backfill, or a check on the refreshed mart."""
-    items = latest_item_costs(use_all_cores(load_table(spark, data_dir, "sale_feed")))
-    documents = weather.weather_documents(use_all_cores(load_table(spark, data_dir, "weather_responses")))
+    items = latest_item_costs(load_table(spark, data_dir, "sale_feed"))
+    documents = weather.weather_documents(load_table(spark, data_dir, "weather_responses"))
     return marts.daily_sales_and_weather(items, weather.latest_readings(documents, "temperature_2m"))
 
 
@@ -97,7 +96,7 @@ def loyalty_customer_spend(spark: SparkSession, data_dir: str, database: Databas
 
 def weather_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every hour of every usable weather answer just as it was sent, gaps and overlaps included."""
-    documents = weather.weather_documents(use_all_cores(load_table(spark, data_dir, "weather_responses")))
+    documents = weather.weather_documents(load_table(spark, data_dir, "weather_responses"))
     return weather.hourly_readings(documents).select(
         "response_id", "position", "latitude", "longitude", "time", "temperature_2m", "rain"
     )

@@ -9,7 +9,6 @@ from tillhouse.ml import exploration, oranges
 from tillhouse.ml.features import FeatureSource, binary_label, inputs_by_type, random_split
 from tillhouse.ml.oranges import CATEGORIES, DERIVED_FEATURES, KEY, MEASUREMENTS
 from tillhouse.ml.preprocessing import Preprocessor
-from tillhouse.operators.distribution import use_all_cores
 from tillhouse.sources.catalog import Database
 from tillhouse.sources.tables import load_table
 
@@ -96,6 +95,6 @@ def preprocess_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     samples = _samples(spark, data_dir)
     fitted = Preprocessor.fit(samples.where(oranges.respondent_split() == "train"), MEASUREMENTS, CATEGORIES)
-    positions = use_all_cores(samples).select(KEY, F.posexplode(fitted.vector(samples)).alias("position", "value"))
+    positions = samples.select(KEY, F.posexplode(fitted.vector(samples)).alias("position", "value"))
     feature = F.lit(fitted.feature_names)[F.col("position")]
     return positions.select(KEY, "position", feature.alias("feature"), F.round("value", 8).alias("value"))

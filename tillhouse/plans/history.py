@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import parse_second
 from tillhouse.operators.changes import diff_snapshots
-from tillhouse.plans.inputs import lines_to_parse
+from tillhouse.plans.inputs import landed_lines
 from tillhouse.retail.customers import HAS_LEFT, latest_profiles, store_exports
 from tillhouse.retail.outlets import rebuild_outlets
 from tillhouse.retail.warehouse import FACT_COLUMNS
@@ -29,7 +29,7 @@ def store_table_maintenance(spark: SparkSession, data_dir: str, database: Databa
     removed at the end.
     """
     database = database or Database.fresh(spark, "franchise")
-    return rebuild_outlets(database, lines_to_parse(spark, data_dir, "stores_csv")).read()
+    return rebuild_outlets(database, landed_lines(spark, data_dir, "stores_csv")).read()
 
 
 def fact_insert_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions import documents
 from tillhouse.functions.times import epoch_to_day
 from tillhouse.operators.columns import column_fill
-from tillhouse.operators.distribution import use_all_cores
-from tillhouse.plans.inputs import landed_lines, lines_to_parse
+from tillhouse.plans.inputs import landed_lines
 from tillhouse.retail import products, weather
 from tillhouse.retail.customers import CUSTOMER_SCHEMA
 from tillhouse.retail.outlets import OUTLET_CHANGES
@@ -17,7 +16,7 @@ from tillhouse.retail.warehouse import FACT_COLUMNS, CsvExport, load_warehouse
 from tillhouse.sources.catalog import Database
 from tillhouse.sources.csv_lines import Dialect, apply_types, infer_types, load_csv_once, parse_csv
 from tillhouse.sources.json_lines import CORRUPT_RECORD, RESCUED_DATA, field_drift, read_fields
-from tillhouse.sources.landing import Replay, land_in_waves, land_lines, land_lines_in_waves, query_lines
+from tillhouse.sources.landing import Replay, land_lines, land_lines_one_by_one, land_one_by_one, query_lines
 from tillhouse.sources.storage import Folder
 from tillhouse.sources.tables import export, load_table
 from tillhouse.streaming.appending import AppendFlow
@@ -71,7 +70,7 @@ def product_files_load_once(spark: SparkSession, data_dir: str, output: str | No
     landing = Folder(spark, f"{output}/landing")
     lines = landed_lines(spark, data_dir, "products_json")
     load = JsonLoadFlow(landing, f"{output}/products")
-    for _ in land_lines_in_waves(lines, landing.path):
+    for _ in land_lines_one_by_one(lines, landing.path):
         load.drain()
     return load.drain().read_as(StructType.fromDDL(PRODUCT_LIST_SCHEMA))
 
@@ -83,9 +82,9 @@ def bronze_rescued_fields(spark: SparkSession, data_dir: str, output: str | None
     something new neither stops the stream nor loses data.
     """
     output = output or new_folder(spark, "rescue")
-    feed = Replay(lines_to_parse(spark, data_dir, "sales_json"), f"{output}/landing")
+    feed = Replay(landed_lines(spark, data_dir, "sales_json"), f"{output}/landing")
     bronze = AppendFlow(read_fields(feed.stream(), SALE_FIELDS), f"{output}/bronze_sales")
-    for _ in feed.waves(2):
+    for _ in feed.deliveries():
         bronze.drain()
     is_corrupt = F.col(CORRUPT_RECORD).isNotNull()
     rescued_keys = F.sort_array(F.coalesce(F.json_object_keys(RESCUED_DATA), F.array()))
@@ -105,7 +104,7 @@ def epoch_sales_day_table(spark: SparkSession, data_dir: str, database: Database
     With the rows in day order, a query for some days can skip the other files.
     """
     database = database or Database.fresh(spark, "epoch")
-    lines = lines_to_parse(spark, data_dir, "epoch_sales").select("file_name", "line_no", "line")
+    lines = landed_lines(spark, data_dir, "epoch_sales").select("file_name", "line_no", "line")
     parsed = read_fields(lines, SALE_FIELDS | {"ts": documents.integer_at}, keep_corrupt=False)
     with cached(parsed.withColumn("ts_date", epoch_to_day(F.col("ts")))) as dated:
         # The place of a line follows the day in the range key, so that a very busy day spans several files.
@@ -122,7 +121,7 @@ def weather_api_ingest(spark: SparkSession, data_dir: str, database: Database |
     """
     responses = load_table(spark, data_dir, "weather_responses")
     database = database or Database.fresh(spark, "weather")
-    with cached(weather.parse_responses(use_all_cores(responses))) as parsed:
+    with cached(weather.parse_responses(responses)) as parsed:
         landed = export(weather.successful(parsed), database.path("landing/weather"), "json")
         failed = database.save("failed_responses", weather.failed(parsed))
     return landed.select(
@@ -150,7 +149,7 @@ def customer_table_load(
     landing = Folder(spark, database.path("landing"))
     load = AppendFlow(landing.stream("json", CUSTOMER_SCHEMA), database.path("customers"))
     load.publish(database, "customers")
-    for _ in land_in_waves(profiles, landing.path, "export_no", leave_out=["export_no"]):
+    for _ in land_one_by_one(profiles, landing.path, "export_no", leave_out=["export_no"]):
         load.drain()
     load.drain().publish(database, "customers")
     return export(database.read("customers"), database.path("export"), "parquet", export_files)
@@ -166,7 +165,7 @@ def product_snapshot_to_feed(
     """
     feed = output or new_folder(spark, "product_feed")
     listed = dict.fromkeys(("id", "name", "ingredients"), documents.text_at)
-    snapshot = read_fields(lines_to_parse(spark, data_dir, "products_json"), listed, keep_corrupt=False).select(*listed)
+    snapshot = read_fields(landed_lines(spark, data_dir, "products_json"), listed, keep_corrupt=False).select(*listed)
     export(products.snapshot_as_events(snapshot, taken_at), f"{feed}/snapshot", "json")
     export(load_table(spark, data_dir, "product_changes"), f"{feed}/changes", "json")
     events = spark.read.json(feed, products.EVENT_SCHEMA, recursiveFileLookup=True)
@@ -190,7 +189,7 @@ def store_document_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     The documents have no fixed schema, so each column is a path, and is null where a document lacks it.
     """
     document = F.col("document")
-    return documents.with_document(lines_to_parse(spark, data_dir, "store_docs"), "line").select(
+    return documents.with_document(landed_lines(spark, data_dir, "store_docs"), "line").select(
         "file_name",
         "line_no",
         documents.string_at(document, "$.owner").alias("owner"),
@@ -218,7 +217,7 @@ def warehouse_csv_load(
         "dim_stores": ("stores_csv", Dialect(), [*OUTLET_CHANGES.keys, *OUTLET_CHANGES.columns]),
     }
     exports = {
-        table: CsvExport(lines_to_parse(spark, data_dir, folder), dialect, columns)
+        table: CsvExport(landed_lines(spark, data_dir, folder), dialect, columns)
         for table, (folder, dialect, columns) in sources.items()
     }
     database = load_warehouse(spark, database_name or unique_name("warehouse"), shared_folder(spark), exports, reset)
@@ -232,7 +231,7 @@ def product_dimension_csv_load(
 
     Values are neither trimmed nor typed, and double quotes inside them are left as they are.
     """
-    lines = lines_to_parse(spark, data_dir, "products_csv")
+    lines = landed_lines(spark, data_dir, "products_csv")
     database = database or Database.fresh(spark, "warehouse")
     table = load_csv_once(database, "dim_products", lines, dialect, PRODUCT_DIMENSION_COLUMNS)
     return table.select(*PRODUCT_DIMENSION_COLUMNS)
@@ -243,7 +242,7 @@ def csv_type_inference(spark: SparkSession, data_dir: str, database: Database |
 
     Types are chosen from all rows rather than a sample, since one odd value at the end would otherwise be lost.
     """
-    text = parse_csv(lines_to_parse(spark, data_dir, "samples_csv")).select("record.*")
+    text = parse_csv(landed_lines(spark, data_dir, "samples_csv")).select("record.*")
     if not text.columns:
         return column_fill(text)
     database = database or Database.fresh(spark, "laboratory")

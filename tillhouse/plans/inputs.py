@@ -3,17 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.distribution import use_all_cores
 from tillhouse.sources.tables import load_table
 
-FOLDER_SHARE = 1 / 8
-
 
 def landed_lines(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """The lines of the files in one landing folder."""
     return load_table(spark, data_dir, "landing_lines").where(F.col("folder") == folder).drop("folder")
-
-
-def lines_to_parse(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """The same lines, spread over the cores. A folder is a small part of the table, lying in few of its splits."""
-    return use_all_cores(landed_lines(spark, data_dir, folder), kept_share=FOLDER_SHARE)

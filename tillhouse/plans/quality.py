@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.distribution import use_all_cores
 from tillhouse.operators.quality import daily_failure_rates, rule_results
 from tillhouse.retail import sales, stores
 from tillhouse.session import run_together
@@ -40,7 +39,7 @@ def expectation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "checked")
     datasets = {
         "sales": (sales.clean_sales(feed), sales.SALE_RULES),
-        "items": (sales.sale_items(use_all_cores(feed)), sales.ITEM_RULES),
+        "items": (sales.sale_items(feed), sales.ITEM_RULES),
         "stores": (load_table(spark, data_dir, "store_locations"), stores.STORE_RULES),
     }
     event_log = f"{folder}/event_log"
@@ -107,7 +106,7 @@ def flow_progress_logging(spark: SparkSession, data_dir: str, output: str | None
     feed = Replay(_uploaded_sales(spark, data_dir), f"{folder}/landing")
     rules = [sales.STORE_ID_LENGTH.or_drop(), sales.STATE_ALLOWED]
     flow = CheckedFlow(feed.stream(), f"{folder}/sales", rules, f"{folder}/event_log", count_by=["batch_no"])
-    for _ in feed.waves(2):
+    for _ in feed.deliveries():
         flow.drain()
     counts = ("passed_records", "failed_records", "dropped_records", "num_output_rows")
     return (

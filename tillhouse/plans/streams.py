@@ -1,7 +1,6 @@
 """Single streaming flows, fed with a table's deliveries in their order of arrival.
 
-The deliveries arrive in ``waves``, after each of which the tables are brought up to date. With ``waves=None`` that
-happens after every single delivery. The final tables are the same either way.
+The tables are brought up to date after every delivery.
 """
 
 from collections.abc import Sequence
@@ -9,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.distribution import use_all_cores
 from tillhouse.retail import sales, silver, stores, weather
 from tillhouse.sources.landing import Replay, land_unseen
 from tillhouse.sources.storage import Folder
@@ -19,20 +17,16 @@ from tillhouse.streaming.flow import Flow, running
 from tillhouse.streaming.keyed import DistinctCountFlow
 from tillhouse.workspace import new_folder
 
-WAVES = 3
 
-
-def _drained_after_each_wave(feed: Replay, waves: int | None, flows: Sequence[Flow]) -> DataFrame:
-    """Restart the flows after each wave, and return the table of the last one."""
-    for _ in feed.waves(waves):
+def _drained_after_each_delivery(feed: Replay, flows: Sequence[Flow]) -> DataFrame:
+    """Restart the flows after each delivery, and return the table of the last one."""
+    for _ in feed.deliveries():
         for flow in flows:
             flow.drain()
     return flows[-1].read()
 
 
-def silver_sales_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, waves: int | None = WAVES
-) -> DataFrame:
+def silver_sales_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Maintain one row per sale while the tills resend, correct and amend their uploads.
 
     The upload with the latest time wins, and among equal times the later delivery, however late either arrives. Uploads
@@ -40,12 +34,10 @@ def silver_sales_stream(
     """
     output = output or new_folder(spark, "stream")
     feed = Replay(load_table(spark, data_dir, "sale_feed"), f"{output}/landing")
-    return _drained_after_each_wave(feed, waves, [silver.sales_flow(sales.clean_sales(feed.stream()), output)])
+    return _drained_after_each_delivery(feed, [silver.sales_flow(sales.clean_sales(feed.stream()), output)])
 
 
-def silver_sale_items_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, waves: int | None = WAVES
-) -> DataFrame:
+def silver_sale_items_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Maintain one row per basket position from the stream of uploads.
 
     Every uploaded item is first appended to a clean table, where custom juices without ingredients are counted. A
@@ -53,9 +45,9 @@ def silver_sale_items_stream(
     beyond its end.
     """
     output = output or new_folder(spark, "stream")
-    feed = Replay(use_all_cores(load_table(spark, data_dir, "sale_feed")), f"{output}/landing")
+    feed = Replay(load_table(spark, data_dir, "sale_feed"), f"{output}/landing")
     clean = silver.clean_items_flow(feed.stream(), output)
-    return _drained_after_each_wave(feed, waves, [clean, silver.items_flow(clean.stream(), output)])
+    return _drained_after_each_delivery(feed, [clean, silver.items_flow(clean.stream(), output)])
 
 
 def silver_stores_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -71,9 +63,7 @@ def silver_stores_stream(spark: SparkSession, data_dir: str, output: str | None
     return checked.drop("current_record", "start_date", "end_date")
 
 
-def silver_products_history_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, waves: int | None = WAVES
-) -> DataFrame:
+def silver_products_history_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Maintain the intervals in which each product had its name and ingredients, as change events arrive.
 
     This is what lets an old sale be shown with the product as it was. An event that comes late splits the interval in
@@ -81,37 +71,31 @@ def silver_products_history_stream(
     """
     output = output or new_folder(spark, "stream")
     feed = Replay(load_table(spark, data_dir, "product_changes"), f"{output}/landing")
-    return _drained_after_each_wave(feed, waves, [silver.products_flow(feed.stream(), output)])
+    return _drained_after_each_delivery(feed, [silver.products_flow(feed.stream(), output)])
 
 
-def product_current_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, waves: int | None = WAVES
-) -> DataFrame:
+def product_current_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Maintain only the products that exist now, from the same change events.
 
     Deletes are remembered, so that a late event cannot bring a product or its old values back.
     """
     output = output or new_folder(spark, "stream")
     feed = Replay(load_table(spark, data_dir, "product_changes"), f"{output}/landing")
-    return _drained_after_each_wave(feed, waves, [silver.current_products_flow(feed.stream(), output)])
+    return _drained_after_each_delivery(feed, [silver.current_products_flow(feed.stream(), output)])
 
 
-def silver_weather_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, waves: int | None = WAVES
-) -> DataFrame:
+def silver_weather_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Maintain the best known reading for every place and hour, as overlapping weather answers arrive.
 
     Each value comes from the last answer that has one, so a gap in a newer answer erases nothing.
     """
     output = output or new_folder(spark, "stream")
-    feed = Replay(use_all_cores(load_table(spark, data_dir, "weather_responses")), f"{output}/landing")
+    feed = Replay(load_table(spark, data_dir, "weather_responses"), f"{output}/landing")
     clean = silver.clean_weather_flow(weather.weather_documents(feed.stream()), output)
-    return _drained_after_each_wave(feed, waves, [clean, silver.weather_flow(clean.stream(), output)])
+    return _drained_after_each_delivery(feed, [clean, silver.weather_flow(clean.stream(), output)])
 
 
-def clean_sales_continuous(
-    spark: SparkSession, data_dir: str, output: str | None = None, waves: int | None = WAVES
-) -> DataFrame:
+def clean_sales_continuous(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a bronze flow and a clean flow running, and return the clean sales once all deliveries are through.
 
     Nothing is restarted between deliveries, which keeps the delay low. The clean flow reads only what bronze has newly
@@ -122,14 +106,12 @@ def clean_sales_continuous(
     bronze = AppendFlow(feed.stream(), f"{output}/bronze_sales")
     clean = AppendFlow(sales.clean_sales(bronze.stream()).drop("batch_no"), f"{output}/clean_sales")
     with running([bronze, clean], every="50 milliseconds") as catch_up:
-        for _ in feed.waves(waves):
+        for _ in feed.deliveries():
             catch_up()
     return clean.read()
 
 
-def approx_store_distinct_sales(
-    spark: SparkSession, data_dir: str, output: str | None = None, waves: int | None = WAVES
-) -> DataFrame:
+def approx_store_distinct_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Track how many uploads, different sales and different loyalty customers each store has had.
 
     Exact distinct counts would have to keep every id for ever. Sketches keep a fixed amount per store and are within
@@ -141,6 +123,5 @@ def approx_store_distinct_sales(
         "approx_sales": F.col("id"),
         "approx_customers": F.nullif("customer_id", F.lit(sales.ANONYMOUS_CUSTOMER)),
     }
-    return _drained_after_each_wave(
-        feed, waves, [DistinctCountFlow(feed.stream(), f"{output}/counts", "store_id", counted)]
-    )
+    counts = DistinctCountFlow(feed.stream(), f"{output}/counts", "store_id", counted)
+    return _drained_after_each_delivery(feed, [counts])

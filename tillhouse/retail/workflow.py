@@ -10,7 +10,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.distribution import use_all_cores
 from tillhouse.retail.marts import recent_sales
 from tillhouse.retail.medallion import Medallion
 from tillhouse.retail.stores import STORE_KEY
@@ -52,7 +51,7 @@ def ingest(feeds: Feeds, landing: str) -> None:
         partial(land, feeds.product_changes, f"{landing}/products", "batch_no"),
     ]
     if feeds.weather_responses is not None:
-        documents = weather_documents(use_all_cores(feeds.weather_responses))
+        documents = weather_documents(feeds.weather_responses)
         tasks.append(partial(land, documents, f"{landing}/weather", "batch_no"))
     run_together(feeds.sales.sparkSession, tasks)
 

@@ -2,8 +2,6 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,20 +13,19 @@ from tillhouse.workspace import unique_name
 _DELIVERY = "delivery"
 
 
-def land_in_waves(
+def land_one_by_one(
     rows: DataFrame,
     folder: str,
     number: Column | str,
-    waves: int | None = None,
     file_format: str = "json",
     leave_out: Sequence[str] = (),
     split_by: Sequence[str] = (),
-) -> Iterator[list[int]]:
-    """Land one subfolder per delivery ``number``, in ascending order, pausing after each wave of deliveries.
+) -> Iterator[int | None]:
+    """Land one subfolder per delivery ``number``, in ascending order, pausing after each with its number.
 
-    Without ``waves`` every delivery is a wave. All are written in one pass, out of sight of readers, and then appear
-    one by one. A delivery that has landed before is skipped, so repeating a failed call doubles no row. With nothing
-    to land there is still one pause, in which the caller can finish what such a call left.
+    All are written in one pass, out of sight of readers, and then appear one by one. A delivery that has landed
+    before is skipped, so repeating a failed call doubles no row. With nothing to land there is still one pause,
+    without a number, in which the caller can finish what such a call left.
     """
     landing = Folder(rows.sparkSession, folder).create()
     number = F.col(number) if isinstance(number, str) else number
@@ -37,16 +34,17 @@ def land_in_waves(
         pending.write.partitionBy(_DELIVERY, *split_by).format(file_format).save(staged.path)
         numbers = _delivery_numbers(staged)
         if not numbers:
-            yield []
-        for wave in batched(numbers, max(1, ceil(len(numbers) / waves)) if waves else 1):
-            for delivery in wave:
-                landing.publish(f"{staged.path}/{_DELIVERY}={delivery}", f"{_DELIVERY}={delivery}")
-            yield list(wave)
+            yield None
+        for delivery in numbers:
+            landing.publish(f"{staged.path}/{_DELIVERY}={delivery}", f"{_DELIVERY}={delivery}")
+            yield delivery
 
 
-def land(rows: DataFrame, folder: str, number: Column | str, file_format: str = "json") -> list[int]:
+def land(
+    rows: DataFrame, folder: str, number: Column | str, file_format: str = "json", leave_out: Sequence[str] = ()
+) -> list[int]:
     """Land every delivery that is not there yet, and return their numbers."""
-    return [delivery for wave in land_in_waves(rows, folder, number, 1, file_format) for delivery in wave]
+    return [it for it in land_one_by_one(rows, folder, number, file_format, leave_out) if it is not None]
 
 
 def land_unseen(rows: DataFrame, folder: str, key: str, file_format: str = "json") -> None:
@@ -71,14 +69,12 @@ class Replay:
         """The rows that have landed, as a stream."""
         return Folder(self.rows.sparkSession, self.folder).stream("parquet", self.rows.schema)
 
-    def waves(self, count: int | None = None) -> Iterator[list[int]]:
-        """Land the deliveries, pausing after each of ``count`` waves or after each delivery."""
-        return land_in_waves(self.rows, self.folder, self.number, count, "parquet")
+    def deliveries(self) -> Iterator[int | None]:
+        """Land the deliveries, pausing after each."""
+        return land_one_by_one(self.rows, self.folder, self.number, "parquet")
 
 
-def land_lines_in_waves(
-    lines: DataFrame, folder: str, waves: int | None = None, subfolders: Sequence[str] = ()
-) -> Iterator[list[int]]:
+def land_lines_one_by_one(lines: DataFrame, folder: str, subfolders: Sequence[str] = ()) -> Iterator[int | None]:
     """Land a table of ``batch_no``, ``file_name`` and ``line`` as the JSON Lines files that it lists.
 
     Each file becomes a folder of parts, so that no task has to write a whole one. The columns ``subfolders`` name
@@ -86,12 +82,12 @@ def land_lines_in_waves(
     """
     levels = [*subfolders, "file_name"]
     listed = lines.select("batch_no", *levels, "line")
-    return land_in_waves(listed, folder, "batch_no", waves, "text", leave_out=["batch_no"], split_by=levels)
+    return land_one_by_one(listed, folder, "batch_no", "text", leave_out=["batch_no"], split_by=levels)
 
 
 def land_lines(lines: DataFrame, folder: str, subfolders: Sequence[str] = ()) -> list[int]:
     """Land the files of every delivery that is not there yet, and return the deliveries' numbers."""
-    return [delivery for wave in land_lines_in_waves(lines, folder, 1, subfolders) for delivery in wave]
+    return [number for number in land_lines_one_by_one(lines, folder, subfolders) if number is not None]
 
 
 def query_lines(spark: SparkSession, folder: str, subfolders: Sequence[str] = ()) -> DataFrame:

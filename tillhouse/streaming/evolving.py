@@ -9,7 +9,6 @@ from pyspark.sql.types import IntegralType, StructField, StructType
 
 from tillhouse.functions.documents import number_at, value_at
 from tillhouse.operators.columns import column
-from tillhouse.operators.distribution import use_all_cores
 from tillhouse.sources.json_lines import (
     CORRUPT_RECORD,
     RESCUED_DATA,
@@ -65,7 +64,6 @@ class JsonLoadFlow(Flow):
 
     def take(self, lines: DataFrame, batch_id: int) -> None:
         """Load one micro-batch, unless the table has it already."""
-        lines = use_all_cores(lines)
         columns = self.table.record().schema
         fields = [*columns, *discover_fields(lines, columns.names)]
         found = [field for field in fields if field.name not in (*_BOOKKEEPING, *self._declared)]
