@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,14 +38,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
-def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
+def materialize(rows: DataFrame, label: str = "step", options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return a scan of the result.
 
     This cuts the lineage, survives lost executors and tells the optimizer the true size of the rows.
+    ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    rows.write.parquet(path)
+    rows.write.options(**options or {}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
