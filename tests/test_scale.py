@@ -5,14 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows, rows_of, run_sql
 from tillhouse.functions.user_defined import define_lookup_function
 from tillhouse.ml.features import FeatureSource, write_feature_table
 from tillhouse.operators.cdc import ChangeRules, change_history
+from tillhouse.operators.changes import fold_changes
 from tillhouse.operators.distribution import as_lookup, balanced_join, key_filter
 from tillhouse.operators.ordering import number_rows
-from tillhouse.plans import analytics, features, governance, ingestion, quality, runs, warehouse
+from tillhouse.plans import analytics, features, governance, history, ingestion, quality, runs, warehouse
+from tillhouse.plans.history_sql import FACT_INSERT_TIME_TRAVEL
 from tillhouse.sources.versioned import VersionedTable
+from tillhouse.streaming.keyed import CurrentRowFlow
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -93,6 +96,85 @@ def test_a_small_change_rewrites_and_shuffles_nothing_else(spark, tmp_path, plan
     assert "hashpartitioning" not in plan_of(table.read())
 
 
+def shuffles_a_stored_table(plan):
+    """Whether the rows of a scan of changes reach an exchange before any join has narrowed them."""
+    above = {}
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = {level: node for level, node in above.items() if level < depth}
+        if "FileScan" in line and "_commit_version" in line:
+            moves = [node for node in above.values() if re.search("Join|Exchange", node)]
+            if moves and "hashpartitioning" in moves[-1]:
+                return True
+        above[depth] = line
+    return False
+
+
+@pytest.fixture
+def bucketed_flow(spark, tmp_path, monkeypatch, set_options):
+    """A flow whose second batch makes it outgrow its first buckets."""
+    set_options(NO_BROADCAST | {"spark.sql.shuffle.partitions": "20"})
+    monkeypatch.setattr("tillhouse.sources.history.MAX_UNBUCKETED_ROWS", 100)
+    rows = spark.range(500).selectExpr("nullif(id, 7) AS id", "0 AS step")
+    flow = CurrentRowFlow(rows, tmp_path, ChangeRules(["id"], ["step"], ["step"]))
+    flow.take(rows.where("id < 150"), 0)
+    flow.take(rows, 1)
+    assert [flow.table.record(version).buckets for version in flow.table.versions()] == [8, 8, 16]
+    return flow
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1_000])
+def test_upserts_and_reads_never_shuffle_a_large_table(bucketed_flow, database, plan_of, monkeypatch, broadcast_bytes):
+    def explained(*arguments):
+        changed = fold_changes(*arguments)
+        plans.append(plan_of(changed))
+        return changed
+
+    plans = []
+    monkeypatch.setattr("tillhouse.operators.changes.fold_changes", explained)
+    monkeypatch.setattr("tillhouse.operators.distribution.MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr("tillhouse.operators.distribution.MAX_LISTED_KEYS", 0)
+    for step in (2, 3):
+        bucketed_flow.take(bucketed_flow.source.where("id < 50 OR id IS NULL").withColumn("step", F.lit(step)), step)
+    bucketed_flow.publish(database, "current")
+    for rows in (bucketed_flow.read(), database.read("current")):
+        assert "Exchange" not in plan_of(rows)
+        assert_rows(rows.groupBy("step").count(), [(0, 450), (3, 50)])
+    assert len(plans) == 2 and not any("Broadcast" in plan or shuffles_a_stored_table(plan) for plan in plans)
+    assert shuffles_a_stored_table(plan_of(bucketed_flow.table.read_changes(0).repartition("id")))
+
+
+def test_a_few_keys_are_looked_up_in_their_buckets_alone(bucketed_flow, plan_of):
+    table, wanted = bucketed_flow.table, bucketed_flow.source.where("id = 3")
+    found = table._rows_with_keys(table.record(), wanted, 1, ["id"])
+    assert "EqualTo(_key_hash" in plan_of(found, "formatted")
+    assert_rows(found.select("id"), [(3,)])
+
+
+def test_a_published_view_broadcasts_its_few_removals(spark, database, tmp_path, plan_of, set_options):
+    set_options(NO_BROADCAST)
+    table = VersionedTable(spark, tmp_path)
+    table.insert(spark.range(100), add_columns=True)
+    table.delete("id < 10")
+    assert "hashpartitioning" not in plan_of(table.shallow_clone(database, "named"))
+
+
+def test_fifty_versions_are_summarized_in_one_scan(spark, small_tables, tmp_path, plan_of):
+    facts = spark.read.parquet(f"{small_tables}/sale_facts.parquet")
+    facts.withColumn("load_no", F.expr("2 * pmod(hash(*), 50)")).write.parquet(f"{tmp_path}/sale_facts.parquet")
+    growth = history.fact_insert_time_travel(spark, str(tmp_path))
+    assert plan_of(growth).count("FileScan") == 1
+    assert_rows(growth, rows_of(run_sql(FACT_INSERT_TIME_TRAVEL, str(tmp_path))))
+
+
+def test_a_micro_batch_narrows_its_feature_lookup(spark, database, plan_of):
+    source = FeatureSource(database.save("features", spark.range(10_000).selectExpr("id", "-id AS x")), "id", ["x"])
+    for batch, pushed in ((spark.range(5, 7), "In(id, [5,6])"), (spark.range(6_000), "LessThanOrEqual(id,5999)")):
+        looked_up = source.narrowed_to(batch).attach(batch)
+        assert pushed in plan_of(looked_up, "formatted")
+        assert looked_up.where("x = -id").count() == batch.count()
+
+
 def test_lookups_do_not_shuffle_a_large_feature_table(spark, database, plan_of, set_options, monkeypatch):
     set_options(NO_BROADCAST)
     monkeypatch.setattr("tillhouse.sources.catalog.BUCKET_BYTES", 1_000)

@@ -50,6 +50,27 @@ def test_assignments_see_the_old_row_and_null_conditions_do_nothing(table):
     )
 
 
+def test_insert_by_position_follows_the_current_columns(table, frame):
+    table.rename_column("a", "first")
+    table.insert_by_position(frame([("7", 8)], "b string, id int"))
+    with pytest.raises(ValueError, match="too few for 4"):
+        table.insert_by_position(frame([(1, "", "", "")], f"{SCHEMA}, c string"))
+    assert_rows(table.read(), [*ROWS, (7, "8", None)])
+    assert table.versions() == [0, 1, 2]
+
+
+def test_a_merge_computes_its_source_once(spark, table):
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            calls.add(len(batch))
+            yield batch
+
+    table.merge(spark.range(5).mapInArrow(counted, "id long"), ["id"])
+    assert calls.value == 5
+
+
 @pytest.mark.parametrize("broadcast_bytes", [distribution.MAX_BROADCAST_BYTES, 0])
 @pytest.mark.parametrize("large_rows", [versioned.LARGE_TABLE_ROWS, 0])
 def test_merge_replaces_every_match_and_null_matches_nothing(table, frame, monkeypatch, broadcast_bytes, large_rows):
@@ -140,6 +161,24 @@ def test_clones_ignore_later_changes_and_only_the_deep_one_has_files(table, data
     assert all(str(tmp_path) in file for file in database.read("shallow").inputFiles())
 
 
+def test_a_deep_clone_has_the_definition_of_its_source_and_a_history_of_its_own(table, database):
+    table.delete("id IS NULL")
+    table.require_not_null("id")
+    table.annotate({"a": "a note"}, comment="Letters", quality="silver")
+    moment = datetime.fromisoformat(table.rename_column("a", "first").commit_time)
+    table.delete("id = 1")
+    clone = table.deep_clone(database, "sandbox", time=moment)
+    with pytest.raises(NullConstraintError):
+        clone.update({"id": "NULL"})
+    clone.delete("id = 2")
+    assert_rows(clone.history().select("version", "operation"), [(0, "CLONE"), (1, "DELETE")])
+    assert_rows(database.read("sandbox"), ROWS[:2])
+    assert_rows(table.read(), [ROWS[2]])
+    described = database.describe("sandbox").where("position = 1").first()
+    assert described[:-1] == ("first", 1, "string", "a note", "Letters", "silver", 2, "spark_catalog")
+    assert all(described.location.removeprefix("file:") in file for file in clone.read().inputFiles())
+
+
 @settings(max_examples=3)
 @given(
     st.lists(

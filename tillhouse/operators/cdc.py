@@ -97,15 +97,20 @@ def net_changes(events: DataFrame, rules: ChangeRules) -> DataFrame:
     return instants.select(*rules.keys, time, F.expr(rules.is_live).alias("is_live"), *map(new_value, rules.columns))
 
 
-def change_history(events: DataFrame, rules: ChangeRules) -> DataFrame:
+def change_history(events: DataFrame, rules: ChangeRules, resumed: DataFrame | None = None) -> DataFrame:
     """Type 2 history: one row per key and event time after which the key exists, with its values then.
 
     A row holds from ``start_date`` until the key's next event time, ``end_date``, so intervals never overlap or have
-    zero length. ``current_record`` is ``Y`` while there is none.
+    zero length. ``current_record`` is ``Y`` while there is none. ``resumed`` holds, for some keys, the row of an
+    earlier history that was in force just before their first event here; it stands for all their earlier events.
     """
     time = rules.sequence_by[0]
+    changes = net_changes(events, rules)
+    if resumed is not None:
+        values = [F.struct(F.col(name).alias("value")) for name in rules.columns]
+        changes = changes.union(resumed.select(*rules.keys, "start_date", F.lit(True), *values))
     # is_live has no gaps to fill, but with it both readers of the net changes need the same columns and share a scan.
-    filled = carry_forward(net_changes(events, rules), rules.keys, time, [*rules.columns, "is_live"])
+    filled = carry_forward(changes, rules.keys, time, [*rules.columns, "is_live"])
     return filled.where("is_live").select(
         *rules.keys,
         *[F.col(name)["value"].alias(name) for name in rules.columns],

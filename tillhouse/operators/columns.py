@@ -1,17 +1,44 @@
 """Fitting rows to a table's columns. Names match without regard to case, as they do in Spark."""
 
+from collections.abc import Iterable, Iterator
+from itertools import chain, count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillhouse.functions.sql_text import identifier
 
+_SOURCE_NAME_COMMENT = "In the source: "
+
 
 def column(name: str) -> Column:
     """The column of exactly this name; a dot in it does not mean a nested field."""
     return F.col(identifier(name))
 
 
+def distinct_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """Names that Spark can tell apart: one that is taken, in any case, gets a number, and an empty one is ``_``."""
+    used = {name.lower() for name in taken}
+    chosen = []
+    for name in names:
+        candidates = chain([name or "_"], (f"{name}_{number}" for number in count(2)))
+        chosen.append(next(candidate for candidate in candidates if candidate.lower() not in used))
+        used.add(chosen[-1].lower())
+    return chosen
+
+
+def renamed_from(original: str, name: str) -> dict[str, str]:
+    """The metadata with which a column that had to be called ``name`` remembers what its source calls it."""
+    return {} if name == original else {"comment": _SOURCE_NAME_COMMENT + original}
+
+
+def source_name(field: StructField) -> str:
+    """What the source of a column calls it."""
+    comment = field.metadata.get("comment", "")
+    return comment.removeprefix(_SOURCE_NAME_COMMENT) if comment.startswith(_SOURCE_NAME_COMMENT) else field.name
+
+
 def missing_fields(table: StructType, incoming: StructType) -> list[StructField]:
     """The incoming fields for which the table has no column."""
     known = {name.lower() for name in table.names}
@@ -32,11 +59,46 @@ def conform(rows: DataFrame, table: StructType) -> DataFrame:
     )
 
 
+def by_position(rows: DataFrame, table: StructType) -> DataFrame:
+    """``rows`` under the names of the table's first columns, whatever their own. More than it has are refused."""
+    if len(rows.columns) > len(table):
+        raise ValueError(f"The table has {len(table)} columns, too few for {len(rows.columns)} values")
+    return rows.toDF(*table.names[: len(rows.columns)])
+
+
+def with_leaves_of(rows: DataFrame, name: str) -> DataFrame:
+    """Replace a struct by a column for each field in it, at any depth, that is not itself a struct."""
+
+    def leaves(value: Column, struct: StructType) -> Iterator[tuple[str, Column]]:
+        for field in struct:
+            if isinstance(field.dataType, StructType):
+                yield from leaves(value[field.name], field.dataType)
+            else:
+                yield field.name, value[field.name]
+
+    others = rows.drop(name).columns
+    names, values = zip(*leaves(column(name), rows.schema[name].dataType))
+    return rows.select(*map(column, others), *values).toDF(*others, *distinct_names(names, taken=others))
+
+
 def column_fill(rows: DataFrame) -> DataFrame:
-    """One row per column: its type, and how many of its values are filled and null."""
-    described = [
-        F.struct(F.lit(name), F.lit(data_type), F.count(column(name)), F.count_if(column(name).isNull()))
-        for name, data_type in rows.dtypes
-    ]
+    """One row per column, under its name in the source: its type, and how many of its values are filled and null."""
+
+    def described(field: StructField) -> Column:
+        values = column(field.name)
+        labels = F.lit(source_name(field)), F.lit(field.dataType.simpleString())
+        return F.struct(*labels, F.count(values), F.count_if(values.isNull()))
+
     report = "array<struct<column_name: string, data_type: string, filled_rows: bigint, null_rows: bigint>>"
-    return rows.agg(F.array(*described).cast(report).alias("columns")).select(F.inline("columns"))
+    return rows.agg(F.array(*map(described, rows.schema)).cast(report).alias("columns")).select(F.inline("columns"))
+
+
+def text_ranges(rows: DataFrame) -> DataFrame:
+    """One row per column: how many of its values are filled, and the least and greatest of them as text."""
+
+    def described(name: str) -> Column:
+        text = column(name).cast("string")
+        return F.struct(F.lit(name), F.count(text), F.min(text), F.max(text))
+
+    report = "array<struct<column_name: string, filled_rows: bigint, min_value: string, max_value: string>>"
+    return rows.agg(F.array(*map(described, rows.columns)).cast(report).alias("columns")).select(F.inline("columns"))

@@ -12,6 +12,8 @@ MAX_BROADCAST_BYTES = 256 << 20
 # What one 64-bit key takes in a broadcast hash table: its row, its link, and its share of the half-empty slots.
 HASH_ENTRY_BYTES = 64
 MAX_HOT_KEYS = 10_000
+MAX_LISTED_KEYS = 5_000
+KEY_HASH = "_key_hash"
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -26,27 +28,48 @@ def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(size_bytes) else rows
 
 
+def join_hint(size_bytes: int, buckets: int) -> str:
+    """How to join rows of a measured size with a table of that many ``buckets``, or none, without moving the table.
+
+    They are broadcast if they fit, and hashed bucket by bucket if a bucket's share does. Otherwise both are sorted.
+    """
+    if fits_broadcast(size_bytes):
+        return "broadcast"
+    return "shuffle_hash" if buckets and fits_broadcast(size_bytes // buckets) else "merge"
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of ``rows``; for a plain scan, that of its files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def key_filter(wanted: DataFrame, keys: Sequence[str], wanted_rows: int, among: DataFrame | None = None) -> RowFilter:
+def key_filter(wanted: DataFrame, keys: Sequence[str], wanted_rows: int) -> RowFilter:
     """A filter that keeps the rows whose key is in one of the ``wanted_rows`` rows of ``wanted``.
 
     It compares 64-bit hashes, so its size follows from the count whatever the keys look like. While that is small,
-    a large table is narrowed without being shuffled. If it is not, the keys that are not ``among`` the table's are
-    dropped first, which shuffles hashes only and in a feed of mostly new keys leaves few.
+    a large table is narrowed without being shuffled.
 
     Null is a key like any other. A hash collision can let a further key through, with all of its rows.
     """
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    hashes = wanted.select(key_hash)
-    if among is not None and not fits_broadcast(wanted_rows * HASH_ENTRY_BYTES):
-        hashes = materialize(among.select(key_hash).intersect(hashes.distinct()), "matched_keys")
-        wanted_rows = hashes.count()
+    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted_hash"))
     hashes = F.broadcast(hashes) if fits_broadcast(wanted_rows * HASH_ENTRY_BYTES) else as_lookup(hashes.distinct())
-    return lambda rows: rows.join(hashes, F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
+    return lambda rows: rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted_hash"), "left_semi")
+
+
+def bucket_filter(wanted: DataFrame, keys: Sequence[str], wanted_rows: int, buckets: int) -> RowFilter:
+    """``key_filter`` for a table that is bucketed and sorted by the ``KEY_HASH`` of those keys. It never moves.
+
+    A few hashes become a list in the scan, which then skips the other buckets and, by their statistics, row groups
+    and pages. More are broadcast, or else dealt out to the table's buckets.
+    """
+    hashes = wanted.select(F.xxhash64(*keys).alias(KEY_HASH))
+    if wanted_rows <= MAX_LISTED_KEYS:
+        is_listed = F.col(KEY_HASH).isin([value for (value,) in hashes.collect()])
+        return lambda rows: rows.where(is_listed)
+    hint = join_hint(wanted_rows * HASH_ENTRY_BYTES, buckets)
+    if hint != "broadcast":
+        hashes = hashes.distinct().repartition(buckets, KEY_HASH)
+    return lambda rows: rows.join(hashes.hint(hint), KEY_HASH, "left_semi")
 
 
 def as_lookup(per_key: DataFrame) -> DataFrame:

@@ -4,22 +4,27 @@ from collections.abc import Mapping
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import parse_second
 from tillhouse.operators.changes import diff_snapshots
+from tillhouse.operators.columns import text_ranges
 from tillhouse.plans.inputs import landed_lines
-from tillhouse.retail.customers import HAS_LEFT, latest_profiles, store_exports
+from tillhouse.retail.customers import HAS_LEFT, customer_table, latest_profiles, merge_exports, store_exports
 from tillhouse.retail.outlets import rebuild_outlets
 from tillhouse.retail.warehouse import FACT_COLUMNS
 from tillhouse.sources.catalog import Database
 from tillhouse.sources.history import Stamp
-from tillhouse.sources.tables import each_delivery, literal_rows, load_table
-from tillhouse.sources.versioned import COMMIT_TIMESTAMP, NullConstraintError, VersionedTable
+from tillhouse.sources.landing import each_delivery
+from tillhouse.sources.tables import literal_rows, load_table
+from tillhouse.sources.versioned import COMMIT_TIMESTAMP, COMMIT_VERSION, NullConstraintError, VersionedTable
+from tillhouse.streaming.keyed import ReplicaFlow
 from tillhouse.workspace import new_folder
 
 FIRST_EXPORT_TIME = datetime(2025, 4, 1)
+CONTACT_COLUMNS = ("id", "country", "customer_email", "address", "age_group")
 
 
 def store_table_maintenance(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
@@ -35,23 +40,55 @@ def store_table_maintenance(spark: SparkSession, data_dir: str, database: Databa
 def fact_insert_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each fact load as a version, and show how the rows and sales of each order state grew.
 
-    The table has no key, so repeated rows stay. A later load never changes what an earlier version reads.
+    The table has no key, so repeated rows stay. A later load never changes what an earlier version reads, so one
+    scan of the inserts serves all versions: a sale counts from the first that has it, and the totals run on.
     """
     facts = load_table(spark, data_dir, "sale_facts")
     table = VersionedTable(spark, new_folder(spark, "facts"), facts.select(*FACT_COLUMNS).schema)
     for load_no, rows in each_delivery(facts, "load_no"):
         table.insert(rows.select(*FACT_COLUMNS), stamp=Stamp(load_no))
-    no_version = table.read().limit(0).withColumn("version", F.lit(0))
-    versions = [table.read(version).withColumn("version", F.lit(version)) for version in table.versions()]
-    return (
-        reduce(DataFrame.union, versions, no_version)
-        .groupBy("version", "order_state")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("sale_id").alias("sale_count"),
-            F.max(parse_second(F.col("ts"))).alias("newest_ts"),
-        )
+    versions = table.versions()
+    inserts = table.read_changes(min(versions, default=0)).withColumnRenamed(COMMIT_VERSION, "added")
+    is_first = F.col("added") == F.min("added").over(Window.partitionBy("order_state", "sale_id"))
+    gains = (
+        inserts.groupBy("order_state", "sale_id", "added")
+        .agg(F.count("*").alias("rows"), F.max(parse_second(F.col("ts"))).alias("ts"))
+        .withColumn("is_first", is_first & F.col("sale_id").isNotNull())
+        .groupBy("order_state", "added")
+        .agg(F.sum("rows").alias("rows"), F.count_if("is_first").alias("sales"), F.max("ts").alias("ts"))
     )
+    so_far = Window.partitionBy("order_state").orderBy("added")
+    totals = {
+        "row_count": F.sum("rows").over(so_far),
+        "sale_count": F.sum("sales").over(so_far),
+        "newest_ts": F.max("ts").over(so_far),
+    }
+    last = F.coalesce(F.lead("added").over(so_far) - 1, F.lit(max(versions, default=0)))
+    in_force = F.filter(F.lit(versions).cast("array<int>"), lambda it: it.between(F.col("added"), F.col("last")))
+    running = gains.withColumns({**totals, "last": last})
+    return running.select(F.explode(in_force).alias("version"), "order_state", *totals)
+
+
+def positional_insert_and_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a ledger from fact loads that call their columns otherwise, and return what the catalog then says of it.
+
+    The loads go in by position, so a comment, a rename and a new column between them need no change to the loader.
+    Beside each column's description stand the number and the range of its stored values.
+    """
+    facts = load_table(spark, data_dir, "sale_facts")
+    database = Database.fresh(spark, "ledger")
+    names = ("id", "buyer", "place", "sold_at", "channel", "status", "loyalty_id", "store")
+    schema = StructType.fromDDL(", ".join(f"{name} string" for name in names))
+    table = VersionedTable(spark, database.path("ledger"), schema)
+    table.insert_by_position(facts.where("load_no = 0").select(facts.columns[: len(names)]))
+    table.annotate({"id": "sale identifier"})
+    table.rename_column("id", "sale_key")
+    table.add_columns("delivery bigint")
+    table.insert_by_position(facts.where("load_no != 0"))
+    table.publish(database, "ledger")
+    described = database.describe("ledger").join(text_ranges(database.read("ledger")), "column_name")
+    values = ("filled_rows", "min_value", "max_value")
+    return described.select("column_name", "position", "data_type", "column_comment", *values, "catalog_name")
 
 
 def not_null_guarded_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +132,9 @@ def profile_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     A customer's latest row replaces the stored one whole, nulls included.
     """
     exports = load_table(spark, data_dir, "customer_profiles")
-    table = VersionedTable(spark, new_folder(spark, "customers"))
-    table.insert(latest_profiles(exports.where("export_no = 0")).withColumn("action", F.lit("kept")), add_columns=True)
+    first = latest_profiles(exports.where("export_no = 0")).withColumn("action", F.lit("kept"))
+    table = VersionedTable(spark, new_folder(spark, "customers"), first.schema)
+    table.merge(first, ["id"])
     source = latest_profiles(exports.where("export_no != 0")).withColumn("action", F.lit("inserted"))
     table.merge(source, ["id"], on_update={"action": "'updated'"})
     return table.read()
@@ -178,5 +216,39 @@ def profile_table_clones(spark: SparkSession, data_dir: str) -> DataFrame:
     source.shallow_clone(database, "shallow")
     source.delete("country = 'USA'")
     copies = {"deep": database.read("deep"), "shallow": database.read("shallow"), "source": source.read()}
-    columns = ("id", "country", "customer_email", "address", "age_group")
-    return reduce(DataFrame.union, [rows.select(F.lit(copy).alias("copy"), *columns) for copy, rows in copies.items()])
+    labelled = [rows.select(F.lit(copy).alias("copy"), *CONTACT_COLUMNS) for copy, rows in copies.items()]
+    return reduce(DataFrame.union, labelled)
+
+
+def profile_clone_sandbox(
+    spark: SparkSession, data_dir: str, output: str | None = None, time: datetime = datetime(2025, 4, 3, 12)
+) -> DataFrame:
+    """Rehearse a clean-up on a copy of the customers as they were at a given time, and show each step of it.
+
+    The copy loses its French addresses and then its Spanish customers, as versions of its own. The source is returned
+    beside them, untouched.
+    """
+    source = _customer_versions(spark, data_dir, output)
+    clone = source.deep_clone(Database.fresh(spark, "sandbox"), "customers", time=time)
+    clone.update({"address": "NULL"}, where="country = 'FR'")
+    clone.delete("country = 'SPAIN'")
+    readings = [*(("clone", clone, it) for it in clone.versions()), ("source", source, source.record().version)]
+    labelled = [
+        table.read(version).select(F.lit(copy), F.lit(version).cast("int"), *CONTACT_COLUMNS)
+        for copy, table, version in readings
+    ]
+    return reduce(DataFrame.union, labelled).toDF("copy", "version", *CONTACT_COLUMNS)
+
+
+def profile_change_feed_replica(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep a second copy of the customers in step with their table, and return it with each row's versions.
+
+    After each export the copy takes only the rows that changed, so its cost does not depend on the table's size.
+    """
+    exports = load_table(spark, data_dir, "customer_profiles")
+    output = output or new_folder(spark, "replicated")
+    table = customer_table(exports, f"{output}/customers")
+    replica = ReplicaFlow(table, f"{output}/replica", ["id"])
+    for _ in merge_exports(exports, table):
+        replica.drain()
+    return replica.drain().read()

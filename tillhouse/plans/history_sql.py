@@ -133,3 +133,42 @@ PROFILE_TABLE_CLONES = f"""
     )
     SELECT copy, id, country, customer_email, address, age_group FROM copies
 """
+
+PROFILE_CLONE_SANDBOX = f"""
+    WITH {_VERSIONS},
+    cloned AS ({_snapshot("commit_time <= TIMESTAMP '2025-04-03 12:00:00'")})
+    SELECT 'clone' AS copy, step AS version, id, country, customer_email,
+           CASE WHEN step = 0 OR country != 'FR' THEN address END AS address, age_group
+    FROM cloned JOIN (VALUES (0), (1), (2)) AS steps(step) ON step < 2 OR country != 'SPAIN'
+    UNION ALL
+    SELECT 'source', (SELECT max(version) FROM versions), id, country, customer_email, address, age_group
+    FROM ({_snapshot("true")})
+"""
+
+PROFILE_CHANGE_FEED_REPLICA = f"""
+    WITH {_VERSIONS},
+    moves AS (
+        SELECT id, max(version) FILTER (was IS NULL) AS inserted_version, max(version) AS changed_version
+        FROM pairs WHERE was IS DISTINCT FROM now GROUP BY id
+    )
+    SELECT * FROM ({_snapshot("true")}) JOIN moves USING (id)
+"""
+
+POSITIONAL_INSERT_AND_DESCRIBE = """
+    WITH names AS (
+        SELECT unnest(listed) AS column_name, generate_subscripts(listed, 1) - 1 AS position
+        FROM (SELECT split('sale_key buyer place sold_at channel status loyalty_id store delivery', ' ') AS listed)
+    ),
+    cells AS (
+        SELECT unnest(listed) AS cell, generate_subscripts(listed, 1) - 1 AS position
+        FROM (
+            SELECT [sale_id, customer_skey::VARCHAR, slocation_skey::VARCHAR, ts, order_source, order_state,
+                    unique_customer_id, store_id, nullif(load_no, 0)::VARCHAR] AS listed
+            FROM sale_facts
+        )
+    )
+    SELECT column_name, position, if(position = 8, 'bigint', 'string') AS data_type,
+           if(position = 0, 'sale identifier', NULL) AS column_comment, count(cell) AS filled_rows,
+           min(cell) AS min_value, max(cell) AS max_value, 'spark_catalog' AS catalog_name
+    FROM names LEFT JOIN cells USING (position) GROUP BY column_name, position
+"""

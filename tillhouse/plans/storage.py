@@ -63,7 +63,7 @@ def table_catalog_describe(spark: SparkSession, data_dir: str, database: Databas
     database = database or Database.fresh(spark, "documented")
     database.save("bronze_sales", load_table(spark, data_dir, "sale_feed"))
     database.annotate("bronze_sales", {"id": "sale identifier"}, comment="All uploaded sales", quality="bronze")
-    return database.describe("bronze_sales")
+    return database.describe("bronze_sales").drop("catalog_name", "location")
 
 
 def table_file_detail(spark: SparkSession, data_dir: str) -> DataFrame:

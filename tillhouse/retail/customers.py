@@ -1,14 +1,14 @@
 """The customer table, kept from numbered exports of which the first is complete."""
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.cdc import ChangeRules, apply_changes
-from tillhouse.sources.history import Stamp
-from tillhouse.sources.tables import each_delivery
+from tillhouse.sources.history import Stamp, Version
+from tillhouse.sources.landing import each_delivery
 from tillhouse.sources.versioned import VersionedTable
 
 CUSTOMER_SCHEMA = (
@@ -33,6 +33,8 @@ PROFILE_CHANGES = ChangeRules(
 # Customers who leave stay in the exports, but lose their country.
 HAS_LEFT = "country IS NULL"
 
+CommitTime = Callable[[int], datetime | None]
+
 
 def email_slug(address: str | None) -> str | None:
     """The part of an address before its last ``@``, with each run of non-word characters as one underscore."""
@@ -44,28 +46,40 @@ def latest_profiles(exports: DataFrame) -> DataFrame:
     return apply_changes(exports, PROFILE_CHANGES)
 
 
-def store_exports(
+def customer_table(exports: DataFrame, path: str) -> VersionedTable:
+    """The table at ``path`` that is kept from such exports."""
+    return VersionedTable(exports.sparkSession, path, latest_profiles(exports).schema)
+
+
+def merge_exports(
     exports: DataFrame,
-    path: str,
-    commit_time: Callable[[int], datetime | None] = lambda export_no: None,
+    table: VersionedTable,
+    commit_time: CommitTime = lambda export_no: None,
     renamed_from: Mapping[int, Mapping[str, str]] | None = None,
-) -> VersionedTable:
+) -> Iterator[Version]:
     """Make each export that the table lacks the version of its number: upsert its rows and delete those who left.
 
-    ``renamed_from`` gives, by version, the columns that the table calls by another name from then on.
+    It pauses after each. ``renamed_from`` gives, by version, the columns that have another name from then on.
     """
-    table = VersionedTable(exports.sparkSession, path, latest_profiles(exports).schema)
-    stored = table.versions()
-    for export_no, rows in each_delivery(exports, "export_no"):
-        if export_no in stored:
-            continue
+    for export_no, rows in each_delivery(exports.where(~exports["export_no"].isin(table.versions())), "export_no"):
         due = [renames for version, renames in (renamed_from or {}).items() if version <= export_no]
         names = {old: new for renames in due for old, new in renames.items()}
-        table.merge(
+        yield table.merge(
             latest_profiles(rows).withColumnsRenamed(names),
             keys=[names.get("id", "id")],
             delete_when=HAS_LEFT,
             renames={old: new for old, new in names.items() if old in table.record().names},
             stamp=Stamp(export_no, commit_time(export_no)),
         )
+
+
+def store_exports(
+    exports: DataFrame,
+    path: str,
+    commit_time: CommitTime = lambda export_no: None,
+    renamed_from: Mapping[int, Mapping[str, str]] | None = None,
+) -> VersionedTable:
+    """Merge all exports that the table at ``path`` lacks, and return it."""
+    table = customer_table(exports, path)
+    list(merge_exports(exports, table, commit_time, renamed_from))
     return table

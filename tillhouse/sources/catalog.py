@@ -16,6 +16,8 @@ from tillhouse.workspace import shared_folder, unique_name
 
 BUCKET_BYTES = 256 << 20
 MAX_BUCKETS = 100_000
+# The property in which a view says where the files behind it lie.
+DATA_LOCATION = "data_location"
 
 
 def _column_list(schema: StructType | str) -> str:
@@ -60,9 +62,15 @@ class Database:
         return f"{identifier(self.name)}.{identifier(table)}"
 
     def path(self, name: str) -> str:
-        """Where the files of a table lie."""
+        """The database's own folder for a table or for other files."""
         return f"{self.folder}/{name}"
 
+    def location(self, table: str) -> str | None:
+        """Where the catalog says that the files of a table lie."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}").collect()
+        details = {row.col_name: row.data_type for row in described}
+        return self.properties(table).get(DATA_LOCATION) if details["Type"] == "VIEW" else details["Location"]
+
     def has(self, table: str) -> bool:
         """Whether a table or view of this name exists."""
         return self.spark.catalog.tableExists(self.qualified(table))
@@ -77,17 +85,31 @@ class Database:
         return self.spark.table(self.qualified(table))
 
     def declare(
-        self, table: str, schema: StructType | str, path: str | None = None, partition_by: Sequence[str] = ()
+        self,
+        table: str,
+        schema: StructType | str,
+        path: str | None = None,
+        partition_by: Sequence[str] = (),
+        bucket_by: str | None = None,
+        buckets: int = 0,
     ) -> None:
-        """Create a typed table if it is absent, and make it see the files that lie in its folder by now."""
+        """Create a typed table if it is absent, and make it see the files that lie in its folder by now.
+
+        A table of that name in another place than ``path`` gives up the name. Its files stay where they are.
+        """
         name = self.qualified(table)
+        is_elsewhere = path and self.has(table) and self.location(table) != Folder(self.spark, path).path
+        if is_elsewhere:
+            self.forget(table)
         if partition_by:
             layout = f"PARTITIONED BY ({identifiers(partition_by)})"
         else:
             layout = "OPTIONS (recursiveFileLookup true)"
+        if buckets:
+            layout += f" CLUSTERED BY ({identifier(bucket_by)}) INTO {buckets} BUCKETS"
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({_column_list(schema)}) USING parquet {layout} "
-            f"LOCATION {string_literal(path or self.path(table))}"
+            f"CREATE TABLE {'' if is_elsewhere else 'IF NOT EXISTS'} {name} ({_column_list(schema)}) "
+            f"USING parquet {layout} LOCATION {string_literal(path or self.path(table))}"
         )
         if partition_by:
             self.spark.catalog.recoverPartitions(name)
@@ -104,36 +126,49 @@ class Database:
     ) -> DataFrame:
         """Create or replace a table, and return a scan of it. The property ``comment`` is its description.
 
-        A table too large to broadcast is bucketed by ``bucket_by``, so that joins on that column never shuffle it.
+        The rows go to a new numbered subfolder, and the name moves there only when all are written. So a failure
+        leaves the old table as it was, and the new one may be computed from it. A table too large to broadcast is
+        bucketed and sorted by ``bucket_by``, so that joins on that column never shuffle it.
         """
         buckets = min(MAX_BUCKETS, estimated_bytes(rows) // BUCKET_BYTES) if bucket_by else 0
-        writer = rows.repartition(buckets, bucket_by).write.bucketBy(buckets, bucket_by) if buckets > 1 else rows.write
-        writer.saveAsTable(self.qualified(table), "parquet", "overwrite", path=path or self.path(table))
-        self.annotate(table, **properties)
+        if buckets > 1:
+            writer = rows.repartition(buckets, bucket_by).write.bucketBy(buckets, bucket_by).sortBy(bucket_by)
+        else:
+            writer = rows.write
+        folder = Folder(self.spark, path or self.path(table))
+        number = 1 + max((int(name) for name in folder.names() if name.isdecimal()), default=0)
+        draft = unique_name(table)
+        writer.saveAsTable(self.qualified(draft), "parquet", path=f"{folder.path}/{number}")
+        self.annotate(draft, **properties)
+        self.forget(table)
+        self.spark.sql(f"ALTER TABLE {self.qualified(draft)} RENAME TO {self.qualified(table)}")
         return self.read(table)
 
     def save_if_absent(self, table: str, rows: DataFrame, **properties: str) -> DataFrame:
         """Create a table from a query unless it exists, and return a scan of whichever is there."""
         return self.read(table) if self.has(table) else self.save(table, rows, **properties)
 
+    def widen(self, table: str, incoming: StructType) -> StructType:
+        """Create the table if it is absent, give it the incoming columns that it lacks, and return all it has."""
+        if not self.has(table):
+            self.declare(table, incoming)
+        if added := missing_fields(self.read(table).schema, incoming):
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD COLUMNS ({_column_list(StructType(added))})")
+        return self.read(table).schema
+
     def insert(self, table: str, rows: DataFrame, overwrite: bool = False) -> None:
         """Add rows by column name. The table is created if absent, and gains the columns it lacks.
 
         Older rows read null in a new column. ``overwrite`` empties the table first and keeps its definition.
         """
-        name = self.qualified(table)
-        if not self.has(table):
-            self.declare(table, rows.schema)
-        added = missing_fields(self.read(table).schema, rows.schema)
-        if added:
-            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_column_list(StructType(added))})")
-        conform(rows, self.read(table).schema).write.insertInto(name, overwrite)
+        conform(rows, self.widen(table, rows.schema)).write.insertInto(self.qualified(table), overwrite)
 
     def create_view(self, view: str, query: str, replace: bool = False, **properties: str) -> None:
         """Store a named query. An existing view is left as it is unless ``replace`` is set."""
         create = "CREATE OR REPLACE VIEW" if replace else "CREATE VIEW IF NOT EXISTS"
+        comment = f"COMMENT {string_literal(properties.pop('comment'))}" if "comment" in properties else ""
         tags = f"TBLPROPERTIES ({_property_list(properties)})" if properties else ""
-        self.spark.sql(f"{create} {self.qualified(view)} {tags} AS {query}")
+        self.spark.sql(f"{create} {self.qualified(view)} {comment} {tags} AS {query}")
 
     def annotate(self, table: str, column_comments: Mapping[str, str] | None = None, **properties: str) -> None:
         """Set column comments and table properties. No data is touched."""
@@ -148,7 +183,7 @@ class Database:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect())
 
     def describe(self, table: str) -> DataFrame:
-        """One row per column, as the catalog has it, with the table's comment, quality tier and row count."""
+        """One row per column, as the catalog has it, with the table's comment, tier, row count and whereabouts."""
         if table.lower() not in self.tables():
             raise LookupError(f"{self.name} has no table {table}, only {', '.join(self.tables())}")
         rows = self.read(table)
@@ -167,4 +202,6 @@ class Database:
             F.lit(comment).cast("string").alias("table_comment"),
             F.lit(self.properties(table).get("quality")).cast("string").alias("quality"),
             "row_count",
+            F.current_catalog().alias("catalog_name"),
+            F.lit(self.location(table)).cast("string").alias("location"),
         )

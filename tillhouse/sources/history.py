@@ -2,7 +2,7 @@
 
 import json
 from bisect import bisect_left, bisect_right
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 
@@ -14,6 +14,8 @@ from tillhouse.operators.columns import missing_fields
 from tillhouse.sources.storage import Folder
 
 COMPACT = "COMPACT"
+MAX_UNBUCKETED_ROWS = 1_000_000
+FEWEST_BUCKETS = 8
 
 _REPORTED_COLUMNS = (
     "version int, commit_time timestamp, operation string, "
@@ -21,6 +23,13 @@ _REPORTED_COLUMNS = (
 )
 
 
+def buckets_for(rows: int) -> int:
+    """No buckets for a small table, then twice as many for four times the rows: each version adds a file to each."""
+    if rows <= MAX_UNBUCKETED_ROWS:
+        return 0
+    return FEWEST_BUCKETS << ((rows // MAX_UNBUCKETED_ROWS).bit_length() - 1) // 2
+
+
 @dataclass(frozen=True)
 class Stamp:
     """How a statement is recorded. By default it takes the next number and the present time.
@@ -41,7 +50,7 @@ class Version:
     """The history record of one version, or with no number the definition of a table that has none yet.
 
     Columns keep the name in ``stored_schema`` when they are renamed. ``base_version`` is where reading starts: the
-    first version or the last compaction.
+    first version or the last compaction. From there on all files lie in that many ``buckets`` by a hash of ``keys``.
     """
 
     version: int | None = None
@@ -50,6 +59,9 @@ class Version:
     stored_schema: str = StructType().json()
     names: list[str] = field(default_factory=list)
     required: list[str] = field(default_factory=list)
+    properties: dict[str, str] = field(default_factory=dict)
+    keys: list[str] = field(default_factory=list)
+    buckets: int = 0
     inserted_rows: int = 0
     updated_rows: int = 0
     deleted_rows: int = 0
@@ -66,25 +78,39 @@ class Version:
     @property
     def schema(self) -> StructType:
         """The columns as they are named in this version."""
-        return StructType([StructField(name, stored.dataType) for name, stored in zip(self.names, self.stored_fields)])
+        named = zip(self.names, self.stored_fields)
+        return StructType([StructField(name, stored.dataType, metadata=stored.metadata) for name, stored in named])
 
     def widened(self, incoming: StructType) -> "Version":
         """This definition with the incoming columns that it lacks."""
         stored = self.stored_fields
         names = list(self.names)
+        taken = {other.name.lower() for other in stored}
         for added in missing_fields(self.schema, incoming.toNullable()):
-            is_taken = any(other.name.lower() == added.name.lower() for other in stored)
-            stored.append(StructField(f"{added.name}__{len(stored)}" if is_taken else added.name, added.dataType))
+            stored_name = f"{added.name}__{len(stored)}" if added.name.lower() in taken else added.name
+            stored.append(StructField(stored_name, added.dataType, metadata=added.metadata))
             names.append(added.name)
         return replace(self, stored_schema=StructType(stored).json(), names=names)
 
+    def annotated(self, comments: Mapping[str, str], properties: Mapping[str, str]) -> "Version":
+        """This definition with comments on some columns, and further properties."""
+        stored = self.stored_fields
+        for name, comment in comments.items():
+            stored[self.names.index(name)].metadata["comment"] = comment
+        return replace(self, stored_schema=StructType(stored).json(), properties={**self.properties, **properties})
+
+    def keyed(self, keys: Sequence[str], rows: int) -> "Version":
+        """This definition for an upsert of ``rows`` rows. A new table is bucketed at once, another on compaction."""
+        if self.version is None:
+            return replace(self, keys=list(keys), buckets=buckets_for(rows))
+        return self if self.buckets else replace(self, keys=list(keys))
+
     def renamed(self, renames: Mapping[str, str]) -> "Version":
         """This definition with some columns under new names."""
-        names = [renames.get(name, name) for name in self.names]
-        required = [renames.get(name, name) for name in self.required]
+        names, required, keys = ([renames.get(it, it) for it in own] for own in (self.names, self.required, self.keys))
         if not set(renames) <= set(self.names) or len({name.lower() for name in names}) < len(names):
             raise ValueError(f"Cannot rename {dict(renames)} among the columns {', '.join(self.names)}")
-        return replace(self, names=names, required=required)
+        return replace(self, names=names, required=required, keys=keys)
 
     def successor(self, operation: str, stamp: Stamp) -> "Version":
         """The version after this one, before its changes are counted. Numbers rise, and times never fall."""
@@ -150,3 +176,7 @@ class History:
     def read(self) -> DataFrame:
         """All records, as a table."""
         return self._folder.spark.read.json(self._folder.path, _REPORTED_COLUMNS)
+
+    def stream(self) -> DataFrame:
+        """The records as a stream, in which a version appears once it is committed."""
+        return self._folder.stream("json", _REPORTED_COLUMNS)

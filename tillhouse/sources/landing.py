@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.sql_text import identifier, identifiers, string_literal
 from tillhouse.sources.storage import Folder
-from tillhouse.workspace import unique_name
+from tillhouse.workspace import shared_folder, unique_name
 
 _DELIVERY = "delivery"
 
@@ -57,6 +57,17 @@ def land_unseen(rows: DataFrame, folder: str, key: str, file_format: str = "json
     land(rows, folder, F.lit(max(numbers, default=-1) + 1), file_format)
 
 
+def each_delivery(rows: DataFrame, number: str) -> Iterator[tuple[int, DataFrame]]:
+    """The deliveries of a table in order of arrival, for work that must commit them one by one.
+
+    The table is split in one pass. Its parts can be read until the iteration ends, and are then discarded.
+    """
+    with Folder(rows.sparkSession, shared_folder(rows.sparkSession)).staging() as staged:
+        rows.withColumn(_DELIVERY, F.col(number)).write.partitionBy(_DELIVERY).parquet(staged.path)
+        for delivery in _delivery_numbers(staged):
+            yield delivery, (staged / f"{_DELIVERY}={delivery}").read_parquet(rows.schema)
+
+
 @dataclass(frozen=True)
 class Replay:
     """A table played back as a stream: its deliveries land in ``folder`` in the order in which they first came."""
@@ -75,13 +86,13 @@ class Replay:
 
 
 def land_lines_one_by_one(lines: DataFrame, folder: str, subfolders: Sequence[str] = ()) -> Iterator[int | None]:
-    """Land a table of ``batch_no``, ``file_name`` and ``line`` as the JSON Lines files that it lists.
+    """Land a table of ``batch_no``, ``file_name``, ``line_no`` and ``line`` as the JSON Lines files that it lists.
 
-    Each file becomes a folder of parts, so that no task has to write a whole one. The columns ``subfolders`` name
-    further levels of folders above the files.
+    Each file becomes a folder of parts, which hold its lines in order, so that no task has to write a whole one. The
+    columns ``subfolders`` name further levels of folders above the files.
     """
     levels = [*subfolders, "file_name"]
-    listed = lines.select("batch_no", *levels, "line")
+    listed = lines.orderBy("batch_no", *levels, "line_no").select("batch_no", *levels, "line")
     return land_one_by_one(listed, folder, "batch_no", "text", leave_out=["batch_no"], split_by=levels)
 
 
@@ -104,13 +115,32 @@ def query_lines(spark: SparkSession, folder: str, subfolders: Sequence[str] = ()
     return spark.sql(f"SELECT {_DELIVERY} AS batch_no, {identifiers(levels)}, line FROM {view}")
 
 
-def stream_lines(landing: Folder) -> DataFrame:
-    """The ``line`` and ``source_file`` of all text files below a folder, as a stream."""
-    whole_of_part = F.regexp_extract("_metadata.file_path", r"/file_name=([^/]*)/[^/]*\z", 1)
-    source_file = F.when(whole_of_part == "", _unescape(F.col("_metadata.file_name"))).otherwise(
-        F.substring_index(_unescape(_unescape(whole_of_part)), "/", -1)
+def stream_placed_lines(landing: Folder) -> DataFrame:
+    """Each ``line`` of the text files below a folder, with its ``source_file``, its ``delivery`` and its ``split``.
+
+    The delivery is null for a file outside the numbered subfolders. The splits of a file sort in its order.
+    """
+    path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    whole_of_part = F.regexp_extract(path, r"/file_name=([^/]*)/[^/]*\z", 1)
+    source_file = F.when(whole_of_part == "", _unescape(name)).otherwise(_unescape(_unescape(whole_of_part)))
+    part = F.regexp_extract(name, r"\Apart-(\d+)", 1).try_cast("int")
+    return landing.stream("text", "line string", lineSep="\n").select(
+        source_file.alias("source_file"),
+        F.regexp_extract(path, rf"/{_DELIVERY}=(-?\d+)/", 1).try_cast("int").alias(_DELIVERY),
+        F.struct(part.alias("part"), F.col("_metadata.file_block_start").alias("start")).alias("split"),
+        "line",
     )
-    return landing.stream("text", "line string", lineSep="\n").select(source_file.alias("source_file"), "line")
+
+
+def with_line_place(lines: DataFrame) -> DataFrame:
+    """In a micro-batch of ``stream_placed_lines``, replace ``split`` by a ``line_place`` that orders a file's lines."""
+    place = F.col("split").withField("serial", F.monotonically_increasing_id())
+    return lines.withColumn("line_place", place).drop("split")
+
+
+def stream_lines(landing: Folder) -> DataFrame:
+    """The ``line`` and ``source_file``, without its folders, of all text files below a folder, as a stream."""
+    return stream_placed_lines(landing).select(F.substring_index("source_file", "/", -1).alias("source_file"), "line")
 
 
 def _unescape(text: Column) -> Column:

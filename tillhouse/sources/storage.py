@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from tillhouse.workspace import unique_name
 
+BATCH_BYTES_SETTING = "spark.tillhouse.maxBytesPerTrigger"
+DEFAULT_BATCH_BYTES = 256 << 30
+
 
 class Folder:
     """A folder on shared storage. Names passed to its methods are relative to it.
@@ -55,7 +58,7 @@ class Folder:
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._at()))
         listing = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\n")
         names = (path.rpartition("/")[2] for path in listing.splitlines())
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(".") and ("=" in name or name[0] != "_"))
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -98,11 +101,19 @@ class Folder:
         """Every Parquet file below the folder; no rows if nothing has been written yet."""
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.create().path)
 
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into this folder, which must be new, and return a scan of them."""
+        rows.write.parquet(self.path)
+        return self.read_parquet(rows.schema)
+
     def stream(self, file_format: str, schema: StructType | str, **options: str) -> DataFrame:
         """The files below the folder as a stream that takes each of them once.
 
-        Spark normally ignores files a week older than the newest it has seen. Here no file is too late, at the price
-        of remembering the names of all.
+        A micro-batch takes files up to the bytes in the session's ``BATCH_BYTES_SETTING``, so a backlog is worked off
+        in steps and a failure repeats only one. Spark normally ignores files a week older than the newest it has
+        seen. Here no file is too late, at the price of remembering the names of all.
         """
+        batch_bytes = self.spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
         reader = self.spark.readStream.format(file_format).schema(schema)
-        return reader.options(recursiveFileLookup=True, maxFileAge="36500d", **options).load(self.create().path)
+        reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
+        return reader.options(**options).load(self.create().path)

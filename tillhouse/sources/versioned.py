@@ -2,10 +2,12 @@
 
 ``changes/`` is partitioned by version and kind of change. A statement writes only the rows it touches, then adds
 one JSON record to ``history/``. Readers see no version without its record, so a statement is stored whole or not at
-all. The table at a version is the rows added up to it, anti-joined with the ids of the rows removed. One writer at a
-time is assumed.
+all. The table at a version is the rows added up to it, anti-joined with the ids of the rows removed. A large keyed
+table is bucketed by a hash of its keys, so that neither that join nor an upsert shuffles it. One writer at a time is
+assumed.
 """
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -14,18 +16,21 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.sql_text import identifier, identifiers
+from tillhouse.functions.sql_text import identifier
 from tillhouse.operators import changes
 from tillhouse.operators.changes import CHANGE_TYPE, DELETE, INSERT, POSTIMAGE, PREIMAGE, Expression
-from tillhouse.operators.columns import column, conform, missing_fields
-from tillhouse.operators.distribution import RowFilter, as_lookup, fits_broadcast, key_filter
-from tillhouse.sources.catalog import Database
-from tillhouse.sources.history import COMPACT, NEXT, History, Stamp, Version
+from tillhouse.operators.columns import by_position, column, conform, missing_fields
+from tillhouse.operators.distribution import KEY_HASH, RowFilter, as_lookup, bucket_filter, join_hint, key_filter
+from tillhouse.sources.catalog import DATA_LOCATION, Database
+from tillhouse.sources.history import COMPACT, NEXT, History, Stamp, Version, buckets_for
 from tillhouse.sources.storage import Folder
+from tillhouse.workspace import shared_folder, unique_name
 
 COMMIT_VERSION = "_commit_version"
 COMMIT_TIMESTAMP = "_commit_timestamp"
 LARGE_TABLE_ROWS = 10_000_000
+# Spark knows of buckets only through its catalog, so bucketed change tables are named in this database.
+BUCKETS_DATABASE = "tillhouse_buckets"
 
 _SNAPSHOT = "snapshot"
 _ADDING = (INSERT, POSTIMAGE, _SNAPSHOT)
@@ -33,9 +38,15 @@ _REMOVING = (DELETE, PREIMAGE)
 _ADDED_IN = "_added_in"
 _ROW_ID = (_ADDED_IN, "_row_no")
 _ROW_ID_BYTES = 96
-_BOOKKEEPING = (
-    f"{_ADDED_IN} int, _row_no bigint, {COMMIT_TIMESTAMP} timestamp, {COMMIT_VERSION} int, {CHANGE_TYPE} string"
-)
+
+BOOKKEEPING = {
+    _ADDED_IN: "integer",
+    "_row_no": "long",
+    KEY_HASH: "long",
+    COMMIT_TIMESTAMP: "timestamp",
+    COMMIT_VERSION: "integer",
+    CHANGE_TYPE: "string",
+}
 
 
 class NullConstraintError(ValueError):
@@ -56,6 +67,19 @@ def _in_versions(first: int | None, last: int | None) -> str:
     return "false" if last is None else f"{COMMIT_VERSION} BETWEEN {first} AND {last}"
 
 
+def _removal_join(record: Version) -> tuple[str, str]:
+    """The hint and the condition with which the ``removed`` rows are taken from the ``added`` ones.
+
+    Spark joins bucket to bucket only if the bucket column is the whole join key. So there the row ids are compared
+    by their difference, which it does not take for a key.
+    """
+    hint = join_hint(record.removed_since_base * _ROW_ID_BYTES, record.buckets)
+    if hint == "broadcast" or not record.buckets:
+        return hint, " AND ".join(f"added.{name} = removed.{name}" for name in _ROW_ID)
+    same_id = [f"added.{name} - removed.{name} = 0" for name in _ROW_ID]
+    return hint, " AND ".join([f"added.{KEY_HASH} = removed.{KEY_HASH}", *same_id])
+
+
 def _count_uniquely_keyed(rows: DataFrame, keys: Sequence[str]) -> int:
     """The number of rows; raises ``RepeatedKeyError`` if a key without a null occurs twice."""
     is_repeated = " AND ".join(["_rows > 1", *[f"{identifier(key)} IS NOT NULL" for key in keys]])
@@ -77,6 +101,7 @@ class VersionedTable:
         self._changes = Folder(spark, f"{path}/changes").create()
         self._history = History(Folder(spark, f"{path}/history"))
         self._declared = Version(required=list(required)).widened(schema or StructType())
+        self._published_as: tuple[Database, str] | None = None
 
     def versions(self) -> list[int]:
         """The numbers of all versions, ascending."""
@@ -87,26 +112,32 @@ class VersionedTable:
         numbers = [number for number in self.versions() if version is None or number <= version]
         return self._history.get(numbers[-1]) if numbers else self._declared
 
+    def version_at(self, time: datetime) -> int | None:
+        """The latest version committed at or before ``time``, if there is one."""
+        return max(self._history.numbers_during(None, time), default=None)
+
     def history(self) -> DataFrame:
         """One row per version: its time, its operation, the rows it changed and the size it left."""
         return self._history.read()
 
+    def stream_history(self) -> DataFrame:
+        """The history as a stream, by which a consumer learns which changes it may read."""
+        return self._history.stream()
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows now or as of ``version``, under the column names of that time."""
         return self._stored_rows(self.record(version)).drop(*_ROW_ID)
 
     def read_at(self, time: datetime) -> DataFrame:
         """The rows of the latest version committed at or before ``time``; none if there is no such version."""
-        numbers = self._history.numbers_during(None, time)
-        return self.read(numbers[-1]) if numbers else self.read().limit(0)
+        version = self.version_at(time)
+        return self.read().limit(0) if version is None else self.read(version)
 
     def read_changes(self, start: int, end: int | None = None) -> DataFrame:
         """The change feed of the versions from ``start`` to ``end``, both included. The end may lie ahead."""
         last = self.record(end)
-        wanted = self._change_rows(last).where(_in_versions(start, last.version))
-        return wanted.where(F.col(CHANGE_TYPE) != _SNAPSHOT).select(
-            *map(column, last.names), CHANGE_TYPE, COMMIT_VERSION, COMMIT_TIMESTAMP
-        )
+        wanted = self._change_rows(replace(last, base_version=start, buckets=0)).where(F.col(CHANGE_TYPE) != _SNAPSHOT)
+        return wanted.select(*map(column, last.names), CHANGE_TYPE, COMMIT_VERSION, COMMIT_TIMESTAMP)
 
     def read_changes_during(self, start: datetime, end: datetime | None = None) -> DataFrame:
         """The change feed of the versions committed from ``start`` to ``end``, both included."""
@@ -129,6 +160,10 @@ class VersionedTable:
         head = self.record().widened(rows.schema) if add_columns else self.record()
         return self._commit(head, "INSERT", changes.insert_changes(conform(rows, head.schema)), stamp)
 
+    def insert_by_position(self, rows: DataFrame, stamp: Stamp = NEXT) -> Version:
+        """Append rows to the table's first columns, cast to their types. More values than columns are refused."""
+        return self.insert(by_position(rows, self.record().schema), stamp=stamp)
+
     def update(self, assignments: Mapping[str, Expression], where: Expression = "true", stamp: Stamp = NEXT) -> Version:
         """Set columns where the condition is true. Every assignment sees the old row."""
         head = self.record()
@@ -151,14 +186,17 @@ class VersionedTable:
     ) -> Version:
         """Upsert whole rows by key, as ``merge_changes`` describes. A source with a repeated key is refused.
 
-        ``renames`` take effect in the same version, for a source that has begun to call columns otherwise.
+        The source is computed once. ``renames`` take effect in the same version, for a source that has begun to call
+        columns otherwise.
         """
         head = self.record().renamed(renames or {})
-        source = conform(source, head.schema)
-        matched = self._rows_with_keys(head, source, _count_uniquely_keyed(source, keys), keys)
-        is_large = head.table_rows >= LARGE_TABLE_ROWS
-        changed = changes.merge_changes(matched, source, keys, on_update, delete_when, _ROW_ID, split_hot_keys=is_large)
-        return self._commit(head, "MERGE", changed, stamp)
+        with self._changes.staging() as staged:
+            source = staged.store(conform(source, head.schema))
+            source_rows = _count_uniquely_keyed(source, keys)
+            matched = self._rows_with_keys(head, source, source_rows, keys)
+            split_hot_keys = head.table_rows >= LARGE_TABLE_ROWS
+            changed = changes.merge_changes(matched, source, keys, on_update, delete_when, _ROW_ID, split_hot_keys)
+            return self._commit(head.keyed(keys, source_rows), "MERGE", changed, stamp)
 
     def insert_unseen(self, source: DataFrame, keys: Sequence[str], stamp: Stamp = NEXT) -> Version:
         """Insert the source rows, repeats included, whose key is not in the table. Null matches nothing."""
@@ -172,13 +210,14 @@ class VersionedTable:
         """Aggregate ``source_rows`` source rows into the stored row of their key, as ``fold_changes`` describes."""
         head = self.record()
         touched = self._rows_with_keys(head, source, source_rows, keys)
-        return self._commit(head, "MERGE", changes.fold_changes(touched, source, keys, folds, _ROW_ID), stamp)
+        changed = changes.fold_changes(touched, source, keys, folds, _ROW_ID)
+        return self._commit(head.keyed(keys, source_rows), "MERGE", changed, stamp)
 
     def replace_part(self, part: RowFilter, rows: DataFrame, keys: Sequence[str], stamp: Stamp = NEXT) -> Version:
         """Put ``rows`` in the place of those that the filter ``part`` keeps, storing only the differences."""
         head = self.record()
         changed = changes.diff_snapshots(self._stored_rows(head, part), rows, keys, _ROW_ID)
-        return self._commit(head, "MERGE", changed, stamp)
+        return self._commit(head.keyed(keys, head.table_rows), "MERGE", changed, stamp)
 
     def add_columns(self, columns: str, stamp: Stamp = NEXT) -> Version:
         """Add columns, given as in DDL. They are null in existing rows, which are not rewritten."""
@@ -200,60 +239,104 @@ class VersionedTable:
             raise NullConstraintError([name], null_rows)
         return self._commit(replace(head, required=[*head.required, name]), "SET NOT NULL", None, stamp)
 
+    def annotate(self, column_comments: Mapping[str, str] | None = None, **properties: str) -> Version:
+        """Set column comments and table properties, such as ``comment``. A comment follows its column's renames."""
+        return self._commit(self.record().annotated(column_comments or {}, properties), "ANNOTATE", None, NEXT)
+
     def compact(self, stamp: Stamp = NEXT) -> Version:
-        """Store the current rows afresh, so that later reads start here. Older versions stay readable."""
+        """Store the current rows afresh, in buckets that suit their number. Older versions stay readable."""
         head = self.record()
-        return self._commit(head, COMPACT, self._stored_rows(head).withColumn(CHANGE_TYPE, F.lit(_SNAPSHOT)), stamp)
+        snapshot = self._stored_rows(head).withColumn(CHANGE_TYPE, F.lit(_SNAPSHOT))
+        buckets = buckets_for(head.table_rows) if head.keys else 0
+        return self._commit(replace(head, buckets=buckets), COMPACT, snapshot, stamp)
 
-    def deep_clone(self, database: Database, name: str, version: int | None = None) -> DataFrame:
-        """Copy one version into a table of its own, which is readable without this one."""
-        return database.save(name, self.read(version))
+    def publish(self, database: Database, name: str) -> None:
+        """Make the table readable by name. The name follows every later statement made through this object."""
+        self._published_as = database, name
+        self.shallow_clone(database, name)
+
+    def deep_clone(
+        self, database: Database, name: str, version: int | None = None, time: datetime | None = None
+    ) -> "VersionedTable":
+        """Copy the table as of a version or a time into a new, published one that needs nothing of this one.
+
+        The copy is version 0 of a history of its own, and has this table's comments, properties and constraints.
+        """
+        record = self.record(self.version_at(time) if time else version)
+        rows = self.read_at(time) if time else self.read(version)
+        kept = {name: getattr(record, name) for name in ("required", "properties", "keys", "buckets")}
+        clone = VersionedTable(self.spark, database.path(unique_name(name)))
+        clone._commit(Version(**kept).widened(record.schema), "CLONE", changes.insert_changes(rows), NEXT)
+        clone.publish(database, name)
+        return clone
 
     def shallow_clone(self, database: Database, name: str, version: int | None = None) -> DataFrame:
         """Name one version without copying any data. The clone is read-only and ignores later changes."""
-        database.create_view(name, self.as_sql(database, f"{name}_changes", version), replace=True)
+        properties = {**self.record(version).properties, DATA_LOCATION: self._changes.path}
+        database.create_view(name, self.as_sql(database, f"{name}_changes", version), replace=True, **properties)
         return database.read(name)
 
     def as_sql(self, database: Database, change_table: str, version: int | None = None) -> str:
         """Register the change table under the given name, and return a query on it for the rows of one version."""
         record = self.record(version)
         database.forget(change_table)
-        database.declare(change_table, self._file_schema(record), self._changes.path, (COMMIT_VERSION, CHANGE_TYPE))
+        self._declare_changes(database, change_table, record)
         versions = _in_versions(record.base_version, record.version)
-        in_scope = f"FROM {database.qualified(change_table)} WHERE {versions} AND {CHANGE_TYPE} IN"
+        in_scope = f"SELECT * FROM {database.qualified(change_table)} WHERE {versions} AND {CHANGE_TYPE} IN"
         columns = ", ".join(
             f"{identifier(stored.name)} AS {identifier(name)}"
             for stored, name in zip(record.stored_fields, record.names)
         )
+        if not record.removed_since_base:
+            return f"SELECT {columns} FROM ({in_scope} {_ADDING})"
+        hint, condition = _removal_join(record)
         return (
-            f"SELECT {columns} FROM (SELECT * {in_scope} {_ADDING}) "
-            f"LEFT ANTI JOIN (SELECT * {in_scope} {_REMOVING}) USING ({identifiers(_ROW_ID)})"
+            f"SELECT /*+ {hint}(removed) */ {columns} FROM ({in_scope} {_ADDING}) AS added "
+            f"LEFT ANTI JOIN ({in_scope} {_REMOVING}) AS removed ON {condition}"
         )
 
     @staticmethod
     def _file_schema(record: Version) -> StructType:
-        return StructType([*record.stored_fields, *StructType.fromDDL(_BOOKKEEPING)])
+        schema = StructType(record.stored_fields)
+        for name, data_type in BOOKKEEPING.items():
+            schema.add(name, data_type)
+        return schema
+
+    def _buckets_database(self) -> Database:
+        return Database.open(self.spark, BUCKETS_DATABASE, shared_folder(self.spark))
+
+    def _declare_changes(self, database: Database, name: str, record: Version) -> None:
+        partitions = (COMMIT_VERSION, CHANGE_TYPE)
+        database.declare(name, self._file_schema(record), self._changes.path, partitions, KEY_HASH, record.buckets)
 
     def _change_rows(self, record: Version) -> DataFrame:
-        """Every stored change, under the column names of ``record``."""
+        """The changes from the base of ``record`` up to it, under its column names. No other files are listed."""
         schema = self._file_schema(record)
-        scan = self.spark.read.schema(schema).parquet(self._changes.path)
-        return scan.toDF(*record.names, *schema.names[len(record.names) :])
+        if record.buckets:
+            database = self._buckets_database()
+            layout = uuid.uuid5(uuid.NAMESPACE_URL, f"{self._changes.path} {record.buckets} {record.stored_schema}")
+            self._declare_changes(database, f"changes_{layout.hex}", record)
+            scan = database.read(f"changes_{layout.hex}")
+        else:
+            wanted = range(0) if record.version is None else range(record.base_version, record.version + 1)
+            names = [name for name in self._changes.names() if int(name.partition("=")[2]) in wanted]
+            reader = self.spark.read.schema(schema).option("basePath", self._changes.path)
+            scan = reader.parquet(*(f"{self._changes.path}/{name}" for name in names))
+        in_scope = scan.where(_in_versions(record.base_version, record.version))
+        return in_scope.toDF(*record.names, *BOOKKEEPING)
 
     def _stored_rows(self, record: Version, narrow: RowFilter = lambda rows: rows) -> DataFrame:
         """The rows of one version with their ids. The record knows how many were removed, which sizes the join.
 
-        ``narrow`` is applied before that join, so that it never shuffles rows that are not wanted.
+        ``narrow`` is applied before that join, so that it never handles rows that are not wanted.
         """
-        in_scope = self._change_rows(record).where(_in_versions(record.base_version, record.version))
+        in_scope = self._change_rows(record)
         rows = narrow(in_scope.where(F.col(CHANGE_TYPE).isin(*_ADDING)))
         if record.removed_since_base:
+            hint, condition = _removal_join(record)
             removed = in_scope.where(F.col(CHANGE_TYPE).isin(*_REMOVING))
-            if fits_broadcast(record.removed_since_base * _ROW_ID_BYTES):
-                removed_ids = F.broadcast(removed.select(*_ROW_ID))
-            else:
-                removed_ids = narrow(removed).select(*_ROW_ID)
-            rows = rows.join(removed_ids, list(_ROW_ID), "left_anti")
+            removed = removed if hint == "broadcast" else narrow(removed)
+            rows = rows.alias("added").join(removed.alias("removed").hint(hint), F.expr(condition), "left_anti")
         return rows.select(*map(column, record.names), *_ROW_ID)
 
     def _rows_with_keys(self, record: Version, source: DataFrame, source_rows: int, keys: Sequence[str]) -> DataFrame:
@@ -262,11 +345,14 @@ class VersionedTable:
         In a large table a scan of the keys alone first finds the versions that added such rows. Changes mostly
         concern recent rows, so the other columns of most versions are then never read.
         """
-        candidates = self._stored_rows(replace(record, removed_since_base=0))
-        has_key = key_filter(source, keys, source_rows, among=candidates)
+        ever_added = replace(record, removed_since_base=0)
+        if record.buckets and record.keys == list(keys):
+            has_key = bucket_filter(source, keys, source_rows, record.buckets)
+        else:
+            has_key = key_filter(source, keys, source_rows)
         if record.table_rows < LARGE_TABLE_ROWS:
             return self._stored_rows(record, has_key)
-        versions = has_key(candidates).agg(F.collect_set(_ADDED_IN)).first()[0]
+        versions = self._stored_rows(ever_added, has_key).agg(F.collect_set(_ADDED_IN)).first()[0]
         is_relevant = F.col(COMMIT_VERSION).isin(versions) | F.col(CHANGE_TYPE).isin(*_REMOVING)
         return self._stored_rows(record, lambda rows: has_key(rows.where(is_relevant)))
 
@@ -281,6 +367,8 @@ class VersionedTable:
         counts = (0, 0, 0) if changed is None else self._write_changes(record, changed)
         record = record.with_counts(*counts)
         self._history.add(record)
+        if self._published_as:
+            self.shallow_clone(*self._published_as)
         return record
 
     def _write_changes(self, record: Version, changed: DataFrame) -> tuple[int, int, int]:
@@ -292,6 +380,10 @@ class VersionedTable:
             **{f"lacking {name}": condition for name, condition in lacks.items()},
             "refused": " OR ".join(lacks.values()) or "false",
         }
+        key_hash = F.xxhash64(*map(column, record.keys)) if record.buckets else F.lit(None).cast("long")
+        changed = changed.withColumn(KEY_HASH, key_hash)
+        if record.buckets:
+            changed = changed.repartition(record.buckets, KEY_HASH)
         observation = Observation()
         counted = changed.observe(
             observation, *[F.count_if(F.expr(sql)).alias(name) for name, sql in conditions.items()]
@@ -303,11 +395,19 @@ class VersionedTable:
         rows = counted.select(
             *[column(name).alias(stored.name) for name, stored in zip(record.names, record.stored_fields)],
             *[value.alias(name) for name, value in row_id.items()],
+            KEY_HASH,
             F.lit(record.commit_time).cast("timestamp").alias(COMMIT_TIMESTAMP),
             CHANGE_TYPE,
         )
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(CHANGE_TYPE)
-        writer.parquet(f"{self._changes.path}/{COMMIT_VERSION}={record.version}")
+        path = f"{self._changes.path}/{COMMIT_VERSION}={record.version}"
+        if record.buckets:
+            database, name = self._buckets_database(), unique_name("version")
+            writer = writer.bucketBy(record.buckets, KEY_HASH).sortBy(KEY_HASH)
+            writer.saveAsTable(database.qualified(name), "parquet", path=path)
+            database.forget(name)
+        else:
+            writer.parquet(path)
 
         counts = observation.get
         if counts["refused"]:

@@ -1,6 +1,6 @@
 """Flows that only add rows. Their tables can in turn be read as streams, which is how flows are chained."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.operators.quality import Rule
 from tillhouse.sources.catalog import Database
 from tillhouse.sources.checked import CheckedTable
+from tillhouse.sources.tables import literal_rows
 from tillhouse.streaming.flow import Flow
 
 
@@ -16,24 +17,43 @@ class AppendFlow(Flow):
 
     def __init__(self, source: DataFrame, path: str):
         super().__init__(source, path)
+        self.schema = source.schema
         self._rows = self.folder / "rows"
 
     def read(self) -> DataFrame:
-        return self._rows.read_parquet(self.source.schema)
+        return self._rows.read_parquet(self.schema)
 
     def stream(self) -> DataFrame:
         """The table as a stream of its new rows."""
-        return self._rows.stream("parquet", self.source.schema)
+        return self._rows.stream("parquet", self.schema)
 
     def publish(self, database: Database, name: str, **properties: str) -> None:
-        """Make the table, as it is now, readable by name. It is declared only if it is absent."""
-        database.declare(name, self.source.schema, self._rows.create().path)
+        """Make the table, as it is now, readable by name. The name is taken over if another table has it."""
+        database.declare(name, self.schema, self._rows.create().path)
         database.annotate(name, **properties)
 
     def _writer(self) -> DataStreamWriter:
         return self.source.writeStream.format("parquet").option("path", self._rows.path)
 
 
+class TransformedFlow(AppendFlow):
+    """Appends what ``transform`` makes of each micro-batch, for steps that must see a batch as a table."""
+
+    def __init__(self, source: DataFrame, path: str, transform: Callable[[DataFrame], DataFrame]):
+        super().__init__(source, path)
+        self._transform = transform
+        self.schema = transform(literal_rows(self.spark, [], source.schema)).schema
+
+    def take(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch whole, unless the table has it already."""
+        with self.folder.staging() as staged:
+            self._transform(batch).write.parquet(staged.path)
+            self._rows.publish(staged.path, f"batch-{batch_id}")
+
+    def _writer(self) -> DataStreamWriter:
+        return self.source.writeStream.foreachBatch(self.take)
+
+
 class CheckedFlow(AppendFlow):
     """Appends a stream to a ``CheckedTable``, each micro-batch as one delivery."""
 

@@ -13,10 +13,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.sql_text import identifier
 from tillhouse.operators.cdc import ChangeRules, change_history
-from tillhouse.operators.distribution import key_filter
+from tillhouse.operators.changes import CHANGE_TYPE, INSERT, POSTIMAGE
+from tillhouse.operators.distribution import HASH_ENTRY_BYTES, broadcast_if_small
 from tillhouse.sources.catalog import Database
-from tillhouse.sources.history import Stamp
-from tillhouse.sources.versioned import VersionedTable
+from tillhouse.sources.history import Stamp, buckets_for
+from tillhouse.sources.versioned import COMMIT_VERSION, VersionedTable
 from tillhouse.streaming.flow import Flow
 
 MAX_LOOSE_VERSIONS = 1_000
@@ -52,21 +53,26 @@ class UpsertFlow(Flow):
         database.create_view(name, query, replace=True, **properties)
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch, unless the table has it already."""
+        """Apply one micro-batch, unless the table has it already. The batch is computed once."""
         if batch_id <= self.table.record().last_batch_id:
             return
         counted = Observation()
         marked = batch.withColumn("_accepted", self._is_accepted)
-        rejected = marked.observe(counted, F.count_if("_accepted").alias("rows")).where("NOT _accepted")
-        rejected.write.mode("overwrite").parquet(f"{self._rejected.path}/batch-{batch_id}")
-        if accepted := counted.get["rows"]:
-            self._apply(batch.where(self._is_accepted), accepted, Stamp(batch_id=batch_id))
-            self._compact_if_due()
+        marked = marked.observe(counted, F.count_if("_accepted").alias("rows"))
+        with self.folder.staging() as staged:
+            marked.write.partitionBy("_accepted").parquet(staged.path)
+            if staged.has("_accepted=false"):
+                self._rejected.publish(f"{staged.path}/_accepted=false", f"batch-{batch_id}")
+            if accepted := counted.get["rows"]:
+                self._apply((staged / "_accepted=true").read_parquet(batch.schema), accepted, Stamp(batch_id=batch_id))
+                self._compact_if_due()
 
     def _compact_if_due(self) -> None:
-        """Compact once most stored rows are outdated, or they lie in the small files of very many versions."""
+        """Compact once most stored rows are outdated, lie in very many versions, or have outgrown their buckets."""
         head = self.table.record()
-        if head.removed_since_base > 2 * head.table_rows or head.version - head.base_version >= MAX_LOOSE_VERSIONS:
+        is_outdated = head.removed_since_base > 2 * head.table_rows
+        is_scattered = head.version - head.base_version >= MAX_LOOSE_VERSIONS
+        if is_outdated or is_scattered or buckets_for(head.table_rows) > head.buckets:
             self.table.compact()
 
     @abstractmethod
@@ -94,8 +100,9 @@ class CurrentRowFlow(UpsertFlow):
 class HistoryFlow(UpsertFlow):
     """Keeps the history of every key of a change feed (type 2).
 
-    A late event can split a closed interval or change what later ones inherit, so the events are kept as well, and
-    the history of a touched key is worked out from them again.
+    A late event can split a closed interval or change what later ones inherit, so the events are kept as well. The
+    history of a touched key is worked out again from the interval in which its earliest new event falls. Files whose
+    events or intervals all lie before a batch are skipped by their statistics.
     """
 
     def __init__(self, source: DataFrame, path: str, rules: ChangeRules, accept: str = "true"):
@@ -109,9 +116,58 @@ class HistoryFlow(UpsertFlow):
 
     def _apply(self, batch: DataFrame, rows: int, stamp: Stamp) -> None:
         batch.write.mode("overwrite").parquet(f"{self._events.path}/batch-{stamp.batch_id}")
-        touched = key_filter(batch, self.rules.keys, rows)
-        history = change_history(touched(self._stored_events()), self.rules)
-        self.table.replace_part(touched, history, [*self.rules.keys, "start_date"], stamp)
+        time, key_hash, since = F.col(self.rules.sequence_by[0]), F.xxhash64(*self.rules.keys), F.col("_since")
+        with self.folder.staging() as staged:
+            touched = (staged / "keys").store(batch.groupBy(key_hash.alias("_hash")).agg(F.min(time).alias("_since")))
+            keys, earliest = touched.agg(F.count("*"), F.unix_micros(F.min(since))).first()
+            touched = broadcast_if_small(touched, keys * HASH_ENTRY_BYTES)
+
+            def affected(stored: DataFrame, until: Column) -> DataFrame:
+                recent = stored.where(until.isNull() | (until >= F.timestamp_micros(F.lit(earliest))))
+                return recent.join(touched, (key_hash == F.col("_hash")) & (until.isNull() | (until >= since)))
+
+            def intervals(history: DataFrame) -> DataFrame:
+                return affected(history, F.col("end_date"))
+
+            resumed = (staged / "resumed").store(intervals(self.table.read()).where(F.col("start_date") < since))
+            history = change_history(affected(self._stored_events(), time), self.rules, resumed)
+            self.table.replace_part(intervals, history, [*self.rules.keys, "start_date"], stamp)
+
+
+class ReplicaFlow(UpsertFlow):
+    """Keeps a copy of a versioned table with unique ``keys``, fed only by its row changes.
+
+    The stream is the table's history, so a version is taken only once it is committed, and a micro-batch may cover
+    several. Each row also has the version that last inserted it, and the one that last changed it.
+    """
+
+    def __init__(self, upstream: VersionedTable, path: str, keys: Sequence[str]):
+        super().__init__(upstream.stream_history(), path)
+        self._upstream = upstream
+        columns = [*upstream.record().names, "inserted_version", "changed_version"]
+        values = [name for name in columns if name not in keys]
+        self._rules = ChangeRules(keys, ["changed_version", "_is_added"], values, delete_when="NOT _is_added")
+        self.table = VersionedTable(self.spark, path, self._states(upstream.read_changes(0)).schema)
+        self.visible_columns = [identifier(name) for name in columns]
+        self.visible_rows = self._rules.is_live
+
+    def _states(self, changes: DataFrame) -> DataFrame:
+        marks = {
+            "inserted_version": F.when(F.col(CHANGE_TYPE) == INSERT, F.col(COMMIT_VERSION)),
+            "changed_version": F.col(COMMIT_VERSION),
+            "_is_added": F.col(CHANGE_TYPE).isin(INSERT, POSTIMAGE),
+        }
+        return self._rules.states(changes.withColumns(marks))
+
+    def take(self, batch: DataFrame, batch_id: int) -> None:
+        """Catch up with the newest version in ``batch``. The copy remembers its number in place of the batch's."""
+        newest = batch.agg(F.max("version")).first()[0]
+        if newest is not None:
+            super().take(self._upstream.read_changes(self.table.record().last_batch_id + 1, newest), newest)
+
+    def _apply(self, batch: DataFrame, rows: int, stamp: Stamp) -> None:
+        folds = self._rules.folds() | {"inserted_version": F.max("inserted_version")}
+        self.table.fold(self._states(batch), rows, self._rules.keys, folds, stamp)
 
 
 class DistinctCountFlow(UpsertFlow):
@@ -134,4 +190,6 @@ class DistinctCountFlow(UpsertFlow):
 
     def _apply(self, batch: DataFrame, rows: int, stamp: Stamp) -> None:
         unions = {name: F.theta_union_agg(name, SKETCH_LG_ENTRIES) for name in self._counted}
-        self.table.fold(self._sketched(batch), rows, [self._key], {"row_count": F.sum("row_count"), **unions}, stamp)
+        with self.folder.staging() as staged:
+            sketches = staged.store(self._sketched(batch))
+            self.table.fold(sketches, sketches.count(), [self._key], {"row_count": F.sum("row_count"), **unions}, stamp)
