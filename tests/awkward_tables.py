@@ -153,6 +153,7 @@ WEATHER_RESPONSES = [
             (200, _body([5, 6], latitude=None)),
             (200, _body([5, 6], latitude="-31.5", timezone=10)),
             (200, _body("warm", longitude=-0.5)),
+            (200, _body([20.5, "n/a", True, "3"], longitude=7).replace(", ", ",\r\n")),
             (200, _body([], [], rain=[])),
             (200, _body([], hourly=None)),
             (200, _body([], hourly=[1])),
@@ -183,12 +184,16 @@ FILES = {
         '{"id":17,"ts":null,"sale_items":[],"customer_id":12.50}',
         '{"id":"say \\"-0\\" 1.10","state":true,"sale_items":{},"customer_id":1e3}',
         ' { "id" : "s3" , "customer_id":-0 } ',
+        *[f'{{"id":"resent","ts":"{NOON}","store_id":"AVR01","customer_id":{number}}}' for number in (9, 3, "1.50")],
+        f'{{"ID":"cased","TS":"{NOON}","STATE":"first","state":"second","customer_id":"77","store_id":"NKO01"}}',
+        f'{{"id":"corrected","ts":"{NOON}","state":"PENDING","voucher":"old"}}',
         *NOT_OBJECTS,
     ],
     ("sales_json", 3, "2025/03/_late.json"): [
         '{"id":"s4","voucher":"V1","till":{"no":4,"open":[]},"customer_id":9223372036854775808,"a.b":null}',
         '{"id":"s5","customer_id":"guest","line":"x","source_file":"y","_rescued_data":1,"Till":2,"":3}',
         "{}",
+        f'{{"id":"corrected","ts":"{NOON}","batch_no":-1,"Voucher":2e1,"till":{{"Number":4.0}},"customer_id":"guest"}}',
     ],
     ("epoch_sales", 0, "epoch.json"): [
         *[f'{{"id":"e","state":"PENDING","ts":{ts}}}' for ts in (0, -1, 1742904000, 253402300799, 253402300800)],
@@ -201,6 +206,7 @@ FILES = {
         *NOT_OBJECTS,
     ],
     ("products_json", 1, "products-1.json"): ["", "nothing usable"],
+    ("products_json", 2, "products-2.json"): ['{"id":7,"kcal":"120","Category":"early"}'],
     ("products_json", 3, "products-3.json"): [
         '{"id":"lime","category":"sour","kcal":90,"ingredients":"Lime"}',
         '{"id":"fig","kcal":12.5,"ingredients":"[\\"Fig\\"]"}',
@@ -247,7 +253,7 @@ FILES = {
         '-1,"2147483648",9223372036854775808,1e-3,,2025-02-30 00:00:00,false,true, 2,""',
         "too,few",
     ],
-    ("samples_csv", 1, "samples-1.csv"): ["ph,name", ".5,NaN"],
+    ("samples_csv", 1, "samples-1.csv"): ["ph,name,PH", ".5,NaN,7", '1,"big" one,8'],
 }
 
 LANDING_LINES = [

@@ -13,19 +13,19 @@ from tests.awkward_tables import SALE_FEED
 from tests.comparison import assert_rows, rows_of, run_sql
 from tests.test_cdc import EVENT_SCHEMA, events, replayed_current, replayed_history, rules_for
 from tillhouse.functions.documents import string_at
-from tillhouse.operators.cdc import ChangeRules
+from tillhouse.operators.cdc import ChangeRules, change_history
 from tillhouse.operators.quality import Rule, rule_results
 from tillhouse.plans.streams import approx_store_distinct_sales, silver_sales_stream
 from tillhouse.plans.streams_sql import SILVER_SALES_STREAM
 from tillhouse.session import run_together
 from tillhouse.sources.checked import read_event_log
 from tillhouse.sources.landing import Replay
-from tillhouse.sources.storage import Folder
+from tillhouse.sources.storage import BATCH_BYTES_SETTING, Folder
 from tillhouse.sources.versioned import VersionedTable
-from tillhouse.streaming.appending import AppendFlow, CheckedFlow
+from tillhouse.streaming.appending import AppendFlow, CheckedFlow, TransformedFlow
 from tillhouse.streaming.evolving import JsonLoadFlow
 from tillhouse.streaming.flow import running
-from tillhouse.streaming.keyed import CurrentRowFlow, DistinctCountFlow, HistoryFlow
+from tillhouse.streaming.keyed import CurrentRowFlow, DistinctCountFlow, HistoryFlow, ReplicaFlow
 from tillhouse.workspace import new_folder
 
 ROWS = [(1, "a", 0), (2, None, 0), (1, "b", 1), (None, "c", 1), (1, "c", 2), (1, "d", 3)]
@@ -155,41 +155,101 @@ def test_json_load_takes_files_once_gains_columns_and_loses_nothing(spark, tmp_p
     load()
     flow = load()
     first, second = flow.read().orderBy("source_file").collect()
-    assert (
-        first.source_file,
-        first.id,
-        first.n,
-        first.till,
-        first._rescued_data,
-    ) == ("first file+1.json", "a", 1, None, None)
-    assert (second.source_file, second.id, second.n, second.till.toPython()) == (
-        "late.json",
-        None,
-        None,
-        {"no": 4.5, "tags": []},
-    )
-    assert json.loads(second._rescued_data) == {"id": 5, "ID": "b", "n": "many"}
+    assert (first.source_file, first.id, first.n.toPython()) == ("first file+1.json", "a", 1)
+    assert first.till is first._rescued_data is None
+    assert (second.source_file, second.id, second.ID_2, second.n.toPython()) == ("late.json", None, "b", "many")
+    assert second.till.asDict() == {"no": 4.5, "tags": []}
+    assert json.loads(second._rescued_data) == {"id": 5}
     assert first.processing_time < second.processing_time
     assert_rows(flow.read_corrupt(), [("first file+1.json", '{"id":"cut')])
 
 
+def loaded_one_by_one(spark, folder, documents):
+    flow = JsonLoadFlow(Folder(spark, folder / "in"), f"{folder}/table")
+    for place, document in enumerate(documents):
+        (folder / f"in/{place}.json").write_text(json.dumps(document))
+        flow.drain()
+    return flow
+
+
 def test_no_new_field_stops_a_json_load_or_is_cut_to_fit(spark, tmp_path):
     documents = [
         {"empty": {}, "cases": {"a": 1, "A": 2}, "numbers": [1, None], "later": [], "odd `name`, 1.5": True},
         {"empty": {"now": [{}]}, "cases": 3, "numbers": [1.5, "x"], "later": ["filled"]},
     ]
-    flow = JsonLoadFlow(Folder(spark, tmp_path / "in"), f"{tmp_path}/table")
-    for place, document in enumerate(documents):
-        (tmp_path / f"in/{place}.json").write_text(json.dumps(document))
-        flow.drain()
+    flow = loaded_one_by_one(spark, tmp_path, documents)
     stored = flow.read().orderBy("source_file").drop("source_file", "processing_time").selectExpr("to_json(struct(*))")
-    first, second = (json.loads(text) for (text,) in stored.collect())
-    rescued = json.loads(second.pop("_rescued_data"))
-    assert [first, second | rescued] == documents
-    assert list(rescued) == ["numbers"]
+    assert [json.loads(text) for (text,) in stored.collect()] == documents
     assert_rows(flow.read_as(StructType.fromDDL("later array<string>, absent int")), [([], None), (["filled"], None)])
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_an_odd_file_spoils_no_valid_value_before_or_after_it(spark, tmp_path, step):
+    odd = {"kcal": "n/a", "ingredients": "none", "Category": "odd"}
+    valid = {"kcal": 120, "ingredients": ["x", "y"], "category": "sour"}
+    flow = loaded_one_by_one(spark, tmp_path, [odd, valid][::step])
+    read = flow.read_as(StructType.fromDDL("kcal bigint, ingredients array<string>, category string"))
+    assert_rows(read, [(None, None, None), tuple(valid.values())])
+
+
+def test_every_field_gets_a_column_however_many_and_however_named(spark, tmp_path):
+    document = {f"field{number}": number for number in range(1_500)} | {"_note": "kept", "_change_type": "insert"}
+    row = loaded_one_by_one(spark, tmp_path, [document]).read().first()
+    assert {name: row[name] for name in document} == document
+
+
+def test_a_backlog_drains_in_bounded_micro_batches(feed, tmp_path, set_options):
+    set_options({BATCH_BYTES_SETTING: "1"})
+    list(feed.deliveries())
+    flow = DistinctCountFlow(feed.stream(), f"{tmp_path}/table", "id", {"values": F.col("value")}).drain()
+    assert flow.table.record().last_batch_id >= 3
+    assert_rows(flow.read(), [(1, 4, 4), (2, 1, 0), (None, 1, 1)])
+
+
+def test_a_transformed_batch_is_stored_once_despite_a_crash(feed, tmp_path, monkeypatch):
+    flow = TransformedFlow(feed.stream(), f"{tmp_path}/table", lambda batch: batch.select("value").distinct())
+    list(feed.deliveries())
+    crash_once_after(monkeypatch, flow, "take")
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        flow.drain()
+    assert_rows(flow.drain().read(), {(row[1],) for row in ROWS})
+
+
+def test_a_new_event_reworks_only_the_intervals_from_its_time_on(spark, tmp_path, monkeypatch):
+    def counting(events, rules, resumed):
+        reworked.append((events.count(), resumed.count()))
+        return change_history(events, rules, resumed)
+
+    reworked = []
+    sent = spark.range(50).selectExpr(
+        "'k' AS key", "timestamp_seconds(id) AS at", "if(id = 0, 'first', NULL) AS name", "int(id = 48) AS batch_no"
+    )
+    rules = ChangeRules(["key"], ["at"], ["name"], ignore_nulls=True)
+    feed = Replay(sent, f"{tmp_path}/landing")
+    flow = HistoryFlow(feed.stream(), f"{tmp_path}/table", rules)
+    monkeypatch.setattr("tillhouse.streaming.keyed.change_history", counting)
+    for _ in feed.deliveries():
+        flow.drain()
+    assert reworked == [(49, 0), (2, 1)]
+    assert_rows(flow.read(), rows_of(change_history(sent, rules)))
+
+
+def test_a_replica_catches_up_over_several_versions_and_a_crash(spark, frame, tmp_path, monkeypatch):
+    schema = "id int, value string"
+    table = VersionedTable(spark, f"{tmp_path}/source", StructType.fromDDL(schema))
+    replica = ReplicaFlow(table, f"{tmp_path}/replica", ["id"])
+    table.merge(frame([(1, "a"), (2, "b"), (3, "c"), (4, "d")], schema), ["id"])
+    assert_rows(replica.drain().read().select("id", "value"), rows_of(table.read()))
+    table.delete("id = 1")
+    table.merge(frame([(1, "a"), (2, "b"), (3, None)], schema), ["id"])
+    table.update({"id": "5"}, where="id = 4")
+    crash_once_after(monkeypatch, replica, "take")
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        replica.drain()
+    assert_rows(replica.drain().read(), [(1, "a", 2, 2), (2, "b", 0, 0), (3, None, 0, 2), (5, "d", None, 3)])
+    assert len(replica.table.versions()) == 2
+
+
 def test_every_delivery_of_sales_is_upserted_by_itself(spark, awkward_tables, tmp_path):
     result = silver_sales_stream(spark, awkward_tables, str(tmp_path))
     assert_rows(result, rows_of(run_sql(SILVER_SALES_STREAM, awkward_tables)))

@@ -1,17 +1,19 @@
 """The bronze-to-gold refresh and the workflow around it."""
 
-from datetime import timedelta
+import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward_tables import SALE_FEED, STORE_LOCATIONS
 from tests.comparison import assert_rows, assert_same_rows, run_sql
 from tillhouse.operators.quality import rule_results
 from tillhouse.plans import analytics_sql, quality_sql, streams_sql
 from tillhouse.plans.refresh import REPORT_TIME
-from tillhouse.retail import workflow
+from tillhouse.retail import marts, workflow
 from tillhouse.retail.medallion import Medallion
 from tillhouse.retail.workflow import AlreadyRunningError, Feeds, exclusive_run, ingest, run_workflow
+from tillhouse.sources.storage import Folder
 from tillhouse.sources.tables import load_table
 from tillhouse.workspace import unique_name
 
@@ -40,7 +42,10 @@ def test_incremental_runs_and_a_full_refresh_give_the_same_tables(spark, feeds,
     def check(medallion):
         database = medallion.refresh()
         for table, sql in TABLE_SQL.items():
-            assert_same_rows(database.read(table).toArrow(), run_sql(sql, awkward_tables))
+            stored = database.read(table).drop("source_file", "_rescued_data")
+            if table == "silver_sales":
+                sql = f"SELECT * REPLACE (customer_id::VARCHAR AS customer_id) FROM ({sql})"
+            assert_same_rows(stored.toArrow(), run_sql(sql, awkward_tables))
         logged = rule_results(medallion.event_log()).groupBy("name").sum("passed_records", "failed_records")
         assert_rows(
             logged, zip(*run_sql(quality_sql.EXPECTATION_COUNTS, awkward_tables).drop("dataset").to_pydict().values())
@@ -93,11 +98,43 @@ def test_a_task_that_keeps_failing_stops_the_later_ones(spark, feeds, places, mo
     assert not spark.catalog.databaseExists(places[2])
 
 
-def test_only_one_run_at_a_time(spark, feeds, places):
-    with exclusive_run(spark, places[1]):
-        with pytest.raises(AlreadyRunningError):
-            run_workflow(feeds, *places, REPORT_TIME)
-        with exclusive_run(spark, places[1], abandoned_after=timedelta(0)):
-            pass
+def test_only_one_run_at_a_time_however_long_it_takes(spark, feeds, places):
+    Folder(spark, f"{places[1]}/runs").write_new_text("1.started", "2020-01-01T00:00:00+00:00")
+    with pytest.raises(AlreadyRunningError):
+        run_workflow(feeds, *places, REPORT_TIME)
+    with exclusive_run(spark, places[1], take_over=True), pytest.raises(AlreadyRunningError):
+        run_workflow(feeds, *places, REPORT_TIME)
     with exclusive_run(spark, places[1]):
         pass
+
+
+def medallion_of_one_sale(spark, folder, database, store_id, **fields):
+    """Lands a made-up sale and its store."""
+    sale = {"id": "a", "ts": "2025-01-01 10:00:00", "store_id": store_id, **fields}
+    for source, document in {"sales": sale, "stores": {"id": store_id, "floor": 2}}.items():
+        (folder / "landing" / source).mkdir(parents=True)
+        (folder / "landing" / source / "first.json").write_text(json.dumps(document))
+    return Medallion(spark, f"{folder}/landing", f"{folder}/output", database)
+
+
+def test_two_outputs_under_one_name_each_give_their_own_gold(spark, tmp_path):
+    name = unique_name("retail")
+    for store_id, country in (("AVR01", "AUS"), ("NKO01", "NZL")):
+        database = medallion_of_one_sale(spark, tmp_path / store_id, name, store_id).refresh_country_sales()
+        assert_rows(database.read("country_sales"), [(country, 1)])
+        assert_rows(database.read("silver_stores").select("id"), [(store_id,)])
+
+
+def test_bronze_keeps_every_field_and_failed_gold_keeps_the_last(spark, tmp_path, monkeypatch):
+    drifted = {"customer_id": "77", "STATE": "COMPLETED", "voucher": "V1", "till": {"number": 4}}
+    medallion = medallion_of_one_sale(spark, tmp_path, unique_name("retail"), "AVR01", **drifted)
+    database = medallion.refresh_sales()
+    assert_rows(database.read("silver_sales").select("customer_id", "order_state"), [("77", "COMPLETED")])
+    rescued = [json.loads(database.read(f"bronze_{source}").first()._rescued_data) for source in ("sales", "stores")]
+    assert rescued == [{"STATE": "COMPLETED", "voucher": "V1", "till": '{"number":4}'}, {"floor": "2"}]
+
+    failing = F.raise_error("simulated failure").cast("int").alias("number_of_sales")
+    monkeypatch.setattr(marts, "country_sales", lambda sales, stores: sales.select(failing))
+    with pytest.raises(Exception, match="simulated failure"):
+        medallion.refresh_sales()
+    assert_rows(database.read("country_sales"), [("AUS", 1)])

@@ -1,6 +1,7 @@
 """Folders, landing, CSV files, exports and the catalog."""
 
 import csv
+import gzip
 import io
 import math
 from collections import Counter
@@ -18,7 +19,17 @@ from tillhouse.plans.storage import sales_sample_table, table_file_detail
 from tillhouse.retail.menus import publish_dinner_prices
 from tillhouse.retail.warehouse import CsvExport, load_warehouse
 from tillhouse.sources.catalog import Database
-from tillhouse.sources.csv_lines import Dialect, apply_types, infer_types, parse_csv, read_lines, split_fields
+from tillhouse.sources.csv_lines import (
+    Dialect,
+    apply_types,
+    infer_types,
+    load_csv_folder,
+    load_csv_once,
+    loaded_files,
+    parse_csv,
+    read_lines,
+    split_fields,
+)
 from tillhouse.sources.landing import land
 from tillhouse.sources.storage import Folder
 from tillhouse.sources.tables import export, replace_partitions
@@ -71,11 +82,33 @@ def test_a_very_long_quoted_field_is_read_whole(frame):
 def test_files_read_in_splits_keep_their_line_numbers_and_headers(spark, tmp_path, set_options):
     set_options({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"})
     (tmp_path / "a.csv").write_text("﻿n,twice\n" + "".join(f"{n},{2 * n}\n" for n in range(1, 500)))
-    (tmp_path / "b.csv").write_text("twice,N\r\n" + "".join(f"{2 * n},{n}\r\n" for n in range(1, 20)))
+    (tmp_path / "b.csv").write_text("twice,n\r\n" + "".join(f"{2 * n},{n}\r\n" for n in range(1, 20)))
     records = parse_csv(read_lines(spark, str(tmp_path)), expected=["n"]).select("line_no", "record.*")
     assert_rows(records, [(n, str(n), str(2 * n)) for n in [*range(1, 500), *range(1, 20)]])
 
 
+def test_alike_names_keep_their_columns_and_skipped_lines_are_counted(frame, database):
+    first = [("f1", number, line) for number, line in enumerate(["pH,PH,pH", '1,"big" one,3', '"open,2,3', "few", ""])]
+    load_csv_once(database, "samples", frame(first, LINES))
+    table = load_csv_once(database, "samples", frame([("f2", 0, "PH"), ("f2", 1, "5")], LINES))
+    assert table.columns == ["pH", "PH_2", "pH_3"]
+    assert_rows(table, [("1", '"big" one', "3"), (None, "5", None)])
+    assert_rows(loaded_files(database, "samples"), [("f1", 1, 2), ("f2", 1, 0)])
+    with pytest.raises(ValueError, match="max_columns"):
+        parse_csv(frame(first, LINES), max_columns=2)
+
+
+def test_a_repeated_load_does_not_open_loaded_files(database, tmp_path):
+    first = tmp_path / "it's first.csv.gz"
+    first.write_bytes(gzip.compress(b"n\n1\n"))
+    load_csv_folder(database, "numbers", str(tmp_path))
+    # Corrupted on purpose: reading it again would fail.
+    first.write_bytes(b"no longer gzip")
+    (tmp_path / "second.csv").write_text("n\n2\n")
+    for _ in range(2):
+        assert_rows(load_csv_folder(database, "numbers", str(tmp_path)), [("1",), ("2",)])
+
+
 def test_types_agree_with_spark_on_a_tidy_file(spark, tmp_path):
     (tmp_path / "a.csv").write_text("i,l,d,t,b,s\n007,1,1,2025-01-01 10:00:00,true,1\n,3000000000,2.5,,FALSE,x\n")
     text = parse_csv(read_lines(spark, str(tmp_path))).select("record.*")
@@ -129,8 +162,11 @@ def test_views_follow_inserts_and_existing_objects_are_left_alone(frame, databas
 def test_annotations_come_back_from_the_catalog(frame, database):
     database.save("notes", frame([(1, "a")], "n int, `odd name` string"))
     database.annotate("notes", {"odd name": "it's \\ ${odd}"}, comment="Notes", quality="gold")
+    described = database.describe("notes")
+    catalog, location = described.select("catalog_name", "location").first()
+    assert catalog == "spark_catalog" and database.spark.read.parquet(location).count() == 1
     assert_rows(
-        database.describe("notes"),
+        described.drop("catalog_name", "location"),
         [("n", 0, "int", None, "Notes", "gold", 1), ("odd name", 1, "string", "it's \\ ${odd}", "Notes", "gold", 1)],
     )
 

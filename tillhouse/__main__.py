@@ -2,12 +2,11 @@
 
 import argparse
 from collections.abc import Sequence
-from datetime import timedelta
 from difflib import get_close_matches
 
 from tillhouse.plans.index import Job, all_jobs
 from tillhouse.retail.medallion import Medallion
-from tillhouse.retail.workflow import ABANDONED_AFTER, AlreadyRunningError, exclusive_run
+from tillhouse.retail.workflow import AlreadyRunningError, exclusive_run
 from tillhouse.session import build_session
 
 
@@ -34,7 +33,7 @@ def _run_job(options: argparse.Namespace) -> None:
 
 def _refresh(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
-    with exclusive_run(spark, options.output, timedelta(0) if options.take_over else ABANDONED_AFTER):
+    with exclusive_run(spark, options.output, options.take_over):
         database = Medallion(spark, options.landing, options.output, options.database, options.full_refresh).refresh()
     database.read("country_sales").show()
 

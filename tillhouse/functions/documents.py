@@ -7,9 +7,13 @@ Documents are ``VARIANT`` values. Paths are Spark's (``$.a.b[0]``, ``$['zip code
 ``*_at`` function gives null where the path is missing or holds another kind of value.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
+from tillhouse.functions.json_types import settled, structure_of
 from tillhouse.functions.numbers import finite, parse_integer
 from tillhouse.functions.sharing import let, with_shared_column
 from tillhouse.functions.text import translate_code
@@ -22,6 +26,9 @@ _STRICT_OPTIONS = {
     "columnNameOfCorruptRecord": "misfit",
 }
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+_RESPELLED_NUMBER = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
+# Unicode keeps this code point out of all texts, for programs to mark things with.
+_NUMBER_MARK = "\ufdd0"
 
 
 def parse_typed(text: Column, data_type: str) -> Column:
@@ -37,8 +44,11 @@ def parse_typed(text: Column, data_type: str) -> Column:
 
 
 def parse_like(text: Column, example: str) -> Column:
-    """``text`` with the fields and types of an example document, for when that is easier to write than a type."""
-    return F.from_json(text, F.schema_of_json(example))
+    """A JSON object with the fields and types of an example, for when that is easier to write than a type.
+
+    Whole numbers in the example mean 64-bit integers. Values are read as by ``typed_at``.
+    """
+    return typed_at(parse_object(text), settled(structure_of(json.loads(example)), StringType()))
 
 
 def parse_fields(text: Column) -> Column:
@@ -69,10 +79,24 @@ def with_document(rows: DataFrame, text: Column | str, name: str = "document") -
     return with_shared_column(rows, name, parse_object(text)).where(F.col(name).isNotNull())
 
 
-def numbers_as_written(text: Column) -> Column:
-    """The top-level fields of a JSON object as a map of text in which ``12.50`` and ``1e3`` keep their spelling."""
-    quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
-    return F.try_variant_get(F.try_parse_json(quoted), "$", "map<string,string>")
+def text_fields(text: Column) -> Column:
+    """The top-level fields of a JSON object as a map of text, in their order; null unless it is one complete object.
+
+    Strings are unquoted, and arrays and objects are compact JSON. Parsing respells numbers such as ``12.50`` and
+    ``1e3``, so a text that may have one is read again with its numbers disguised as strings.
+    """
+    disguised = parse_typed(F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"'), "map<string,string>")
+    disguise = rf'\A{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*+)"'
+    as_written = F.transform_values(disguised, lambda _, value: F.regexp_replace(value, disguise, "$1"))
+    return let(
+        parse_typed(text, "map<string,string>"),
+        lambda fields: F.when(fields.isNotNull() & text.rlike(_RESPELLED_NUMBER), as_written).otherwise(fields),
+    )
+
+
+def field_in_any_case(fields: Column, name: str) -> Column:
+    """The value of the first entry of a map whose key is ``name``, whatever the case of either."""
+    return F.get(F.filter(F.map_entries(fields), lambda entry: F.lower(entry["key"]) == name.lower()), 0)["value"]
 
 
 def kind_of(value: Column) -> Column:
@@ -130,6 +154,29 @@ def array_at(document: Column, path: str = "$", element_type: str = "variant") -
     return F.try_variant_get(document, path, f"array<{element_type}>")
 
 
+def object_at(document: Column, path: str = "$") -> Column:
+    """A JSON object, as a map from name to value."""
+    return F.try_variant_get(document, path, "map<string,variant>")
+
+
+def typed_at(value: Column, data_type: DataType) -> Column:
+    """A value as a type made of structs, arrays and JSON's scalars. Names match exactly.
+
+    A string takes any value as its text. Elsewhere a value that does not fit is null, and spoils nothing around it.
+    """
+    if isinstance(data_type, ArrayType):
+        return F.transform(array_at(value), lambda element: typed_at(element, data_type.elementType))
+    if isinstance(data_type, StructType):
+
+        def as_struct(members: Column) -> Column:
+            fields = [typed_at(members[field.name], field.dataType).alias(field.name) for field in data_type]
+            return F.when(members.isNotNull(), F.struct(*fields))
+
+        return let(object_at(value), as_struct)
+    readers = {"string": text_at, "bigint": integer_at, "int": integer_at, "double": number_at, "boolean": boolean_at}
+    return readers[data_type.simpleString()](value).try_cast(data_type)
+
+
 def pluck(document: Column, array_path: str, element_path: str) -> Column:
     """The text at ``element_path`` in every element of an array, null where an element lacks it."""
     return F.transform(array_at(document, array_path), lambda element: text_at(element, element_path))

@@ -1,5 +1,7 @@
 """Loading landed JSON and CSV files, and looking into them before they are loaded."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,8 +15,10 @@ from tillhouse.retail.customers import CUSTOMER_SCHEMA
 from tillhouse.retail.outlets import OUTLET_CHANGES
 from tillhouse.retail.sales import ingredient_list
 from tillhouse.retail.warehouse import FACT_COLUMNS, CsvExport, load_warehouse
+from tillhouse.session import run_together
 from tillhouse.sources.catalog import Database
 from tillhouse.sources.csv_lines import Dialect, apply_types, infer_types, load_csv_once, parse_csv
+from tillhouse.sources.json_inference import describe_paths, read_inferred
 from tillhouse.sources.json_lines import CORRUPT_RECORD, RESCUED_DATA, field_drift, read_fields
 from tillhouse.sources.landing import Replay, land_lines, land_lines_one_by_one, land_one_by_one, query_lines
 from tillhouse.sources.storage import Folder
@@ -29,7 +33,7 @@ PRODUCT_DIMENSION_COLUMNS = ("product_skey", "id", "ingredients", "name", "curre
 PRODUCT_LIST_SCHEMA = "id string, name string, ingredients array<string>, category string, kcal bigint"
 
 # The fields of a sale document, each with the reader for the kind of value it should hold.
-SALE_FIELDS = {
+SALE_READERS = {
     "id": documents.string_at,
     "store_id": documents.string_at,
     "ts": documents.string_at,
@@ -53,7 +57,7 @@ def sales_file_ingest(
     output = output or new_folder(spark, "sales_files")
     as_text = ["id", "store_id", "ts", "state", "payment_method", "customer_id", "order_source", "voucher"]
     landing = Folder(spark, f"{output}/landing")
-    bronze = JsonLoadFlow(landing, f"{output}/bronze_sales", SALE_FIELDS | dict.fromkeys(as_text, documents.text_at))
+    bronze = JsonLoadFlow(landing, f"{output}/bronze_sales", SALE_READERS | dict.fromkeys(as_text, documents.text_at))
     for arrived in (lines.where(F.col("batch_no") <= stop_after_batch), lines):
         land_lines(arrived, landing.path)
         bronze.drain()
@@ -64,7 +68,7 @@ def product_files_load_once(spark: SparkSession, data_dir: str, output: str | No
     """Load product files as they land, without declaring any column, and repeat the last load to no effect.
 
     Suppliers add fields without notice. The table gains a column when a field first appears, and older rows read null
-    there.
+    there. A column widens when later values do not fit it.
     """
     output = output or new_folder(spark, "product_files")
     landing = Folder(spark, f"{output}/landing")
@@ -83,7 +87,7 @@ def bronze_rescued_fields(spark: SparkSession, data_dir: str, output: str | None
     """
     output = output or new_folder(spark, "rescue")
     feed = Replay(landed_lines(spark, data_dir, "sales_json"), f"{output}/landing")
-    bronze = AppendFlow(read_fields(feed.stream(), SALE_FIELDS), f"{output}/bronze_sales")
+    bronze = AppendFlow(read_fields(feed.stream(), SALE_READERS), f"{output}/bronze_sales")
     for _ in feed.deliveries():
         bronze.drain()
     is_corrupt = F.col(CORRUPT_RECORD).isNotNull()
@@ -105,7 +109,7 @@ def epoch_sales_day_table(spark: SparkSession, data_dir: str, database: Database
     """
     database = database or Database.fresh(spark, "epoch")
     lines = landed_lines(spark, data_dir, "epoch_sales").select("file_name", "line_no", "line")
-    parsed = read_fields(lines, SALE_FIELDS | {"ts": documents.integer_at}, keep_corrupt=False)
+    parsed = read_fields(lines, SALE_READERS | {"ts": documents.integer_at}, keep_corrupt=False)
     with cached(parsed.withColumn("ts_date", epoch_to_day(F.col("ts")))) as dated:
         # The place of a line follows the day in the range key, so that a very busy day spans several files.
         in_order = dated.repartitionByRange("ts_date", "file_name", "line_no").sortWithinPartitions("ts_date")
@@ -116,25 +120,47 @@ def epoch_sales_day_table(spark: SparkSession, data_dir: str, database: Database
 def weather_api_ingest(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Sort the archive's answers into usable documents and failures, and return one outcome per answer.
 
-    The documents replace those in the landing folder. The failures go to ``failed_responses`` with their addresses, to
-    be fetched again.
+    The documents, each whole and as it was sent, replace those in the landing folder. The failures go to
+    ``failed_responses`` with their addresses, to be fetched again.
     """
-    responses = load_table(spark, data_dir, "weather_responses")
     database = database or Database.fresh(spark, "weather")
-    with cached(weather.parse_responses(responses)) as parsed:
-        landed = export(weather.successful(parsed), database.path("landing/weather"), "json")
-        failed = database.save("failed_responses", weather.failed(parsed))
-    return landed.select(
-        "response_id",
+    with cached(weather.with_outcome(load_table(spark, data_dir, "weather_responses"))) as judged:
+        landed = export(weather.document_lines(judged).select("line"), database.path("landing/weather"), "text")
+        failed = database.save("failed_responses", weather.failed(judged))
+    document = F.col("document")
+    readings = F.filter(documents.array_at(document, "$.hourly.temperature_2m"), documents.is_present)
+    succeeded = documents.with_document(landed, "line").select(
+        documents.integer_at(document, "$.response_id").alias("response_id"),
         F.lit(weather.HTTP_OK).alias("status"),
         F.lit("ok").alias("outcome"),
-        "latitude",
-        "longitude",
-        "generationtime_ms",
-        "timezone",
-        F.array_size("hourly.time").alias("hours"),
-        F.array_size(F.array_compact("hourly.temperature_2m")).alias("temperatures"),
-    ).unionByName(failed.drop("url"), allowMissingColumns=True)
+        *[documents.number_at(document, f"$.{it}").alias(it) for it in ("latitude", "longitude", "generationtime_ms")],
+        documents.string_at(document, "$.timezone").alias("timezone"),
+        F.array_size(documents.array_at(document, "$.hourly.time")).alias("hours"),
+        F.array_size(readings).alias("temperatures"),
+    )
+    return succeeded.unionByName(failed.drop("url"), allowMissingColumns=True)
+
+
+def json_nested_inference(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Give the sales files, store documents and weather answers typed tables, and list the paths that each has.
+
+    Nothing is declared: objects become structs and lists typed arrays, by what all the documents hold. Analysts can
+    then query nested fields as columns, and Parquet reads only those.
+    """
+    database = database or Database.fresh(spark, "inferred")
+    answers = load_table(spark, data_dir, "weather_responses").where(F.col("status") == weather.HTTP_OK)
+    sources = {folder: landed_lines(spark, data_dir, folder) for folder in ("sales_json", "store_docs")}
+    sources["weather"] = answers.select(F.col("body").alias("line"))
+
+    def load(source: str) -> DataFrame:
+        typed = read_inferred(sources[source])
+        if typed.columns:
+            typed = database.save(source, typed, quality="bronze")
+        else:
+            database.forget(source)
+        return describe_paths(typed).select(F.lit(source).alias("source"), "*")
+
+    return reduce(DataFrame.union, run_together(spark, [partial(load, source) for source in sources]))
 
 
 def customer_table_load(

@@ -5,16 +5,30 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.documents import parse_like
+from tillhouse.functions.sharing import with_shared_column
+from tillhouse.operators.columns import with_leaves_of
 from tillhouse.operators.quality import daily_failure_rates, rule_results
 from tillhouse.retail import sales, stores
 from tillhouse.session import run_together
+from tillhouse.sources.catalog import Database
 from tillhouse.sources.checked import CheckedTable, RuleViolationError, read_event_log
-from tillhouse.sources.landing import Replay
-from tillhouse.sources.tables import each_delivery, literal_rows, load_table, place_in_file
+from tillhouse.sources.landing import Replay, each_delivery
+from tillhouse.sources.tables import literal_rows, load_table, place_in_file
 from tillhouse.streaming.appending import CheckedFlow
 from tillhouse.workspace import new_folder
 
 WHOLE_FEED = "all"
+EXAMPLE_DETAILS = """{
+    "flow_definition": {"output_dataset": "str", "input_datasets": ["str"], "flow_type": "str"},
+    "flow_progress": {
+        "metrics": {"num_output_rows": 42},
+        "data_quality": {
+            "dropped_records": 42,
+            "expectations": [{"dataset": "str", "failed_records": 42, "name": "str", "passed_records": 42}]
+        }
+    }
+}"""
 
 
 def _uploaded_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,3 +142,16 @@ def quality_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, day by day, what share of each dataset fails each rule, so that a slow decline gets noticed."""
     return daily_failure_rates(load_table(spark, data_dir, "flow_events"))
+
+
+def event_log_typed_by_example(
+    spark: SparkSession, data_dir: str, database: Database | None = None, example: str = EXAMPLE_DETAILS
+) -> DataFrame:
+    """Store the event log with a typed column for each field of an example of its details.
+
+    Pasting an event is easier than writing out its type. Fields that the example lacks are left out, and a value
+    that does not fit is null without spoiling the others.
+    """
+    events = load_table(spark, data_dir, "flow_events").select("id", "event_ts", "event_type", "details")
+    typed = with_leaves_of(with_shared_column(events, "details", parse_like(F.col("details"), example)), "details")
+    return (database or Database.fresh(spark, "monitoring")).save("typed_events", typed)

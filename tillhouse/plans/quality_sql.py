@@ -1,6 +1,6 @@
 """The results of the jobs in ``quality``, stated in DuckDB SQL."""
 
-from tillhouse.plans.shared_sql import elements, items_of, json_of_kind, typed
+from tillhouse.plans.shared_sql import elements, items_of, json_of_kind, texts, typed
 
 _CHECKED = """
     checked AS (
@@ -90,3 +90,19 @@ QUALITY_DAILY_TREND = f"""
     )
     SELECT *, failed_records / nullif(passed_records + failed_records, 0) AS failure_rate FROM totals
 """
+
+EVENT_LOG_TYPED_BY_EXAMPLE = f"""
+    SELECT id, event_ts, event_type, doc ->> '$.flow_definition.output_dataset' AS output_dataset,
+           {texts("doc", "$.flow_definition.input_datasets")} AS input_datasets,
+           doc ->> '$.flow_definition.flow_type' AS flow_type,
+           {typed("doc", "$.flow_progress.metrics.num_output_rows", "BIGINT")} AS num_output_rows,
+           {typed("doc", "$.flow_progress.data_quality.dropped_records", "BIGINT")} AS dropped_records,
+           list_transform(
+               {elements("doc", "$.flow_progress.data_quality.expectations")},
+               lambda result: CASE WHEN json_type(result) = 'OBJECT' THEN struct_pack(
+                   dataset := result ->> 'dataset', failed_records := {typed("result", "$.failed_records", "BIGINT")},
+                   name := result ->> 'name', passed_records := {typed("result", "$.passed_records", "BIGINT")}
+               ) END
+           ) AS expectations
+    FROM (SELECT *, {json_of_kind("details", "OBJECT")} AS doc FROM flow_events)
+"""

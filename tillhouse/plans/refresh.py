@@ -4,9 +4,15 @@ from dataclasses import astuple, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions.documents import field_in_any_case, text_fields
+from tillhouse.plans.inputs import landed_lines
 from tillhouse.retail.medallion import Medallion
-from tillhouse.retail.workflow import Feeds, ingest, run_workflow
+from tillhouse.retail.stores import STORE_KEY
+from tillhouse.retail.workflow import Feeds, exclusive_run, ingest, run_workflow
+from tillhouse.sources.json_lines import RESCUED_DATA
+from tillhouse.sources.landing import land_lines_one_by_one, land_unseen
 from tillhouse.sources.tables import load_table
 from tillhouse.workspace import new_folder, unique_name
 
@@ -42,8 +48,9 @@ def retail_medallion_refresh(
     table from the landed files instead, which is what a change of logic calls for.
     """
     locations = locations or Locations.fresh(spark)
-    ingest(_feeds(spark, data_dir), locations.landing)
-    return Medallion(spark, *astuple(locations), full_refresh).refresh().read("daily_sales_and_weather")
+    with exclusive_run(spark, locations.output):
+        ingest(_feeds(spark, data_dir), locations.landing)
+        return Medallion(spark, *astuple(locations), full_refresh).refresh().read("daily_sales_and_weather")
 
 
 def country_sales_refresh(spark: SparkSession, data_dir: str, locations: Locations | None = None) -> DataFrame:
@@ -52,8 +59,30 @@ def country_sales_refresh(spark: SparkSession, data_dir: str, locations: Locatio
     It leaves out baskets and weather, the costly half of the full refresh, so it can be run more often.
     """
     locations = locations or Locations.fresh(spark)
-    ingest(_feeds(spark, data_dir, with_weather=False), locations.landing)
-    return Medallion(spark, *astuple(locations)).refresh_country_sales().read("country_sales")
+    with exclusive_run(spark, locations.output):
+        ingest(_feeds(spark, data_dir, with_weather=False), locations.landing)
+        return Medallion(spark, *astuple(locations)).refresh_country_sales().read("country_sales")
+
+
+def landed_sales_refresh(spark: SparkSession, data_dir: str, locations: Locations | None = None) -> DataFrame:
+    """Refresh the sales tables from the tills' raw files after each delivery, and return the last version of each sale.
+
+    The tills spell field names in any case, quote numbers and add fields without notice. Bronze keeps all of it, so
+    the voucher and the till's number can be reported although no table was told of them.
+    """
+    locations = locations or Locations.fresh(spark)
+    with exclusive_run(spark, locations.output):
+        tables = Medallion(spark, *astuple(locations))
+        land_unseen(load_table(spark, data_dir, "store_locations"), f"{locations.landing}/stores", STORE_KEY)
+        for _ in land_lines_one_by_one(landed_lines(spark, data_dir, "sales_json"), f"{locations.landing}/sales"):
+            tables.refresh_sales()
+    rescued = F.col(RESCUED_DATA)
+    undeclared = {
+        "voucher": field_in_any_case(rescued, "voucher"),
+        "till_number": field_in_any_case(text_fields(field_in_any_case(rescued, "till")), "number"),
+    }
+    sales = tables.read("silver_sales").withColumn(RESCUED_DATA, text_fields(rescued))
+    return sales.withColumns(undeclared).drop("sale_items", RESCUED_DATA)
 
 
 def ingest_transform_report(

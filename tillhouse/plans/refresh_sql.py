@@ -1,9 +1,38 @@
 """The results of the jobs in ``refresh``, stated in DuckDB SQL: what the same marts give over whole feeds."""
 
 from tillhouse.plans import analytics_sql
+from tillhouse.plans.shared_sql import documents_in, json_of_kind, strict_time
 
 RETAIL_MEDALLION_REFRESH = analytics_sql.DAILY_SALES_AND_WEATHER
 
 COUNTRY_SALES_REFRESH = analytics_sql.COUNTRY_SALES
 
 INGEST_TRANSFORM_REPORT = analytics_sql.RECENT_SALES_COUNT
+
+
+def _first_called(name: str, document: str = "doc") -> str:
+    """SQL for the text of an object's first field of that name, in whatever case."""
+    spelling = f"list_filter(json_keys({document}), lambda key: lower(key) = '{name}')[1]"
+    return f"json_extract_string({document}, '$.' || {spelling})"
+
+
+def _as_written(name: str) -> str:
+    """The same for a top-level field, with a number spelt as in the line."""
+    number = rf"""regexp_extract(line, '(?i)"{name}": *(-?\d[\d.eE+-]*)?', 1)"""
+    return f"coalesce(nullif({number}, ''), {_first_called(name)})"
+
+
+LANDED_SALES_REFRESH = f"""
+    WITH {documents_in("sales_json")},
+    uploads AS (
+        SELECT batch_no, file_name, line_no, {_first_called("id")} AS id, {strict_time(_first_called("ts"))} AS ts,
+               {_first_called("store_id")} AS store_id, {_first_called("order_source")} AS order_source,
+               {_first_called("state")} AS order_state, {_as_written("voucher")} AS voucher,
+               {json_of_kind(_first_called("till"), "OBJECT")} AS till, {_as_written("customer_id")} AS customer_id
+        FROM documents
+    )
+    SELECT id, ts, store_id, customer_id, store_id || '-' || customer_id AS unique_customer_id, order_source,
+           order_state, file_name AS source_file, voucher, {_first_called("number", "till")} AS till_number
+    FROM uploads WHERE id IS NOT NULL AND ts IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts DESC, batch_no DESC, file_name DESC, line_no DESC) = 1
+"""

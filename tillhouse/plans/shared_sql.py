@@ -66,12 +66,14 @@ def documents_in(*folders: str) -> str:
 def csv_records_in(folder: str, quote: str) -> str:
     """The expression ``records``: the well-formed data lines of a folder, with their ``names`` and ``fields``."""
     q = quote.replace("'", "''")
-    field = f"(?:{q}(?:[^{q}]|{q}{q})*{q}|[^,{q}][^,]*|)"
+    quoted = f"{q}(?:[^{q}]|{q}{q})*{q}"
+    field = f"(?:{quoted})?(?:[^,{q}][^,]*)?"
+    unquoted = f"if(regexp_full_match(field, '{quoted}'), replace(field[2:-2], '{q}{q}', '{q}'), field)"
     return f"""
     split AS (
         SELECT *, list_transform(
             regexp_extract_all(',' || text, ',({field})', 1),
-            lambda field: nullif(if(field[1] = '{q}', replace(field[2:-2], '{q}{q}', '{q}'), field), '')
+            lambda field: nullif({unquoted}, '')
         ) AS fields
         FROM (SELECT *, CASE WHEN line_no = 0 THEN ltrim(line, chr(65279)) ELSE line END AS text FROM landing_lines)
         WHERE folder = '{folder}' AND text != '' AND regexp_full_match(text, '{field}(?:,{field})*')

@@ -9,18 +9,23 @@
     landing/weather  -> bronze_weather  -> silver_weather_clean     -> silver_weather -------+-> daily_sales_and_weather
 
 Bronze and silver tables take only what is new since the last run. Gold tables are replaced in each run.
+Bronze keeps every landed value: as text in a column, in ``_rescued_data``, or with its line in ``_corrupt_record``.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.retail import marts, products, sales, silver, stores, weather
 from tillhouse.session import prepare_session, run_together
 from tillhouse.sources.catalog import Database
 from tillhouse.sources.checked import read_event_log
+from tillhouse.sources.json_lines import CORRUPT_RECORD, read_fields, read_text_fields
+from tillhouse.sources.landing import stream_lines, stream_placed_lines, with_line_place
 from tillhouse.sources.storage import Folder
-from tillhouse.streaming.appending import AppendFlow
+from tillhouse.streaming.appending import AppendFlow, TransformedFlow
 from tillhouse.streaming.keyed import UpsertFlow
 
 _GENERATION = "generation-"
@@ -43,11 +48,20 @@ _DESCRIPTIONS = {
 }
 
 
+def _bronze_sales(lines: DataFrame) -> DataFrame:
+    return read_text_fields(with_line_place(lines), [*sales.SALE_FIELDS, "batch_no"])
+
+
+def _typed(bronze: DataFrame, schema: StructType, *others: str) -> DataFrame:
+    return bronze.select(*[F.col(field.name).try_cast(field.dataType) for field in schema], *others)
+
+
 class Medallion:
     """The tables kept under ``output`` from the JSON files under ``landing``, and named in ``database``.
 
     A full refresh starts a new generation of tables and checkpoints in a folder of its own, so it reads every landed
-    file again. Earlier generations are left in place.
+    file again. Earlier generations are left in place. Tables are computed from one another's folders, never through
+    their names, and each refresh points the names at its own: several outputs may use one database name in turn.
     """
 
     def __init__(self, spark: SparkSession, landing: str, output: str, database: str, full_refresh: bool = False):
@@ -58,6 +72,7 @@ class Medallion:
         generation = max(generations) + full_refresh if generations else 0
         self._tables = Folder(spark, f"{output}/{_GENERATION}{generation}").create().path
         self.database = Database.open(spark, database, output, reset=full_refresh)
+        self._flows: dict[str, AppendFlow | UpsertFlow] = {}
 
     def refresh(self) -> Database:
         """Bring all fourteen tables up to date."""
@@ -71,6 +86,16 @@ class Medallion:
         self._country_sales()
         return self.database
 
+    def refresh_sales(self) -> Database:
+        """Bring the sales, item and store tables and ``country_sales`` up to date."""
+        run_together(self.spark, [lambda: self._sales(with_items=True), self._stores])
+        self._country_sales()
+        return self.database
+
+    def read(self, table: str) -> DataFrame:
+        """A bronze or silver table that has just been refreshed, whatever its name now stands for."""
+        return self._flows[table].read()
+
     def event_log(self) -> DataFrame:
         """The rule counts of all runs of this generation."""
         return read_event_log(self.spark, silver.event_log_path(self._tables))
@@ -79,52 +104,55 @@ class Medallion:
         run_together(self.spark, [*facts, self._stores, self._products])
 
     def _sales(self, with_items: bool) -> None:
-        bronze = self._bronze("sales", self._landed("sales", sales.FEED_SCHEMA))
-        branches = [lambda: self._silver(bronze, silver.clean_sales_flow, silver.sales_flow)]
+        lines = stream_placed_lines(self._landing / "sales")
+        bronze = self._bronze(TransformedFlow(lines, f"{self._tables}/bronze_sales", _bronze_sales))
+        feed = bronze.withColumn("batch_no", F.coalesce("delivery", F.col("batch_no").try_cast("int")))
+        branches = [lambda: self._silver(feed, silver.clean_sales_flow, silver.sales_flow)]
         if with_items:
-            branches.append(lambda: self._silver(bronze, silver.clean_items_flow, silver.items_flow))
+            branches.append(lambda: self._silver(feed, silver.clean_items_flow, silver.items_flow))
         run_together(self.spark, branches)
 
     def _stores(self) -> None:
-        bronze = self._bronze("stores", stores.with_country(self._landed("stores", stores.STORE_SCHEMA)))
-        self._silver(bronze, silver.stores_flow)
+        schema = StructType.fromDDL(stores.STORE_SCHEMA)
+        rows = stores.with_country(read_text_fields(stream_lines(self._landing / "stores"), schema.names))
+        bronze = self._bronze(AppendFlow(rows, f"{self._tables}/bronze_stores"))
+        self._silver(_typed(bronze, schema, "country_code"), silver.stores_flow)
 
     def _products(self) -> None:
-        self._silver(self._bronze("products", self._landed("products", products.FEED_SCHEMA)), silver.products_flow)
+        schema = StructType.fromDDL(products.FEED_SCHEMA)
+        rows = read_text_fields(stream_lines(self._landing / "products"), schema.names)
+        bronze = self._bronze(AppendFlow(rows, f"{self._tables}/bronze_products"))
+        self._silver(_typed(bronze, schema), silver.products_flow)
 
     def _weather(self) -> None:
-        bronze = self._bronze("weather", self._landed("weather", weather.DOCUMENT_SCHEMA))
-        self._silver(bronze, silver.clean_weather_flow, silver.weather_flow)
+        rows = read_fields(stream_lines(self._landing / "weather"), weather.DOCUMENT_FIELDS)
+        bronze = self._bronze(AppendFlow(rows, f"{self._tables}/bronze_weather"))
+        self._silver(weather.landed_documents(bronze), silver.clean_weather_flow, silver.weather_flow)
 
     def _country_sales(self) -> None:
-        read = self.database.read
-        self._gold("country_sales", marts.country_sales(read("silver_sales"), read("silver_stores")))
+        self._gold("country_sales", marts.country_sales(self.read("silver_sales"), self.read("silver_stores")))
 
     def _daily_sales_and_weather(self) -> None:
-        read = self.database.read
-        mart = marts.daily_sales_and_weather(read("silver_sales_items"), read("silver_weather"))
+        mart = marts.daily_sales_and_weather(self.read("silver_sales_items"), self.read("silver_weather"))
         self._gold("daily_sales_and_weather", mart)
 
-    def _landed(self, source: str, schema: str) -> DataFrame:
-        return (self._landing / source).stream("json", f"{schema}, _corrupt_record string")
-
-    def _bronze(self, source: str, landed: DataFrame) -> AppendFlow:
-        flow = AppendFlow(landed, f"{self._tables}/bronze_{source}")
+    def _bronze(self, flow: AppendFlow) -> DataFrame:
+        """Run a bronze flow, and return the stream of its rows. A broken line goes no further than its table."""
         self._run(flow, "bronze")
-        return flow
+        return flow.stream().where(F.isnull(CORRUPT_RECORD))
 
-    def _silver(self, bronze: AppendFlow, *steps: Callable[[DataFrame, str], AppendFlow | UpsertFlow]) -> None:
-        """Run a chain of silver flows. A landed line that gave no field at all goes no further than bronze."""
+    def _silver(self, upstream: DataFrame, *steps: Callable[[DataFrame, str], AppendFlow | UpsertFlow]) -> None:
+        """Run a chain of silver flows."""
         first, *rest = steps
-        flow = first(bronze.stream().drop("_corrupt_record").dropna("all"), self._tables)
+        flow = first(upstream, self._tables)
         self._run(flow, "silver")
-        for step in rest:
-            flow = step(flow.stream(), self._tables)
-            self._run(flow, "silver")
+        if rest:
+            self._silver(flow.stream(), *rest)
 
     def _run(self, flow: AppendFlow | UpsertFlow, tier: str) -> None:
         name = flow.folder.name
-        flow.drain().publish(self.database, name, comment=_DESCRIPTIONS[name], quality=tier)
+        self._flows[name] = flow.drain()
+        flow.publish(self.database, name, comment=_DESCRIPTIONS[name], quality=tier)
 
     def _gold(self, name: str, rows: DataFrame) -> None:
         self.database.save(name, rows, f"{self._tables}/{name}", comment=_DESCRIPTIONS[name], quality="gold")

@@ -13,11 +13,11 @@ from tillhouse.functions.text import join_parts
 from tillhouse.functions.times import parse_second
 from tillhouse.operators.cdc import ChangeRules, apply_changes
 from tillhouse.operators.quality import Rule
+from tillhouse.sources.json_lines import RESCUED_DATA
 
-FEED_SCHEMA = (
-    "id string, store_id string, ts string, state string, payment_method string, sale_items string, "
-    "customer_id bigint, order_source string, batch_no int"
-)
+SALE_FIELDS = ("id", "store_id", "ts", "state", "payment_method", "sale_items", "customer_id", "order_source")
+# Where a sale that came in a file lay. Among uploads of one time and delivery, the one that lay last wins.
+ORIGIN = ("source_file", "line_place")
 
 # The fields of a basket item, the product id of a juice mixed to order, and the loyalty number of no one.
 ITEM_FIELDS = {"id": "string", "size": "string", "notes": "string", "cost": "double", "ingredients": "array<string>"}
@@ -57,6 +57,22 @@ ITEM_CHANGES = ChangeRules(
 )
 
 
+def _those_of(rows: DataFrame, *names: str) -> list[str]:
+    return [name for name in names if name in rows.columns]
+
+
+def sale_changes(clean: DataFrame) -> ChangeRules:
+    """``SALE_CHANGES``; sales that came in files are also ordered by their origin, and keep their other fields."""
+    order = [*SALE_CHANGES.sequence_by, *_those_of(clean, *ORIGIN)]
+    columns = [*SALE_CHANGES.columns, *_those_of(clean, "source_file", RESCUED_DATA)]
+    return replace(SALE_CHANGES, sequence_by=order, columns=columns)
+
+
+def item_changes(items: DataFrame) -> ChangeRules:
+    """``ITEM_CHANGES``; items that came in files are also ordered by their origin."""
+    return replace(ITEM_CHANGES, sequence_by=[*ITEM_CHANGES.sequence_by, *_those_of(items, *ORIGIN)])
+
+
 def clean_sales(feed: DataFrame) -> DataFrame:
     """Every uploaded row under its silver names. Loyalty numbers are per store, so the store makes them unique."""
     return feed.select(
@@ -69,6 +85,7 @@ def clean_sales(feed: DataFrame) -> DataFrame:
         F.col("state").alias("order_state"),
         "sale_items",
         "batch_no",
+        *_those_of(feed, *ORIGIN, RESCUED_DATA),
     )
 
 
@@ -124,6 +141,7 @@ def sale_items(feed: DataFrame) -> DataFrame:
         item["ingredients"].alias("product_ingredients"),
         (item["ingredients"].isNotNull() | item["has_odd_ingredients"].eqNullSafe(True)).alias("has_ingredients"),
         "batch_no",
+        *_those_of(feed, *ORIGIN),
     )
 
 

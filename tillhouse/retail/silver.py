@@ -21,7 +21,8 @@ def clean_sales_flow(feed: DataFrame, output: str) -> CheckedFlow:
 
 def sales_flow(clean: DataFrame, output: str) -> CurrentRowFlow:
     """The last version of every sale."""
-    return CurrentRowFlow(sales.with_parsed_time(clean), f"{output}/silver_sales", sales.SALE_CHANGES, sales.IS_USABLE)
+    timed = sales.with_parsed_time(clean)
+    return CurrentRowFlow(timed, f"{output}/silver_sales", sales.sale_changes(clean), sales.IS_USABLE)
 
 
 def clean_items_flow(feed: DataFrame, output: str) -> CheckedFlow:
@@ -33,7 +34,7 @@ def clean_items_flow(feed: DataFrame, output: str) -> CheckedFlow:
 def items_flow(clean: DataFrame, output: str) -> CurrentRowFlow:
     """The last version of every position of every basket."""
     timed = sales.with_parsed_time(clean, "sale_ts")
-    return CurrentRowFlow(timed, f"{output}/silver_sales_items", sales.ITEM_CHANGES, sales.IS_USABLE_ITEM)
+    return CurrentRowFlow(timed, f"{output}/silver_sales_items", sales.item_changes(clean), sales.IS_USABLE_ITEM)
 
 
 def stores_flow(bronze: DataFrame, output: str) -> CheckedFlow:

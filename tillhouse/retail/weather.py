@@ -2,8 +2,17 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from tillhouse.functions.documents import array_at, number_at, parse_object, parse_typed, string_at, value_at
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
+
+from tillhouse.functions.documents import (
+    integer_at,
+    number_at,
+    parse_object,
+    parse_typed,
+    string_at,
+    typed_at,
+    value_at,
+)
 from tillhouse.functions.numbers import finite
 from tillhouse.functions.sharing import let, with_shared_column
 from tillhouse.functions.times import parse_iso_minute
@@ -12,13 +21,20 @@ from tillhouse.operators.cdc import ChangeRules, apply_changes
 HTTP_OK = 200
 
 _NUMBERS = ("latitude", "longitude", "generationtime_ms")
-_SERIES = {"time": "string", "temperature_2m": "double", "rain": "double"}
+_SERIES = {"time": StringType(), "temperature_2m": DoubleType(), "rain": DoubleType()}
+_HOURLY = StructType([StructField(name, ArrayType(element)) for name, element in _SERIES.items()])
 _NUMBER_FIELDS = ", ".join(f"{name} double" for name in _NUMBERS)
-_HOURLY_FIELD = f"hourly struct<{', '.join(f'{name} array<{element}>' for name, element in _SERIES.items())}>"
-_BODY_TYPE = f"struct<{_NUMBER_FIELDS}, timezone variant, {_HOURLY_FIELD}>"
-
-DOCUMENT_COLUMNS = ("response_id", "batch_no", *_NUMBERS, "timezone", "hourly")
-DOCUMENT_SCHEMA = f"response_id bigint, batch_no int, {_NUMBER_FIELDS}, timezone string, {_HOURLY_FIELD}"
+_BODY_TYPE = f"struct<{_NUMBER_FIELDS}, timezone variant, hourly {_HOURLY.simpleString()}>"
+
+# The usual fields of a landed document, each with its reader. The nested ones stay JSON, whatever they hold.
+DOCUMENT_FIELDS = {
+    "response_id": integer_at,
+    "batch_no": integer_at,
+    **dict.fromkeys((*_NUMBERS, "elevation"), number_at),
+    "timezone": string_at,
+    "hourly_units": F.to_json,
+    "hourly": F.to_json,
+}
 IS_PLACED = "latitude IS NOT NULL AND longitude IS NOT NULL AND time IS NOT NULL"
 
 # Answers overlap and may lack readings, so each value is taken from the last answer that has one.
@@ -35,38 +51,49 @@ def _parse_body(body: Column) -> Column:
 
     def field_by_field(document: Column) -> Column:
         numbers = [number_at(document, f"$.{name}") for name in _NUMBERS]
-        series = [array_at(document, f"$.hourly.{name}", element_type) for name, element_type in _SERIES.items()]
-        return F.when(document.isNotNull(), F.struct(*numbers, value_at(document, "$.timezone"), F.struct(*series)))
+        hourly = typed_at(value_at(document, "$.hourly"), _HOURLY)
+        return F.when(document.isNotNull(), F.struct(*numbers, value_at(document, "$.timezone"), hourly))
 
     return F.coalesce(parse_typed(body, _BODY_TYPE), let(parse_object(body), field_by_field).cast(_BODY_TYPE))
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
-    """Replace ``body`` by its typed fields and an ``outcome``: ``ok``, ``http_error`` or ``bad_body``."""
-    succeeded = F.col("status").eqNullSafe(HTTP_OK)
-    parsed = F.col("parsed")
-    return with_shared_column(responses, "parsed", F.when(succeeded, _parse_body(F.col("body")))).select(
-        *[name for name in responses.columns if name != "body"],
-        F.when(~succeeded, "http_error").when(parsed.isNull(), "bad_body").otherwise("ok").alias("outcome"),
-        *[finite(parsed[name]).alias(name) for name in _NUMBERS],
-        string_at(parsed["timezone"]).alias("timezone"),
-        "parsed.hourly",
-    )
+def with_outcome(responses: DataFrame) -> DataFrame:
+    """Add each answer's ``outcome``: ``ok``, ``http_error`` or ``bad_body``."""
+    by_body = F.when(parse_object(F.col("body")).isNull(), "bad_body").otherwise("ok")
+    return with_shared_column(responses, "outcome", F.when(F.col("status") == HTTP_OK, by_body).otherwise("http_error"))
 
 
-def successful(parsed: DataFrame) -> DataFrame:
-    """The typed documents among parsed answers."""
-    return parsed.where("outcome = 'ok'").select(*DOCUMENT_COLUMNS)
+def document_lines(judged: DataFrame) -> DataFrame:
+    """Each good body as one JSON ``line``: all of it just as it was sent, and then its id and delivery."""
+    unclosed = F.regexp_replace("body", r"[\r\n]|\}\s*+\z", "")
+    separator = F.when(F.col("body").rlike(r"\A\s*+\{\s*+\}"), "").otherwise(",")
+    own_fields = F.substr(F.to_json(F.struct("response_id", "batch_no")), F.lit(2))
+    return judged.where("outcome = 'ok'").select("batch_no", F.concat(unclosed, separator, own_fields).alias("line"))
 
 
-def failed(parsed: DataFrame) -> DataFrame:
-    """The parsed answers that gave no document, with what is needed to fetch them again."""
-    return parsed.where("outcome != 'ok'").select("response_id", "url", "status", "outcome")
+def failed(judged: DataFrame) -> DataFrame:
+    """The answers that gave no document, with what is needed to fetch them again."""
+    return judged.where("outcome != 'ok'").select("response_id", "url", "status", "outcome")
 
 
 def weather_documents(responses: DataFrame) -> DataFrame:
-    """The typed documents of the successful answers."""
-    return successful(parse_responses(responses))
+    """The typed documents of the successful answers. A reading that is no number is null, and keeps its place."""
+    parsed = F.col("parsed")
+    answered = with_shared_column(responses.where(F.col("status") == HTTP_OK), "parsed", _parse_body(F.col("body")))
+    return answered.where(parsed.isNotNull()).select(
+        "response_id",
+        "batch_no",
+        *[finite(parsed[name]).alias(name) for name in _NUMBERS],
+        string_at(parsed["timezone"]).alias("timezone"),
+        "parsed.hourly",
+    )
+
+
+def landed_documents(bronze: DataFrame) -> DataFrame:
+    """The same typed documents, from rows with the ``DOCUMENT_FIELDS``."""
+    text = F.col("hourly")
+    hourly = F.coalesce(parse_typed(text, _HOURLY.simpleString()), typed_at(parse_object(text), _HOURLY))
+    return with_shared_column(bronze.select("response_id", "batch_no", *_NUMBERS, "timezone", text), "hourly", hourly)
 
 
 def hourly_readings(documents: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 from tillhouse.retail.marts import recent_sales
 from tillhouse.retail.medallion import Medallion
 from tillhouse.retail.stores import STORE_KEY
-from tillhouse.retail.weather import weather_documents
+from tillhouse.retail.weather import document_lines, with_outcome
 from tillhouse.session import run_together
 from tillhouse.sources.landing import land, land_unseen
 from tillhouse.sources.storage import Folder
 
-ABANDONED_AFTER = timedelta(hours=24)
-
 _log = logging.getLogger(__name__)
 
 
@@ -51,26 +49,24 @@ def ingest(feeds: Feeds, landing: str) -> None:
         partial(land, feeds.product_changes, f"{landing}/products", "batch_no"),
     ]
     if feeds.weather_responses is not None:
-        documents = weather_documents(feeds.weather_responses)
-        tasks.append(partial(land, documents, f"{landing}/weather", "batch_no"))
+        lines = document_lines(with_outcome(feeds.weather_responses))
+        tasks.append(partial(land, lines, f"{landing}/weather", "batch_no", "text", leave_out=["batch_no"]))
     run_together(feeds.sales.sparkSession, tasks)
 
 
 @contextmanager
-def exclusive_run(spark: SparkSession, output: str, abandoned_after: timedelta = ABANDONED_AFTER) -> Iterator[None]:
-    """Claim the next run number under ``output``, unless the last run is still going.
+def exclusive_run(spark: SparkSession, output: str, take_over: bool = False) -> Iterator[None]:
+    """Claim the next run number under ``output``, unless the last run is still going, however long it has been.
 
-    A run that was killed leaves no end marker, and stops blocking others after ``abandoned_after``.
+    A run that was killed leaves no end marker, and blocks others until someone who knows that it is dead says
+    ``take_over``.
     """
     runs = Folder(spark, f"{output}/runs")
-    now = datetime.now(UTC)
     last = max((int(name.partition(".")[0]) for name in runs.names()), default=0)
-    if last and not runs.has(f"{last}.ended"):
-        started = datetime.fromisoformat(runs.read_text(f"{last}.started"))
-        if now - started < abandoned_after:
-            raise AlreadyRunningError(f"Run {last} on {output} has been going since {started}")
+    if last and not take_over and not runs.has(f"{last}.ended"):
+        raise AlreadyRunningError(f"Run {last} on {output} has been going since {runs.read_text(f'{last}.started')}")
     try:
-        runs.write_new_text(f"{last + 1}.started", now.isoformat())
+        runs.write_new_text(f"{last + 1}.started", datetime.now(UTC).isoformat())
     except FileExistsError as error:
         raise AlreadyRunningError(f"Run {last + 1} on {output} has just been started elsewhere") from error
     try:
@@ -90,5 +86,6 @@ def run_workflow(
         except Exception:
             _log.warning("Ingest failed and is tried once more", exc_info=True)
             ingest(feeds, landing)
-        tables = Medallion(spark, landing, output, database).refresh()
+        tables = Medallion(spark, landing, output, database)
+        tables.refresh()
         return recent_sales(tables.read("silver_sales"), tables.read("silver_stores"), now, store_id)

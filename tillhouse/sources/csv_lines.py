@@ -6,7 +6,7 @@ against the header of its own file. A file may be of any size: its lines never h
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import parse_integer, parse_number
 from tillhouse.functions.sharing import with_shared_column
+from tillhouse.functions.sql_text import string_literal
 from tillhouse.functions.times import parse_second
-from tillhouse.operators.columns import column
+from tillhouse.operators.columns import column, conform, distinct_names, renamed_from, source_name
 from tillhouse.operators.distribution import broadcast_if_small
 from tillhouse.sources.catalog import Database
-from tillhouse.workspace import materialize
+from tillhouse.sources.storage import Folder
+from tillhouse.workspace import materialize, unique_name
 
 SOURCE_FILE = "_source_file"
-MAX_COLUMNS = 1_000
 
+_LEDGER = "_files"
+_LEDGER_SCHEMA = "file_name string, loaded_lines bigint, skipped_lines bigint"
 _BYTE_ORDER_MARK = "\ufeff"
 
 # The types a column may be given, narrowest first, each with the parser that gives null for text that is no such value.
@@ -44,12 +47,15 @@ class Dialect:
     quote: str = '"'
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all text files below a folder, numbered from 0 within each file.
+def read_lines(spark: SparkSession, folder: str, leave_out: Collection[str] = ()) -> DataFrame:
+    """The lines of the text files below a folder, numbered from 0 within each. Those to ``leave_out`` are not opened.
 
     Large files are still read in splits: each split numbers its own lines and is shifted by those before it.
     """
-    scan = spark.read.text(folder, recursiveFileLookup=True).select(
+    files = spark.read.text(folder, recursiveFileLookup=True)
+    if leave_out:
+        files = files.where(f"_metadata.file_path NOT IN ({', '.join(map(string_literal, leave_out))})")
+    scan = files.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
@@ -67,17 +73,19 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_fields(line: Column, dialect: Dialect) -> Column:
-    """The fields of a line, untrimmed and unquoted; null if a quoted field does not end at a delimiter.
+    """The fields of a line, untrimmed and unquoted; null if a quote that opens a field is never closed.
 
-    A quote character that does not start a field is an ordinary character.
+    A quote character that does not start a field is an ordinary character. A field that goes on after its closing
+    quote is kept as it is written.
     """
     delimiter = re.escape(dialect.delimiter)
     quote = re.escape(dialect.quote)
-    field = f"(?:{quote}(?:[^{quote}]++|{quote}{quote})*+{quote}|(?!{quote})[^{delimiter}]*+)"
+    quoted = f"{quote}(?:[^{quote}]++|{quote}{quote})*+{quote}"
+    field = f"(?:{quoted}|(?!{quote}))[^{delimiter}]*+"
 
     def unquoted(text: Column) -> Column:
         inner = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit(dialect.quote * 2), F.lit(dialect.quote))
-        return F.when(text.startswith(dialect.quote), inner).otherwise(text)
+        return F.when(text.startswith(dialect.quote) & text.rlike(rf"\A{quoted}\z"), inner).otherwise(text)
 
     as_written = F.regexp_extract_all(F.concat(F.lit(dialect.delimiter), line), F.lit(f"{delimiter}({field})"))
     return F.when(~line.contains(dialect.quote), F.split(line, delimiter)).when(
@@ -85,66 +93,103 @@ def split_fields(line: Column, dialect: Dialect) -> Column:
     )
 
 
-def parse_csv(lines: DataFrame, dialect: Dialect = Dialect(), expected: Sequence[str] = ()) -> DataFrame:
+def _is_data_line() -> Column:
+    return (F.col("line_no") > 0) & (F.col("line") != "")
+
+
+def parse_csv(
+    lines: DataFrame, dialect: Dialect = Dialect(), expected: Sequence[str] = (), max_columns: int = 10_000
+) -> DataFrame:
     """Replace ``line`` by the struct ``record``, with the ``expected`` columns and all others that a header names.
 
-    Values stay text. Empty fields, and columns that a file lacks, are null. Header lines, files without a header,
-    blank or badly quoted lines, and lines with another field count than their header give no row.
+    Names match exactly. One that repeats an earlier one, in any case, is stored with a number after it. Values stay
+    text. Empty fields, and columns that a file lacks, are null. Header lines, files without a header, blank lines,
+    and lines with an unclosed quote or another field count than their header give no row. More than ``max_columns``
+    names are refused, since the first lines are then hardly headers.
     """
-    names = split_fields(F.regexp_replace("line", rf"\A{_BYTE_ORDER_MARK}", ""), dialect)
-    headers = lines.where(F.col("line_no") == 0).select("file_name", names.alias("names"))
-    columns, layout_bytes = _header_columns(headers, expected)
-    places = [F.array_position("names", name.lower()).cast("int") for name in columns]
-    layouts = headers.withColumn("names", F.transform("names", F.lower)).select(
-        "file_name", F.size("names").alias("_width"), F.array(*places).alias("_places")
-    )
 
-    def value(position: int) -> Column:
-        place = F.col("_places")[position]
-        return F.nullif(F.get("_fields", place - 1), F.lit(""))
-
-    body = lines.where((F.col("line_no") > 0) & (F.col("line") != ""))
+    def label(name: Column, place: Column) -> Column:
+        """A name is told from its repeats by line breaks, which no name holds."""
+        repeats = F.size(F.filter(F.slice("names", 1, place), lambda earlier: earlier == name))
+        return F.concat(name, F.repeat(F.lit("\n"), repeats))
+
+    header = F.regexp_replace("line", rf"\A{_BYTE_ORDER_MARK}", "")
+    headers = lines.where((F.col("line_no") == 0) & (header != "")).withColumn("names", split_fields(header, dialect))
+    headers = headers.select("file_name", F.transform("names", label).alias("labels"))
+    found, files, name_bytes = _header_labels(headers, max_columns)
+    expected_labels = [name + "\n" * expected[:place].count(name) for place, name in enumerate(expected)]
+    labels = list(dict.fromkeys([*expected_labels, *found]))
+    originals = [it.rstrip("\n") for it in labels]
+    places = [F.array_position("labels", it).cast("int") for it in labels]
+    layouts = headers.select("file_name", F.size("labels").alias("_width"), F.array(*places).alias("_places"))
+
+    def value(position: int, name: str) -> Column:
+        text = F.nullif(F.get("_fields", F.col("_places")[position] - 1), F.lit(""))
+        return text.alias(name, metadata=renamed_from(originals[position], name))
+
+    values = [value(position, name) for position, name in enumerate(distinct_names(originals, taken=[SOURCE_FILE]))]
     return (
-        with_shared_column(body, "_fields", split_fields(F.col("line"), dialect))
-        .join(broadcast_if_small(layouts, layout_bytes), "file_name")
+        with_shared_column(lines.where(_is_data_line()), "_fields", split_fields(F.col("line"), dialect))
+        .join(broadcast_if_small(layouts, name_bytes + files * (64 + 4 * len(labels))), "file_name")
         .where(F.size("_fields") == F.col("_width"))
-        .select(
-            *[name for name in lines.columns if name != "line"],
-            F.struct(*[value(position).alias(name) for position, name in enumerate(columns)]).alias("record"),
-        )
+        .select(*[name for name in lines.columns if name != "line"], F.struct(*values).alias("record"))
     )
 
 
-def _header_columns(headers: DataFrame, expected: Sequence[str]) -> tuple[list[str], int]:
-    """The column names of all headers, and an upper bound on the size of a table with one layout per file."""
-    named = headers.select("file_name", F.posexplode_outer("names").alias("place", "name"))
+def _header_labels(headers: DataFrame, max_columns: int) -> tuple[list[str], int, int]:
+    """The labels of all headers in their usual order, the number of files, and the bytes of the files' names."""
+    labelled = headers.select("file_name", F.posexplode_outer("labels").alias("place", "label"))
     once_per_file = F.coalesce("place", F.lit(0)) == 0
-    summary = named.groupBy("name").agg(
+    summary = labelled.groupBy("label").agg(
         F.avg("place").alias("place"),
         F.count_if(once_per_file).alias("files"),
         F.sum(F.when(once_per_file, F.octet_length("file_name")).otherwise(0)).alias("name_bytes"),
     )
-    found = summary.orderBy("place", "name").limit(MAX_COLUMNS + 1).collect()
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The headers name over {MAX_COLUMNS} columns; are the first lines really headers?")
-    spellings: dict[str, str] = {}
-    for name in [*expected, *(row.name for row in found if row.name)]:
-        spellings.setdefault(name.lower(), name)
-    return list(spellings.values()), sum(row.name_bytes + row.files * (64 + 4 * len(spellings)) for row in found)
+    found = summary.orderBy("place", "label").take(max_columns + 1)
+    if len(found) > max_columns:
+        raise ValueError(f"The headers name over {max_columns} columns; raise max_columns if they really are headers")
+    labels = [row.label for row in found if row.label is not None]
+    return labels, sum(row.files for row in found), sum(row.name_bytes for row in found)
+
+
+def loaded_files(database: Database, table: str) -> DataFrame:
+    """Each ``file_name`` that a table was loaded from, with how many of its data lines were loaded and skipped."""
+    folder = Folder(database.spark, database.path(table))
+    ledgers = [f"{folder.path}/{load}/{_LEDGER}/part-*" for load in folder.names() if load.startswith("load_")]
+    return database.spark.read.schema(_LEDGER_SCHEMA).parquet(*ledgers)
 
 
 def load_csv_once(
     database: Database, table: str, lines: DataFrame, dialect: Dialect = Dialect(), expected: Sequence[str] = ()
 ) -> DataFrame:
-    """Append the files that the table does not hold yet, adding their new columns, and return the table."""
+    """Append the files that the table does not hold yet, adding their new columns, and return the table.
+
+    A load's rows and its list of files appear together or not at all, so the table is never scanned for its files.
+    """
     if database.has(table):
-        loaded = database.read(table).select(F.col(SOURCE_FILE).alias("file_name")).distinct()
-        lines = lines.join(materialize(loaded, "loaded_files"), "file_name", "left_anti")
-    records = parse_csv(lines, dialect, expected)
-    database.insert(table, records.select(F.col("file_name").alias(SOURCE_FILE), "record.*"))
+        known = [source_name(field) for field in database.read(table).drop(SOURCE_FILE).schema]
+        expected = [*known, *[name for name in expected if name not in known]]
+        lines = lines.join(loaded_files(database, table), "file_name", "left_anti")
+    rows = parse_csv(lines, dialect, expected).select(F.col("file_name").alias(SOURCE_FILE), "record.*")
+    folder = Folder(database.spark, database.path(table)).create()
+    with folder.staging() as staged:
+        stored = staged.store(conform(rows, database.widen(table, rows.schema)))
+        sent = lines.select("file_name", F.lit(0).alias("loaded"), _is_data_line().cast("int").alias("skipped"))
+        tallies = sent.union(stored.select(SOURCE_FILE, F.lit(1), F.lit(-1))).groupBy("file_name").sum()
+        tallies.toDF("file_name", "loaded_lines", "skipped_lines").write.parquet(f"{staged.path}/{_LEDGER}")
+        folder.publish(staged.path, unique_name("load"))
+    database.spark.catalog.refreshTable(database.qualified(table))
     return database.read(table).drop(SOURCE_FILE)
 
 
+def load_csv_folder(
+    database: Database, table: str, folder: str, dialect: Dialect = Dialect(), expected: Sequence[str] = ()
+) -> DataFrame:
+    """``load_csv_once`` for the files below a folder. Those loaded before are dropped from its listing, unread."""
+    loaded = [name for (name,) in loaded_files(database, table).select("file_name").collect()]
+    return load_csv_once(database, table, read_lines(database.spark, folder, loaded), dialect, expected)
+
+
 def infer_types(rows: DataFrame) -> dict[str, str]:
     """For each text column, the narrowest type that fits every non-null value. A column of nulls stays text."""
     text = F.col("text")
@@ -158,4 +203,6 @@ def infer_types(rows: DataFrame) -> dict[str, str]:
 
 def apply_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Parse text columns into the types that ``infer_types`` found."""
-    return rows.select([_PARSERS[data_type](column(name)).alias(name) for name, data_type in types.items()])
+    return rows.select(
+        [_PARSERS[types[it.name]](column(it.name)).alias(it.name, metadata=it.metadata) for it in rows.schema]
+    )

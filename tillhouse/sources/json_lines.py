@@ -3,126 +3,98 @@
 All functions take a DataFrame with the text in a column ``line``, and keep its other columns.
 """
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
+from pyspark.sql.types import StructField
 
 from tillhouse.functions import documents
 from tillhouse.functions.sharing import with_shared_column
 from tillhouse.functions.sql_text import identifier
-from tillhouse.operators.columns import column
 
 RESCUED_DATA = "_rescued_data"
 CORRUPT_RECORD = "_corrupt_record"
-MAX_COLUMNS = 1_000
 
 FieldReader = Callable[[Column], Column]
 
-_SCALAR_READERS = {
-    "string": documents.text_at,
-    "bigint": documents.integer_at,
-    "double": documents.number_at,
-    "boolean": documents.boolean_at,
-}
-_PLAIN_TYPES = [shape.format(name.upper()) for name in _SCALAR_READERS for shape in ("{}", "ARRAY<{}>")]
 
-
-def reader_for(data_type: DataType) -> FieldReader:
-    """The reader that turns a JSON value into this type, or into null if it does not fit."""
-    if isinstance(data_type, VariantType):
-        return lambda value: F.when(documents.is_present(value), value)
-    if not isinstance(data_type, ArrayType):
-        return _SCALAR_READERS[data_type.simpleString()]
-    read_element = reader_for(data_type.elementType)
-
-    def read_list(value: Column) -> Column:
-        elements = documents.array_at(value)
-        all_fit = F.forall(elements, lambda it: read_element(it).isNotNull() | ~documents.is_present(it))
-        return F.when(all_fit, F.transform(elements, lambda it: read_element(it)))
-
-    return read_list
-
-
-def read_fields(lines: DataFrame, readers: Mapping[str, FieldReader], keep_corrupt: bool = True) -> DataFrame:
+def read_fields(
+    lines: DataFrame,
+    readers: Mapping[str, FieldReader],
+    keep_corrupt: bool = True,
+    stored_as: Mapping[str, StructField] | None = None,
+) -> DataFrame:
     """Replace ``line`` by one column per expected top-level field. Names match exactly, case included.
 
     A field that is not expected, or whose reader refuses its value, is kept as JSON in ``_rescued_data``. A line
     that is no complete JSON object is kept in ``_corrupt_record``, or else dropped. Blank lines give no row.
+    ``stored_as`` gives some fields a column of another name, or with metadata.
     """
-    kept = [name for name in lines.columns if name != "line"]
-    line = F.col("_line")
-    is_object = F.col("_values").isNotNull()
-    expected = f"struct<{', '.join(f'{identifier(name)} variant' for name in readers)}>"
-
-    filled = lines.withColumnRenamed("line", "_line").where(F.trim(line) != "")
-    parsed = with_shared_column(filled, "_values", documents.parse_typed(line, expected))
-    typed = parsed.select("*", *[_read_field(name, reader).alias(name) for name, reader in readers.items()])
-    misfits = [F.when(column(name).isNull() & documents.is_present(F.col("_values")[name]), name) for name in readers]
+    line, values = F.col("line"), F.col("_values")
+    slots = {name: f"_field_{place}" for place, name in enumerate(readers)}
+    by_name = documents.parse_typed(line, f"struct<{', '.join(f'{identifier(name)} variant' for name in slots)}>")
+    by_slot = by_name.cast(f"struct<{', '.join(f'{slot} variant' for slot in slots.values())}>")
+    parsed = with_shared_column(lines.where(F.trim(line) != ""), "_values", by_slot)
+    typed = parsed.select("*", *[_read_field(name, values[it], readers[name]).alias(it) for name, it in slots.items()])
+    misfits = [F.when(F.isnull(slot) & documents.is_present(values[slot]), name) for name, slot in slots.items()]
     unexpected = F.array_except(F.json_object_keys(line), F.lit(list(readers)).cast("array<string>"))
     named = typed.withColumn("_rescued_names", F.concat(unexpected, F.array(*misfits).cast("array<string>")))
-
     rescued = F.map_filter(documents.parse_fields(line), lambda name, _: F.array_contains("_rescued_names", name))
+
+    def stored(name: str) -> Column:
+        value, field = F.col(slots[name]), (stored_as or {}).get(name)
+        return value.alias(field.name, metadata=field.metadata) if field else value.alias(name)
+
     rows = named.select(
-        *kept,
-        *map(column, readers),
-        F.when(is_object & F.array_max("_rescued_names").isNotNull(), F.to_json(rescued)).alias(RESCUED_DATA),
-        F.when(~is_object, line).alias(CORRUPT_RECORD),
+        *[name for name in lines.columns if name != "line"],
+        *map(stored, readers),
+        F.when(values.isNotNull() & F.array_max("_rescued_names").isNotNull(), F.to_json(rescued)).alias(RESCUED_DATA),
+        F.when(values.isNull(), line).alias(CORRUPT_RECORD),
     )
     return rows if keep_corrupt else rows.where(F.col(CORRUPT_RECORD).isNull()).drop(CORRUPT_RECORD)
 
 
-def _read_field(name: str, reader: FieldReader) -> Column:
+def _read_field(name: str, value: Column, reader: FieldReader) -> Column:
     """Parsing respells numbers such as ``12.50`` and ``-0``. Where they are read as text, the line is read again."""
-    value = F.col("_values")[name]
     if reader is not documents.text_at:
         return reader(value)
-    line = F.col("_line")
+    line = F.col("line")
     text = reader(value)
     is_fraction = F.substring_index(F.schema_of_variant(value), "(", 1).isin("DECIMAL", "DOUBLE")
     may_be_minus_zero = (text == "0") & (line.contains(":-0") | line.contains(" -0"))
-    return F.when(is_fraction | may_be_minus_zero, documents.numbers_as_written(line)[name]).otherwise(text)
+    return F.when(is_fraction | may_be_minus_zero, documents.text_fields(line)[name]).otherwise(text)
 
 
-def _exploded_fields(lines: DataFrame) -> DataFrame:
-    fields = documents.parse_fields(F.col("line"))
-    exploded = lines.select("*", F.explode(fields).alias("field", "value")).drop("line")
-    return exploded.withColumn("kind", documents.kind_of(F.col("value")))
+def read_text_fields(lines: DataFrame, expected: Sequence[str]) -> DataFrame:
+    """Replace ``line`` by the ``expected`` top-level fields as text, so that no value can be of the wrong type.
 
+    A column takes the line's first field of its name, in whatever case. Every field that is not stored under exactly
+    its own name is kept, as text, in the JSON object ``_rescued_data``. A line that is no complete JSON object is
+    kept in ``_corrupt_record``. Blank lines give no row.
+    """
+    line, fields = F.col("line"), F.col("_fields")
+    parsed = with_shared_column(lines.where(F.trim(line) != ""), "_fields", documents.text_fields(line))
+    listed = parsed.withColumns({"_names": F.transform(F.map_keys(fields), F.lower), "_texts": F.map_values(fields)})
 
-def discover_fields(lines: DataFrame, known: Collection[str]) -> StructType:
-    """Columns for the fields that ``known`` lacks, typed after the commonest kind of value in all the lines.
+    def first_called(name: Column | str) -> Column:
+        return F.get("_texts", F.array_position("_names", name).cast("int") - 1)
 
-    Scalars and lists of like scalars get their own types. Anything else is a ``VARIANT``, so that what later files
-    nest inside it is kept too. A field gets no column, and so stays in the rescued data, if it has only been null, if
-    its name starts with an underscore or differs from another only in case, or if the table has ``MAX_COLUMNS``.
-    """
-    has_other_field = F.exists(F.json_object_keys("line"), lambda name: ~name.isin(*known))
-    exact_type = F.regexp_replace(F.schema_of_variant("value"), r"DECIMAL\(\d+,\d+\)", "DOUBLE")
-    value_type = F.when(exact_type.isin(*_PLAIN_TYPES), exact_type).when(exact_type != "ARRAY<VOID>", "VARIANT")
-    candidates = (
-        _exploded_fields(lines.select("line").where(has_other_field))
-        .where(~F.col("field").isin(*known) & F.col("field").rlike(r"\A[^_]") & (F.col("kind") != "null"))
-        .groupBy("field", "kind")
-        .agg(F.count("*").alias("lines"), F.collect_set(value_type).alias("types"))
-        .orderBy(F.desc("lines"), "field", "kind")
-        .limit(max(0, MAX_COLUMNS - len(known)))
+    def has_no_column(name: Column, text: Column) -> Column:
+        return ~(name.isin(*expected) & text.eqNullSafe(first_called(F.lower(name))))
+
+    return listed.withColumn(RESCUED_DATA, F.map_filter(fields, has_no_column)).select(
+        *[name for name in lines.columns if name != "line"],
+        *[first_called(name.lower()).alias(name) for name in expected],
+        F.when(F.size(RESCUED_DATA) > 0, F.to_json(RESCUED_DATA)).alias(RESCUED_DATA),
+        F.when(fields.isNull(), line).alias(CORRUPT_RECORD),
     )
-    found = StructType()
-    taken = {name.lower() for name in known}
-    for candidate in candidates.collect():
-        if candidate.field.lower() not in taken:
-            taken.add(candidate.field.lower())
-            found.add(candidate.field, DataType.fromDDL(_common_type(candidate.types)))
-    return found
-
-
-def _common_type(types: Sequence[str]) -> str:
-    if len(types) == 1:
-        return types[0]
-    widened = {name.replace("BIGINT", "DOUBLE") for name in types}
-    return widened.pop() if len(widened) == 1 else "VARIANT"
+
+
+def _exploded_fields(lines: DataFrame) -> DataFrame:
+    fields = documents.parse_fields(F.col("line"))
+    exploded = lines.select("*", F.explode(fields).alias("field", "value")).drop("line")
+    return exploded.withColumn("kind", documents.kind_of(F.col("value")))
 
 
 def field_drift(lines: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -1,36 +1,50 @@
-"""Loading JSON Lines into a table that gains columns as the files do."""
+"""Loading JSON Lines into a table that gains and widens columns as the files do."""
 
+import json
+from collections import defaultdict
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import IntegralType, StructField, StructType
-
-from tillhouse.functions.documents import number_at, value_at
-from tillhouse.operators.columns import column
-from tillhouse.sources.json_lines import (
-    CORRUPT_RECORD,
-    RESCUED_DATA,
-    FieldReader,
-    discover_fields,
-    read_fields,
-    reader_for,
-)
+from pyspark.sql.types import DataType, DoubleType, NullType, StructField, StructType, VariantType
+
+from tillhouse.functions import documents
+from tillhouse.functions.json_types import settled, widest, with_distinct_names, with_source_names
+from tillhouse.operators.columns import column, distinct_names, renamed_from, source_name
 from tillhouse.sources.history import Stamp
+from tillhouse.sources.json_inference import as_stored, infer_structure
+from tillhouse.sources.json_lines import CORRUPT_RECORD, RESCUED_DATA, FieldReader, read_fields
 from tillhouse.sources.landing import stream_lines
 from tillhouse.sources.storage import Folder
-from tillhouse.sources.versioned import VersionedTable
+from tillhouse.sources.versioned import BOOKKEEPING, VersionedTable
 from tillhouse.streaming.flow import Flow
 
-_BOOKKEEPING = ("source_file", "processing_time", RESCUED_DATA, CORRUPT_RECORD)
+# The metadata of a stored column that holds the JSON field it is for, with the structure inferred up to then.
+_INFERRED = "inferred"
+
+
+def _structure(stored: StructField) -> DataType:
+    return StructField.fromJson(json.loads(stored.metadata[_INFERRED])).dataType
+
+
+def _as_json_value(stored: StructField) -> Column:
+    """A stored column as the JSON it came from. A whole number that shares a column with fractions is whole again."""
+    values = column(stored.name).cast(with_source_names(stored.dataType))
+    value = documents.value_at(F.to_variant_object(F.array(values)), "$[0]")
+    if stored.dataType != DoubleType():
+        return value
+    return F.when(values == values.try_cast("long"), values.try_cast("long").cast("variant")).otherwise(value)
 
 
 class JsonLoadFlow(Flow):
     """Loads every file of a landing folder once, with its ``source_file`` and ``processing_time``.
 
-    The table starts with the ``declared`` fields, or none. Each load adds columns for the fields it meets first,
-    null in older rows. A column keeps its type from then on, and a value that does not fit it is rescued.
+    The ``declared`` fields keep their types, and a value that does not fit one is rescued. Every other field gets a
+    column once it has had a value, with structs and arrays at any depth; older rows read null there. When later
+    values do not fit, the column widens: to more fields, from integers to doubles, and at last to ``VARIANT``. No row
+    is rewritten for that. The wider values go to a further stored column, and reading puts the two together.
     """
 
     def __init__(self, landing: Folder, path: str, declared: Mapping[str, FieldReader] | None = None):
@@ -39,24 +53,30 @@ class JsonLoadFlow(Flow):
         self.table = VersionedTable(self.spark, path, read_fields(self.source, self._declared).schema)
 
     def read(self) -> DataFrame:
-        return self.table.read().where(F.col(CORRUPT_RECORD).isNull()).drop(CORRUPT_RECORD)
+        """A field whose name is taken, in any case, has a number after it."""
+        rows = self._objects()
+        fixed = [field.name for field in self.table.record().schema if _INFERRED not in field.metadata]
+        inferred = self._inferred_columns()
+
+        def together(original: str, name: str) -> Column:
+            *narrower, last = inferred[original]
+            widened = [as_stored(_as_json_value(stored), last.dataType) for stored in narrower]
+            return F.coalesce(column(last.name), *widened).alias(name, metadata=renamed_from(original, name))
+
+        names = distinct_names(inferred, taken=fixed)
+        return rows.select(*map(column, fixed), *map(together, inferred, names)).drop(CORRUPT_RECORD)
 
     def read_as(self, schema: StructType) -> DataFrame:
-        """The table under a reader's fixed schema. Columns not there yet, and values that do not fit, are null."""
-        rows = self.read()
-        stored = {field.name: field.dataType for field in rows.schema}
+        """The fields of exactly these names, stored or rescued. Absent ones, and values that do not fit, are null."""
+        declared = {field.name: [field] for field in self.table.record().schema if field.name in self._declared}
+        columns = self._inferred_columns() | declared
+        rescued = documents.object_at(F.parse_json(RESCUED_DATA))
 
         def fitted(field: StructField) -> Column:
-            if field.name not in stored:
-                return F.lit(None).cast(field.dataType)
-            if stored[field.name] == field.dataType:
-                return column(field.name)
-            value = value_at(F.to_variant_object(F.array(column(field.name))), "$[0]")
-            converted = value.try_cast(field.dataType)
-            is_whole = isinstance(field.dataType, IntegralType)
-            return F.when(converted == number_at(value), converted) if is_whole else converted
+            values = [*map(_as_json_value, columns.get(field.name, [])), rescued[field.name]]
+            return F.coalesce(*(documents.typed_at(value, field.dataType) for value in values)).alias(field.name)
 
-        return rows.select([fitted(field).alias(field.name) for field in schema])
+        return self._objects().select(*map(fitted, schema))
 
     def read_corrupt(self) -> DataFrame:
         """The lines that were no complete JSON object, and where they came from."""
@@ -64,11 +84,38 @@ class JsonLoadFlow(Flow):
 
     def take(self, lines: DataFrame, batch_id: int) -> None:
         """Load one micro-batch, unless the table has it already."""
-        columns = self.table.record().schema
-        fields = [*columns, *discover_fields(lines, columns.names)]
-        found = [field for field in fields if field.name not in (*_BOOKKEEPING, *self._declared)]
-        rows = read_fields(lines, self._declared | {field.name: reader_for(field.dataType) for field in found})
+        columns = self._columns_for(infer_structure(lines, leave_out=self._declared))
+        readers = {name: partial(as_stored, stored_type=stored.dataType) for name, stored in columns.items()}
+        rows = read_fields(lines, self._declared | readers, stored_as=columns)
         self.table.insert(rows, add_columns=True, stamp=Stamp(batch_id=batch_id))
 
+    def _objects(self) -> DataFrame:
+        return self.table.read().where(F.col(CORRUPT_RECORD).isNull())
+
+    def _inferred_columns(self) -> dict[str, list[StructField]]:
+        """The stored columns of each JSON field, the widest last."""
+        columns = defaultdict(list)
+        for field in self.table.record().schema:
+            if _INFERRED in field.metadata:
+                columns[source_name(field)].append(field)
+        return dict(columns)
+
+    def _columns_for(self, incoming: StructType) -> dict[str, StructField]:
+        """The stored column for each incoming field: its last one if that is wide enough, and else a new one."""
+        known = {name: stored[-1] for name, stored in self._inferred_columns().items()}
+        columns, outgrown = {}, {}
+        for field in incoming:
+            before = _structure(known[field.name]) if field.name in known else NullType()
+            if (needed := widest(before, field.dataType)) != before:
+                outgrown[field.name] = needed
+            elif field.name in known:
+                columns[field.name] = known[field.name]
+        names = distinct_names(outgrown, taken=[*self.table.record().names, *BOOKKEEPING])
+        for (original, structure), name in zip(outgrown.items(), names):
+            metadata = {_INFERRED: StructField(original, structure).json(), **renamed_from(original, name)}
+            stored_type = with_distinct_names(settled(structure, VariantType()))
+            columns[original] = StructField(name, stored_type, metadata=metadata)
+        return columns
+
     def _writer(self) -> DataStreamWriter:
         return self.source.writeStream.foreachBatch(self.take)
