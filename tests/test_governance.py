@@ -24,29 +24,29 @@ def customers(frame, database):
     return database.qualified("customers")
 
 
-def test_one_group_view_serves_every_caller_and_follows_memberships(spark, frame, database, customers):
+def test_one_group_view_serves_every_caller_and_follows_memberships(frame, database, customers):
     def seen_by(caller):
-        return sorted(row.country for row in access.read_as(spark, "by_group", caller).collect())
+        return sorted(row.country for row in access.read_as(database, "by_group", caller).collect())
 
     database.insert("grants", frame([("o'hara", "MEMBER", "GROUP", "ANALYST_FR")], GRANTS))
-    access.create_group_view(spark, "by_group", customers, database.qualified("grants"))
+    access.create_group_view(database, "by_group", customers, database.qualified("grants"))
     assert (seen_by("o'hara"), seen_by("stranger")) == (["FR"], [])
-    assert spark.table("by_group").isEmpty()
+    assert database.read("by_group").isEmpty()
     database.insert("grants", frame([("o'hara", "MEMBER", "GROUP", "ANALYST_USA")], GRANTS))
     assert seen_by("o'hara") == ["FR", "USA"]
 
 
 @pytest.mark.parametrize(
-    "salt, digest", [(None, lambda text: hashlib.sha1(text)), ("pepper", lambda text: hashlib.sha256(b"pepper" + text))]
+    "salt, digest", [(None, hashlib.sha1), ("SELECT 'pepper'", lambda text: hashlib.sha256(b"pepper" + text))]
 )
 def test_masking_follows_an_update_of_the_permissions(spark, frame, database, customers, salt, digest):
     def seen_by(caller):
-        return access.read_as(spark, "masked", caller).select("country", *access.PERSONAL_COLUMNS)
+        return access.read_as(database, "masked", caller).select("country", *access.PERSONAL_COLUMNS)
 
     permissions = VersionedTable(spark, database.path("permissions"))
     permissions.insert(frame([("kim", "FR", 1)], PERMISSIONS), add_columns=True)
     permissions.shallow_clone(database, "permissions")
-    access.create_masked_view(spark, "masked", customers, database.qualified("permissions"), salt)
+    access.create_masked_view(database, "masked", customers, database.qualified("permissions"), salt)
     assert_rows(seen_by("kim"), [("FR", digest(b"Ann").hexdigest(), None, digest(b"").hexdigest())])
     assert_rows(seen_by("stranger"), [])
 
@@ -55,6 +55,17 @@ def test_masking_follows_an_update_of_the_permissions(spark, frame, database, cu
     assert_rows(seen_by("kim"), [("USA", "Ann", None, "")])
 
 
+def test_another_session_reads_a_view_as_its_own_user_and_sees_a_change(spark, frame, database, customers):
+    other = spark.newSession()
+    user = other.sql("SELECT current_user()").first()[0]
+    database.insert("permissions", frame([(user, "FR", 0), ("kim", "FR", 0)], PERMISSIONS))
+    access.create_masked_view(database, "masked", customers, access.current_files(spark, database.path("permissions")))
+    assert_rows(other.table(database.qualified("masked")).select("country"), [("FR",)])
+    access.reassign_analyst(database, "permissions", user, "USA", is_masked=False)
+    assert_rows(other.table(database.qualified("masked")).select("country"), [("USA",)])
+    assert_rows(access.read_as(database, "masked", "kim").select("country"), [("FR",)])
+
+
 def searched(links, origins):
     for origin in origins:
         seen = {origin}

@@ -1,22 +1,26 @@
 """Row filters, masking and the audit of grants.
 
-The views show each caller what they are meant to see. They are no security boundary: whoever can read the files
-behind them, or set the caller, can see everything.
+The views are stored in the catalog, and show each caller, Spark's ``current_user()``, what they are meant to see. They
+are no security boundary: whoever can read the files behind them, or act as another caller, can see everything.
 
 Spark broadcasts a caller's groups or countries once it has measured them. Should it not, their ``REBALANCE`` hint lets
 it split the few, very large countries, as ``as_lookup`` explains.
 """
 
-import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.sql_text import identifier, string_literal
+from tillhouse.functions.sql_text import identifier
 from tillhouse.operators.distribution import balanced_join, broadcast_if_small
+from tillhouse.sources.catalog import Database
+from tillhouse.sources.storage import Folder
+from tillhouse.workspace import materialize
 
-CALLER = "system.session.caller"
 ANALYST_GROUP = "concat('ANALYST_', country)"
+OPEN_COLUMNS = ("id", "creation_date", "country", "gender", "age_group")
 PERSONAL_COLUMNS = ("customer_firstname", "customer_lastname", "customer_email")
 
 # What the owner of each type of object may do with it.
@@ -26,68 +30,83 @@ _PRIVILEGES = """
          ELSE array(action_type) END
 """
 
-_caller_lock = threading.Lock()
 
+def current_files(spark: SparkSession, path: str) -> str:
+    """SQL for the Parquet files that lie at a path whenever it is read.
+
+    A session remembers the files of a table that it has read by name, and would go on granting what was revoked.
+    """
+    return f"parquet.{identifier(Folder(spark, path).path)}"
 
-def _create_caller_view(spark: SparkSession, view: str, query: str) -> None:
-    """Name a query that mentions the session variable ``CALLER``, which is the session's user by default."""
-    with _caller_lock:
-        spark.sql(f"DECLARE OR REPLACE VARIABLE {CALLER} STRING DEFAULT current_user()")
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {identifier(view)} AS {query}")
 
+@contextmanager
+def acting_as(spark: SparkSession, caller: str) -> Iterator[None]:
+    """Make ``caller`` the ``current_user()`` of the queries that this thread runs, as a SQL gateway does at login."""
+    user = spark._jvm.org.apache.spark.sql.catalyst.CurrentUserContext.CURRENT_USER()
+    before = user.get()
+    user.set(caller)
+    try:
+        yield
+    finally:
+        user.set(before)
 
-def read_as(spark: SparkSession, view: str, caller: str) -> DataFrame:
-    """A secured view as ``caller`` sees it under the memberships and permissions of this moment."""
-    with _caller_lock:
-        spark.sql(f"SET VARIABLE {CALLER} = {string_literal(caller)}")
-        try:
-            return spark.table(identifier(view))
-        finally:
-            spark.sql(f"SET VARIABLE {CALLER} = DEFAULT")
 
+def read_as(database: Database, view: str, caller: str) -> DataFrame:
+    """What ``caller`` sees in a secured view at this moment. It is stored, since a later read would not be theirs."""
+    with acting_as(database.spark, caller):
+        return materialize(database.read(view), view)
 
-def create_group_view(spark: SparkSession, view: str, customers: str, grants: str) -> None:
-    """A view of the customers of those countries whose analyst group has the caller as a direct member."""
-    _create_caller_view(
-        spark,
+
+def create_group_view(database: Database, view: str, customers: str, grants: str) -> None:
+    """Store, if it is absent, a view of the customers whose country's analyst group has the caller as a member."""
+    database.create_view(
         view,
         f"""
         SELECT * FROM {customers}
         WHERE {ANALYST_GROUP} IN (
             SELECT /*+ REBALANCE */ DISTINCT object_key
-            FROM {grants} WHERE action_type = 'MEMBER' AND grantee = {CALLER}
+            FROM {grants} WHERE action_type = 'MEMBER' AND grantee = current_user()
         )
         """,
     )
 
 
 def create_masked_view(
-    spark: SparkSession, view: str, customers: str, permissions: str, salt: str | None = None
+    database: Database, view: str, customers: str, permissions: str, salt: str | None = None
 ) -> None:
-    """A view of the customers of the caller's permitted countries, without addresses.
+    """Store, if it is absent, a view of the customers of the caller's permitted countries, without addresses.
 
     Names and emails become digests if any of the caller's permissions for the country asks for it. The digest is
-    SHA-1, which anyone can match against a guessed name; with a secret ``salt`` it is salted SHA-256.
+    SHA-1, which anyone can match against a guessed name. With ``salt``, the SQL for a secret, it is salted SHA-256;
+    let that be a subquery, since the text of a view is open to its readers.
     """
 
     def masked(name: str) -> str:
-        digest = f"sha1({name})" if salt is None else f"sha2(concat({string_literal(salt)}, {name}), 256)"
+        digest = f"sha1({name})" if salt is None else f"sha2(concat(({salt}), {name}), 256)"
         return f"if(is_masked, {digest}, {name}) AS {name}"
 
-    _create_caller_view(
-        spark,
+    database.create_view(
         view,
         f"""
-        SELECT id, creation_date, country, gender, age_group, {", ".join(map(masked, PERSONAL_COLUMNS))}
+        SELECT {", ".join([*OPEN_COLUMNS, *map(masked, PERSONAL_COLUMNS)])}
         FROM {customers}
         JOIN (
             SELECT /*+ REBALANCE */ country_filter AS country, bool_or(gdpr_filter <=> 1) AS is_masked
-            FROM {permissions} WHERE analyst_email = {CALLER} GROUP BY country_filter
+            FROM {permissions} WHERE analyst_email = current_user() GROUP BY country_filter
         ) USING (country)
         """,
     )
 
 
+def reassign_analyst(database: Database, permissions: str, analyst: str, country: str, is_masked: bool) -> None:
+    """Point all of an analyst's rows in a stored permission table at one country. No row is added."""
+    is_theirs = F.col("analyst_email") == analyst
+    settings = {"country_filter": country, "gdpr_filter": int(is_masked)}
+    updates = {name: F.when(is_theirs, value).otherwise(F.col(name)) for name, value in settings.items()}
+    updated = materialize(database.read(permissions).withColumns(updates), permissions)
+    database.insert(permissions, updated, overwrite=True)
+
+
 def memberships(grants: DataFrame) -> DataFrame:
     """The distinct pairs of ``group_name`` and direct ``member``."""
     listed = grants.where("action_type = 'MEMBER' AND grantee IS NOT NULL")
@@ -132,3 +151,11 @@ def privileges_held(grants: DataFrame) -> DataFrame:
         .groupBy("principal", *held)
         .agg(F.bool_or("direct").alias("direct"))
     )
+
+
+def table_users(grants: DataFrame) -> DataFrame:
+    """Each ``person`` who reads, writes or ``owns`` a ``table``, in person or through a group. People have an @."""
+    is_use = "object_type = 'TABLE' AND action_type IN ('SELECT', 'MODIFY', 'OWN')"
+    held = privileges_held(grants.where(f"action_type = 'MEMBER' OR {is_use}")).where(F.col("principal").contains("@"))
+    per_table = held.groupBy(F.col("object_key").alias("table"), F.col("principal").alias("person"))
+    return per_table.agg(F.bool_or(F.col("privilege") == "OWN").alias("owns"))

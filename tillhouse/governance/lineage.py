@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.documents import array_at, text_at, with_document
 from tillhouse.functions.times import as_utc
+from tillhouse.operators.distribution import balanced_join
 from tillhouse.operators.graph import reachable
 from tillhouse.sources.tables import literal_rows
 from tillhouse.workspace import materialize
@@ -62,6 +63,19 @@ def table_impact(links: DataFrame, visible: DataFrame) -> DataFrame:
     )
 
 
+def affected_people(links: DataFrame, users: DataFrame) -> DataFrame:
+    """Per table and person: how many tables downstream of it the person uses and owns, and how near the nearest is.
+
+    A table that many feed and many use is split over several tasks.
+    """
+    links = materialize(links.dropna().distinct(), "links")
+    downstream = reachable(links, links.select(F.col("source").alias("origin")).distinct())
+    uses = balanced_join(downstream.toDF("dataset", "table", "hops"), materialize(users, "users"), "table")
+    return uses.groupBy("dataset", "person").agg(
+        F.count("*").alias("used_tables"), F.count_if("owns").alias("owned_tables"), F.min("hops").alias("nearest_hops")
+    )
+
+
 def derived_columns(links: DataFrame, sensitive: Sequence[str]) -> DataFrame:
     """Every column that is made, in any number of steps, from one of the ``sensitive`` columns."""
     origins = literal_rows(links.sparkSession, [(name,) for name in sensitive], "origin string")

@@ -2,26 +2,27 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.governance import access, lineage
+from tillhouse.session import prepare_session, run_together
+from tillhouse.sources.catalog import Database
 from tillhouse.sources.history import Stamp
 from tillhouse.sources.tables import export, literal_rows, load_table
 from tillhouse.sources.versioned import VersionedTable
-from tillhouse.workspace import new_folder, unique_name
+from tillhouse.workspace import new_folder
 
 DEFAULT_CALLER = "ilvo.tamsk@corp.example"
 LINEAGE_TIME = datetime(2025, 4, 1)
 SENSITIVE_COLUMNS = tuple(f"core.customers.{name}" for name in access.PERSONAL_COLUMNS)
 
 
-def _named(spark: SparkSession, data_dir: str, table: str) -> str:
-    """Give an input table a name by which a view can refer to it."""
-    name = unique_name(table)
-    load_table(spark, data_dir, table).createTempView(name)
-    return name
+def _inputs(spark: SparkSession, data_dir: str, *tables: str) -> list[str]:
+    """SQL by which a stored view can refer to each of some input tables."""
+    return [access.current_files(prepare_session(spark), f"{data_dir}/{table}.parquet") for table in tables]
 
 
 def analyst_permissions_sync(
@@ -47,18 +48,49 @@ def analyst_permissions_sync(
 
 def customers_group_view(spark: SparkSession, data_dir: str, caller: str = DEFAULT_CALLER) -> DataFrame:
     """Return the customers that the caller may see as a member of their country's analyst group."""
-    customers = _named(spark, data_dir, "customer_profiles")
-    grants = _named(spark, data_dir, "access_grants")
-    access.create_group_view(spark, "customers_by_group", customers, grants)
-    return access.read_as(spark, "customers_by_group", caller).drop("export_no")
+    database = Database.fresh(spark, "secured")
+    customers, grants = _inputs(spark, data_dir, "customer_profiles", "access_grants")
+    access.create_group_view(database, "customers_by_group", customers, grants)
+    return access.read_as(database, "customers_by_group", caller).drop("export_no")
 
 
 def customers_masked_view(spark: SparkSession, data_dir: str, caller: str = DEFAULT_CALLER) -> DataFrame:
     """Return the customers of the caller's permitted countries, with names and emails hidden where that is required."""
-    customers = _named(spark, data_dir, "customer_profiles")
-    permissions = _named(spark, data_dir, "analyst_permissions")
-    access.create_masked_view(spark, "customers_masked", customers, permissions)
-    return access.read_as(spark, "customers_masked", caller)
+    database = Database.fresh(spark, "secured")
+    customers, permissions = _inputs(spark, data_dir, "customer_profiles", "analyst_permissions")
+    access.create_masked_view(database, "customers_masked", customers, permissions)
+    return access.read_as(database, "customers_masked", caller)
+
+
+def secured_views_publish(
+    spark: SparkSession, data_dir: str, database: Database | None = None, caller: str = DEFAULT_CALLER
+) -> DataFrame:
+    """Publish both secured views, and return what a caller sees in a session of their own, before and after a move.
+
+    The caller is moved to a masked view of the USA. Their session only looks the views up by name, and sees the new
+    permissions at once.
+    """
+    database = database or Database.fresh(spark, "secured")
+    tables = ("customer_profiles", "access_grants", "analyst_permissions")
+    loads = [partial(database.insert, table, load_table(spark, data_dir, table), overwrite=True) for table in tables]
+    run_together(spark, loads)
+    customers, grants, permissions = (access.current_files(spark, database.path(table)) for table in tables)
+    access.create_group_view(database, "customers_by_group", customers, grants)
+    access.create_masked_view(database, "customers_masked", customers, permissions)
+
+    callers_session = prepare_session(spark.newSession())
+    readings = new_folder(spark, "readings")
+
+    def record(reading: str, view: str) -> None:
+        with access.acting_as(callers_session, caller):
+            seen = callers_session.table(database.qualified(view)).withColumn("reading", F.lit(reading))
+            seen.select("reading", *access.OPEN_COLUMNS, *access.PERSONAL_COLUMNS).write.parquet(readings, "append")
+
+    record("group", "customers_by_group")
+    record("before", "customers_masked")
+    access.reassign_analyst(database, "analyst_permissions", caller, "USA", is_masked=True)
+    record("after", "customers_masked")
+    return spark.read.parquet(readings)
 
 
 def customer_group_flags(spark: SparkSession, data_dir: str, caller: str = DEFAULT_CALLER) -> DataFrame:
@@ -86,6 +118,16 @@ def table_lineage_impact(
     return lineage.table_impact(lineage.table_links(definitions), visible)
 
 
+def change_impact_people(spark: SparkSession, data_dir: str, now: datetime = LINEAGE_TIME) -> DataFrame:
+    """List whom to warn before a table is changed: everyone who reads, writes or owns a table made from it.
+
+    Links come from the flow definitions of the last 30 days, and are followed to any distance.
+    """
+    definitions = lineage.recent_definitions(load_table(spark, data_dir, "flow_events"), now)
+    users = access.table_users(load_table(spark, data_dir, "access_grants"))
+    return lineage.affected_people(lineage.table_links(definitions), users)
+
+
 def sensitive_column_lineage(
     spark: SparkSession, data_dir: str, sensitive: Sequence[str] = SENSITIVE_COLUMNS, now: datetime = LINEAGE_TIME
 ) -> DataFrame:

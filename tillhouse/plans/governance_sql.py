@@ -11,6 +11,13 @@ _DEFINITIONS = f"""
         WHERE event_ts >= TIMESTAMP '2025-03-02' AND event_ts < TIMESTAMP '2025-04-01'
     )"""
 
+_TABLE_LINKS = f"""{_DEFINITIONS},
+    links AS (
+        SELECT unnest({texts("doc", "$.flow_definition.input_datasets")}) AS source,
+               doc ->> '$.flow_definition.output_dataset' AS target
+        FROM definitions
+    )"""
+
 
 def _paths_from(origins: str) -> str:
     return f"""
@@ -53,6 +60,17 @@ CUSTOMERS_MASKED_VIEW = f"""
     FROM seen
 """
 
+SECURED_VIEWS_PUBLISH = f"""
+    SELECT 'before' AS reading, * FROM ({CUSTOMERS_MASKED_VIEW})
+    UNION ALL BY NAME
+    SELECT 'group' AS reading, * EXCLUDE (address) FROM ({CUSTOMERS_GROUP_VIEW})
+    UNION ALL
+    SELECT 'after', id, creation_date, country, gender, age_group,
+           sha1(customer_firstname), sha1(customer_lastname), sha1(customer_email)
+    FROM customer_profiles
+    WHERE country = 'USA' AND '{DEFAULT_CALLER}' IN (SELECT analyst_email FROM analyst_permissions)
+"""
+
 CUSTOMER_GROUP_FLAGS = f"""
     SELECT id, country, customer_firstname, 'ANALYST_' || country AS group_name,
            coalesce('ANALYST_' || country IN ({_CALLER_GROUPS}), false) AS is_member
@@ -79,12 +97,7 @@ EFFECTIVE_GRANTS = """
 """
 
 TABLE_LINEAGE_IMPACT = f"""
-    WITH RECURSIVE {_DEFINITIONS},
-    links AS (
-        SELECT unnest({texts("doc", "$.flow_definition.input_datasets")}) AS source,
-               doc ->> '$.flow_definition.output_dataset' AS target
-        FROM definitions
-    ),
+    WITH RECURSIVE {_TABLE_LINKS},
     visible AS (
         SELECT object_key FROM access_grants
         WHERE object_type = 'TABLE' AND action_type IN ('SELECT', 'OWN')
@@ -99,6 +112,16 @@ TABLE_LINEAGE_IMPACT = f"""
     WHERE hops > 0 AND dataset IN (FROM visible)
 """
 
+CHANGE_IMPACT_PEOPLE = f"""
+    WITH RECURSIVE {_TABLE_LINKS},
+    {_paths_from("SELECT source AS origin FROM links WHERE source IS NOT NULL")}
+    SELECT origin AS dataset, principal AS person, count(DISTINCT node) AS used_tables,
+           count(DISTINCT node) FILTER (privilege = 'OWN') AS owned_tables, min(hops) AS nearest_hops
+    FROM paths JOIN ({EFFECTIVE_GRANTS}) ON object_key = node
+    WHERE hops > 0 AND object_type = 'TABLE' AND privilege IN ('SELECT', 'MODIFY', 'OWN') AND principal LIKE '%@%'
+    GROUP BY ALL
+"""
+
 SENSITIVE_COLUMN_LINEAGE = f"""
     WITH RECURSIVE {_DEFINITIONS},
     links AS (
