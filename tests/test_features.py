@@ -87,6 +87,24 @@ def test_saved_preprocessing_applies_to_new_rows_by_name(frame):
         fitted.vector(new.drop("flat"))
 
 
+def test_many_categories_give_sparse_vectors_equal_to_the_dense(spark):
+    training = spark.range(12_000).selectExpr("nullif(string(id), '0') AS kind", "id AS x")
+    fitted = Preprocessor.fit(training, ["x"], ["kind"])
+    new = spark.range(3).selectExpr("array(NULL, '77', 'unseen')[int(id)] AS kind", "id AS x")
+    for sparse, dense in fitted.with_sparse_vector(new, "vector").select("vector", fitted.vector(new)).collect():
+        assert len(sparse.values) <= 2 and sparse.toArray().tolist() == dense
+    with pytest.raises(ValueError, match="max_categories"):
+        Preprocessor.fit(training, [], ["kind"], max_categories=10)
+
+
+def test_the_stored_training_set_has_every_sample_and_no_key(spark, small_tables, database):
+    shown = features.training_set_lookup(spark, small_tables, database).drop("customer_id", "found")
+    stored = database.read("training_set")
+    assert {"customer_id", "quality"}.isdisjoint(stored.columns)
+    assert_rows(stored.select(shown.columns), rows_of(shown))
+    assert database.properties("training_set")["categorical"] == "variety"
+
+
 def test_metrics_match_a_count_of_all_pairs(frame):
     chance = random.Random(3)
     scores = [round(chance.uniform(0.01, 0.99), chance.choice([1, 4])) * 0.98 + 0.01 for _ in range(400)]

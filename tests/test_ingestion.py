@@ -74,7 +74,7 @@ def test_deep_and_oddly_named_documents_are_stored_whole(frame, database):
     lines = frame([(json.dumps(document),) for document in documents], "line string")
     stored = database.save("documents", read_inferred(lines))
     assert_rows(describe_paths(stored), paths_in(documents))
-    assert_rows(stored.selectExpr("mixed", "cases[1].A_2"), [("1", "x"), ('{"k":[true]}', None)])
+    assert_rows(stored.selectExpr("mixed", "cases[1].A_3"), [("1", "x"), ('{"k":[true]}', None)])
     with pytest.raises(ValueError, match="max_paths"):
         infer_structure(lines, max_paths=3)
 

@@ -2,6 +2,7 @@
 
 import math
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, rows_of
+from tillhouse.ml.composition import unit_costs_from
 from tillhouse.ml.explanation import dependence_data, explain_forest
 from tillhouse.ml.models import Classifier
 from tillhouse.ml.oranges import KEY, MEASUREMENTS, Study, publish_scores, with_derived_features
@@ -38,20 +40,36 @@ def samples(medium_tables):
 @pytest.fixture(scope="module")
 def started_jobs(request, spark, medium_tables):
     """The jobs that the selected tests ask for, trained several at a time."""
+
+    def run(job):
+        database = Database.fresh(spark, "models")
+        return job(spark, medium_tables, database).toPandas(), database
+
     calls = [getattr(item, "callspec", None) for item in request.session.items if item.module is request.module]
-    jobs = [call.params["result"] for call in calls if call and "result" in call.params]
+    jobs = [call.params["job_run"] for call in calls if call and "job_run" in call.params]
     pool = ThreadPoolExecutor(3)
-    yield {job: pool.submit(lambda job: job(spark, medium_tables).toPandas(), job) for job in jobs}
+    yield {job: pool.submit(run, job) for job in jobs}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def result(request, started_jobs):
+def job_run(request, started_jobs):
     return started_jobs[request.param].result()
 
 
+@pytest.fixture
+def result(job_run):
+    return job_run[0]
+
+
+@pytest.fixture
+def stored(job_run):
+    """The database that the job wrote to."""
+    return job_run[1]
+
+
 def result_of(*jobs):
-    return pytest.mark.parametrize("result", jobs, indirect=True, ids=lambda job: job.__name__)
+    return pytest.mark.parametrize("job_run", jobs, indirect=True, ids=lambda job: job.__name__)
 
 
 def held_out_auc(scored, samples, column="probability"):
@@ -76,14 +94,17 @@ def test_tuning_marks_the_best_of_five_different_trials(result, samples):
     aucs = [held_out_auc(trial, samples) for _, trial in result.groupby("trial")]
     assert len(result[list(models.BOOSTING_RANGES)].drop_duplicates()) == len(aucs) == 5
     assert set(result[result.is_best].trial) == {np.argmax(aucs)}
-    assert 0.78 < max(aucs) < 0.95
+    assert 0.78 < max(aucs) < 0.95 and result.n_estimators.min() >= 100
 
 
 @result_of(models.auto_model_selection)
-def test_selection_ranks_all_families(result, samples):
+def test_selection_ranks_all_families(result, stored, samples):
     aucs = [held_out_auc(family, samples) for _, family in result.groupby("rank")]
-    assert set(result.family) == set(models.CANDIDATES)
+    assert set(result.family) == set(models.FAMILY_RANGES)
     assert aucs == sorted(aucs, reverse=True) and 0.78 < aucs[0] < 0.95
+    board = stored.read("leaderboard").toPandas().sort_values("rank")
+    assert len(board) >= 16 and board.val_roc_auc.is_monotonic_decreasing
+    assert np.allclose(board.drop_duplicates("family").val_roc_auc, aucs)
 
 
 @result_of(models.model_promote_and_score)
@@ -107,7 +128,7 @@ def test_stream_scores_every_sample_once_and_as_in_batch(result, samples, study)
 
 
 @result_of(models.feature_attributions)
-def test_attributions_add_up_and_find_what_matters(result, samples):
+def test_attributions_add_up_and_find_what_matters(result, stored, samples):
     per_sample = result.groupby(KEY).agg({"attribution": "sum", "probability": "first", "base_value": "first"})
     assert len(result) == 13 * samples.held_out.sum()
     assert np.allclose(per_sample.base_value + per_sample.attribution, per_sample.probability, rtol=0, atol=1e-9)
@@ -115,17 +136,37 @@ def test_attributions_add_up_and_find_what_matters(result, samples):
     assert result.attribution.abs().groupby(result.feature_rank).mean().is_monotonic_decreasing
     vitamin_c = result[result.feature == "vitamin_c"].set_index(KEY)
     assert vitamin_c.feature_rank.max() <= 3 and vitamin_c.attribution.corr(samples.vitamin_c) > 0.5
+    second = result[result.feature_rank == 2][[KEY, "feature", "attribution"]]
+    assert_rows(stored.read("second_feature_dependence").drop("value"), second.itertuples(index=False))
 
 
 @result_of(models.cheapest_good_composition)
-def test_recipes_are_good_and_cheaper_than_the_oranges_they_start_from(result, samples):
-    prices = pd.Series(models.EXAMPLE_UNIT_COSTS)
-    origins = samples.loc[result.from_customer_id]
+def test_recipes_are_good_and_cheaper_than_the_oranges_they_start_from(spark, medium_tables, result, samples):
+    prices = pd.Series(unit_costs_from(load_table(spark, medium_tables, "compound_prices")))
+    origins = samples.loc[result.from_customer_id, list(MEASUREMENTS)].astype(float)
+    unpriced = [name for name in MEASUREMENTS if name not in prices]
     assert len(result) >= 4 and result.variety.is_unique and (result.probability >= 0.7).all()
     assert np.allclose(result.cost, result[prices.index] @ prices)
     assert np.allclose(result.sample_cost, origins[prices.index] @ prices)
     assert (result.cost < result.sample_cost).all() and (result[list(MEASUREMENTS)] > 0).all(axis=None)
-    assert np.allclose(result[["ph", "density"]], origins[["ph", "density"]])
+    assert unpriced and np.allclose(result[unpriced], origins[unpriced])
+
+
+def test_a_compound_costs_the_median_of_its_valid_quotes(frame):
+    quotes = [("ph", "a", 1.0), ("ph", "a", 1.0), (" PH", "b", 3.0), ("ph", "c", -1.0), ("ph", "d", math.nan)]
+    quotes += [("pectin", "a", 1.0), (None, "a", 1.0), ("density", "a", None)]
+    assert unit_costs_from(frame(quotes, "compound string, supplier string, unit_price double")) == {"ph": 2.0}
+
+
+def test_tied_runs_still_become_two_different_versions(spark, small_tables, database, tmp_path):
+    is_good = F.col(KEY) % 3 == 0
+    separable = {"quality": F.when(is_good, "Good"), "vitamin_c": 100.0 * is_good.cast("int")}
+    samples = load_table(spark, small_tables, "orange_samples").withColumns(separable)
+    samples.write.parquet(f"{tmp_path}/orange_samples.parquet")
+    models.model_promote_and_score(spark, str(tmp_path), database)
+    events = RunLog(spark, database.path("runs")).events()
+    assert_rows(summarize_runs(events, [], ["val_roc_auc"]).select("val_roc_auc"), [(1.0,), (1.0,)])
+    assert current_stages(events).select("run_id").distinct().count() == 2
 
 
 @pytest.fixture(scope="module")
@@ -175,7 +216,22 @@ def test_trials_are_logged_as_children_with_their_losses(trainer):
 
 
 def test_a_spent_budget_still_runs_the_first_candidate(trainer):
-    assert [run.classifier.family for run in trainer.compare({"tree": [{}, {}], "forest": [{}]}, 0)] == ["tree"]
+    ranges = {"max_depth": (2, 3)}
+    assert [run.classifier.family for run in trainer.compare({"tree": ranges, "forest": ranges}, 0)] == ["tree"]
+
+
+def test_ranges_are_checked_before_any_run_starts(trainer):
+    events = trainer.log.events().count()
+    with pytest.raises(ValueError, match="max_depth .* up to 30"):
+        trainer.search("boosted", {"max_depth": (4, 100)}, trials=5)
+    assert trainer.log.events().count() == events
+
+
+def test_a_model_does_not_depend_on_how_its_rows_were_partitioned(study, small_forest):
+    with replace(study, training=study.training.repartition(7)).trainer() as other:
+        again = other.train("forest", small_forest.settings)
+    scores = [run.score(study.validation).select(KEY, "probability") for run in (again, small_forest)]
+    assert_rows(scores[0], rows_of(scores[1]))
 
 
 def test_a_few_trials_cover_every_range():

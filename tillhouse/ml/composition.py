@@ -5,14 +5,27 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import finite
 from tillhouse.functions.sharing import with_shared_column
 from tillhouse.ml.models import Classifier
 from tillhouse.ml.oranges import KEY, MEASUREMENTS, with_clean_measurements, with_derived_features
+from tillhouse.session import shuffle_partitions
 from tillhouse.workspace import materialize
 
 FLOOR_QUANTILE = 0.01
 
 
+def unit_costs_from(quotes: DataFrame) -> dict[str, float]:
+    """The median price quoted for each measurement, however its name is cased or padded.
+
+    A quote entered twice counts once. Prices that are missing, not finite or negative are ignored.
+    """
+    compound = F.lower(F.trim("compound")).alias("compound")
+    offers = quotes.where(compound.isin(*MEASUREMENTS) & (finite(F.col("unit_price")) >= 0))
+    per_compound = offers.select(compound, "supplier", "unit_price").distinct().groupBy("compound")
+    return dict(sorted(per_compound.agg(F.median("unit_price")).collect()))
+
+
 def cheapest_good_recipes(
     samples: DataFrame,
     classifier: Classifier,
@@ -28,6 +41,8 @@ def cheapest_good_recipes(
     that is still good. The floor is the compound's first percentile, since the model knows nothing of oranges beyond
     it. The result is a local optimum, never dearer than the cheapest such sample.
     """
+    if not unit_costs:
+        raise ValueError("No compound has a price")
     measured = with_clean_measurements(samples).select(KEY, "variety", *MEASUREMENTS)
     plausible = measured.where(" AND ".join(f"{name} > 0" for name in MEASUREMENTS))
     floors = plausible.agg(*[F.percentile_approx(name, FLOOR_QUANTILE).alias(name) for name in unit_costs]).first()
@@ -42,9 +57,8 @@ def cheapest_good_recipes(
     def cheapest(recipes: DataFrame, per: str) -> DataFrame:
         return recipes.groupBy(per).agg(F.min(F.struct(*recipes.columns)).alias("best")).select("best.*")
 
-    moves = F.array(
-        *[F.struct(F.lit(name).alias("compound"), F.lit(cut).alias("cut")) for name in unit_costs for cut in cuts]
-    )
+    steps = [("", 0.0), *((name, cut) for name in unit_costs for cut in cuts)]
+    moves = F.array(*[F.struct(F.lit(name).alias("compound"), F.lit(cut).alias("cut")) for name, cut in steps])
     lowered = {
         name: F.when(
             (F.col("compound") == name) & (F.col(name) > floors[name]),
@@ -54,9 +68,9 @@ def cheapest_good_recipes(
     }
     recipes = rated_good(plausible.withColumn("sample_cost", cost))
     for _ in range(passes):
-        current = materialize(recipes, "recipes")
-        variants = current.select("*", F.inline(moves)).withColumns(lowered)
-        recipes = cheapest(current.unionByName(rated_good(variants)), KEY)
+        # A recipe's variants stay in its partition, so only the recipes are shuffled.
+        current = materialize(recipes, "recipes").repartition(shuffle_partitions(samples.sparkSession), KEY)
+        recipes = cheapest(rated_good(current.select("*", F.inline(moves)).withColumns(lowered)), KEY)
     return cheapest(recipes, "variety").select(
         "variety", *MEASUREMENTS, "probability", "cost", F.col(KEY).alias("from_customer_id"), "sample_cost"
     )

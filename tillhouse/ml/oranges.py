@@ -96,7 +96,7 @@ class Study:
         """A trainer on the variety, the measurements and the derived features, but for one that is the target."""
         numeric = [name for name in (*MEASUREMENTS, *DERIVED_FEATURES) if name in self.training.columns]
         categorical = [name for name in CATEGORIES if name in self.training.columns]
-        return Trainer.on(self.log, self.training, self.validation, numeric, categorical)
+        return Trainer.on(self.log, self.training, self.validation, KEY, numeric, categorical)
 
     def train(self, family: str) -> TrainedRun:
         """Train one model of a family with its default settings."""

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import SparkSession
 
-MAX_NODES = 2_000_000
 POSITIVE_SHARE = "impurityStats[1] / rawCount"
 
 # Gauss-Legendre points and weights on [-1, 1], enough for MLlib's deepest trees, of 30 levels.
@@ -82,7 +81,7 @@ def _leaf_shapley_values(shares: np.ndarray, patterns: np.ndarray) -> np.ndarray
 
 
 def load_trees(spark: SparkSession, classifier_path: str, value: str = POSITIVE_SHARE) -> list[Tree]:
-    """The trees of a saved classifier, read from the Parquet table of nodes in which MLlib stores them."""
+    """The trees of a saved classifier, from MLlib's table of nodes. As arrays they are smaller than its own model."""
     stored = spark.read.parquet(f"{classifier_path}/model/data")
     stored = stored.selectExpr(["treeID", "nodeData.*"] if "treeID" in stored.columns else ["0 AS treeID", "*"])
     nodes = stored.selectExpr(
@@ -95,9 +94,7 @@ def load_trees(spark: SparkSession, classifier_path: str, value: str = POSITIVE_
         "rawCount AS weight",
         f"{value} AS value",
     )
-    table = nodes.limit(MAX_NODES + 1).toArrow().to_pandas()
-    if len(table) > MAX_NODES:
-        raise ValueError(f"The forest has over {MAX_NODES} nodes, too many to send to every task")
+    table = nodes.toArrow().to_pandas()
     return [
         Tree(**{name: tree[name].to_numpy() for name in table.columns[2:]})
         for _, tree in table.sort_values("id").groupby("treeID")
