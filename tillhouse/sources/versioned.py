@@ -80,6 +80,20 @@ def _removal_join(record: Version) -> tuple[str, str]:
     return hint, " AND ".join([f"added.{KEY_HASH} = removed.{KEY_HASH}", *same_id])
 
 
+def _live_rows(in_scope: DataFrame, record: Version, narrow: RowFilter) -> DataFrame:
+    """The rows that a version's changes leave, with their ids. The record's count of removals sizes the join.
+
+    ``narrow`` is applied before that join, so that it never handles rows that are not wanted.
+    """
+    rows = narrow(in_scope.where(F.col(CHANGE_TYPE).isin(*_ADDING)))
+    if record.removed_since_base:
+        hint, condition = _removal_join(record)
+        removed = in_scope.where(F.col(CHANGE_TYPE).isin(*_REMOVING))
+        removed = removed if hint == "broadcast" else narrow(removed)
+        rows = rows.alias("added").join(removed.alias("removed").hint(hint), F.expr(condition), "left_anti")
+    return rows.select(*map(column, record.names), *_ROW_ID)
+
+
 def _count_uniquely_keyed(rows: DataFrame, keys: Sequence[str]) -> int:
     """The number of rows; raises ``RepeatedKeyError`` if a key without a null occurs twice."""
     is_repeated = " AND ".join(["_rows > 1", *[f"{identifier(key)} IS NOT NULL" for key in keys]])
@@ -326,18 +340,7 @@ class VersionedTable:
         return in_scope.toDF(*record.names, *BOOKKEEPING)
 
     def _stored_rows(self, record: Version, narrow: RowFilter = lambda rows: rows) -> DataFrame:
-        """The rows of one version with their ids. The record knows how many were removed, which sizes the join.
-
-        ``narrow`` is applied before that join, so that it never handles rows that are not wanted.
-        """
-        in_scope = self._change_rows(record)
-        rows = narrow(in_scope.where(F.col(CHANGE_TYPE).isin(*_ADDING)))
-        if record.removed_since_base:
-            hint, condition = _removal_join(record)
-            removed = in_scope.where(F.col(CHANGE_TYPE).isin(*_REMOVING))
-            removed = removed if hint == "broadcast" else narrow(removed)
-            rows = rows.alias("added").join(removed.alias("removed").hint(hint), F.expr(condition), "left_anti")
-        return rows.select(*map(column, record.names), *_ROW_ID)
+        return _live_rows(self._change_rows(record), record, narrow)
 
     def _rows_with_keys(self, record: Version, source: DataFrame, source_rows: int, keys: Sequence[str]) -> DataFrame:
         """The stored rows that have a key of ``source``.
@@ -345,16 +348,17 @@ class VersionedTable:
         In a large table a scan of the keys alone first finds the versions that added such rows. Changes mostly
         concern recent rows, so the other columns of most versions are then never read.
         """
-        ever_added = replace(record, removed_since_base=0)
+        in_scope = self._change_rows(record)
+        ever_added = in_scope.where(F.col(CHANGE_TYPE).isin(*_ADDING))
         if record.buckets and record.keys == list(keys):
             has_key = bucket_filter(source, keys, source_rows, record.buckets)
         else:
-            has_key = key_filter(source, keys, source_rows)
+            has_key = key_filter(source, keys, source_rows, among=ever_added)
         if record.table_rows < LARGE_TABLE_ROWS:
-            return self._stored_rows(record, has_key)
-        versions = self._stored_rows(ever_added, has_key).agg(F.collect_set(_ADDED_IN)).first()[0]
+            return _live_rows(in_scope, record, has_key)
+        versions = has_key(ever_added).agg(F.collect_set(COMMIT_VERSION)).first()[0]
         is_relevant = F.col(COMMIT_VERSION).isin(versions) | F.col(CHANGE_TYPE).isin(*_REMOVING)
-        return self._stored_rows(record, lambda rows: has_key(rows.where(is_relevant)))
+        return _live_rows(in_scope, record, lambda rows: has_key(rows.where(is_relevant)))
 
     def _commit(self, head: Version, operation: str, changed: DataFrame | None, stamp: Stamp) -> Version:
         """Store ``changed`` as the version after ``head``, which already has the new version's columns."""
