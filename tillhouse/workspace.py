@@ -42,11 +42,13 @@ def materialize(rows: DataFrame, label: str = "step", options: Mapping[str, str]
     """Compute ``rows`` once into the shared folder and return a scan of the result.
 
     This cuts the lineage, survives lost executors and tells the optimizer the true size of the rows.
-    ``options`` go to the Parquet writer.
+    ``options`` go to the Parquet writer. The new folder is removed when the application ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
     rows.write.options(**options or {}).parquet(path)
+    written = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
     return spark.read.schema(rows.schema).parquet(path)
 
 
