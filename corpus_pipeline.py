@@ -25,11 +25,14 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language cannot be told: null texts, those without a letter, and ambiguous ones.
 
-    The languages are learned from the documents' own ``lang``. A document whose ``lang`` is null is judged like any
-    other, but if all are null no language is known and none stays. Repeated rows stay or go together.
+    The languages are learned from the documents' own ``lang``, or from the table ``documents`` if none of them has
+    one. A document whose ``lang`` is null is judged like any other. Repeated rows stay or go together.
     """
     prepare_session(spark)
-    judged = with_language(_wrapped(docs), train_language_code(docs))
+    model = train_language_code(docs)
+    if not model.languages:
+        model = train_language_code(load_table(spark, sf_dir, "documents"))
+    judged = with_language(_wrapped(docs), model)
     return judged.where((F.col("lang_pred") != UNDETERMINED) & ~F.col("ambiguous")).select("row.*")
 
 

@@ -45,6 +45,12 @@ def test_stage_by_stage(spark, frame, small_tables):
     assert_rows(STAGES[-1][1](spark, docs, small_tables).select("doc_id", "decoded_sha256"), digests)
 
 
+def test_unlabelled_documents_are_judged_by_the_languages_of_the_table(spark, small_tables):
+    documents = spark.read.parquet(f"{small_tables}/documents.parquet").where("n_chars > 200")
+    unlabelled = documents.selectExpr("doc_id", "text", "string(NULL) AS lang")
+    assert STAGES[0][1](spark, unlabelled, small_tables).count() == documents.count()
+
+
 def test_empty_tables(spark, small_tables, tmp_path):
     for name in ("documents", "benchmark"):
         schema = pq.read_schema(f"{small_tables}/{name}.parquet")
