@@ -33,6 +33,7 @@ def test_odd_characters_and_long_pieces(spark, documents_of, tokenizer_dir, rank
     alphabet = "aabest'  \n\t\r\x0b\x1c\x1f\x85\xa0 \u3000\u200b\ufeff12٣Ⅳ²é\u0301ß漢😀.!-\x00"
     texts = ["".join(draw.choices(alphabet, k=draw.randrange(60))) for _ in range(400)]
     texts += ["a" * 5001, "=" * 4096, " " * 3000, "".join(draw.choices("etaoin", k=6000)), "<|endoftext|> I'LL we'll"]
+    texts += ["ab" * 63 + "c" * extra for extra in range(4)]
     texts.append("".join(f"a{chr(code)}1{chr(code)} " for code in range(0x800)))
     ranks = read_ranks(spark, f"{tokenizer_dir}/{rank_file}")
     encoder = library_encoder(ranks)

@@ -2,13 +2,14 @@
 
 Each piece of a text has a segment tree over its byte positions. A leaf holds the rank of the pair that starts there,
 with the position in its low bits, so the root is the leftmost pair of the lowest rank. A merge changes three leaves,
-each in logarithmic time. Pieces of similar length are merged side by side, one row of an array each.
+each in logarithmic time. Short pieces of similar length are merged side by side, one row of an array each.
 """
 
 import base64
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from itertools import chain
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 NO_RANK = (1 << 31) - 1
 POSITION_BITS = 32
-MAX_REMEMBERED_PIECES = 400_000
+MAX_REMEMBERED_PIECES = 250_000
+LONG_PIECE_BYTES = 128
+POSITIONS_AT_ONCE = 1 << 16
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -89,19 +92,22 @@ class _Encoder:
         return [as_lists(np.frombuffer(b"".join(packed), "<i4"), [len(ids) // 4 for ids in packed])]
 
     def _learn(self, pieces: set[str]) -> None:
-        by_width = defaultdict(dict)
+        by_width = defaultdict(list)
         for piece in pieces:
             data = piece.encode()
             if data in self.ranks:
                 self.known[piece] = self.ranks[data].to_bytes(4, "little")
+            elif len(data) >= LONG_PIECE_BYTES:
+                self.known[piece] = np.fromiter(self._merge_alone(data), "<i4").tobytes()
             else:
-                by_width[max(2, 1 << len(data).bit_length())][piece] = data
-        for width, group in by_width.items():
-            tokens = self._merge(list(group.values()), width)
-            live = tokens != NO_RANK
-            packed = tokens[live].astype("<i4").tobytes()
-            ends = (4 * live.sum(axis=1).cumsum()).tolist()
-            self.known.update(zip(group, (packed[start:end] for start, end in zip([0, *ends], ends))))
+                by_width[max(2, 1 << len(data).bit_length())].append(piece)
+        for width, alike in by_width.items():
+            for group in batched(alike, POSITIONS_AT_ONCE // width):
+                tokens = self._merge([piece.encode() for piece in group], width)
+                live = tokens != NO_RANK
+                packed = tokens[live].astype("<i4").tobytes()
+                ends = (4 * live.sum(axis=1).cumsum()).tolist()
+                self.known.update(zip(group, (packed[start:end] for start, end in zip([0, *ends], ends))))
 
     def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left << POSITION_BITS | right
@@ -137,6 +143,49 @@ class _Encoder:
             trees.update(rows, before - row_starts, self._pair_ranks(tokens[before], ranks))
         return grid
 
+    def _merge_alone(self, piece: bytes) -> Iterator[int]:
+        """The tokens of one long piece. With a single row, plain lists are ten times as fast as arrays."""
+        width = 1 << len(piece).bit_length()
+        following, preceding = list(range(1, width + 2)), list(range(-1, width))
+
+        def pair_rank(start: int) -> int:
+            middle = following[start]
+            return self.ranks.get(piece[start : following[middle]], NO_RANK) if middle < len(piece) else NO_RANK
+
+        def update(position: int, rank: int) -> None:
+            node = width + position
+            tree[node] = rank << POSITION_BITS | position
+            while node > 1 and tree[node >> 1] != (lowest := min(tree[node], tree[node ^ 1])):
+                node >>= 1
+                tree[node] = lowest
+
+        tree = _MinimumTrees(np.array([list(map(pair_rank, range(width)))])).nodes.tolist()
+        while tree[1] >> POSITION_BITS != NO_RANK:
+            kept = tree[1] % (1 << POSITION_BITS)
+            absorbed = following[kept]
+            after = following[absorbed]
+            following[kept], preceding[after] = after, kept
+            update(absorbed, NO_RANK)
+            update(kept, pair_rank(kept))
+            if kept:
+                update(preceding[kept], pair_rank(preceding[kept]))
+        start = 0
+        while start < len(piece):
+            yield self.ranks[piece[start : following[start]]]
+            start = following[start]
+
+
+def _token_table(ranks: Mapping[bytes, int]) -> pa.Array:
+    tokens = {rank: token for token, rank in ranks.items()}
+    return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
+
+
+def _decoded(table: pa.Array, lists: pa.Array) -> list[pa.Array]:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    pieces = table.take(pa.array(ids, mask=(ids < 0) | (ids >= len(table))))
+    decoded = pc.binary_join(as_lists(pieces, lists.value_lengths().fill_null(0).to_numpy()), b"")
+    return [pc.if_else(lists.is_valid(), decoded, None)]
+
 
 def encode(
     documents: DataFrame, ranks: Mapping[bytes, int], text: str = "text", pattern: str = SPLIT_PATTERN
@@ -155,13 +204,18 @@ def decode(rows: DataFrame, ranks: Mapping[bytes, int], token_ids: str = "token_
 
     An empty list gives no bytes. A null list gives null, as does one that holds a null or an id without a token.
     """
-    tokens = {rank: token for token, rank in ranks.items()}
-    table = pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
+    ids = column(token_ids).cast("array<int>")
+    return with_computed_columns(rows, "decoded binary", partial(_decoded, _token_table(ranks)), ids)
+
+
+def round_trip(
+    documents: DataFrame, ranks: Mapping[bytes, int], text: str = "text", pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker per task instead of two."""
+    encoder, table = _Encoder(ranks, pattern), _token_table(ranks)
 
-    def joined(lists: pa.Array) -> list[pa.Array]:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        pieces = table.take(pa.array(ids, mask=(ids < 0) | (ids >= len(table))))
-        decoded = pc.binary_join(as_lists(pieces, lists.value_lengths().fill_null(0).to_numpy()), b"")
-        return [pc.if_else(lists.is_valid(), decoded, None)]
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        encoded = encoder(texts)
+        return encoded + _decoded(table, *encoded)
 
-    return with_computed_columns(rows, "decoded binary", joined, column(token_ids).cast("array<int>"))
+    return with_computed_columns(documents, "token_ids array<int>, decoded binary", there_and_back, utf8(text))

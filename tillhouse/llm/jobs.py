@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import utf8
-from tillhouse.llm.byte_pairs import decode, encode, read_ranks
+from tillhouse.llm.byte_pairs import read_ranks, round_trip
 from tillhouse.llm.decontamination import with_contamination
 from tillhouse.llm.interpolation import interpolated_scores
 from tillhouse.llm.languages import train_language_code, with_language
@@ -96,7 +96,7 @@ def tokenized(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     The ranks are read from ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
     """
     ranks = read_ranks(documents.sparkSession, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{RANK_FILE}")
-    return decode(encode(documents, ranks), ranks).select(
+    return round_trip(documents, ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
