@@ -2,7 +2,7 @@
 
 Patterns propose spans, and regex, gazetteer and context labelers vote on each. Spark counts how often each
 combination of votes and features occurs in the whole corpus. From those counts, a few thousand at most,
-expectation-maximisation estimates how reliable each labeler is, and its verdicts train a logistic span classifier.
+expectation-maximisation estimates how reliable each labeler is, and its soft labels train a logistic span classifier.
 The classifier goes back into Spark as an expression.
 """
 
@@ -136,14 +136,14 @@ def estimate_reliability(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _fit(evidence: np.ndarray, counts: np.ndarray) -> SpanClassifier:
-    """Logistic regression on the label model's verdicts, drawn towards that model where the corpus says little."""
+    """Logistic regression on the label model's soft labels, drawn towards that model where the corpus says little."""
     votes = evidence[:, : len(PRIOR_RELIABILITY)]
     reliability = estimate_reliability(votes, counts)
-    verdicts = _sigmoid(votes @ _log_odds(reliability))
+    soft_labels = _sigmoid(votes @ _log_odds(reliability))
     weights = start = np.pad(_log_odds(reliability), (0, evidence.shape[1] - votes.shape[1]))
     curvature_bound = (evidence.T * counts) @ evidence / 4 + RIDGE * np.eye(len(start))
     for _ in range(NEWTON_ROUNDS):
-        gradient = evidence.T @ (counts * (_sigmoid(evidence @ weights) - verdicts)) + RIDGE * (weights - start)
+        gradient = evidence.T @ (counts * (_sigmoid(evidence @ weights) - soft_labels)) + RIDGE * (weights - start)
         weights = weights - np.linalg.solve(curvature_bound, gradient)
     return SpanClassifier(dict(zip(PRIOR_RELIABILITY, reliability.tolist())), tuple(weights.tolist()))
 
