@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_rows, rows_of
 from tillhouse.ml.composition import unit_costs_from
 from tillhouse.ml.explanation import dependence_data, explain_forest
-from tillhouse.ml.models import Classifier
+from tillhouse.ml.models import Classifier, check_ranges
 from tillhouse.ml.oranges import KEY, MEASUREMENTS, Study, publish_scores, with_derived_features
 from tillhouse.ml.run_log import RunLog
 from tillhouse.ml.run_reports import current_stages, extreme_runs, summarize_runs
@@ -24,6 +24,15 @@ from tillhouse.plans import models
 from tillhouse.sources.catalog import Database
 from tillhouse.sources.tables import load_table
 
+# Boosting starts a Spark job for every level of every tree, so the searches are tested with few trees.
+FEW_TREES = {"n_estimators": (10, 20), "max_depth": (4, 6), "learning_rate": (0.1, 0.6)}
+SHORT_SEARCHES = {
+    models.boosted_trees_tuning: {"ranges": models.BOOSTING_RANGES | FEW_TREES},
+    models.auto_model_selection: {
+        "families": models.FAMILY_RANGES | {"boosted": FEW_TREES, "forest": {"n_estimators": (10, 30)}}
+    },
+}
+
 
 def roc_auc(labels, scores):
     ranks = pd.Series(np.asarray(scores)).rank()
@@ -43,7 +52,7 @@ def started_jobs(request, spark, medium_tables):
 
     def run(job):
         database = Database.fresh(spark, "models")
-        return job(spark, medium_tables, database).toPandas(), database
+        return job(spark, medium_tables, database, **SHORT_SEARCHES.get(job, {})).toPandas(), database
 
     calls = [getattr(item, "callspec", None) for item in request.session.items if item.module is request.module]
     jobs = [call.params["job_run"] for call in calls if call and "job_run" in call.params]
@@ -94,7 +103,7 @@ def test_tuning_marks_the_best_of_five_different_trials(result, samples):
     aucs = [held_out_auc(trial, samples) for _, trial in result.groupby("trial")]
     assert len(result[list(models.BOOSTING_RANGES)].drop_duplicates()) == len(aucs) == 5
     assert set(result[result.is_best].trial) == {np.argmax(aucs)}
-    assert 0.78 < max(aucs) < 0.95 and result.n_estimators.min() >= 100
+    assert 0.78 < max(aucs) < 0.95
 
 
 @result_of(models.auto_model_selection)
@@ -234,6 +243,12 @@ def test_a_model_does_not_depend_on_how_its_rows_were_partitioned(study, small_f
     assert_rows(scores[0], rows_of(scores[1]))
 
 
+def test_default_ranges_can_be_fitted_and_tune_at_least_a_hundred_trees():
+    for ranges in (models.BOOSTING_RANGES, *models.FAMILY_RANGES.values()):
+        check_ranges(ranges)
+    assert all(trial["n_estimators"] >= 100 for trial in spread_settings(models.BOOSTING_RANGES, 5, seed=1))
+
+
 def test_a_few_trials_cover_every_range():
     trials = spread_settings({"depth": (4, 8), "rate": (0.0, 1.0)}, 5, seed=1)
     assert sorted(trial["depth"] for trial in trials) == [4, 5, 6, 7, 8]
