@@ -61,7 +61,9 @@ def merge_exports(
 
     It pauses after each. ``renamed_from`` gives, by version, the columns that have another name from then on.
     """
-    for export_no, rows in each_delivery(exports.where(~exports["export_no"].isin(table.versions())), "export_no"):
+    last = table.record().version
+    pending = exports if last is None else exports.where(exports["export_no"] > last)
+    for export_no, rows in each_delivery(pending, "export_no"):
         due = [renames for version, renames in (renamed_from or {}).items() if version <= export_no]
         names = {old: new for renames in due for old, new in renames.items()}
         yield table.merge(

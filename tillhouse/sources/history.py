@@ -144,34 +144,49 @@ class Version:
         )
 
 
-class History:
-    """The records in one folder. Writing a record is what makes its version exist."""
+class History(Sequence[Version]):
+    """The records in one folder, oldest first. Writing a record is what makes its version exist.
+
+    Their files are numbered without gaps, so the last is found by a few probes and the folder is never listed.
+    """
 
     def __init__(self, folder: Folder):
         self._folder = folder.create()
+        self._known = 0
+
+    def __len__(self) -> int:
+        length, step = self._known, 1
+        while step:
+            if self._folder.has(f"{length + step - 1}.json"):
+                length, step = length + step, 2 * step
+            else:
+                step //= 2
+        self._known = length
+        return length
 
-    def numbers(self) -> list[int]:
-        """The numbers of all versions, ascending."""
-        return sorted(int(name.removesuffix(".json")) for name in self._folder.names())
+    def __getitem__(self, place: int) -> Version:
+        known = self._known if 0 <= place < self._known else len(self)
+        return Version(**json.loads(self._folder.read_text(f"{range(known)[place]}.json")))
 
-    def numbers_during(self, start: datetime | None, end: datetime | None) -> list[int]:
-        """The numbers of the versions committed from ``start`` to ``end``, both included and both optional."""
+    def latest(self, version: int | None = None) -> Version | None:
+        """The last record, or the last that is not after ``version``, if there is one."""
+        stop = len(self) if version is None else bisect_right(self, version, key=lambda record: record.version)
+        return self[stop - 1] if stop else None
 
-        def commit_time(number: int) -> datetime:
-            return datetime.fromisoformat(self.get(number).commit_time)
+    def span(self, start: datetime | None, end: datetime | None) -> tuple[int, int] | None:
+        """The first and last version committed from ``start`` to ``end``, both included and both optional."""
 
-        numbers = self.numbers()
-        first = bisect_left(numbers, as_utc(start), key=commit_time) if start else 0
-        stop = bisect_right(numbers, as_utc(end), key=commit_time) if end else len(numbers)
-        return numbers[first:stop]
+        def commit_time(record: Version) -> datetime:
+            return datetime.fromisoformat(record.commit_time)
 
-    def get(self, number: int) -> Version:
-        """The record of one version."""
-        return Version(**json.loads(self._folder.read_text(f"{number}.json")))
+        first = bisect_left(self, as_utc(start), key=commit_time) if start else 0
+        stop = bisect_right(self, as_utc(end), key=commit_time) if end else len(self)
+        return (self[first].version, self[stop - 1].version) if first < stop else None
 
     def add(self, record: Version) -> None:
-        """Write the record of a new version."""
-        self._folder.write_new_text(f"{record.version}.json", json.dumps(asdict(record)))
+        """Write the record of a new version. It is refused if another writer has added one since the last read."""
+        self._folder.write_new_text(f"{self._known}.json", json.dumps(asdict(record)))
+        self._known += 1
 
     def read(self) -> DataFrame:
         """All records, as a table."""

@@ -119,16 +119,16 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """The numbers of all versions, ascending."""
-        return self._history.numbers()
+        return [record.version for record in self._history]
 
     def record(self, version: int | None = None) -> Version:
         """The record of the latest version, or of the latest one that is not after ``version``."""
-        numbers = [number for number in self.versions() if version is None or number <= version]
-        return self._history.get(numbers[-1]) if numbers else self._declared
+        return self._history.latest(version) or self._declared
 
     def version_at(self, time: datetime) -> int | None:
         """The latest version committed at or before ``time``, if there is one."""
-        return max(self._history.numbers_during(None, time), default=None)
+        span = self._history.span(None, time)
+        return span[1] if span else None
 
     def history(self) -> DataFrame:
         """One row per version: its time, its operation, the rows it changed and the size it left."""
@@ -155,17 +155,16 @@ class VersionedTable:
 
     def read_changes_during(self, start: datetime, end: datetime | None = None) -> DataFrame:
         """The change feed of the versions committed from ``start`` to ``end``, both included."""
-        numbers = self._history.numbers_during(start, end)
-        return self.read_changes(numbers[0], numbers[-1]) if numbers else self.read_changes(0).limit(0)
+        span = self._history.span(start, end)
+        return self.read_changes(*span) if span else self.read_changes(0).limit(0)
 
     def read_new_keys(self, keys: Sequence[str]) -> DataFrame:
         """The rows of the latest version whose key the version before it lacked."""
-        numbers = self.versions()
-        if len(numbers) < 2:
+        if len(self._history) < 2:
             return self.read()
         head = self.record()
         added = self.read_changes(head.version).where(F.col(CHANGE_TYPE).isin(*_ADDING))
-        under_present_names = replace(self.record(numbers[-2]), stored_schema=head.stored_schema, names=head.names)
+        under_present_names = replace(self.record(head.version - 1), stored_schema=head.stored_schema, names=head.names)
         known = self._rows_with_keys(under_present_names, added, head.inserted_rows + head.updated_rows, keys)
         return added.join(known, list(keys), "left_anti").select(*map(column, head.names))
 
