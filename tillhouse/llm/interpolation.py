@@ -6,10 +6,11 @@ expectation-maximisation on a deleted part of the training texts, against the co
 
 The counts never lie in one place. The corpus is cut into blocks, and each block sends its distinct n-grams, with its
 own counts, to the range of hashes they belong to. Each range adds them up and answers every block in the order it
-asked. So the most frequent n-gram costs one entry per block, and no n-gram is pruned. N-grams are 64-bit hashes.
+asked. So the most frequent n-gram costs one entry per block, and no n-gram is pruned. N-grams are 64-bit hashes,
+and runs of numbers travel as packed bytes, which Spark moves without looking into them.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -32,6 +33,9 @@ NGRAMS_PER_RANGE = 1_000_000
 TOKENS_AT_ONCE = 1 << 18
 EM_ROUNDS = 100
 PRIOR_TOKENS = 2.0
+LARGE_COUNT = 255
+# Rows of megabytes: the writer must look at a page's size after every row.
+PACKED_PARQUET = {"compression": "zstd", "parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
 
 # No word holds white space, so these hashes stand for no word.
 START, END = (np.uint64(xxhash.xxh64_intdigest(marker)) for marker in (b" start", b" end"))
@@ -46,26 +50,52 @@ class _Totals(NamedTuple):
     distinct_tokens: int
 
 
-def _values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy()
+def _packed(values: np.ndarray, sizes: Sequence[int]) -> pa.Array:
+    """Cut an array into consecutive packets of the given numbers of values."""
+    offsets = (np.concatenate([[0], np.cumsum(sizes)]) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _unpacked(packets: pa.Array | pa.ChunkedArray, value_type: type) -> np.ndarray:
+    return np.frombuffer(b"".join(packets.to_pylist()), value_type)
+
+
+def _packed_counts(counts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Most counts fit a byte. The others are marked there, and follow in full."""
+    large = np.flatnonzero(counts >= LARGE_COUNT)
+    large_sizes = np.diff(large.searchsorted(np.cumsum(sizes)), prepend=0)
+    parts = _packed(np.minimum(counts, LARGE_COUNT).astype(np.uint8), sizes), _packed(counts[large], large_sizes)
+    return pa.StructArray.from_arrays(parts, ["small", "large"])
+
+
+def _unpacked_counts(packets: pa.ChunkedArray) -> np.ndarray:
+    small, large = packets.flatten()
+    counts = _unpacked(small, np.uint8).astype(np.int64)
+    counts[counts == LARGE_COUNT] = _unpacked(large, np.int64)
+    return counts
 
 
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per batch and role. The tokens of its texts are ``codes`` into the hashes of its ``vocabulary``."""
+    """One row per batch and role. The tokens of its texts are ``codes`` into the hashes of its ``vocabulary``.
+
+    The first bytes of all codes come first, then the second, and so on. Most codes are small, so that compresses well.
+    """
     for batch in batches:
         for role in pc.unique(batch["role"]):
             texts = batch.filter(pc.equal(batch["role"], role))
             words = split_words(pc.ascii_lower(texts["text"]))
             hashes = np.fromiter(map(xxhash.xxh64_intdigest, words.vocabulary.cast(pa.binary()).to_pylist()), np.uint64)
             lengths = np.bincount(words.owners, minlength=len(texts))
-            lists = {
-                "keys": texts["key"],
-                "lengths": lengths + 1,
-                "vocabulary": np.append(hashes, END).view(np.int64),
-                "codes": np.insert(words.codes, np.cumsum(lengths), len(hashes)),
-            }
-            row = {name: as_lists(values, [len(values)]) for name, values in lists.items()}
-            yield pa.record_batch({"role": pa.array([role]), **row})
+            codes = np.insert(words.codes, np.cumsum(lengths), len(hashes))
+            yield pa.record_batch(
+                {
+                    "role": pa.array([role]),
+                    "keys": as_lists(texts["key"], [len(texts)]),
+                    "lengths": as_lists(lengths + 1, [len(texts)]),
+                    "vocabulary": pa.array([np.append(hashes, END).tobytes()]),
+                    "codes": pa.array([codes.view(np.uint8).reshape(-1, codes.itemsize).T.tobytes()]),
+                }
+            )
 
 
 def _previous(values: np.ndarray, starts: np.ndarray, at_start: int) -> np.ndarray:
@@ -79,9 +109,10 @@ class _Block:
     """The tokens of one block row."""
 
     def __init__(self, row: pa.Table | pa.RecordBatch):
-        self.lengths = _values(row["lengths"])
+        self.lengths = pc.list_flatten(row["lengths"]).to_numpy()
         self.starts = np.cumsum(self.lengths) - self.lengths
-        self.tokens = _values(row["vocabulary"]).view(np.uint64)[_values(row["codes"])]
+        codes = np.column_stack(_unpacked(row["codes"], np.uint8).reshape(4, -1)).ravel().view(np.int32)
+        self.tokens = _unpacked(row["vocabulary"], np.uint64)[codes]
 
     def ngrams(self, order: int) -> np.ndarray:
         """The hash of the n-gram that ends at each token."""
@@ -96,7 +127,7 @@ class _Block:
         result = []
         for order in sorted(pc.unique(answers["order"]).to_pylist()):
             own = answers.select(["range", field]).filter(pc.equal(answers["order"], order)).sort_by("range")
-            result.append(_values(own[field])[np.unique(self.ngrams(order), return_inverse=True)[1]])
+            result.append(_unpacked_counts(own[field])[np.unique(self.ngrams(order), return_inverse=True)[1]])
         return result
 
     def estimates(self, counts: list[np.ndarray], totals: _Totals) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -124,8 +155,8 @@ def _ask(order: int, ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             ngrams, counts = np.unique(_Block(batch.slice(row, 1)).ngrams(order), return_counts=True)
             numbers, sizes = np.unique((ngrams >> 32) * np.uint64(ranges) >> 32, return_counts=True)
             sender = {name: pa.repeat(batch[name][row], len(sizes)) for name in ("block", "role")}
-            lists = {"ngrams": as_lists(ngrams.view(np.int64), sizes), "counts": as_lists(counts.astype("i4"), sizes)}
-            yield pa.record_batch({**sender, "range": numbers.view(np.int64), **lists})
+            packets = {"ngrams": _packed(ngrams, sizes), "counts": _packed_counts(counts, sizes)}
+            yield pa.record_batch({**sender, "range": numbers.view(np.int64), **packets})
 
 
 def _answer(asked: pa.Table) -> pa.Table:
@@ -133,16 +164,16 @@ def _answer(asked: pa.Table) -> pa.Table:
 
     The first answer also carries the number of distinct n-grams behind each kind of count.
     """
-    sizes = pc.list_value_length(asked["ngrams"]).to_numpy()
+    sizes = pc.binary_length(asked["ngrams"]).to_numpy() // END.itemsize
     roles = asked["role"].to_numpy()
-    entry_roles, counts = np.repeat(roles, sizes), _values(asked["counts"])
-    slots = np.unique(_values(asked["ngrams"]), return_inverse=True)[1]
+    entry_roles, counts = np.repeat(roles, sizes), _unpacked_counts(asked["counts"])
+    slots = np.unique(_unpacked(asked["ngrams"], np.uint64), return_inverse=True)[1]
     training = np.bincount(slots, counts * (entry_roles != UNSEEN)).astype(np.int64)
     kept = np.bincount(slots, counts * (entry_roles == KEPT)).astype(np.int64)
     is_first = np.arange(len(asked)) == 0
     answers = {
-        "training": as_lists(training[slots], sizes),
-        "kept": as_lists(kept[slots[entry_roles == DELETED]], sizes * (roles == DELETED)),
+        "training": _packed_counts(training[slots], sizes),
+        "kept": _packed_counts(kept[slots[entry_roles == DELETED]], sizes * (roles == DELETED)),
         "distinct_training": is_first * np.count_nonzero(training),
         "distinct_kept": is_first * np.count_nonzero(kept),
     }
@@ -150,15 +181,13 @@ def _answer(asked: pa.Table) -> pa.Table:
 
 
 def _corpus_counts(blocks: DataFrame, order: int, ranges: int) -> DataFrame:
-    address = "block long, role byte, range long"
-    asked = blocks.drop("keys").mapInArrow(
-        partial(_ask, order, ranges), f"{address}, ngrams array<long>, counts array<int>"
-    )
+    address, counts = "block long, role byte, range long", "struct<small: binary, large: binary>"
+    asked = blocks.drop("keys").mapInArrow(partial(_ask, order, ranges), f"{address}, ngrams binary, counts {counts}")
     answers = asked.groupBy("range").applyInArrow(
-        _answer, f"{address}, training array<long>, kept array<long>, distinct_training long, distinct_kept long"
+        _answer, f"{address}, training {counts}, kept {counts}, distinct_training long, distinct_kept long"
     )
     with shuffles_released(blocks.sparkSession):
-        return materialize(answers, "ngram_counts").withColumn("order", F.lit(order))
+        return materialize(answers, "ngram_counts", PACKED_PARQUET).withColumn("order", F.lit(order))
 
 
 def mixture_weights(buckets: np.ndarray, estimates: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -237,9 +266,9 @@ def interpolated_scores(
     role = F.when(is_training, F.when(is_deleted, DELETED).otherwise(KEPT)).otherwise(UNSEEN).cast("byte")
     texts = documents.select(column(key).alias("key"), whole_text(text).alias("text"), role.alias("role"))
     key_type = texts.schema["key"].dataType.simpleString()
-    fields = f"role byte, keys array<{key_type}>, lengths array<long>, vocabulary array<long>, codes array<int>"
+    fields = f"role byte, keys array<{key_type}>, lengths array<long>, vocabulary binary, codes binary"
     blocks = texts.mapInArrow(_to_blocks, fields).withColumn("block", F.monotonically_increasing_id())
-    blocks = materialize(blocks, "token_blocks")
+    blocks = materialize(blocks, "token_blocks", PACKED_PARQUET)
 
     lengths = blocks.select("role", F.explode("lengths").alias("length")).groupBy("role")
     sizes = {role: size for role, *size in lengths.agg(F.count("*"), F.sum("length")).collect()}
