@@ -141,4 +141,5 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
 
     within_cell = Window.partitionBy("cell").orderBy(F.xxhash64(F.lit(seed), "cell", "serial"), "serial")
     slot = first_slot(cell) + F.row_number().over(within_cell) - 1
-    return routed.select("row.*", shard_of(cell).alias("shard"), slot.alias("slot"))
+    exchanged = routed.select("row", "serial", cell).repartitionById(cells, cell)
+    return exchanged.select("row.*", shard_of(cell).alias("shard"), slot.alias("slot"))
