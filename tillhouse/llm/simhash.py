@@ -60,7 +60,9 @@ def _shards(points: DataFrame, radius: int, max_shard_size: int, max_sample_size
     too large, such as a dense cloud that no vantage point divides, is dealt into parts that meet two at a time.
     """
     total = max(points.count(), 1)
-    shard_size = min(max_shard_size, max(MIN_SHARD_SIZE, total // shuffle_partitions(points.sparkSession)))
+    # Shards overlap, so ones that hold a share s of the points number about s ** (-4 / 3): here two per partition.
+    share = (2 * shuffle_partitions(points.sparkSession)) ** -0.75
+    shard_size = min(max_shard_size, max(MIN_SHARD_SIZE, int(share * total)))
     stride = max(1, shard_size // SAMPLE_PER_SHARD, -(-total // max_sample_size))
     drawn = points.select("fingerprint").where(F.pmod(F.xxhash64("fingerprint"), F.lit(stride)) == 0)
     tree = ShardTree.fit(np.sort(drawn.toArrow()["fingerprint"].to_numpy()), shard_size / stride, radius)
