@@ -10,6 +10,7 @@ asked. So the most frequent n-gram costs one entry per block, and no n-gram is p
 and runs of numbers travel as packed bytes, which Spark moves without looking into them.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
@@ -29,6 +30,7 @@ from tillhouse.workspace import materialize, shuffles_released
 KEPT, DELETED, UNSEEN = range(3)
 MAX_ORDER = 3
 FREQUENCY_STEPS = 48
+BLOCK_BYTES = 6 << 20
 NGRAMS_PER_RANGE = 1_000_000
 TOKENS_AT_ONCE = 1 << 18
 EM_ROUNDS = 100
@@ -75,27 +77,36 @@ def _unpacked_counts(packets: pa.ChunkedArray) -> np.ndarray:
     return counts
 
 
-def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per batch and role. The tokens of its texts are ``codes`` into the hashes of its ``vocabulary``.
+def _block_row(texts: pa.RecordBatch) -> pa.RecordBatch:
+    """Texts of one role as one row. Their tokens are ``codes`` into the hashes of its ``vocabulary``.
 
     The first bytes of all codes come first, then the second, and so on. Most codes are small, so that compresses well.
     """
+    words = split_words(pc.ascii_lower(texts["text"]))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words.vocabulary.cast(pa.binary()).to_pylist()), np.uint64)
+    lengths = np.bincount(words.owners, minlength=len(texts))
+    codes = np.insert(words.codes, np.cumsum(lengths), len(hashes))
+    return pa.record_batch(
+        {
+            "role": texts["role"][:1],
+            "keys": as_lists(texts["key"], [len(texts)]),
+            "lengths": as_lists(lengths + 1, [len(texts)]),
+            "vocabulary": pa.array([np.append(hashes, END).tobytes()]),
+            "codes": pa.array([codes.view(np.uint8).reshape(-1, codes.itemsize).T.tobytes()]),
+        }
+    )
+
+
+def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather the texts of each role into blocks of about ``BLOCK_BYTES``."""
+    waiting = defaultdict(list)
     for batch in batches:
-        for role in pc.unique(batch["role"]):
-            texts = batch.filter(pc.equal(batch["role"], role))
-            words = split_words(pc.ascii_lower(texts["text"]))
-            hashes = np.fromiter(map(xxhash.xxh64_intdigest, words.vocabulary.cast(pa.binary()).to_pylist()), np.uint64)
-            lengths = np.bincount(words.owners, minlength=len(texts))
-            codes = np.insert(words.codes, np.cumsum(lengths), len(hashes))
-            yield pa.record_batch(
-                {
-                    "role": pa.array([role]),
-                    "keys": as_lists(texts["key"], [len(texts)]),
-                    "lengths": as_lists(lengths + 1, [len(texts)]),
-                    "vocabulary": pa.array([np.append(hashes, END).tobytes()]),
-                    "codes": pa.array([codes.view(np.uint8).reshape(-1, codes.itemsize).T.tobytes()]),
-                }
-            )
+        for role in pc.unique(batch["role"]).to_pylist():
+            waiting[role].append(batch.filter(pc.equal(batch["role"], role)))
+            if sum(part.nbytes for part in waiting[role]) >= BLOCK_BYTES:
+                yield _block_row(pa.concat_batches(waiting.pop(role)))
+    for parts in waiting.values():
+        yield _block_row(pa.concat_batches(parts))
 
 
 def _previous(values: np.ndarray, starts: np.ndarray, at_start: int) -> np.ndarray:
