@@ -3,8 +3,10 @@
 import base64
 import gzip
 import json
+import zlib
 from hashlib import sha1
 
+import pyarrow as pa
 import pytest
 
 from tests.comparison import assert_rows
@@ -123,3 +125,46 @@ def test_nulls_repeated_rows_clashing_columns_and_no_rows(frame):
 @pytest.mark.parametrize("unit", ["<", "<a ", '<a b="', "<!--", "<script>", "<a href=x>y", "<p '"])
 def test_unclosed_markup_takes_linear_time(unit):
     assert len(read_page(unit * 100_000).text) <= len(unit) * 100_000
+
+
+def converted(frame, sources, **options):
+    records = derive_records(frame(sources.items(), ARCHIVES), **options)
+    outcomes = records.where("record_type = 'conversion' OR problem IS NOT NULL")
+    return outcomes.selectExpr("path", "coalesce(problem, block)")
+
+
+def test_character_references_of_any_length(frame):
+    nines, zeros = "9" * 5000, "0" * 5000
+    page = f'<a href="&#{nines};">&#{nines}; &#{zeros}65; &#{zeros}; &#x{nines}; &#233;</a>'
+    assert_rows(converted(frame, {"long": response("a", page.encode())}), [("long", "\ufffd A \ufffd \ufffd é")])
+
+
+def test_charsets_are_chosen_as_a_browser_does(frame):
+    text = "“hé” C:\\new"
+    sent = {
+        "mark before header": (text.encode("utf-16"), "utf-8"),
+        "utf-8 mark": (text.encode("utf-8-sig"), "koi8-r"),
+        "superset": (text.encode("cp1252"), "ISO-8859-1"),
+        "unknown header": (b'<meta charset="windows-1252">' + text.encode("cp1252"), "none"),
+        "impossible meta": (b'<meta charset="utf-16">' + text.encode(), ""),
+        **{codec: (text.encode(), codec) for codec in ("unicode_escape", "punycode", "idna", "hex", "undefined")},
+    }
+    sources = {name: response("a", body, f"Content-Type: text/html; charset={it}") for name, (body, it) in sent.items()}
+    assert_rows(converted(frame, sources), [(name, text) for name in sent])
+
+
+@pytest.mark.parametrize(
+    ("encoding", "compress"),
+    [
+        ("deflate", zlib.compress),
+        ("deflate", lambda data: zlib.compress(data, wbits=-zlib.MAX_WBITS)),
+        ("br", lambda data: pa.compress(data, "brotli", asbytes=True)),
+        ("zstd", lambda data: pa.compress(data, "zstd", asbytes=True)),
+    ],
+)
+def test_content_encodings_are_undone_within_the_bound(frame, encoding, compress):
+    sent = {"whole": compress(PAGE.encode()), "empty": b"", "bomb": compress(bytes(10**6)), "broken": b"\xff" * 20}
+    http = f"Content-Type: text/html\r\nContent-Encoding: {encoding}"
+    sources = {name: response("a", payload, http) for name, payload in sent.items()}
+    expected = [TEXT, "", "the payload inflates to over 1000 bytes", "the compressed payload is broken"]
+    assert_rows(converted(frame, sources, max_inflated_bytes=1000), zip(sent, expected))

@@ -27,6 +27,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 
 
 @dataclass
@@ -39,12 +40,17 @@ class PageContent:
     links: list[dict[str, str]] = field(default_factory=list)
 
 
+def _unescaped(text: str) -> str:
+    """Python refuses to read a number of thousands of digits. Eight are enough to lie beyond all code points."""
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _attributes(inside_tag: str) -> dict[str, str]:
-    return {name.lower(): unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(inside_tag)}
+    return {name.lower(): _unescaped("".join(value)) for name, *value in _ATTRIBUTE.findall(inside_tag)}
 
 
 def _plain(pieces: list[str]) -> str:
-    return " ".join(unescape("".join(pieces)).split())
+    return " ".join(_unescaped("".join(pieces)).split())
 
 
 def read_page(html: str) -> PageContent:

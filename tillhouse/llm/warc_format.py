@@ -1,6 +1,7 @@
 """Single WARC records (ISO 28500) and the HTTP responses in them."""
 
 import base64
+import codecs
 import gzip
 import hashlib
 import io
@@ -8,11 +9,31 @@ import re
 import zlib
 from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
+
 BYTES_AT_ONCE = 1 << 24
+INFLATED_AT_ONCE = 1 << 18
+GZIP_MAGIC = b"\x1f\x8b"
+# The content encodings that Arrow inflates, with its names for them.
+ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
+# Charsets that browsers read as a superset, so that pages rely on it (WHATWG Encoding Standard).
+WIDER_CHARSETS = {
+    "ascii": "cp1252",
+    "big5": "big5hkscs",
+    "euc_kr": "cp949",
+    "gb2312": "gb18030",
+    "gbk": "gb18030",
+    "iso8859-1": "cp1252",
+    "iso8859-9": "cp1254",
+    "shift_jis": "cp932",
+    "tis-620": "cp874",
+}
 
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _CHUNK_SIZE = re.compile(rb"\s*+([0-9a-fA-F]++)[^\n]*+\n")
+# Python's other codecs, such as punycode and unicode-escape, are no charsets of the web.
+_WEB_CODEC = re.compile(r"ascii|shift_jis|tis-620|(?:big5|cp|euc_|gb|iso2022_|iso8859-|koi8-|mac-|utf-8|utf-16).*")
 
 
 class DamagedRecordError(ValueError):
@@ -65,7 +86,7 @@ def read_records(archive: bytes) -> Iterator[tuple[Headers, bytes] | DamagedReco
 
     A stretch that is no record gives one error, and reading goes on at the next line that starts a record.
     """
-    stream = gzip.GzipFile(fileobj=io.BytesIO(archive)) if archive.startswith(b"\x1f\x8b") else io.BytesIO(archive)
+    stream = gzip.GzipFile(fileobj=io.BytesIO(archive)) if archive.startswith(GZIP_MAGIC) else io.BytesIO(archive)
     in_damage = False
     try:
         while line := stream.readline():
@@ -121,22 +142,58 @@ def _dechunked(payload: bytes) -> bytes:
     return payload
 
 
+def _inflated(payload: bytes, encoding: str, max_bytes: int) -> bytes:
+    """The payload without its content encoding; reading stops soon after ``max_bytes``.
+
+    Some crawlers store a gzipped payload already inflated, and some servers send ``deflate`` without its header.
+    """
+    if payload.startswith(GZIP_MAGIC):
+        return zlib.decompressobj(zlib.MAX_WBITS | 16).decompress(payload, max_bytes + 1)
+    if encoding in ("identity", "gzip", "x-gzip") or not payload:
+        return payload
+    if encoding == "deflate":
+        has_header = payload[0] & 0x0F == zlib.DEFLATED and int.from_bytes(payload[:2]) % 31 == 0
+        return zlib.decompressobj(zlib.MAX_WBITS if has_header else -zlib.MAX_WBITS).decompress(payload, max_bytes + 1)
+    if encoding not in ARROW_CODECS:
+        raise DamagedRecordError(f"the content encoding {encoding} is not supported")
+    inflated = bytearray()
+    with pa.CompressedInputStream(pa.BufferReader(payload), ARROW_CODECS[encoding]) as stream:
+        while len(inflated) <= max_bytes and (part := stream.read(INFLATED_AT_ONCE)):
+            inflated += part
+    return bytes(inflated)
+
+
+def _declared_codec(declaration: str) -> str | None:
+    """The codec for the charset that a header or the top of a page names, if it names one that browsers know."""
+    label = _CHARSET.search(declaration)
+    try:
+        name = codecs.lookup(label[1]).name if label else ""
+    except LookupError:
+        return None
+    return WIDER_CHARSETS.get(name, name) if _WEB_CODEC.fullmatch(name) else None
+
+
+def _codec(http: Headers, payload: bytes) -> str:
+    """As in a browser, a byte order mark comes before the headers, and those before the page's own word."""
+    if payload.startswith(codecs.BOM_UTF8):
+        return "utf-8-sig"
+    if payload.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
+        return "utf-16"
+    if sent := _declared_codec(http.get("Content-Type") or ""):
+        return sent
+    # A declaration that can be read as ASCII is not in UTF-16, whatever it says.
+    written = _declared_codec(payload[:1024].decode("latin-1"))
+    return written if written and not written.startswith("utf-16") else "utf-8"
+
+
 def decode_payload(http: Headers, payload: bytes, max_inflated_bytes: int) -> str:
     """Undo chunking and compression, and decode by the charset of the headers or the page, or else as UTF-8."""
     if "chunked" in (http.get("Transfer-Encoding") or "").lower():
         payload = _dechunked(payload)
-    encoding = (http.get("Content-Encoding") or "identity").lower()
-    if encoding == "deflate" or payload.startswith(b"\x1f\x8b"):
-        try:
-            payload = zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(payload, max_inflated_bytes + 1)
-        except zlib.error as error:
-            raise DamagedRecordError("the compressed payload is broken") from error
-        if len(payload) > max_inflated_bytes:
-            raise DamagedRecordError(f"the payload inflates to over {max_inflated_bytes} bytes")
-    elif encoding not in ("identity", "gzip", "x-gzip"):
-        raise DamagedRecordError(f"the content encoding {encoding} is not supported")
-    declared = _CHARSET.search(http.get("Content-Type") or "") or _CHARSET.search(payload[:1024].decode("latin-1"))
     try:
-        return payload.decode(declared[1] if declared else "utf-8", errors="replace").removeprefix("\ufeff")
-    except (LookupError, UnicodeError):
-        return payload.decode(errors="replace")
+        inflated = _inflated(payload, (http.get("Content-Encoding") or "identity").lower(), max_inflated_bytes)
+    except (zlib.error, OSError) as error:
+        raise DamagedRecordError("the compressed payload is broken") from error
+    if inflated is not payload and len(inflated) > max_inflated_bytes:
+        raise DamagedRecordError(f"the payload inflates to over {max_inflated_bytes} bytes")
+    return inflated.decode(_codec(http, inflated), errors="replace")
