@@ -8,9 +8,11 @@ from hashlib import sha256
 import pyarrow.parquet as pq
 
 from tests.comparison import assert_rows
+from tillhouse.llm import decontamination
 from tillhouse.llm.decontamination import build_index, find_phrases, item_windows, with_contamination
 from tillhouse.llm.jobs import benchmark_overlap
 from tillhouse.operators import distribution
+from tillhouse.workspace import materialize
 
 ITEMS = "item_id long, text string"
 
@@ -76,3 +78,22 @@ def test_null_and_repeated_ids_and_clashing_columns(frame):
 def test_no_items_or_no_documents(frame, documents_of):
     assert_rows(with_contamination(documents_of(["a b"]), frame([], ITEMS)).select("contaminated"), [(False,)])
     assert_rows(with_contamination(documents_of([]), frame([(1, "a")], ITEMS)), [])
+
+
+def test_phrases_too_many_to_broadcast_leave_the_index_in_place(frame, documents_of, monkeypatch, set_options, capsys):
+    def explained(rows, label):
+        rows.explain()
+        return materialize(rows, label)
+
+    monkeypatch.setattr(decontamination, "materialize", explained)
+    monkeypatch.setattr(distribution, "MAX_BROADCAST_BYTES", 50 * distribution.HASH_ENTRY_BYTES)
+    set_options({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    draw = random.Random(0)
+    items = [(number, " ".join(draw.choices("abcdefghijklmnopqrst", k=30))) for number in range(20)]
+    texts = [f"before {text[:length]} after" for (_, text), length in zip(items, range(1, 60, 3))]
+    result = with_contamination(documents_of(texts), frame(items, ITEMS))
+
+    expected = [(key, *overlap) for key, overlap in enumerate(plain_overlap(texts, items, 10))]
+    assert_rows(result.select("doc_id", "n_words", "n_hit", "items"), expected)
+    joins_by_term = set(re.findall(r"(\w+Join) \[term#\w+\], \[term#\w+\], (LeftSemi|Inner)", capsys.readouterr().out))
+    assert joins_by_term == {("BroadcastHashJoin", "LeftSemi"), ("SortMergeJoin", "Inner")}

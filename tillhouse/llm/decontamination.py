@@ -61,11 +61,19 @@ def item_windows(items: DataFrame, window_words: int, key: str = "item_id", text
     return materialize(windows.distinct().withColumn("phrase", F.xxhash64("terms")), "windows")
 
 
-def _rarest_first(index: DataFrame, phrases: DataFrame, size_bytes: int) -> DataFrame:
+def _postings_of(index: DataFrame, terms: DataFrame, vocabulary_size: int) -> DataFrame:
+    """The postings of some terms of a vocabulary, picked out where they lie.
+
+    A benchmark has far fewer distinct words than windows, so these are still broadcast when its phrases are not.
+    """
+    wanted = broadcast_if_small(terms.toDF("term").distinct(), vocabulary_size * HASH_ENTRY_BYTES)
+    return index.join(wanted, "term", "left_semi")
+
+
+def _rarest_first(index: DataFrame, phrases: DataFrame, vocabulary_size: int) -> DataFrame:
     """The ``probes`` (term and offset) of each phrase in order of frequency. Phrases with an absent term go."""
     probes = phrases.select("phrase", F.posexplode("terms").alias("offset", "term"))
-    wanted = broadcast_if_small(probes.select("term"), size_bytes)
-    frequencies = index.join(wanted, "term", "left_semi").groupBy("term").count()
+    frequencies = _postings_of(index, probes.select("term"), vocabulary_size).groupBy("term").count()
     ordered = F.sort_array(F.collect_list(F.struct("count", "offset", "term")))
     return (
         probes.join(as_lookup(frequencies), "term", "left")
@@ -92,23 +100,27 @@ def find_phrases(index: DataFrame, windows: DataFrame, slop: int = 0) -> DataFra
     off, so 0 marks the exact occurrences, and all of those are found whatever the slop.
     """
     phrases = windows.select("phrase", "terms").distinct()
-    size_bytes = (windows.agg(F.sum(F.size("terms"))).first()[0] or 0) * HASH_ENTRY_BYTES
-    plans = materialize(_rarest_first(index, phrases, size_bytes), "phrases")
+    all_terms = windows.select(F.posexplode("terms").alias("offset", "term"))
+    sizes = all_terms.selectExpr("count_if(offset = 0)", "count(*)", "count(DISTINCT term)")
+    window_count, probe_count, vocabulary_size = sizes.first()
+    plans = materialize(_rarest_first(index, phrases, vocabulary_size), "phrases")
 
-    def probes(*fields: str) -> DataFrame:
-        return broadcast_if_small(plans.selectExpr(*fields), size_bytes)
+    def postings_of(terms: str) -> DataFrame:
+        return _postings_of(index, plans.selectExpr(terms), vocabulary_size)
 
     next_rarest = "probes[least(1, size(probes) - 1)]"
-    rarest = probes("phrase", "probes[0].term AS term", "probes[0].offset AS offset", f"{next_rarest} AS next")
-    anchored = index.join(rarest, "term")
+    rarest = plans.selectExpr("phrase", "inline(slice(probes, 1, 1))", f"{next_rarest} AS next")
+    rarest = broadcast_if_small(rarest, 2 * window_count * HASH_ENTRY_BYTES)
+    anchored = postings_of("probes[0].term").join(rarest, "term")
     expected = anchored.selectExpr("phrase", "document", "position - offset AS start", "next.term", "next.offset")
-    paired = _intersect(expected, index.join(probes(f"{next_rarest}.term AS term"), "term", "left_semi"), slop)
+    paired = _intersect(expected, postings_of(f"{next_rarest}.term"), slop)
     candidates = materialize(paired.select("phrase", "document", "start").distinct(), "candidates")
 
     suspects = materialize(candidates.select("document").distinct(), "suspects")
-    postings = index.join(broadcast_if_small(suspects, suspects.count() * HASH_ENTRY_BYTES), "document", "left_semi")
-    postings = postings.join(probes("explode(probes.term) AS term"), "term", "left_semi")
-    expected = candidates.join(probes("phrase", "size(probes) AS words", "inline(probes)"), "phrase")
+    suspects = broadcast_if_small(suspects, suspects.count() * HASH_ENTRY_BYTES)
+    postings = postings_of("explode(probes.term)").join(suspects, "document", "left_semi")
+    probed = candidates.join(broadcast_if_small(plans, (window_count + probe_count) * HASH_ENTRY_BYTES), "phrase")
+    expected = probed.selectExpr("phrase", "document", "start", "size(probes) AS words", "inline(probes)")
     match = ["phrase", "document", "start", "words"]
     nearest = _intersect(expected, postings, slop).groupBy(*match, "offset").agg(F.min("shift").alias("shift"))
     matched = nearest.groupBy(*match).agg(F.max("shift").alias("shift"), F.count("*").alias("terms_found"))
