@@ -151,6 +151,21 @@ def test_a_few_keys_are_looked_up_in_their_buckets_alone(bucketed_flow, plan_of)
     assert_rows(found.select("id"), [(3,)])
 
 
+def test_inserting_unseen_rows_shuffles_only_the_stored_keys_they_share(spark, tmp_path, monkeypatch):
+    def counted(known):
+        shuffled.append(known.count())
+        return as_lookup(known)
+
+    shuffled = []
+    monkeypatch.setattr("tillhouse.sources.versioned.as_lookup", counted)
+    table = VersionedTable(spark, tmp_path)
+    table.insert(spark.range(1_000), add_columns=True)
+    table.delete("id = 998")
+    assert table.insert_unseen(spark.range(997, 1_002).selectExpr("int(id) AS id"), ["id"]).inserted_rows == 3
+    assert shuffled == [2]
+    assert_rows(table.read(), [(number,) for number in range(1_002)])
+
+
 def test_a_published_view_broadcasts_its_few_removals(spark, database, tmp_path, plan_of, set_options):
     set_options(NO_BROADCAST)
     table = VersionedTable(spark, tmp_path)

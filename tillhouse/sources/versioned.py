@@ -212,10 +212,16 @@ class VersionedTable:
             return self._commit(head.keyed(keys, source_rows), "MERGE", changed, stamp)
 
     def insert_unseen(self, source: DataFrame, keys: Sequence[str], stamp: Stamp = NEXT) -> Version:
-        """Insert the source rows, repeats included, whose key is not in the table. Null matches nothing."""
+        """Insert the source rows, repeats included, whose key is not in the table. Null matches nothing.
+
+        The source is computed once, and of the stored keys only those that it has are shuffled.
+        """
         head = self.record()
-        unseen = source.join(as_lookup(self._stored_rows(head).select(*keys).distinct()), list(keys), "left_anti")
-        return self._commit(head, "MERGE", changes.insert_changes(conform(unseen, head.schema)), stamp)
+        with self._changes.staging() as staged:
+            source = staged.store(conform(source, head.schema))
+            known = self._rows_with_keys(head, source, source.count(), keys).select(*keys).distinct()
+            unseen = source.join(as_lookup(known), list(keys), "left_anti")
+            return self._commit(head, "MERGE", changes.insert_changes(unseen), stamp)
 
     def fold(
         self, source: DataFrame, source_rows: int, keys: Sequence[str], folds: Mapping[str, Column], stamp: Stamp = NEXT
