@@ -14,6 +14,7 @@ from tests.comparison import assert_rows, rows_of, run_sql
 from tillhouse.plans.ingestion import epoch_sales_day_table, json_nested_inference, weather_api_ingest
 from tillhouse.plans.quality import event_log_typed_by_example
 from tillhouse.sources.json_inference import describe_paths, infer_structure, read_inferred
+from tillhouse.sources.tables import current_export
 
 SOURCES = """
     SELECT folder, line FROM landing_lines WHERE folder IN ('sales_json', 'store_docs')
@@ -89,7 +90,8 @@ def test_another_example_gives_another_table(spark, small_tables, database):
 
 def test_weather_lands_whole_and_failures_are_listed(spark, awkward_tables, database):
     weather_api_ingest(spark, awkward_tables, database)
-    landed = [json.loads(line) for (line,) in spark.read.text(database.path("landing/weather")).collect()]
+    lines = spark.read.text(current_export(spark, database.path("landing/weather")))
+    landed = [json.loads(line) for (line,) in lines.collect()]
     good, failed = [], []
     for response_id, url, status, body, batch_no in WEATHER_RESPONSES:
         if status == 200 and as_object(body) is not None:

@@ -32,7 +32,7 @@ from tillhouse.sources.csv_lines import (
 )
 from tillhouse.sources.landing import land
 from tillhouse.sources.storage import Folder
-from tillhouse.sources.tables import export, replace_partitions
+from tillhouse.sources.tables import current_export, export, replace_partitions
 from tillhouse.workspace import materialize, shared_folder, unique_name
 
 LINES = "file_name string, line_no int, line string"
@@ -178,6 +178,18 @@ def test_an_export_replaces_the_last_one_with_the_files_asked_for(spark, tmp_pat
     assert_rows(exported, [(n,) for n in range(60)])
 
 
+def test_an_export_touches_no_other_file_and_a_failed_one_leaves_the_last(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not an export")
+    with pytest.raises(FileNotFoundError):
+        current_export(spark, str(tmp_path))
+    first = export(spark.range(3), str(tmp_path), "parquet")
+    export(first.where("id > 0"), str(tmp_path), "parquet")
+    with pytest.raises(Exception, match="broken source"):
+        export(first.selectExpr("if(id = 2, raise_error('broken source'), id) AS id"), str(tmp_path), "parquet")
+    assert_rows(spark.read.parquet(current_export(spark, str(tmp_path))), [(1,), (2,)])
+    assert (tmp_path / "notes.txt").read_text() == "not an export"
+
+
 def test_a_rerun_leaves_the_files_of_other_partitions(spark, frame, tmp_path):
     def write(rows):
         replace_partitions(frame(rows, "n int, store string"), f"{tmp_path}/out", "json", ["store"])

@@ -22,7 +22,7 @@ from tillhouse.sources.json_inference import describe_paths, read_inferred
 from tillhouse.sources.json_lines import CORRUPT_RECORD, RESCUED_DATA, field_drift, read_fields
 from tillhouse.sources.landing import Replay, land_lines, land_lines_one_by_one, land_one_by_one, query_lines
 from tillhouse.sources.storage import Folder
-from tillhouse.sources.tables import export, load_table
+from tillhouse.sources.tables import current_export, export, load_table
 from tillhouse.streaming.appending import AppendFlow
 from tillhouse.streaming.evolving import JsonLoadFlow
 from tillhouse.workspace import cached, new_folder, shared_folder, unique_name
@@ -120,7 +120,7 @@ def epoch_sales_day_table(spark: SparkSession, data_dir: str, database: Database
 def weather_api_ingest(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Sort the archive's answers into usable documents and failures, and return one outcome per answer.
 
-    The documents, each whole and as it was sent, replace those in the landing folder. The failures go to
+    The documents, each whole and as it was sent, become the landing folder's current export. The failures go to
     ``failed_responses`` with their addresses, to be fetched again.
     """
     database = database or Database.fresh(spark, "weather")
@@ -194,7 +194,8 @@ def product_snapshot_to_feed(
     snapshot = read_fields(landed_lines(spark, data_dir, "products_json"), listed, keep_corrupt=False).select(*listed)
     export(products.snapshot_as_events(snapshot, taken_at), f"{feed}/snapshot", "json")
     export(load_table(spark, data_dir, "product_changes"), f"{feed}/changes", "json")
-    events = spark.read.json(feed, products.EVENT_SCHEMA, recursiveFileLookup=True)
+    parts = [current_export(spark, f"{feed}/{part}") for part in ("snapshot", "changes")]
+    events = spark.read.json(parts, products.EVENT_SCHEMA)
     return events.withColumn("ingredients", ingredient_list(F.col("ingredients")))
 
 

@@ -136,9 +136,8 @@ class Database:
         else:
             writer = rows.write
         folder = Folder(self.spark, path or self.path(table))
-        number = 1 + max((int(name) for name in folder.names() if name.isdecimal()), default=0)
         draft = unique_name(table)
-        writer.saveAsTable(self.qualified(draft), "parquet", path=f"{folder.path}/{number}")
+        writer.saveAsTable(self.qualified(draft), "parquet", path=f"{folder.path}/{folder.last_number() + 1}")
         self.annotate(draft, **properties)
         self.forget(table)
         self.spark.sql(f"ALTER TABLE {self.qualified(draft)} RENAME TO {self.qualified(table)}")

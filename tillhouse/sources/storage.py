@@ -60,6 +60,10 @@ class Folder:
         names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(".") and ("=" in name or name[0] != "_"))
 
+    def last_number(self) -> int:
+        """The highest number that names an entry, or zero."""
+        return max((int(name) for name in self.names() if name.isdecimal()), default=0)
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._at(name))

@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.session import prepare_session
+from tillhouse.sources.storage import Folder
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,10 +32,26 @@ def place_in_file() -> Column:
 
 
 def export(rows: DataFrame, path: str, file_format: str, files: int | None = None) -> DataFrame:
-    """Replace the export at ``path`` and return a scan of it. Without ``files`` the rows are not shuffled."""
+    """Make ``rows`` the ``current_export`` under ``path``, in place of the last one, and return a scan of them.
+
+    Each export is a new numbered subfolder that appears whole. So a failure leaves the last one current, and nothing
+    that lies under ``path`` is touched. Without ``files`` the rows are not shuffled.
+    """
     arranged = rows.repartition(files) if files else rows
-    arranged.write.mode("overwrite").format(file_format).save(path)
-    return rows.sparkSession.read.schema(rows.schema).format(file_format).load(path)
+    folder = Folder(rows.sparkSession, path)
+    with folder.staging() as staged:
+        arranged.write.format(file_format).save(staged.path)
+        name = str(folder.last_number() + 1)
+        folder.publish(staged.path, name)
+    return rows.sparkSession.read.schema(rows.schema).format(file_format).load((folder / name).path)
+
+
+def current_export(spark: SparkSession, path: str) -> str:
+    """The folder that holds the files of the latest ``export`` to ``path``."""
+    folder = Folder(spark, path)
+    if not (number := folder.last_number()):
+        raise FileNotFoundError(f"Nothing has been exported to {folder.path}")
+    return f"{folder.path}/{number}"
 
 
 def replace_partitions(rows: DataFrame, path: str, file_format: str, by: Sequence[str]) -> None:
