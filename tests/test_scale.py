@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,6 +145,42 @@ def test_upserts_and_reads_never_shuffle_a_large_table(bucketed_flow, database,
     assert shuffles_a_stored_table(plan_of(bucketed_flow.table.read_changes(0).repartition("id")))
 
 
+def test_a_large_upsert_is_shuffled_once_and_keeps_related_rows_together(spark, tmp_path, plan_of, monkeypatch):
+    def explained(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        save(writer, *arguments, **options)
+
+    items = spark.range(600).selectExpr("id", "id DIV 3 AS sale", "0 AS step")
+    plans, save = [], type(items.write).saveAsTable
+    monkeypatch.setattr(type(items.write), "saveAsTable", explained)
+    monkeypatch.setattr("tillhouse.sources.history.MAX_UNBUCKETED_ROWS", 200)
+    flow = CurrentRowFlow(items, tmp_path, ChangeRules(["id"], ["step"], ["sale", "step"], cluster_by=["sale"]))
+    flow.take(items, 0)
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    files = [pq.ParquetFile(path) for path in tmp_path.glob("changes/*/*/*.parquet")]
+    assert sum(len(file.read()["sale"].unique()) for file in files) == 200
+    assert {file.metadata.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+    flow.take(items.where("id % 6 = 0").withColumn("step", F.lit(1)), 1)
+    assert flow.table.record().updated_rows == 100
+    assert_rows(flow.read(), [(number, number // 3, int(number % 6 == 0)) for number in range(600)])
+
+
+def test_a_hot_key_is_folded_before_it_goes_to_its_bucket(spark, tmp_path, monkeypatch):
+    def counted(table, source, *arguments):
+        dealt.append(source.count())
+        return fold_changes(table, source, *arguments)
+
+    dealt = []
+    monkeypatch.setattr("tillhouse.operators.changes.fold_changes", counted)
+    monkeypatch.setattr("tillhouse.sources.history.MAX_UNBUCKETED_ROWS", 2_000)
+    monkeypatch.setattr("tillhouse.operators.distribution.ROWS_PER_TASK", 500)
+    events = spark.range(5_000).selectExpr("if(id < 100, id, NULL) AS key", "id AS step")
+    flow = CurrentRowFlow(events, tmp_path, ChangeRules(["key"], ["step"], ["step"]))
+    flow.take(events, 0)
+    assert dealt == [101]
+    assert_rows(flow.read(), [(None, 4_999), *[(number, number) for number in range(100)]])
+
+
 def test_a_few_keys_are_looked_up_in_their_buckets_alone(bucketed_flow, plan_of):
     table, wanted = bucketed_flow.table, bucketed_flow.source.where("id = 3")
     found = table._rows_with_keys(table.record(), wanted, 1, ["id"])

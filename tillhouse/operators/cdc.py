@@ -23,7 +23,8 @@ class ChangeRules:
 
     Events are ordered by ``sequence_by``, nulls first. Where that ties, a delete wins, and then the greater value.
     With ``ignore_nulls`` a null leaves the earlier value of that column in place. An event for which the SQL
-    condition ``delete_when`` is true ends its key and forgets its values.
+    condition ``delete_when`` is true ends its key and forgets its values. A stored table keeps rows together that
+    agree in the columns ``cluster_by``, whose values must follow from the keys.
     """
 
     keys: Sequence[str]
@@ -31,6 +32,7 @@ class ChangeRules:
     columns: Sequence[str]
     ignore_nulls: bool = False
     delete_when: str | None = None
+    cluster_by: Sequence[str] = ()
 
     def only(self, *columns: str) -> "ChangeRules":
         """These rules for just these columns, so that others are neither read nor shuffled."""

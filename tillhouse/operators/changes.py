@@ -5,13 +5,13 @@ was gives none; null equals null. Columns named in ``carry`` are no part of the
 row to its changes, which lets a stored table tell equal rows apart.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import column
-from tillhouse.operators.distribution import as_lookup
+from tillhouse.operators.distribution import KEY_HASH, as_lookup
 
 CHANGE_TYPE = "_change_type"
 INSERT = "insert"
@@ -109,16 +109,25 @@ def merge_changes(
 
 
 def fold_changes(
-    table: DataFrame, source: DataFrame, keys: Sequence[str], folds: Mapping[str, Column], carry: Sequence[str] = ()
+    table: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    folds: Mapping[str, Column],
+    carry: Sequence[str] = (),
+    deal: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Fold any number of source rows into a table with one row per key.
 
     ``folds`` gives the aggregate that makes each other column from the key's table row and source rows. It is one
     aggregation, combined before the shuffle, so a key with very many source rows needs no special care.
+
+    ``deal`` takes the place of that shuffle, and combines nothing: it adds a ``KEY_HASH`` that follows from the keys
+    and partitions the rows by it. The changes stay in those partitions.
     """
     marked = table.withColumn("_stored", F.lit(True)).unionByName(source, allowMissingColumns=True)
     values = [name for name in table.columns if name not in carry]
-    pairs = marked.groupBy(*keys).agg(
+    groups = deal(marked).groupBy(KEY_HASH, *keys) if deal else marked.groupBy(*keys)
+    pairs = groups.agg(
         F.first(F.when(F.col("_stored"), _image(table, carry)), ignorenulls=True).alias("old"),
         F.struct(*[column(name) if name in keys else folds[name].alias(name) for name in values]).alias("new"),
         *[F.max(name).alias(name) for name in carry],

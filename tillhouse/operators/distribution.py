@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.session import shuffle_partitions
@@ -14,6 +14,9 @@ HASH_ENTRY_BYTES = 64
 MAX_HOT_KEYS = 10_000
 MAX_LISTED_KEYS = 5_000
 KEY_HASH = "_key_hash"
+# As many rows of about a kilobyte as a task sorts in memory.
+ROWS_PER_TASK = 250_000
+_SAMPLED_PER_TASK = 100
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -77,6 +80,20 @@ def bucket_filter(wanted: DataFrame, keys: Sequence[str], wanted_rows: int, buck
     return lambda rows: rows.join(hashes.hint(hint), KEY_HASH, "left_semi")
 
 
+def tasks_for(rows: int, buckets: int) -> int:
+    """Enough tasks to sort ``rows`` without spilling. As a multiple of ``buckets``, it gives each task one bucket."""
+    return buckets * max(1, -(-rows // (buckets * ROWS_PER_TASK)))
+
+
+def hot_hashes(rows: DataFrame, key_hash: Column, row_count: int) -> list[int]:
+    """The values of ``key_hash`` that, judged by a sample, would alone fill half a task or more."""
+    if row_count <= ROWS_PER_TASK:
+        return []
+    sample = rows.select(key_hash.alias(KEY_HASH)).sample(min(1.0, _SAMPLED_PER_TASK / ROWS_PER_TASK), seed=0)
+    hot = sample.groupBy(KEY_HASH).count().where(F.col("count") >= _SAMPLED_PER_TASK / 2)
+    return [value for value, _ in hot.collect()]
+
+
 def as_lookup(per_key: DataFrame) -> DataFrame:
     """Prepare the result of an aggregation for a join with rows whose keys may be skewed.
 

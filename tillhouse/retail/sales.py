@@ -54,6 +54,7 @@ ITEM_CHANGES = ChangeRules(
         "product_cost",
         "product_ingredients",
     ],
+    cluster_by=["sale_id"],
 )
 
 

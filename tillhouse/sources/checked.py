@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.operators import quality
 from tillhouse.operators.quality import OnViolation, Rule
-from tillhouse.sources.storage import Folder
+from tillhouse.sources.storage import PARQUET_CODEC, Folder
 from tillhouse.sources.tables import literal_rows
 
 
@@ -63,7 +63,7 @@ class CheckedTable:
             {"failed_rules": quality.failed_rules(self.rules), "is_dropped": quality.is_dropped(self.rules)}
         )
         with self.folder.staging() as staged:
-            marked.write.partitionBy("is_dropped").parquet(staged.path)
+            marked.write.partitionBy("is_dropped").parquet(staged.path, compression=PARQUET_CODEC)
             totals = observation.get
             failures = {
                 rule.name: totals[f"failed_{position}"]

@@ -11,6 +11,8 @@ from tillhouse.workspace import unique_name
 
 BATCH_BYTES_SETTING = "spark.tillhouse.maxBytesPerTrigger"
 DEFAULT_BATCH_BYTES = 256 << 30
+# Unlike the default codec it also shrinks random text, such as UUIDs, to about half.
+PARQUET_CODEC = "zstd"
 
 
 class Folder:
@@ -107,7 +109,7 @@ class Folder:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once into this folder, which must be new, and return a scan of them."""
-        rows.write.parquet(self.path)
+        rows.write.parquet(self.path, compression=PARQUET_CODEC)
         return self.read_parquet(rows.schema)
 
     def stream(self, file_format: str, schema: StructType | str, **options: str) -> DataFrame:

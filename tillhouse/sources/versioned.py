@@ -20,10 +20,19 @@ from tillhouse.functions.sql_text import identifier
 from tillhouse.operators import changes
 from tillhouse.operators.changes import CHANGE_TYPE, DELETE, INSERT, POSTIMAGE, PREIMAGE, Expression
 from tillhouse.operators.columns import by_position, column, conform, missing_fields
-from tillhouse.operators.distribution import KEY_HASH, RowFilter, as_lookup, bucket_filter, join_hint, key_filter
+from tillhouse.operators.distribution import (
+    KEY_HASH,
+    RowFilter,
+    as_lookup,
+    bucket_filter,
+    hot_hashes,
+    join_hint,
+    key_filter,
+    tasks_for,
+)
 from tillhouse.sources.catalog import DATA_LOCATION, Database
 from tillhouse.sources.history import COMPACT, NEXT, History, Stamp, Version, buckets_for
-from tillhouse.sources.storage import Folder
+from tillhouse.sources.storage import PARQUET_CODEC, Folder
 from tillhouse.workspace import shared_folder, unique_name
 
 COMMIT_VERSION = "_commit_version"
@@ -224,13 +233,38 @@ class VersionedTable:
             return self._commit(head, "MERGE", changes.insert_changes(unseen), stamp)
 
     def fold(
-        self, source: DataFrame, source_rows: int, keys: Sequence[str], folds: Mapping[str, Column], stamp: Stamp = NEXT
+        self,
+        source: DataFrame,
+        source_rows: int,
+        keys: Sequence[str],
+        folds: Mapping[str, Column],
+        stamp: Stamp = NEXT,
+        cluster_by: Sequence[str] = (),
     ) -> Version:
-        """Aggregate ``source_rows`` source rows into the stored row of their key, as ``fold_changes`` describes."""
+        """Aggregate ``source_rows`` source rows into the stored row of their key, as ``fold_changes`` describes.
+
+        ``cluster_by`` names columns that follow from the keys, such as the sale of an item. A large table is bucketed
+        by them, so that related rows lie side by side and what they share is compressed away. Rows are shuffled once,
+        straight to their buckets; only those of very frequent keys are folded beforehand.
+        """
         head = self.record()
-        touched = self._rows_with_keys(head, source, source_rows, keys)
-        changed = changes.fold_changes(touched, source, keys, folds, _ROW_ID)
-        return self._commit(head.keyed(keys, source_rows), "MERGE", changed, stamp)
+        keyed = head.keyed(cluster_by or keys, source_rows)
+        is_dealt = bool(keyed.buckets) and keyed.keys in (list(keys), list(cluster_by))
+        touched = self._rows_with_keys(head, source, source_rows, keyed.keys if is_dealt else keys)
+        if not is_dealt:
+            return self._commit(keyed, "MERGE", changes.fold_changes(touched, source, keys, folds, _ROW_ID), stamp)
+
+        key_hash = F.xxhash64(*map(column, keyed.keys))
+        if hot := hot_hashes(source, key_hash, source_rows):
+            folded = source.where(key_hash.isin(hot)).groupBy(*keys).agg(*[folds[name].alias(name) for name in folds])
+            source = source.where(~key_hash.isin(hot)).unionByName(folded, allowMissingColumns=True)
+        tasks = tasks_for(source_rows + min(source_rows, head.table_rows), keyed.buckets)
+
+        def deal(rows: DataFrame) -> DataFrame:
+            return rows.withColumn(KEY_HASH, key_hash).repartition(tasks, KEY_HASH)
+
+        changed = changes.fold_changes(touched, source, keys, folds, _ROW_ID, deal)
+        return self._commit(keyed, "MERGE", changed, stamp, is_dealt)
 
     def replace_part(self, part: RowFilter, rows: DataFrame, keys: Sequence[str], stamp: Stamp = NEXT) -> Version:
         """Put ``rows`` in the place of those that the filter ``part`` keeps, storing only the differences."""
@@ -353,6 +387,8 @@ class VersionedTable:
         In a large table a scan of the keys alone first finds the versions that added such rows. Changes mostly
         concern recent rows, so the other columns of most versions are then never read.
         """
+        if record.version is None:
+            return self._stored_rows(record)
         in_scope = self._change_rows(record)
         ever_added = in_scope.where(F.col(CHANGE_TYPE).isin(*_ADDING))
         if record.buckets and record.keys == list(keys):
@@ -365,22 +401,27 @@ class VersionedTable:
         is_relevant = F.col(COMMIT_VERSION).isin(versions) | F.col(CHANGE_TYPE).isin(*_REMOVING)
         return _live_rows(in_scope, record, lambda rows: has_key(rows.where(is_relevant)))
 
-    def _commit(self, head: Version, operation: str, changed: DataFrame | None, stamp: Stamp) -> Version:
-        """Store ``changed`` as the version after ``head``, which already has the new version's columns."""
+    def _commit(
+        self, head: Version, operation: str, changed: DataFrame | None, stamp: Stamp, is_dealt: bool = False
+    ) -> Version:
+        """Store ``changed`` as the version after ``head``, which already has the new version's columns.
+
+        ``is_dealt`` says that the changes are already partitioned to suit the buckets.
+        """
         if stamp.batch_id is not None and stamp.batch_id <= head.last_batch_id:
             return self.record()
         record = head.successor(operation, stamp)
         if changed is None and self._changes.has(f"{COMMIT_VERSION}={record.version}"):
             # A refused or interrupted statement wrote under this number; its rows must not pass as this version's.
             changed = changes.insert_changes(self._stored_rows(head).limit(0))
-        counts = (0, 0, 0) if changed is None else self._write_changes(record, changed)
+        counts = (0, 0, 0) if changed is None else self._write_changes(record, changed, is_dealt)
         record = record.with_counts(*counts)
         self._history.add(record)
         if self._published_as:
             self.shallow_clone(*self._published_as)
         return record
 
-    def _write_changes(self, record: Version, changed: DataFrame) -> tuple[int, int, int]:
+    def _write_changes(self, record: Version, changed: DataFrame, is_dealt: bool) -> tuple[int, int, int]:
         """Write a version's change rows. The same pass checks the required columns and counts the kinds of change."""
         is_added = f"{CHANGE_TYPE} IN {_ADDING}"
         lacks = {name: f"{is_added} AND {identifier(name)} IS NULL" for name in record.required}
@@ -391,7 +432,7 @@ class VersionedTable:
         }
         key_hash = F.xxhash64(*map(column, record.keys)) if record.buckets else F.lit(None).cast("long")
         changed = changed.withColumn(KEY_HASH, key_hash)
-        if record.buckets:
+        if record.buckets and not is_dealt:
             changed = changed.repartition(record.buckets, KEY_HASH)
         observation = Observation()
         counted = changed.observe(
@@ -408,7 +449,8 @@ class VersionedTable:
             F.lit(record.commit_time).cast("timestamp").alias(COMMIT_TIMESTAMP),
             CHANGE_TYPE,
         )
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(CHANGE_TYPE)
+        writer = rows.write.mode("overwrite").partitionBy(CHANGE_TYPE)
+        writer = writer.options(partitionOverwriteMode="static", compression=PARQUET_CODEC)
         path = f"{self._changes.path}/{COMMIT_VERSION}={record.version}"
         if record.buckets:
             database, name = self._buckets_database(), unique_name("version")

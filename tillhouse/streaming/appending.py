@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.operators.quality import Rule
 from tillhouse.sources.catalog import Database
 from tillhouse.sources.checked import CheckedTable
+from tillhouse.sources.storage import PARQUET_CODEC
 from tillhouse.sources.tables import literal_rows
 from tillhouse.streaming.flow import Flow
 
@@ -33,7 +34,7 @@ class AppendFlow(Flow):
         database.annotate(name, **properties)
 
     def _writer(self) -> DataStreamWriter:
-        return self.source.writeStream.format("parquet").option("path", self._rows.path)
+        return self.source.writeStream.format("parquet").options(path=self._rows.path, compression=PARQUET_CODEC)
 
 
 class TransformedFlow(AppendFlow):
@@ -47,7 +48,7 @@ class TransformedFlow(AppendFlow):
     def take(self, batch: DataFrame, batch_id: int) -> None:
         """Store one micro-batch whole, unless the table has it already."""
         with self.folder.staging() as staged:
-            self._transform(batch).write.parquet(staged.path)
+            self._transform(batch).write.parquet(staged.path, compression=PARQUET_CODEC)
             self._rows.publish(staged.path, f"batch-{batch_id}")
 
     def _writer(self) -> DataStreamWriter:

@@ -17,6 +17,7 @@ from tillhouse.operators.changes import CHANGE_TYPE, INSERT, POSTIMAGE
 from tillhouse.operators.distribution import HASH_ENTRY_BYTES, broadcast_if_small
 from tillhouse.sources.catalog import Database
 from tillhouse.sources.history import Stamp, buckets_for
+from tillhouse.sources.storage import PARQUET_CODEC
 from tillhouse.sources.versioned import COMMIT_VERSION, VersionedTable
 from tillhouse.streaming.flow import Flow
 
@@ -60,7 +61,7 @@ class UpsertFlow(Flow):
         marked = batch.withColumn("_accepted", self._is_accepted)
         marked = marked.observe(counted, F.count_if("_accepted").alias("rows"))
         with self.folder.staging() as staged:
-            marked.write.partitionBy("_accepted").parquet(staged.path)
+            marked.write.partitionBy("_accepted").parquet(staged.path, compression=PARQUET_CODEC)
             if staged.has("_accepted=false"):
                 self._rejected.publish(f"{staged.path}/_accepted=false", f"batch-{batch_id}")
             if accepted := counted.get["rows"]:
@@ -94,7 +95,8 @@ class CurrentRowFlow(UpsertFlow):
         self.visible_rows = rules.is_live
 
     def _apply(self, batch: DataFrame, rows: int, stamp: Stamp) -> None:
-        self.table.fold(self.rules.states(batch), rows, self.rules.keys, self.rules.folds(), stamp)
+        rules = self.rules
+        self.table.fold(rules.states(batch), rows, rules.keys, rules.folds(), stamp, rules.cluster_by)
 
 
 class HistoryFlow(UpsertFlow):
@@ -115,7 +117,7 @@ class HistoryFlow(UpsertFlow):
         return self._events.read_parquet(self.source.schema)
 
     def _apply(self, batch: DataFrame, rows: int, stamp: Stamp) -> None:
-        batch.write.mode("overwrite").parquet(f"{self._events.path}/batch-{stamp.batch_id}")
+        batch.write.mode("overwrite").parquet(f"{self._events.path}/batch-{stamp.batch_id}", compression=PARQUET_CODEC)
         time, key_hash, since = F.col(self.rules.sequence_by[0]), F.xxhash64(*self.rules.keys), F.col("_since")
         with self.folder.staging() as staged:
             touched = (staged / "keys").store(batch.groupBy(key_hash.alias("_hash")).agg(F.min(time).alias("_since")))
