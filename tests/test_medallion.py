@@ -10,7 +10,7 @@ from tests.comparison import assert_rows, assert_same_rows, run_sql
 from tillhouse.operators.quality import rule_results
 from tillhouse.plans import analytics_sql, quality_sql, streams_sql
 from tillhouse.plans.refresh import REPORT_TIME
-from tillhouse.retail import marts, workflow
+from tillhouse.retail import marts, sales, silver, workflow
 from tillhouse.retail.medallion import Medallion
 from tillhouse.retail.workflow import AlreadyRunningError, Feeds, exclusive_run, ingest, run_workflow
 from tillhouse.sources.storage import Folder
@@ -84,6 +84,20 @@ def test_ingest_is_retried_once_without_doubling_rows(spark, feeds, places, awkw
     assert spark.table(f"{places[2]}.silver_stores").count() == len(STORE_LOCATIONS)
 
 
+def test_stored_sales_are_upserted_without_another_copy(feeds, tmp_path, monkeypatch):
+    def watched(*arguments):
+        written.extend(path.relative_to(tmp_path).parts[1] for path in tmp_path.rglob("*.parquet"))
+        return fold(*arguments)
+
+    flow = silver.sales_flow(sales.clean_sales(feeds.sales), str(tmp_path))
+    written, fold = [], flow.table.fold
+    monkeypatch.setattr(flow.table, "fold", watched)
+    flow.take(flow.source, 0)
+    assert set(written) == {"rejected"}
+    assert flow.read_rejected().count() == flow.source.where(f"NOT ({sales.IS_USABLE})").count()
+    assert_same_rows(flow.read().select("id", "ts").toArrow(), sales.latest_sales(feeds.sales, "ts").toArrow())
+
+
 def test_a_task_that_keeps_failing_stops_the_later_ones(spark, feeds, places, monkeypatch):
     attempts = []
 

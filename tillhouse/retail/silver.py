@@ -22,7 +22,8 @@ def clean_sales_flow(feed: DataFrame, output: str) -> CheckedFlow:
 def sales_flow(clean: DataFrame, output: str) -> CurrentRowFlow:
     """The last version of every sale."""
     timed = sales.with_parsed_time(clean)
-    return CurrentRowFlow(timed, f"{output}/silver_sales", sales.sale_changes(clean), sales.IS_USABLE)
+    path = f"{output}/silver_sales"
+    return CurrentRowFlow(timed, path, sales.sale_changes(clean), sales.IS_USABLE, source_is_stored=True)
 
 
 def clean_items_flow(feed: DataFrame, output: str) -> CheckedFlow:
@@ -34,7 +35,8 @@ def clean_items_flow(feed: DataFrame, output: str) -> CheckedFlow:
 def items_flow(clean: DataFrame, output: str) -> CurrentRowFlow:
     """The last version of every position of every basket."""
     timed = sales.with_parsed_time(clean, "sale_ts")
-    return CurrentRowFlow(timed, f"{output}/silver_sales_items", sales.item_changes(clean), sales.IS_USABLE_ITEM)
+    path = f"{output}/silver_sales_items"
+    return CurrentRowFlow(timed, path, sales.item_changes(clean), sales.IS_USABLE_ITEM, source_is_stored=True)
 
 
 def stores_flow(bronze: DataFrame, output: str) -> CheckedFlow:
@@ -63,4 +65,5 @@ def clean_weather_flow(documents: DataFrame, output: str) -> AppendFlow:
 
 def weather_flow(clean: DataFrame, output: str) -> CurrentRowFlow:
     """The last known reading for every place and hour."""
-    return CurrentRowFlow(clean, f"{output}/silver_weather", weather.READING_CHANGES, weather.IS_PLACED)
+    path = f"{output}/silver_weather"
+    return CurrentRowFlow(clean, path, weather.READING_CHANGES, weather.IS_PLACED, source_is_stored=True)

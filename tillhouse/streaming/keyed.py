@@ -29,14 +29,17 @@ class UpsertFlow(Flow):
     """Applies each micro-batch to a versioned table once, setting aside the rows that fail ``accept``.
 
     Subclasses set ``table``, and say how a batch changes it and which of its rows and columns readers see.
+    A batch is read several times, so it is stored first, unless ``source_is_stored`` says that it comes from files by
+    cheap and repeatable steps.
     """
 
     table: VersionedTable
     visible_columns: Sequence[str] = ("*",)
     visible_rows = "true"
 
-    def __init__(self, source: DataFrame, path: str, accept: str = "true"):
+    def __init__(self, source: DataFrame, path: str, accept: str = "true", source_is_stored: bool = False):
         super().__init__(source, path)
+        self._source_is_stored = source_is_stored
         self._is_accepted = F.expr(f"({accept}) IS TRUE")
         self._rejected = self.folder / "rejected"
 
@@ -54,9 +57,25 @@ class UpsertFlow(Flow):
         database.create_view(name, query, replace=True, **properties)
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch, unless the table has it already. The batch is computed once."""
+        """Apply one micro-batch, unless the table has it already."""
         if batch_id <= self.table.record().last_batch_id:
             return
+        if self._source_is_stored:
+            self._take_in_place(batch, batch_id)
+        else:
+            self._take_copy(batch, batch_id)
+
+    def _take_in_place(self, batch: DataFrame, batch_id: int) -> None:
+        rows, accepted = batch.agg(F.count("*"), F.count_if(self._is_accepted)).first()
+        if accepted < rows:
+            with self.folder.staging() as staged:
+                batch.where(~self._is_accepted).write.parquet(staged.path, compression=PARQUET_CODEC)
+                self._rejected.publish(staged.path, f"batch-{batch_id}")
+        if accepted:
+            self._apply(batch.where(self._is_accepted), accepted, Stamp(batch_id=batch_id))
+            self._compact_if_due()
+
+    def _take_copy(self, batch: DataFrame, batch_id: int) -> None:
         counted = Observation()
         marked = batch.withColumn("_accepted", self._is_accepted)
         marked = marked.observe(counted, F.count_if("_accepted").alias("rows"))
@@ -87,8 +106,10 @@ class UpsertFlow(Flow):
 class CurrentRowFlow(UpsertFlow):
     """Keeps the current row of every key of a change feed (type 1)."""
 
-    def __init__(self, source: DataFrame, path: str, rules: ChangeRules, accept: str = "true"):
-        super().__init__(source, path, accept)
+    def __init__(
+        self, source: DataFrame, path: str, rules: ChangeRules, accept: str = "true", source_is_stored: bool = False
+    ):
+        super().__init__(source, path, accept, source_is_stored)
         self.rules = rules
         self.table = VersionedTable(self.spark, path, rules.states(source).schema)
         self.visible_columns = [identifier(name) for name in (*rules.keys, *rules.columns)]
