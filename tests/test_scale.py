@@ -188,6 +188,15 @@ def test_a_few_keys_are_looked_up_in_their_buckets_alone(bucketed_flow, plan_of)
     assert_rows(found.select("id"), [(3,)])
 
 
+def test_compaction_splits_large_buckets_over_several_tasks(bucketed_flow, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.distribution.ROWS_PER_TASK", 12)
+    record = bucketed_flow.table.compact()
+    files = list(tmp_path.glob(f"changes/_commit_version={record.version}/*/*.parquet"))
+    assert 2 * record.buckets < len(files) <= 3 * record.buckets
+    bucketed_flow.take(bucketed_flow.source.where("id < 5").withColumn("step", F.lit(2)), 2)
+    assert_rows(bucketed_flow.read().groupBy("step").count(), [(0, 495), (2, 5)])
+
+
 def test_inserting_unseen_rows_shuffles_only_the_stored_keys_they_share(spark, tmp_path, monkeypatch):
     def counted(known):
         shuffled.append(known.count())

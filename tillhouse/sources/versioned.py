@@ -433,7 +433,8 @@ class VersionedTable:
         key_hash = F.xxhash64(*map(column, record.keys)) if record.buckets else F.lit(None).cast("long")
         changed = changed.withColumn(KEY_HASH, key_hash)
         if record.buckets and not is_dealt:
-            changed = changed.repartition(record.buckets, KEY_HASH)
+            tasks = tasks_for(record.table_rows, record.buckets) if record.operation == COMPACT else record.buckets
+            changed = changed.repartition(tasks, KEY_HASH)
         observation = Observation()
         counted = changed.observe(
             observation, *[F.count_if(F.expr(sql)).alias(name) for name, sql in conditions.items()]
