@@ -112,6 +112,14 @@ def test_a_task_that_keeps_failing_stops_the_later_ones(spark, feeds, places, mo
     assert not spark.catalog.databaseExists(places[2])
 
 
+def test_deliveries_land_compressed(spark, feeds, tmp_path):
+    ingest(feeds, str(tmp_path))
+    for source in ("sales", "products", "weather"):
+        assert {path.suffix for path in tmp_path.glob(f"{source}/*/part-*")} == {".gz"}
+    landed = spark.read.json(f"{tmp_path}/sales", feeds.sales.schema, recursiveFileLookup=True)
+    assert_same_rows(landed.toArrow(), feeds.sales.toArrow())
+
+
 def test_only_one_run_at_a_time_however_long_it_takes(spark, feeds, places):
     Folder(spark, f"{places[1]}/runs").write_new_text("1.started", "2020-01-01T00:00:00+00:00")
     with pytest.raises(AlreadyRunningError):

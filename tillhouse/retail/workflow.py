@@ -42,15 +42,16 @@ class Feeds:
 
 
 def ingest(feeds: Feeds, landing: str) -> None:
-    """Land the deliveries that have not landed yet as JSON files. Failed weather answers are left out."""
+    """Land the deliveries that have not landed yet as gzipped JSON files. Failed weather answers are left out."""
     tasks = [
-        partial(land, feeds.sales, f"{landing}/sales", "batch_no"),
+        partial(land, feeds.sales, f"{landing}/sales", "batch_no", compressed=True),
         partial(land_unseen, feeds.stores, f"{landing}/stores", STORE_KEY),
-        partial(land, feeds.product_changes, f"{landing}/products", "batch_no"),
+        partial(land, feeds.product_changes, f"{landing}/products", "batch_no", compressed=True),
     ]
     if feeds.weather_responses is not None:
         lines = document_lines(with_outcome(feeds.weather_responses))
-        tasks.append(partial(land, lines, f"{landing}/weather", "batch_no", "text", leave_out=["batch_no"]))
+        folder = f"{landing}/weather"
+        tasks.append(partial(land, lines, folder, "batch_no", "text", leave_out=["batch_no"], compressed=True))
     run_together(feeds.sales.sparkSession, tasks)
 
 

@@ -11,6 +11,8 @@ from tillhouse.sources.storage import Folder
 from tillhouse.workspace import shared_folder, unique_name
 
 _DELIVERY = "delivery"
+# One task reads the whole of a gzip file, so the files are kept short.
+_COMPRESSED_TEXT = {"compression": "gzip", "maxRecordsPerFile": "100000"}
 
 
 def land_one_by_one(
@@ -20,18 +22,21 @@ def land_one_by_one(
     file_format: str = "json",
     leave_out: Sequence[str] = (),
     split_by: Sequence[str] = (),
+    compressed: bool = False,
 ) -> Iterator[int | None]:
     """Land one subfolder per delivery ``number``, in ascending order, pausing after each with its number.
 
     All are written in one pass, out of sight of readers, and then appear one by one. A delivery that has landed
     before is skipped, so repeating a failed call doubles no row. With nothing to land there is still one pause,
-    without a number, in which the caller can finish what such a call left.
+    without a number, in which the caller can finish what such a call left. JSON, CSV and text files can
+    be ``compressed``, which their readers need not be told.
     """
     landing = Folder(rows.sparkSession, folder).create()
     number = F.col(number) if isinstance(number, str) else number
     pending = rows.where(~number.isin(_delivery_numbers(landing))).withColumn(_DELIVERY, number).drop(*leave_out)
     with landing.staging() as staged:
-        pending.write.partitionBy(_DELIVERY, *split_by).format(file_format).save(staged.path)
+        options = _COMPRESSED_TEXT if compressed else {}
+        pending.write.partitionBy(_DELIVERY, *split_by).format(file_format).save(staged.path, **options)
         numbers = _delivery_numbers(staged)
         if not numbers:
             yield None
@@ -41,10 +46,16 @@ def land_one_by_one(
 
 
 def land(
-    rows: DataFrame, folder: str, number: Column | str, file_format: str = "json", leave_out: Sequence[str] = ()
+    rows: DataFrame,
+    folder: str,
+    number: Column | str,
+    file_format: str = "json",
+    leave_out: Sequence[str] = (),
+    compressed: bool = False,
 ) -> list[int]:
     """Land every delivery that is not there yet, and return their numbers."""
-    return [it for it in land_one_by_one(rows, folder, number, file_format, leave_out) if it is not None]
+    numbers = land_one_by_one(rows, folder, number, file_format, leave_out, compressed=compressed)
+    return [it for it in numbers if it is not None]
 
 
 def land_unseen(rows: DataFrame, folder: str, key: str, file_format: str = "json") -> None:
