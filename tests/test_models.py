@@ -19,7 +19,7 @@ from tillhouse.ml.run_log import RunLog
 from tillhouse.ml.run_reports import current_stages, extreme_runs, summarize_runs
 from tillhouse.ml.sql_scoring import register_classifier
 from tillhouse.ml.training import spread_settings
-from tillhouse.ml.trees import load_trees
+from tillhouse.ml.trees import Tree, load_trees
 from tillhouse.plans import models
 from tillhouse.sources.catalog import Database
 from tillhouse.sources.tables import load_table
@@ -333,3 +333,21 @@ def test_shapley_values_match_the_sum_over_all_coalitions(spark, small_forest):
     for tree in load_trees(spark, small_forest.model_path):
         expected = [[shapley(tree, vector, player) for vector in vectors] for player in players]
         assert np.allclose(tree.shapley_values(vectors, player_of), expected, rtol=0, atol=1e-12)
+
+
+def test_many_vectors_share_lookups_and_get_the_same_shapley_values(spark, small_forest, monkeypatch):
+    def counted(tree, leaf, strays, shares):
+        handled.append(len(strays))
+        return leaf_values(tree, leaf, strays, shares)
+
+    width = len(small_forest.classifier.preprocessor.feature_names)
+    player_of = np.arange(width) % 9
+    vectors = np.random.default_rng(0).normal(size=(20_000, width))
+    handled, leaf_values = [], Tree._leaf_values
+    monkeypatch.setattr(Tree, "_leaf_values", counted)
+    for tree in load_trees(spark, small_forest.model_path):
+        together = tree.shapley_values(vectors, player_of)
+        few_at_a_time = np.hstack([tree.shapley_values(few, player_of) for few in np.split(vectors[:200], 20)])
+        assert np.allclose(together[:, :200], few_at_a_time, rtol=0, atol=1e-12)
+        assert np.allclose(tree.value[0] + together.sum(axis=0), tree.predict(vectors), rtol=0, atol=1e-12)
+    assert max(handled) <= len(vectors) / 8

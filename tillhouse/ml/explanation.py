@@ -1,5 +1,7 @@
 """Why a random forest gave each row its score."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -10,6 +12,21 @@ from tillhouse.ml import trees
 from tillhouse.ml.models import load_family, load_preprocessor
 from tillhouse.workspace import materialize
 
+# The lookup tables of the trees are filled anew for each block of vectors, so blocks are far larger than batches.
+BLOCK_BYTES = 16 << 20
+
+
+def _blocks(matrices: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    block, size = [], 0
+    for matrix in matrices:
+        block.append(matrix)
+        size += matrix.nbytes
+        if size >= BLOCK_BYTES:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
 
 def explain_forest(rows: DataFrame, key: str, path: str) -> DataFrame:
     """The exact Shapley ``attribution`` of every input (``feature``) to every row's score under a saved forest.
@@ -24,16 +41,20 @@ def explain_forest(rows: DataFrame, key: str, path: str) -> DataFrame:
     inputs = list(preprocessor.input_types)
     players = np.array([inputs.index(name) for name in preprocessor.feature_inputs])
     forest = trees.load_trees(spark, path)
+    ship_with_tasks(__name__)
     ship_with_tasks(trees.__name__)
 
     @F.arrow_udf("struct<probability: double, attribution: array<double>>")
-    def explained(vectors: pa.Array) -> pa.Array:
-        matrix = vectors.flatten().to_numpy().reshape(-1, len(players))
+    def explained(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         count = len(forest)
-        scores = sum(tree.predict(matrix) for tree in forest) / count
-        values = sum(tree.shapley_values(matrix, players) for tree in forest) / count
-        lists = pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * len(values), values.T.ravel())
-        return pa.StructArray.from_arrays([pa.array(scores), lists], ["probability", "attribution"])
+        for block in _blocks(vectors.flatten().to_numpy().reshape(-1, len(players)) for vectors in batches):
+            by_column = np.asfortranarray(np.concatenate(block))
+            together = sum(tree.shapley_values(by_column, players) for tree in forest).T / count
+            for matrix, values in zip(block, np.split(together, np.cumsum([*map(len, block)]))):
+                scores = sum(tree.predict(matrix) for tree in forest) / count
+                offsets = np.arange(len(matrix) + 1, dtype=np.int32) * values.shape[1]
+                lists = pa.ListArray.from_arrays(offsets, values.ravel())
+                yield pa.StructArray.from_arrays([pa.array(scores), lists], ["probability", "attribution"])
 
     explanations = rows.select(key, explained(preprocessor.vector(rows)).alias("explanation"))
     stored = materialize(explanations.select(key, "explanation.*"), "shapley")

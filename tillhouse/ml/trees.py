@@ -1,6 +1,9 @@
 """Saved decision trees as arrays, for the two things MLlib cannot do inside a task: SQL scoring and explanation."""
 
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -9,6 +12,11 @@ POSITIVE_SHARE = "impurityStats[1] / rawCount"
 
 # Gauss-Legendre points and weights on [-1, 1], enough for MLlib's deepest trees, of 30 levels.
 _QUADRATURES = [np.polynomial.legendre.leggauss(points) for points in range(1, 17)]
+# A subtree's table must fit the processor's cache, and be read often enough to repay filling it.
+_MAX_CODE_BITS = 13
+_VECTORS_PER_CODE = 8
+
+_Shares = dict[int, float]
 
 
 @dataclass(frozen=True)
@@ -42,28 +50,74 @@ class Tree:
 
         An absent player follows both branches of its splits, weighted as the training rows did (Lundberg et al.,
         2020). What a leaf adds then depends only on which players would lead a vector off the path to it. That is a
-        short bit pattern, so the values are worked out per pattern and looked up per vector (Yang, 2021).
+        short bit pattern, so the values are worked out per pattern and looked up per vector (Yang, 2021). For many
+        vectors, the leaves of a small subtree are added up first, for every outcome of its splits, and share a lookup.
         """
         columns = np.ascontiguousarray(vectors.T)
         result = np.zeros((player_of_feature.max() + 1, len(vectors)))
-
-        def walk(node: int, strays: np.ndarray, shares: dict[int, float]) -> None:
-            if self.left[node] < 0:
-                by_pattern = 1 << len(shares) < len(strays)
-                patterns = np.arange(1 << len(shares)) if by_pattern else strays
-                values = self.value[node] * _leaf_shapley_values(np.array([*shares.values()]), patterns)
-                for player, own_values in zip(shares, values):
-                    result[player] += own_values.take(strays) if by_pattern else own_values
-                return
-            player = player_of_feature[self.feature[node]]
-            goes_left = columns[self.feature[node]] <= self.threshold[node]
-            for child, goes_elsewhere in ((self.left[node], ~goes_left), (self.right[node], goes_left)):
-                narrowed = {**shares, player: shares.get(player, 1.0) * self.weight[child] / self.weight[node]}
-                walk(child, strays | goes_elsewhere * (1 << list(narrowed).index(player)), narrowed)
-
-        walk(0, np.zeros(len(vectors), dtype=np.intp), {})
+        code_bits = min(_MAX_CODE_BITS, (len(vectors) // _VECTORS_PER_CODE).bit_length() - 1)
+
+        def goes_left(node: int) -> np.ndarray:
+            return columns[self.feature[node]] <= self.threshold[node]
+
+        @cache
+        def splits_from(node: int) -> list[int]:
+            return [] if self.left[node] < 0 else [node, *splits_from(self.left[node]), *splits_from(self.right[node])]
+
+        def has_table(node: int, shares: _Shares) -> bool:
+            return len(shares) + len(splits_from(node)) <= code_bits
+
+        on_path = np.zeros(len(vectors), dtype=np.uint16 if len(result) <= 16 else np.uint32)
+        for node, strays, shares in self._descend(0, on_path, {}, player_of_feature, goes_left, has_table):
+            if not has_table(node, shares):
+                for player, values in self._leaf_values(node, strays, shares):
+                    result[player] += values
+                continue
+            bits = {split: bit for bit, split in enumerate(splits_from(node), len(shares))}
+            codes = sum((goes_left(split) * strays.dtype.type(1 << bit) for split, bit in bits.items()), strays)
+            codes = codes.astype(np.intp)
+            for player, values in self._subtree_table(node, shares, bits, player_of_feature).items():
+                result[player] += values.take(codes)
         return result
 
+    def _descend(
+        self,
+        node: int,
+        strays: np.ndarray,
+        shares: _Shares,
+        player_of_feature: np.ndarray,
+        goes_left: Callable[[int], np.ndarray],
+        stops_at: Callable[[int, _Shares], bool] = lambda node, shares: False,
+    ) -> Iterator[tuple[int, np.ndarray, _Shares]]:
+        """Each leaf or stop below a node, with the patterns of the players who stray from its path and their shares."""
+        if self.left[node] < 0 or stops_at(node, shares):
+            yield node, strays, shares
+            return
+        player, is_left = player_of_feature[self.feature[node]], goes_left(node)
+        for child, goes_elsewhere in ((self.left[node], ~is_left), (self.right[node], is_left)):
+            narrowed = {**shares, player: shares.get(player, 1.0) * self.weight[child] / self.weight[node]}
+            further = strays | goes_elsewhere * strays.dtype.type(1 << list(narrowed).index(player))
+            yield from self._descend(child, further, narrowed, player_of_feature, goes_left, stops_at)
+
+    def _leaf_values(self, leaf: int, strays: np.ndarray, shares: _Shares) -> Iterator[tuple[int, np.ndarray]]:
+        """What a leaf adds to each player on its path, for each of the patterns ``strays``."""
+        by_pattern = 1 << len(shares) < len(strays)
+        patterns = np.arange(1 << len(shares)) if by_pattern else strays
+        values = self.value[leaf] * _leaf_shapley_values(np.array([*shares.values()]), patterns)
+        return zip(shares, values.take(strays, axis=1) if by_pattern else values)
+
+    def _subtree_table(
+        self, node: int, shares: _Shares, bits: dict[int, int], player_of_feature: np.ndarray
+    ) -> dict[int, np.ndarray]:
+        """What all leaves below a node add to each player, per code: a pattern of strays, then one bit per split."""
+        codes = np.arange(1 << len(shares) + len(bits))
+        strays = codes & (1 << len(shares)) - 1
+        table = defaultdict(float)
+        for leaf in self._descend(node, strays, shares, player_of_feature, lambda split: codes & 1 << bits[split] > 0):
+            for player, values in self._leaf_values(*leaf):
+                table[player] += values
+        return table
+
 
 def _leaf_shapley_values(shares: np.ndarray, patterns: np.ndarray) -> np.ndarray:
     """Per player on a path and per pattern of those who stray from it, the Shapley value of reaching its leaf.
