@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, rows_of
-from tillhouse.ml.composition import unit_costs_from
+from tillhouse.ml.composition import cheapest_good_recipes, unit_costs_from
 from tillhouse.ml.explanation import dependence_data, explain_forest
 from tillhouse.ml.models import Classifier, check_ranges
 from tillhouse.ml.oranges import KEY, MEASUREMENTS, Study, publish_scores, with_derived_features
@@ -161,6 +161,30 @@ def test_recipes_are_good_and_cheaper_than_the_oranges_they_start_from(spark, me
     assert unpriced and np.allclose(result[unpriced], origins[unpriced])
 
 
+def test_hopeless_recipes_are_rated_no_further_and_the_winner_stays(spark, monkeypatch):
+    class NeedsVitaminsUnlessDense:
+        def score(self, rows):
+            rated.append(rows.count())
+            return rows.withColumn("probability", F.expr("double(vitamin_c >= 12 OR density > 1)"))
+
+    rated = []
+    monkeypatch.setattr("tillhouse.ml.composition.SCOUTS_PER_VARIETY", 1)
+    # Sample 20 leads after one pass and is then stuck. Sample 21 overtakes it, and all later ones are far too dear.
+    varying = {
+        "vitamin_c": F.expr(f"double(CASE WHEN {KEY} < 20 THEN 1 WHEN {KEY} = 20 THEN 12 ELSE 20 END)"),
+        "enzymes": F.expr(f"double(CASE WHEN {KEY} <= 20 THEN 1 ELSE 30 END)"),
+        "ph": F.expr(f"double(CASE WHEN {KEY} <= 21 THEN 1 ELSE 40 END)"),
+        "chlorides": F.expr(f"double(CASE WHEN {KEY} <= 21 THEN 1 ELSE 50 END)"),
+        "density": F.expr(f"double(if({KEY} = 21, 2, 1))"),
+    }
+    columns = dict.fromkeys(MEASUREMENTS, F.lit(1.0)) | varying | {"variety": F.lit(None).cast("string")}
+    oranges = spark.range(200).toDF(KEY).withColumns(columns)
+    prices = dict.fromkeys(["vitamin_c", "enzymes", "ph", "chlorides"], 1.0)
+    recipes = cheapest_good_recipes(oranges, NeedsVitaminsUnlessDense(), prices)
+    assert_rows(recipes.select("variety", "from_customer_id", "cost"), [(None, 21, 4.0)])
+    assert rated[:2] == [200, 180 * 13] and sum(rated[2:]) <= 6 * 13
+
+
 def test_a_compound_costs_the_median_of_its_valid_quotes(frame):
     quotes = [("ph", "a", 1.0), ("ph", "a", 1.0), (" PH", "b", 3.0), ("ph", "c", -1.0), ("ph", "d", math.nan)]
     quotes += [("pectin", "a", 1.0), (None, "a", 1.0), ("density", "a", None)]

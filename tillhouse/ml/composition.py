@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import finite
@@ -13,6 +13,7 @@ from tillhouse.session import shuffle_partitions
 from tillhouse.workspace import materialize
 
 FLOOR_QUANTILE = 0.01
+SCOUTS_PER_VARIETY = 50
 
 
 def unit_costs_from(quotes: DataFrame) -> dict[str, float]:
@@ -26,6 +27,22 @@ def unit_costs_from(quotes: DataFrame) -> dict[str, float]:
     return dict(sorted(per_compound.agg(F.median("unit_price")).collect()))
 
 
+def _able_to_match(
+    recipes: DataFrame, finished: DataFrame, unit_costs: Mapping[str, float], floors: Mapping[str, float], passes: int
+) -> DataFrame:
+    """The recipes that might, in that many ``passes``, become as cheap as the best ``finished`` one of their variety.
+
+    At best, each pass takes one more compound all the way to its floor.
+    """
+    savings = [F.greatest(F.col(name) - floors[name], F.lit(0.0)) * max(price, 0) for name, price in unit_costs.items()]
+    largest = F.slice(F.sort_array(F.array(*savings), asc=False), 1, passes)
+    rounding = 1e-9 * sum(F.abs(F.col(name) * price) for name, price in unit_costs.items())
+    most_saved = F.aggregate(largest, rounding, lambda total, saving: total + saving)
+    best = finished.groupBy(F.col("variety").alias("_variety")).agg(F.min("cost").alias("_best"))
+    is_beaten = F.col("variety").eqNullSafe(F.col("_variety")) & (F.col("cost") > F.col("_best") + most_saved)
+    return recipes.join(F.broadcast(best), is_beaten, "left_anti")
+
+
 def cheapest_good_recipes(
     samples: DataFrame,
     classifier: Classifier,
@@ -40,6 +57,9 @@ def cheapest_good_recipes(
     it tries lowering each priced compound by each of the ``cuts`` of the way to a floor, and keeps its cheapest variant
     that is still good. The floor is the compound's first percentile, since the model knows nothing of oranges beyond
     it. The result is a local optimum, never dearer than the cheapest such sample.
+
+    After the first pass, the cheapest few recipes of each variety finish their descent ahead of the others. A recipe
+    that cannot possibly become as cheap is then rated no further, which leaves the result as it is.
     """
     if not unit_costs:
         raise ValueError("No compound has a price")
@@ -66,11 +86,24 @@ def cheapest_good_recipes(
         ).otherwise(F.col(name))
         for name in unit_costs
     }
-    recipes = rated_good(plausible.withColumn("sample_cost", cost))
-    for _ in range(passes):
-        # A recipe's variants stay in its partition, so only the recipes are shuffled.
-        current = materialize(recipes, "recipes").repartition(shuffle_partitions(samples.sparkSession), KEY)
-        recipes = cheapest(rated_good(current.select("*", F.inline(moves)).withColumns(lowered)), KEY)
+
+    def descended(recipes: DataFrame, steps_down: int = 1, tasks: int | None = None) -> DataFrame:
+        for _ in range(steps_down):
+            # A recipe's variants stay in its partition, so only the recipes are shuffled.
+            current = recipes.repartition(tasks, KEY) if tasks else recipes.repartition(KEY)
+            variants = current.select("*", F.inline(moves)).withColumns(lowered)
+            recipes = materialize(cheapest(rated_good(variants), KEY), "recipes")
+        return recipes
+
+    recipes = materialize(rated_good(plausible.withColumn("sample_cost", cost)), "recipes")
+    recipes = descended(recipes, min(passes, 1), shuffle_partitions(samples.sparkSession))
+    place = F.row_number().over(Window.partitionBy("variety").orderBy("cost", KEY))
+    scouts = recipes.withColumn("_place", place).where(F.col("_place") <= SCOUTS_PER_VARIETY).drop("_place")
+    finished = descended(scouts, passes - 1)
+    for passes_left in range(passes - 1, 0, -1):
+        if all(0 <= cut <= 1 for cut in cuts):
+            recipes = _able_to_match(recipes, finished, unit_costs, floors.asDict(), passes_left)
+        recipes = descended(recipes)
     return cheapest(recipes, "variety").select(
         "variety", *MEASUREMENTS, "probability", "cost", F.col(KEY).alias("from_customer_id"), "sample_cost"
     )
