@@ -72,6 +72,24 @@ def test_keyed_table_is_readable_after_each_delivery_and_compacts_itself(feed, d
     assert flow.table.record().operation == "COMPACT"
 
 
+@pytest.mark.parametrize(
+    ("accept", "kept", "rejected"),
+    [
+        ("true", [(1, "d"), (2, None), (None, "c")], []),
+        ("false", [], ROWS),
+        ("id > 0 AND value != ''", [(1, "d")], [(2, None, 0), (None, "c", 1)]),
+    ],
+)
+def test_a_batch_read_in_place_keeps_nulls_repeats_and_rejects_apart(frame, tmp_path, accept, kept, rejected):
+    rows = frame(ROWS * 2, "id int, value string, batch_no int")
+    flow = CurrentRowFlow(rows, tmp_path, ChangeRules(["id"], ["batch_no"], ["value"]), accept, source_is_stored=True)
+    for batch_id, batch in ((0, rows.where("isnull(batch_no)")), (1, rows), (1, rows)):
+        flow.take(batch, batch_id)
+    assert_rows(flow.read(), kept)
+    assert_rows(flow.read_rejected(), rejected * 2)
+    assert len(flow.table.versions()) == bool(kept)
+
+
 def test_a_batch_repeated_after_a_crash_is_counted_once(feed, tmp_path, monkeypatch):
     flow = DistinctCountFlow(feed.stream(), f"{tmp_path}/table", "id", {"values": F.col("value")})
     list(feed.deliveries())

@@ -11,7 +11,7 @@ from tillhouse.functions.user_defined import define_lookup_function
 from tillhouse.ml.features import FeatureSource, write_feature_table
 from tillhouse.operators.cdc import ChangeRules, change_history
 from tillhouse.operators.changes import fold_changes
-from tillhouse.operators.distribution import as_lookup, balanced_join, key_filter
+from tillhouse.operators.distribution import as_lookup, balanced_join, hot_hashes, key_filter
 from tillhouse.operators.ordering import number_rows
 from tillhouse.plans import analytics, features, governance, history, ingestion, quality, runs, warehouse
 from tillhouse.plans.history_sql import FACT_INSERT_TIME_TRAVEL
@@ -181,6 +181,39 @@ def test_a_hot_key_is_folded_before_it_goes_to_its_bucket(spark, tmp_path, monke
     assert_rows(flow.read(), [(None, 4_999), *[(number, number) for number in range(100)]])
 
 
+def with_read_counter(rows):
+    """The same rows, and an accumulator of how many of them have been read."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(counting, rows.schema), read
+
+
+def test_a_stored_batch_is_counted_screened_and_sampled_in_one_pass(spark, tmp_path, monkeypatch):
+    def noted(*arguments):
+        found.append(len(hot := hot_hashes(*arguments)))
+        return hot
+
+    found = []
+    monkeypatch.setattr("tillhouse.sources.versioned.hot_hashes", noted)
+    monkeypatch.setattr("tillhouse.sources.history.MAX_UNBUCKETED_ROWS", 2_000)
+    monkeypatch.setattr("tillhouse.operators.distribution.ROWS_PER_TASK", 500)
+    events, read = with_read_counter(spark.range(5_000).selectExpr("nullif(id, 7) AS key", "0 AS step"))
+    flow = CurrentRowFlow(events, tmp_path, ChangeRules(["key"], ["step"], ["step"]), "key >= 0", source_is_stored=True)
+    flow.take(events, 0)
+    assert read.value == 2 * 5_000
+    assert flow.table.record().table_rows == 4_999
+
+    flow.take(spark.range(5_000).selectExpr("if(id < 2500, 3, NULL) :: long AS key", "int(id) AS step"), 1)
+    assert found == [0, 1]
+    assert_rows(flow.read().where("step > 0"), [(3, 2_499)])
+    assert flow.read_rejected().count() == 2_501
+
+
 def test_a_few_keys_are_looked_up_in_their_buckets_alone(bucketed_flow, plan_of):
     table, wanted = bucketed_flow.table, bucketed_flow.source.where("id = 3")
     found = table._rows_with_keys(table.record(), wanted, 1, ["id"])

@@ -85,12 +85,21 @@ def tasks_for(rows: int, buckets: int) -> int:
     return buckets * max(1, -(-rows // (buckets * ROWS_PER_TASK)))
 
 
-def hot_hashes(rows: DataFrame, key_hash: Column, row_count: int) -> list[int]:
-    """The values of ``key_hash`` that, judged by a sample, would alone fill half a task or more."""
+def is_sampled() -> Column:
+    """Picks the rows by which ``hot_hashes`` judges."""
+    return F.rand(seed=0) < _SAMPLED_PER_TASK / ROWS_PER_TASK
+
+
+def hot_hashes(rows: DataFrame, key_hash: Column, row_count: int, sample: DataFrame | None = None) -> list[int]:
+    """The values of ``key_hash`` that, judged by a sample, would alone fill half a task or more.
+
+    A ``sample`` that an earlier pass took with ``is_sampled`` saves reading the rows again.
+    """
     if row_count <= ROWS_PER_TASK:
         return []
-    sample = rows.select(key_hash.alias(KEY_HASH)).sample(min(1.0, _SAMPLED_PER_TASK / ROWS_PER_TASK), seed=0)
-    hot = sample.groupBy(KEY_HASH).count().where(F.col("count") >= _SAMPLED_PER_TASK / 2)
+    if sample is None:
+        sample = rows.where(is_sampled())
+    hot = sample.groupBy(key_hash.alias(KEY_HASH)).count().where(F.col("count") >= _SAMPLED_PER_TASK / 2)
     return [value for value, _ in hot.collect()]
 
 

@@ -240,12 +240,14 @@ class VersionedTable:
         folds: Mapping[str, Column],
         stamp: Stamp = NEXT,
         cluster_by: Sequence[str] = (),
+        sample: DataFrame | None = None,
     ) -> Version:
         """Aggregate ``source_rows`` source rows into the stored row of their key, as ``fold_changes`` describes.
 
         ``cluster_by`` names columns that follow from the keys, such as the sale of an item. A large table is bucketed
         by them, so that related rows lie side by side and what they share is compressed away. Rows are shuffled once,
-        straight to their buckets; only those of very frequent keys are folded beforehand.
+        straight to their buckets; only those of very frequent keys are folded beforehand. ``hot_hashes`` finds these
+        keys, in the ``sample`` of the source if there is one.
         """
         head = self.record()
         keyed = head.keyed(cluster_by or keys, source_rows)
@@ -255,7 +257,7 @@ class VersionedTable:
             return self._commit(keyed, "MERGE", changes.fold_changes(touched, source, keys, folds, _ROW_ID), stamp)
 
         key_hash = F.xxhash64(*map(column, keyed.keys))
-        if hot := hot_hashes(source, key_hash, source_rows):
+        if hot := hot_hashes(source, key_hash, source_rows, sample):
             folded = source.where(key_hash.isin(hot)).groupBy(*keys).agg(*[folds[name].alias(name) for name in folds])
             source = source.where(~key_hash.isin(hot)).unionByName(folded, allowMissingColumns=True)
         tasks = tasks_for(source_rows + min(source_rows, head.table_rows), keyed.buckets)

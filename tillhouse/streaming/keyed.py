@@ -14,10 +14,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.functions.sql_text import identifier
 from tillhouse.operators.cdc import ChangeRules, change_history
 from tillhouse.operators.changes import CHANGE_TYPE, INSERT, POSTIMAGE
-from tillhouse.operators.distribution import HASH_ENTRY_BYTES, broadcast_if_small
+from tillhouse.operators.distribution import HASH_ENTRY_BYTES, broadcast_if_small, is_sampled
 from tillhouse.sources.catalog import Database
 from tillhouse.sources.history import Stamp, buckets_for
-from tillhouse.sources.storage import PARQUET_CODEC
+from tillhouse.sources.storage import PARQUET_CODEC, Folder
 from tillhouse.sources.versioned import COMMIT_VERSION, VersionedTable
 from tillhouse.streaming.flow import Flow
 
@@ -29,17 +29,15 @@ class UpsertFlow(Flow):
     """Applies each micro-batch to a versioned table once, setting aside the rows that fail ``accept``.
 
     Subclasses set ``table``, and say how a batch changes it and which of its rows and columns readers see.
-    A batch is read several times, so it is stored first, unless ``source_is_stored`` says that it comes from files by
-    cheap and repeatable steps.
+    A batch is read several times, so it is stored first. The same pass counts it and sets its rejected rows aside.
     """
 
     table: VersionedTable
     visible_columns: Sequence[str] = ("*",)
     visible_rows = "true"
 
-    def __init__(self, source: DataFrame, path: str, accept: str = "true", source_is_stored: bool = False):
+    def __init__(self, source: DataFrame, path: str, accept: str = "true"):
         super().__init__(source, path)
-        self._source_is_stored = source_is_stored
         self._is_accepted = F.expr(f"({accept}) IS TRUE")
         self._rejected = self.folder / "rejected"
 
@@ -60,33 +58,25 @@ class UpsertFlow(Flow):
         """Apply one micro-batch, unless the table has it already."""
         if batch_id <= self.table.record().last_batch_id:
             return
-        if self._source_is_stored:
-            self._take_in_place(batch, batch_id)
-        else:
-            self._take_copy(batch, batch_id)
-
-    def _take_in_place(self, batch: DataFrame, batch_id: int) -> None:
-        rows, accepted = batch.agg(F.count("*"), F.count_if(self._is_accepted)).first()
-        if accepted < rows:
-            with self.folder.staging() as staged:
-                batch.where(~self._is_accepted).write.parquet(staged.path, compression=PARQUET_CODEC)
-                self._rejected.publish(staged.path, f"batch-{batch_id}")
-        if accepted:
-            self._apply(batch.where(self._is_accepted), accepted, Stamp(batch_id=batch_id))
-            self._compact_if_due()
-
-    def _take_copy(self, batch: DataFrame, batch_id: int) -> None:
         counted = Observation()
         marked = batch.withColumn("_accepted", self._is_accepted)
         marked = marked.observe(counted, F.count_if("_accepted").alias("rows"))
         with self.folder.staging() as staged:
-            marked.write.partitionBy("_accepted").parquet(staged.path, compression=PARQUET_CODEC)
+            wanted = marked.where(~F.col("_accepted") | self._is_staged())
+            wanted.write.partitionBy("_accepted").parquet(staged.path, compression=PARQUET_CODEC)
             if staged.has("_accepted=false"):
                 self._rejected.publish(f"{staged.path}/_accepted=false", f"batch-{batch_id}")
             if accepted := counted.get["rows"]:
-                self._apply((staged / "_accepted=true").read_parquet(batch.schema), accepted, Stamp(batch_id=batch_id))
+                self._apply_staged(batch, staged / "_accepted=true", accepted, Stamp(batch_id=batch_id))
                 self._compact_if_due()
 
+    def _is_staged(self) -> Column:
+        """Which of the accepted rows are stored for ``_apply_staged``."""
+        return F.lit(True)
+
+    def _apply_staged(self, batch: DataFrame, staged: Folder, rows: int, stamp: Stamp) -> None:
+        self._apply(staged.read_parquet(batch.schema), rows, stamp)
+
     def _compact_if_due(self) -> None:
         """Compact once most stored rows are outdated, lie in very many versions, or have outgrown their buckets."""
         head = self.table.record()
@@ -104,20 +94,34 @@ class UpsertFlow(Flow):
 
 
 class CurrentRowFlow(UpsertFlow):
-    """Keeps the current row of every key of a change feed (type 1)."""
+    """Keeps the current row of every key of a change feed (type 1).
+
+    ``source_is_stored`` says that a batch comes from files by cheap and repeatable steps. It is then read in place,
+    and only the sample by which its hot keys are found is stored.
+    """
 
     def __init__(
         self, source: DataFrame, path: str, rules: ChangeRules, accept: str = "true", source_is_stored: bool = False
     ):
-        super().__init__(source, path, accept, source_is_stored)
+        super().__init__(source, path, accept)
+        self._source_is_stored = source_is_stored
         self.rules = rules
         self.table = VersionedTable(self.spark, path, rules.states(source).schema)
         self.visible_columns = [identifier(name) for name in (*rules.keys, *rules.columns)]
         self.visible_rows = rules.is_live
 
-    def _apply(self, batch: DataFrame, rows: int, stamp: Stamp) -> None:
+    def _is_staged(self) -> Column:
+        return is_sampled() if self._source_is_stored else super()._is_staged()
+
+    def _apply_staged(self, batch: DataFrame, staged: Folder, rows: int, stamp: Stamp) -> None:
+        if self._source_is_stored:
+            self._apply(batch.where(self._is_accepted), rows, stamp, sample=staged.read_parquet(batch.schema))
+        else:
+            super()._apply_staged(batch, staged, rows, stamp)
+
+    def _apply(self, batch: DataFrame, rows: int, stamp: Stamp, sample: DataFrame | None = None) -> None:
         rules = self.rules
-        self.table.fold(rules.states(batch), rows, rules.keys, rules.folds(), stamp, rules.cluster_by)
+        self.table.fold(rules.states(batch), rows, rules.keys, rules.folds(), stamp, rules.cluster_by, sample)
 
 
 class HistoryFlow(UpsertFlow):
