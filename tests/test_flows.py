@@ -252,6 +252,27 @@ def test_a_new_event_reworks_only_the_intervals_from_its_time_on(spark, tmp_path
     assert_rows(flow.read(), rows_of(change_history(sent, rules)))
 
 
+def test_events_are_written_once_and_kept_whole_across_a_crash(frame, tmp_path, monkeypatch):
+    def noted(writer, path, **options):
+        event_writes.append("batch_no" in writer._df.columns)
+        write(writer, path, **options)
+
+    sent = frame(ROWS * 2, "id int, value string, batch_no int").withColumn("at", F.timestamp_seconds("batch_no"))
+    rules = ChangeRules(["id"], ["at"], ["value"], ignore_nulls=True)
+    flow = HistoryFlow(sent, tmp_path, rules, accept="batch_no != 2")
+    event_writes, write = [], type(sent.write).parquet
+    monkeypatch.setattr(type(sent.write), "parquet", noted)
+    crash_once_after(monkeypatch, flow._events, "publish")
+    with pytest.raises(OSError, match="simulated crash"):
+        flow.take(sent, 0)
+    flow.take(sent, 0)
+    accepted = sent.where("batch_no != 2")
+    assert sum(event_writes) == 2  # One for each attempt.
+    assert_rows(flow._stored_events(), rows_of(accepted))
+    assert_rows(flow.read(), rows_of(change_history(accepted, rules)))
+    assert flow.read_rejected().count() == 2
+
+
 def test_a_replica_catches_up_over_several_versions_and_a_crash(spark, frame, tmp_path, monkeypatch):
     schema = "id int, value string"
     table = VersionedTable(spark, f"{tmp_path}/source", StructType.fromDDL(schema))

retail_medallion_refresh: write a history's events once

Symptom: The type 2 product flow staged each batch as Parquet, then read it back only to write the same rows into its events folder.
Evidence: In ingest_transform_report, which runs this refresh twice, the second copy read and wrote 19,963 rows for 20,000 product changes, in 2 scans and 2 stages.
Fix: The staged files are moved into the events folder in one rename, where a batch that is repeated after a crash finds them whole.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2917 -> 2539 s, shuffle 6.11 -> 6.11 GB, spill 0.00 -> 0.00 GB, read 7.49 -> 5.05 GB, longest task 39 -> 36 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 13539 -> 13049 s, shuffle 36.51 -> 36.51 GB, spill 29.41 -> 28.96 GB, read 45.02 -> 30.34 GB, longest task 76 -> 82 s, peak JVM execution memory of a task 1711 -> 1812 MB; with hot keys, at 1 GB of input CPU 2815 -> 2769 s, shuffle 6.05 -> 6.05 GB, spill 0.00 -> 0.00 GB, read 7.47 -> 5.04 GB, longest task 40 -> 42 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -141,8 +141,13 @@ class HistoryFlow(UpsertFlow):
     def _stored_events(self) -> DataFrame:
         return self._events.read_parquet(self.source.schema)
 
+    def _apply_staged(self, batch: DataFrame, staged: Folder, rows: int, stamp: Stamp) -> None:
+        """The staged files are moved to the events, where a repeated batch finds them."""
+        name = f"accepted-{stamp.batch_id}"
+        self._events.publish(staged.path, name)
+        super()._apply_staged(batch, self._events / name, rows, stamp)
+
     def _apply(self, batch: DataFrame, rows: int, stamp: Stamp) -> None:
-        batch.write.mode("overwrite").parquet(f"{self._events.path}/batch-{stamp.batch_id}", compression=PARQUET_CODEC)
         time, key_hash, since = F.col(self.rules.sequence_by[0]), F.xxhash64(*self.rules.keys), F.col("_since")
         with self.folder.staging() as staged:
             touched = (staged / "keys").store(batch.groupBy(key_hash.alias("_hash")).agg(F.min(time).alias("_since")))
