@@ -14,6 +14,7 @@ from tests.comparison import assert_rows, rows_of, run_sql
 from tests.test_cdc import EVENT_SCHEMA, events, replayed_current, replayed_history, rules_for
 from tillhouse.functions.documents import string_at
 from tillhouse.operators.cdc import ChangeRules, change_history
+from tillhouse.operators.distribution import HASH_ENTRY_BYTES, broadcast_if_small
 from tillhouse.operators.quality import Rule, rule_results
 from tillhouse.plans.streams import approx_store_distinct_sales, silver_sales_stream
 from tillhouse.plans.streams_sql import SILVER_SALES_STREAM
@@ -273,6 +274,29 @@ def test_events_are_written_once_and_kept_whole_across_a_crash(frame, tmp_path,
     assert flow.read_rejected().count() == 2
 
 
+def test_touched_keys_are_measured_while_they_are_stored(frame, tmp_path, monkeypatch):
+    def noted(rows):
+        collected.append(rows.columns)
+        return collect(rows)
+
+    def sized(rows, size_bytes):
+        sizes.append(size_bytes // HASH_ENTRY_BYTES)
+        return broadcast_if_small(rows, size_bytes)
+
+    arrivals = [("k", None, "untimed", 0), ("k", 5, "late", 1), (None, 9, "keyless", 1), ("k", 2, None, 1)] * 2
+    sent = frame(arrivals, "key string, at int, name string, batch_no int").withColumn("at", F.timestamp_seconds("at"))
+    rules = ChangeRules(["key"], ["at"], ["name"], ignore_nulls=True)
+    flow = HistoryFlow(sent, tmp_path, rules)
+    collected, sizes, collect = [], [], type(sent).collect
+    with monkeypatch.context() as patched:
+        patched.setattr(type(sent), "collect", noted)
+        patched.setattr("tillhouse.streaming.keyed.broadcast_if_small", sized)
+        for batch_no in (0, 1):
+            flow.take(sent.where(F.col("batch_no") == batch_no), batch_no)
+    assert (collected, sizes) == ([], [1, 2])
+    assert_rows(flow.read(), rows_of(change_history(sent, rules)))
+
+
 def test_a_replica_catches_up_over_several_versions_and_a_crash(spark, frame, tmp_path, monkeypatch):
     schema = "id int, value string"
     table = VersionedTable(spark, f"{tmp_path}/source", StructType.fromDDL(schema))

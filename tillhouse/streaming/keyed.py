@@ -149,9 +149,12 @@ class HistoryFlow(UpsertFlow):
 
     def _apply(self, batch: DataFrame, rows: int, stamp: Stamp) -> None:
         time, key_hash, since = F.col(self.rules.sequence_by[0]), F.xxhash64(*self.rules.keys), F.col("_since")
+        measured = Observation()
+        per_key = batch.groupBy(key_hash.alias("_hash")).agg(F.min(time).alias("_since"))
+        per_key = per_key.observe(measured, F.count("*").alias("keys"), F.unix_micros(F.min(since)).alias("earliest"))
         with self.folder.staging() as staged:
-            touched = (staged / "keys").store(batch.groupBy(key_hash.alias("_hash")).agg(F.min(time).alias("_since")))
-            keys, earliest = touched.agg(F.count("*"), F.unix_micros(F.min(since))).first()
+            touched = (staged / "keys").store(per_key)
+            keys, earliest = measured.get["keys"], measured.get["earliest"]
             touched = broadcast_if_small(touched, keys * HASH_ENTRY_BYTES)
 
             def affected(stored: DataFrame, until: Column) -> DataFrame:
